@@ -26,11 +26,6 @@ def date_literal(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
-def interval_literal(span: timedelta) -> Column:
-    """The span as a day-time interval."""
-    return F.make_dt_interval(secs=F.lit(span.total_seconds()))
-
-
 def iso_date(text: Column | str) -> Column:
     """The day that the text names if it is exactly a real `yyyy-MM-dd`, else null."""
     text = as_column(text)

@@ -18,10 +18,12 @@ from namesieve.functions.lcs import CLASSES, Names
 # the names of a fitting length instead.
 LONGEST_CUT_NAME = 48
 
-# Names that share half of their letter pairs meet in some band four times out of five.
+# Names that share half of their letter pairs meet in some band about four times out of five.
 BANDS = 24
 HASHES_PER_BAND = 4
 
+_LONGEST_STRING = 2**31
+
 
 def _slope(floor: Column) -> Column:
     """A pair reaches the floor only if 400 * LCS >= slope * (sum of both lengths)."""
@@ -33,19 +35,39 @@ def common_needed(length: Column, other_length: Column, floor: Column) -> Column
     return F.ceil(_slope(floor) * (length + other_length) / 400)
 
 
-def shortest_partner(length: Column, floor: Column) -> Column:
-    """The least length of a name that can reach the floor with one of this length."""
+def may_reach(most_common: Column, length: Column, other_length: Column, floor: Column) -> Column:
+    """Whether names of these lengths reach the floor if so many characters are common to them."""
+    return 400 * most_common.cast("long") >= _slope(floor) * (length + other_length)
+
+
+def _shortest_partner(length: Column, floor: Column) -> Column:
     return F.ceil(_slope(floor) * length / (400 - _slope(floor)))
 
 
-def longest_partner(length: Column, floor: Column) -> Column:
-    """The greatest such length; null if the floor sets no limit."""
-    return F.floor(F.try_divide((400 - _slope(floor)) * length, _slope(floor)))
+def _longest_partner(length: Column, floor: Column) -> Column:
+    longest = F.floor(F.try_divide((400 - _slope(floor)) * length, _slope(floor)))
+    return F.coalesce(longest, F.lit(_LONGEST_STRING))
+
+
+def partner_lengths(length: Column, floor: Column) -> Column:
+    """The lengths of the names that can reach a floor above 0 with one of this length."""
+    return F.sequence(_shortest_partner(length, floor), _longest_partner(length, floor))
+
 
+def length_class(length: Column) -> Column:
+    """Numbers ranges of lengths, each half as long again as the one before."""
+    return F.floor(F.log(1.5, length + 1))
 
-def piece_count(length: Column, longest_other: Column, floor: Column) -> Column:
+
+def partner_length_classes(length: Column, floor: Column) -> Column:
+    """The length classes of the names that can reach the floor with one of this length."""
+    ends = _shortest_partner(length, floor), _longest_partner(length, floor)
+    return F.sequence(*map(length_class, ends))
+
+
+def piece_count(length: Column, floor: Column) -> Column:
     """Into how many pieces a name is cut; 0 if it is joined by its length alone."""
-    most_edits = F.floor((length + longest_other) * (200 - _slope(floor)) / 200)
+    most_edits = F.floor((length + _longest_partner(length, floor)) * (200 - _slope(floor)) / 200)
     return F.when((most_edits < length) & (length <= LONGEST_CUT_NAME), most_edits + 1).otherwise(0)
 
 
@@ -69,16 +91,13 @@ def band_keys(names: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.stack(keys, axis=1).ravel())
 
 
-def letter_counts(name: Column, half: int) -> Column:
-    """One half of a name's letter counts: for 16 classes of letters, up to four as unary bits."""
-
-    def count(bits: Column, char: Column) -> Column:
-        point = F.ascii(char)
-        first = F.call_function("shiftleft", F.lit(1).cast("long"), point % 16 * 4)
-        counted = bits.bitwiseOR(first).bitwiseOR(F.shiftleft(bits.bitwiseAND(first * 7), 1))
-        return F.when((point > 0) & (F.shiftright(point, 4) % 2 == half), counted).otherwise(bits)
-
-    return F.aggregate(F.split(name, ""), F.lit(0).cast("long"), count)
+@F.arrow_udf(ArrayType(LongType()))
+def letter_counts(names: pa.Array) -> pa.Array:
+    """Two words per name that count 32 classes of its letters, each up to four, in unary bits."""
+    packed = Names(names.fill_null("").to_pylist())
+    counts = np.bincount(packed.owners * 32 + packed.classes % 32, minlength=len(names) * 32)
+    words = np.packbits(counts[:, None] > np.arange(4)).view(np.int64)
+    return pa.ListArray.from_arrays(np.arange(len(names) + 1, dtype=np.int32) * 2, words)
 
 
 def letters_lacking(counts: list[Column], other_counts: list[Column]) -> Column:

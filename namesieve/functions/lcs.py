@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 # Each of these characters is a class of its own; all others share the remaining classes.
-_PLAIN = b" 0123456789_abcdefghijklmnopqrstuvwxyz"
+_PLAIN = b"abcdefghijklmnopqrstuvwxyz _0123456789"
 CLASSES = 64
 # Letter counts are told apart up to this many repeats.
 _REPEATS = 6
@@ -65,28 +65,31 @@ class NameIndex:
         self._holders = np.zeros((CLASSES * _REPEATS, len(texts)), np.uint8)
         self._holders[self._names.letter_slots(), self._names.owners] = 1
 
-    def search(self, texts: Sequence[str | None], floor: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """Yield (text numbers, listed name numbers, scores) for all scores from `floor` up.
+    def search(self, texts: Sequence[str], floor: int, margin: int = 100) -> list[np.ndarray]:
+        """The text numbers, listed name numbers and scores of the pairs from `floor` up.
 
-        The results come in one or more blocks of bounded size. A text's are all in one block.
+        Pairs that lie more than `margin` below their text's best score are left out.
         """
-        probes = Names([text or "" for text in texts])
+        probes = Names(texts)
         slots = probes.letter_slots()
-        present = np.array([text is not None for text in texts], bool)
-        pending = np.empty((2, 0), np.int64)
-        for length in np.unique(probes.lengths[present]):
-            rows = np.flatnonzero(present & (probes.lengths == length))
+        verified, pending = [], np.empty((2, 0), np.int64)
+        for length in np.unique(probes.lengths):
+            rows = np.flatnonzero(probes.lengths == length)
             letters = slots[probes.starts[rows, None] + np.arange(length)]
             for found, listed in self._candidates(letters, floor):
                 pending = np.hstack([pending, [rows[found], listed]])
                 if pending.shape[1] >= _PAIRS_PER_BLOCK:
-                    yield self._verified(probes, *pending, floor)
+                    verified.append(self._verified(probes, pending, floor, margin))
                     pending = pending[:, :0]
-        yield self._verified(probes, *pending, floor)
+        verified.append(self._verified(probes, pending, floor, margin))
+        return [np.concatenate(column) for column in zip(*verified, strict=True)]
 
-    def _verified(self, probes: Names, rows: np.ndarray, listed: np.ndarray, floor: int):
+    def _verified(self, probes: Names, pairs: np.ndarray, floor: int, margin: int) -> tuple:
+        rows, listed = pairs
         scores = _scores(probes, rows, self._names, listed, self._masks)
-        kept = scores >= floor
+        lowest = np.full(len(probes.texts), floor, scores.dtype)
+        np.maximum.at(lowest, rows, scores - margin)
+        kept = scores >= lowest[rows]
         return rows[kept], self._order[listed[kept]], scores[kept]
 
     def _candidates(self, letters: np.ndarray, floor: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -132,7 +135,8 @@ def _lcs_of_many(left: Names, i: np.ndarray, masks: np.ndarray, j: np.ndarray) -
     state = ~np.zeros(len(i), np.uint64)
     for place in range(lengths.max(initial=0)):
         live = slice(lengths.searchsorted(place, "right"), None)
-        matched = state[live] & masks[partners[live] + left.classes[starts[live] + place]]
+        letters = left.classes[place:].take(starts[live])
+        matched = state[live] & masks.take(partners[live] + letters)
         state[live] = (state[live] + matched) | (state[live] - matched)
     common = np.empty(len(i), np.int64)
     common[order] = np.bitwise_count(~state)

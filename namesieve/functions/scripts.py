@@ -9,7 +9,6 @@ from pyspark.sql.types import StringType
 
 from namesieve.functions.text import as_column
 
-LATIN = "Latin"
 # Unicode's names for the scripts that are read into Latin letters.
 FOREIGN_SCRIPTS = ("Cyrillic", "Greek", "Han")
 FOREIGN_LETTER = "[" + "".join(rf"\p{{Is{script}}}" for script in FOREIGN_SCRIPTS) + "]"
@@ -17,8 +16,8 @@ FOREIGN_LETTER = "[" + "".join(rf"\p{{Is{script}}}" for script in FOREIGN_SCRIPT
 
 def scripts_of(name: Column | str) -> Column:
     """The scripts that a name uses, such as 'Latin' or 'Greek+Latin'."""
-    name = as_column(name)
-    used = [F.when(name.rlike(rf"\p{{Is{script}}}"), script) for script in (*FOREIGN_SCRIPTS, LATIN)]
+    name, scripts = as_column(name), (*FOREIGN_SCRIPTS, "Latin")
+    used = [F.when(name.rlike(rf"\p{{Is{script}}}"), script) for script in scripts]
     return F.concat_ws("+", *used)
 
 

@@ -36,10 +36,9 @@ class DeliveryLedger:
     def catch_up(self, files: DataFrame, lines: DataFrame) -> None:
         """Handle, as the next batch, those of the files that no earlier batch has."""
         last = self._deliveries.last_batch_id()
-        if last is None:
-            self.handle(0, files, lines)
-        else:
-            self.handle(last + 1, files.join(self._deliveries.read(), "file_id", "left_anti"), lines)
+        if last is not None:
+            files = files.join(self._deliveries.read(), "file_id", "left_anti")
+        self.handle(0 if last is None else last + 1, files, lines)
 
     def handle(self, batch_id: int, files: DataFrame, lines: DataFrame) -> None:
         """Parse and screen one batch of files. Handling the same batch again changes nothing."""
@@ -54,7 +53,8 @@ class DeliveryLedger:
             lambda: _warn_of_unmapped_feeds(files),
         ]
         concurrently(self._spark, steps)
-        self._deliveries.write(batch_id, mapped.select("file_name", "file_id", "feed", "delivered_at"))
+        entered = mapped.select("file_name", "file_id", "feed", "delivered_at")
+        self._deliveries.write(batch_id, entered)
 
     def screened_records(self) -> DataFrame:
         """The screened records of the deliveries that count."""

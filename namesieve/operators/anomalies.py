@@ -17,9 +17,9 @@ from namesieve.operators.keyed import lookup, stack
 from namesieve.sources.storage import materialize
 
 # A name is garbled if its surprise lies this many interquartile ranges above the upper quartile.
-SURPRISE_RANGES = 2.0
+SURPRISE_RANGES = 3
 # A shape of name is odd if fewer than this share of a script's names have it.
-RARE_SHAPE_SHARE = 0.005
+RARE_SHAPE_SHARE = 0.002
 # A value is a placeholder if this many times more people have it than have nearly any other.
 OVERUSE_FACTOR = 3
 # What is usual cannot be learned for a script with fewer distinct names.
@@ -36,11 +36,12 @@ def suspect_records(customers: DataFrame, as_of: date) -> DataFrame:
 
     - `garbled_name`: letter sequences that other names in the same script do not have;
     - `odd_name_shape`: a rare number of words, or digits;
-    - `placeholder_name`: one name on far more birth dates than other names;
+    - `placeholder_name`: a name on far more birth dates than others, though its words are rare;
     - `placeholder_dob`: one birth date on far more customers than other dates.
     """
     valid = customers.where(has_letter("full_name") & is_past_date("dob", as_of))
-    records = materialize(valid.withColumn("name", name_key(fold_accents("full_name"))), "records")
+    name = name_key(F.translate(fold_accents("full_name"), "_", " "))
+    records = materialize(valid.withColumn("name", name), "records")
     names = records.groupBy("name").agg(F.count_distinct("dob").alias("people"))
     names = materialize(names.withColumn("script", scripts_of("name")), "names")
     dates = records.groupBy("dob").agg(F.count_distinct(*CUSTOMER).alias("people"))
@@ -48,7 +49,7 @@ def suspect_records(customers: DataFrame, as_of: date) -> DataFrame:
     name_signals = {
         "garbled_name": _garbled(names),
         "odd_name_shape": _oddly_shaped(names),
-        "placeholder_name": _overused(names),
+        "placeholder_name": _set_phrases(names),
     }
     by_name = stack([_flagged(rows, "name", reason) for reason, rows in name_signals.items()])
     by_name = by_name.groupBy("name").pivot("reason", list(name_signals)).max("strength")
@@ -59,8 +60,9 @@ def suspect_records(customers: DataFrame, as_of: date) -> DataFrame:
     reasons = F.concat_ws(",", *(F.when(F.isnotnull(signal), signal) for signal in signals))
     return (
         lookup(lookup(records, by_name, ["name"]), by_date, ["dob"])
-        .select(*customers.columns, reasons.alias("reasons"), F.greatest(*signals).alias("suspicion"))
+        .withColumns({"reasons": reasons, "suspicion": F.greatest(*signals)})
         .where(F.col("suspicion").isNotNull())
+        .select(*customers.columns, "reasons", "suspicion")
     )
 
 
@@ -74,6 +76,14 @@ def _overused(values: DataFrame) -> DataFrame:
     return values.withColumn("strength", F.try_divide("people", OVERUSE_FACTOR * usual_most))
 
 
+def _set_phrases(names: DataFrame) -> DataFrame:
+    """Overused names, less the popular ones, whose every word is found in more names still."""
+    word = F.explode(F.split("name", " "))
+    uses = names.select(word.alias("word")).groupBy("word").count()
+    overused = _overused(names).where(F.col("strength") > 1).withColumn("word", word)
+    return lookup(overused, uses, ["word"]).where(F.col("count") < F.col("people"))
+
+
 def _per_script(names: DataFrame, *measures: Column) -> DataFrame:
     """Add measures of each script that has enough names. Four scripts mix in at most 16 ways."""
     scripts = names.groupBy("script").agg(F.count("*").alias("names"), *measures)
@@ -90,11 +100,12 @@ def _oddly_shaped(names: DataFrame) -> DataFrame:
 
 
 def _garbled(names: DataFrame) -> DataFrame:
-    """Rate names by a model of each letter given the two before it, with their own part left out."""
+    """Rate names by how likely, in all other words, each letter is after the two before it."""
+    triple = F.expr("substring('  ' || word || ' ', place, 3)").alias("triple")
     letters = (
         names.withColumn("word", F.explode(F.split("name", " ")))
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.length("word") + 1)))
-        .select("name", "script", F.expr("substring('  ' || word || ' ', place, 3)").alias("triple"))
+        .select("name", "script", triple)
     )
     triples = letters.groupBy("triple").count().withColumn("context", F.substring("triple", 1, 2))
     contexts = triples.groupBy("context").agg(F.sum("count").alias("context_count"))
@@ -102,9 +113,10 @@ def _garbled(names: DataFrame) -> DataFrame:
         F.col("context_count") - 1 + _SMOOTHING * _ASSUMED_LETTERS
     )
     model = lookup(triples, contexts, ["context"]).select("triple", (-F.log2(chance)).alias("bits"))
-    rated = lookup(letters, materialize(model, "letter-model"), ["triple"]).groupBy("name", "script")
+    letters = lookup(letters, materialize(model, "letter-model"), ["triple"])
     # In hundredths of a bit there are few distinct values, which keeps exact quartiles cheap.
-    rated = materialize(rated.agg(F.round(F.avg("bits"), 2).alias("surprise")), "rated-names")
+    surprise = F.round(F.avg("bits"), 2).alias("surprise")
+    rated = materialize(letters.groupBy("name", "script").agg(surprise), "rated-names")
 
     lower, upper = F.col("quartiles")[0], F.col("quartiles")[1]
     limit = upper + SURPRISE_RANGES * (upper - lower)

@@ -26,7 +26,7 @@ def learn_readings(names: DataFrame) -> dict[str, str]:
     Unicode bounds its size.
     """
     word = F.explode(F.regexp_extract_all(F.lower("name"), F.lit(r"\p{L}+"), 0)).alias("word")
-    words = materialize(names.select(word).distinct(), "words")
+    words = materialize(names.select(word).groupBy("word").count(), "words")
     letter = F.explode(F.array_distinct(F.regexp_extract_all("word", F.lit(FOREIGN_LETTER), 0)))
     foreign = words.withColumn("letter", letter)
     alphabet = [row.letter for row in foreign.select("letter").distinct().collect()]
@@ -35,36 +35,32 @@ def learn_readings(names: DataFrame) -> dict[str, str]:
 
 
 def _attested_readings(words: DataFrame, foreign: DataFrame, standard: dict[str, str]) -> DataFrame:
-    """Blank one letter of a foreign word. If one Latin word fits around the gap, that is a vote."""
+    """Blank one letter of a foreign word. The commonest Latin word that fits casts a vote."""
     word, is_telling = F.col("word"), F.length("word").between(*_TELLING_LENGTHS)
 
     def with_gap(place: Column, width: Column | int) -> Column:
         return F.overlay(word, F.lit("?"), place, width)
 
-    gaps = foreign.where(is_telling).select(
-        "letter", computed_once(romanize(with_gap(F.position("letter", word), 1), standard)).alias("gap")
-    )
+    gap = computed_once(romanize(with_gap(F.position("letter", word), 1), standard))
+    gaps = foreign.where(is_telling).select("letter", gap.alias("gap"))
     place, width = F.col("place"), F.col("width")
     fillings = (
         words.where(is_telling & word.rlike(r"\A[a-z]+\z"))
         .withColumn("width", each_of(range(1, _LONGEST_READING + 1)))
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(word) - width + 1)))
-        .select(with_gap(place, width).alias("gap"), F.substring(word, place, width).alias("reading"))
+        .withColumns({"gap": with_gap(place, width), "reading": F.substring(word, place, width)})
     )
-    votes = F.col("count")
+    commonest = F.max_by("reading", F.struct("count", "reading")).alias("reading")
+    most_votes = F.max("count")
     return (
         gaps.join(fillings, "gap")
         .groupBy("letter", "gap")
-        .agg(F.min("reading").alias("reading"), F.max("reading").alias("rival"))
-        .where(F.col("reading") == F.col("rival"))
+        .agg(commonest)
         .groupBy("letter", "reading")
         .count()
         .groupBy("letter")
-        .agg(
-            F.max_by("reading", votes).alias("reading"),
-            ((F.max(votes) >= _MIN_VOTES) & (2 * F.max(votes) > F.sum(votes))).alias("is_clear"),
-        )
-        .where("is_clear")
+        .agg(commonest, most_votes.alias("votes"), (most_votes / F.sum("count")).alias("share"))
+        .where((F.col("votes") >= _MIN_VOTES) & (F.col("share") > 0.5))
         .select("letter", "reading")
     )
 
@@ -85,13 +81,13 @@ def screen_across_scripts(
         return people.withColumns({"written": F.col(name), "script": scripts_of(name), name: latin})
 
     plain_score = name_score(name_key("written"), name_key("pair.written"))
-    plain_pair = F.col("pair").withField("name_score", F.col("plain_name_score"))
+    plain_evidence = map(F.col, ("plain_name_score", "pair.dob_match", "pair.nationality_match"))
     best = (
         Screener(in_latin(watchlist, "entity_name"), rules)
         .pairs(in_latin(records.select(*IDENTITY), "full_name"))
         .where(F.col("script") != F.col("pair.script"))
         .withColumn("plain_name_score", computed_once(plain_score))
-        .where(rules.pair_score(plain_pair) < rules.threshold)
+        .where(rules.pair_score(*plain_evidence) < rules.threshold)
         .withColumn("pair", F.col("pair").withField("plain_name_score", F.col("plain_name_score")))
         .withColumnRenamed("full_name", "latin_name")
         .withColumnRenamed("written", "full_name")

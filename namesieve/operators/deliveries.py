@@ -47,7 +47,7 @@ def _by_feed(setting: Callable[[FeedLayout], object]) -> Column:
 
 
 def _header() -> Column:
-    return F.regexp_replace("header_line", r"\A﻿", "")
+    return F.regexp_replace("header_line", r"\A\ufeff", "")
 
 
 def _column_places(files: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from namesieve.operators.keyed import lookup, stack
 from namesieve.sources.storage import materialize, new_folder
 from namesieve.sources.tables import BatchTable
 
-# A task contracts this many Arrow batches of edges at a time, which bounds its memory.
+# A task works on this many Arrow batches of edges at a time, which bounds its memory.
 _BATCHES_PER_CHUNK = 50
 
 
@@ -65,7 +65,8 @@ def _local_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         a, b = ranks.index.get_indexer(edges["a"]), ranks.index.get_indexer(edges["b"])
         leader = np.arange(len(ranks))
         while (leader[a] != leader[b]).any():
-            np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
+            lower, higher = np.minimum(leader[a], leader[b]), np.maximum(leader[a], leader[b])
+            np.minimum.at(leader, higher, lower)
             while (leader != leader[leader]).any():
                 leader = leader[leader]
         yield pd.DataFrame(

@@ -3,15 +3,16 @@
 `matches` are records from `Screener.match`, and `hits` are records from `Screener.hits`.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from namesieve.functions.keys import CUSTOMER
 from namesieve.functions.text import empty_to_null
-from namesieve.operators.keyed import amount_total, lookup, one_row, total
-from namesieve.operators.ordering import SlicedWindow, with_row_number
+from namesieve.operators.keyed import amount_total, one_row, total
+from namesieve.operators.ordering import with_row_number
 from namesieve.operators.reconcile import is_hit, percentage
 from namesieve.operators.screening import match_score
+from namesieve.sources.storage import materialize
 
 
 def alert_cases(hits: DataFrame) -> DataFrame:
@@ -142,16 +143,27 @@ def stratified_sample(
     """An exact share, rounded up, of the distinct rows of each source system and status.
 
     Rows are drawn in the order of a hash of their values, so the draw is repeatable and does not
-    depend on how the input is partitioned.
+    depend on how the input is partitioned. Counts per range of hashes tell which ranges the draw
+    reaches, and only their rows are sorted.
     """
     stratum, columns = ["source_system", "screening_status"], labelled.columns
-    window = SlicedWindow(stratum, [F.xxhash64(F.lit(seed), *columns), F.struct(*columns)])
-    members = window.slice(labelled.distinct())
-    sizes = members.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
+    lot = F.xxhash64(F.lit(seed), *columns)
+    members = materialize(labelled.distinct(), "members").withColumn("range", F.shiftright(lot, 48))
+    in_stratum = Window.partitionBy(*stratum)
     one_in = F.when(is_hit(), hits_one_in).otherwise(others_one_in)
-    # There are two strata per feed.
+    drawn_before = F.sum("count").over(in_stratum.orderBy("range")) - F.col("count")
+    # There are two strata per feed, each of at most 2**16 ranges.
+    ranges = (
+        members.groupBy(*stratum, "range")
+        .count()
+        .withColumn("stratum_size", F.sum("count").over(in_stratum))
+        .withColumn("to_draw", F.ceil(F.col("stratum_size") / one_in) - drawn_before)
+        .where(F.col("to_draw") > 0)
+    )
+    in_range = Window.partitionBy(*stratum, "range").orderBy(lot, *columns)
     return (
-        lookup(window.with_running_total(members, F.lit(1), "draw"), F.broadcast(sizes), stratum)
-        .where((F.col("draw") - 1) * one_in < F.col("stratum_size"))
+        members.join(F.broadcast(ranges), [*stratum, "range"])
+        .withColumn("draw", F.row_number().over(in_range))
+        .where(F.col("draw") <= F.col("to_draw"))
         .select(*columns, "stratum_size")
     )

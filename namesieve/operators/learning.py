@@ -114,12 +114,17 @@ def linkage_weights(pairs: DataFrame, name_agrees_from: int) -> DataFrame:
     }
     scored = score_given_pairs(pairs).where(F.col("name_score").isNotNull())
     patterns = sorted(scored.groupBy(*agreements.values()).count().collect())
-    weights = []
-    if patterns:
-        m, u, share = _fit_mixture(np.array(patterns, float))
-        weights = [(field, *values, share) for field, *values in zip(agreements, m, u, strict=True)]
-    schema = "field string, m_probability double, u_probability double, match_share double"
-    return pairs.sparkSession.createDataFrame(weights, schema)
+    spark = pairs.sparkSession
+    if not patterns:
+        schema = "field string, m_probability double, u_probability double, match_share double"
+        return spark.createDataFrame([], schema)
+    ms, us, share = _fit_mixture(np.array(patterns, float))
+    return stack(
+        [
+            one_row(spark, field=field, m_probability=m, u_probability=u, match_share=share)
+            for field, m, u in zip(agreements, ms, us, strict=True)
+        ]
+    )
 
 
 def _fit_mixture(patterns: np.ndarray) -> tuple[list[float], list[float], float]:

@@ -1,44 +1,43 @@
 """Find the watchlist entries whose names resemble each record's.
 
-A *pair* is a struct of one entry's columns with `name_score`, `dob_match` and
-`nationality_match`. A record's *contenders* are the pairs that could be its best match: of those
-with the same score and flags only the earliest can win, so there are never more than 404.
+Records and entries carry the three match keys. A *candidate* is a struct of one entry's columns
+and its `name_score` with the record. A record's *contenders* are the candidates that could be its
+best match. They lie within the boost of its best name score, and for each score there are at most
+three, however large the list: the earliest entry, the earliest with the record's birth date, and
+the earliest with its nationality.
 
 A list that passes a size check is broadcast, and the records are searched where they lie, with no
 shuffle and so no skew. A larger list is joined by shuffling.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from namesieve.functions.keys import MATCH_KEYS
 from namesieve.functions.lcs import NameIndex
-from namesieve.operators.keyed import lookup
-from namesieve.operators.name_join import probably_similar_names, similar_names
-from namesieve.sources.storage import materialize
+from namesieve.operators import name_join
+from namesieve.operators.keyed import lookup, stack
+from namesieve.rules import BOOST, MAX_SCORE
+from namesieve.sources.storage import checkpoint, materialize
 
 # Beyond about this many entries, the shuffled join does less work per record than the broadcast.
-BROADCAST_ENTRIES = 20_000
+BROADCAST_ENTRIES = 100_000
 BROADCAST_BYTES = 32 * 2**20
 
-_EVIDENCE = [
-    StructField("name_score", IntegerType()),
-    StructField("dob_match", BooleanType()),
-    StructField("nationality_match", BooleanType()),
-]
-_EVIDENCE_NAMES = [field.name for field in _EVIDENCE]
+# What a record can have in common with an entry besides a similar name.
+_AGREEMENTS = ((), ("dob_key",), ("nationality_key",))
 
 
 @dataclass(frozen=True)
 class Floors:
-    """The name scores from which no pair may be missed. A search may also return lower ones."""
+    """The name scores from which no entry may be missed. A search may also return lower ones."""
 
     name_alone: int
     with_agreement: int
@@ -47,7 +46,7 @@ class Floors:
 def prepare_search(
     entries: DataFrame, broadcast_entries: int = BROADCAST_ENTRIES, approximate: bool = False
 ) -> "BroadcastSearch | ShuffledSearch":
-    """Choose the search by the size of `entries`, which have an `entry_no` and the match keys."""
+    """Choose the search by the measured size of the entries."""
     entry_bytes = F.octet_length(F.to_json(F.struct("*")))
     count, size = entries.agg(F.count("*"), F.sum(entry_bytes)).first()
     if count <= broadcast_entries and (size or 0) <= BROADCAST_BYTES:
@@ -56,140 +55,162 @@ def prepare_search(
 
 
 class BroadcastSearch:
-    """Searches a small list inside each task. Works on streams too."""
+    """Searches a list of checked size inside each task. Works on streams too."""
 
     def __init__(self, entries: DataFrame):
-        self._pair_type = StructType([*entries.schema.fields, *_EVIDENCE])
+        self._entries = entries
         table = entries.toArrow().sort_by("entry_no").combine_chunks()
-        self._entries = entries.sparkSession.sparkContext.broadcast(table)
+        self._shared = entries.sparkSession.sparkContext.broadcast(table)
 
-    def pairs(self, records: DataFrame, floors: Floors) -> DataFrame:
-        """One row per record and similar entry, in a new column `pair`."""
-        shared, floor = self._entries, floors.with_agreement
+    def with_candidate(self, records: DataFrame, floors: Floors) -> DataFrame:
+        """One row per record and similar entry, which is in a new column `candidate`."""
+        shared = self._shared
 
-        def attach_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            entries = shared.value
-            index = NameIndex(entries["name_key"].to_pylist())
+        @F.arrow_udf("array<struct<other_name: string, name_score: int>>")
+        def listed_names(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            names = shared.value["name_key"].unique()
+            index = NameIndex(names.to_pylist())
             for batch in batches:
-                for found in _search(index, entries, *batch.select(MATCH_KEYS).columns, floor):
-                    rows = batch.take(found["row"].combine_chunks())
-                    yield rows.append_column("pair", _as_pairs(entries, found))
-
-        schema = StructType([*records.schema.fields, StructField("pair", self._pair_type)])
-        return records.mapInArrow(attach_pairs, schema)
-
-    def with_contenders(self, records: DataFrame, floors: Floors) -> DataFrame:
-        """The records with a new array column `contenders`, null or empty where there are none."""
-        shared, floor = self._entries, floors.with_agreement
-
-        @F.arrow_udf(ArrayType(self._pair_type))
-        def contenders(keys: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            entries = shared.value
-            index = NameIndex(entries["name_key"].to_pylist())
-            for names, dobs, nationalities in keys:
-                blocks = _search(index, entries, names, dobs, nationalities, floor)
-                found = pa.concat_tables(map(_earliest_of_equals, blocks)).sort_by("row")
-                offsets = np.searchsorted(found["row"].to_numpy(), np.arange(len(names) + 1))
-                yield pa.ListArray.from_arrays(offsets.astype(np.int32), _as_pairs(entries, found))
+                found = _search(index, batch.to_pandas(), floors.with_agreement, MAX_SCORE)
+                yield _per_record(len(batch), found, pa.table({"other_name": names}), "listed")
+
+        similar = records.select("*", F.inline(listed_names("name_key")))
+        listed = F.broadcast(_by_name(self._entries))
+        return similar.join(listed, "other_name").select(*records.columns, _candidate())
+
+    def with_contenders(self, records: DataFrame, ladder: Sequence[Floors]) -> DataFrame:
+        """The records with a new array column `contenders`, null or empty where there are none.
+
+        A record goes down the `ladder` of floors until some name reaches one on its own.
+        """
+        shared = self._shared
+        fields = [*self._entries.schema.fields, StructField("name_score", IntegerType())]
+
+        @F.arrow_udf(ArrayType(StructType(fields)))
+        def contenders(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            entries = shared.value.select(MATCH_KEYS).to_pandas().reset_index(names="place")
+            entries["listed"], names = pd.factorize(entries["name_key"])
+            index = NameIndex(names.tolist())
+            earliest = [entries.drop_duplicates(["listed", *keys]) for keys in _AGREEMENTS]
+            for batch in batches:
+                people = pa.table(list(batch), names=MATCH_KEYS).to_pandas()
+                found = _search_down(index, people["name_key"], ladder).join(people, "row")
+                yield _per_record(len(people), _earliest(found, earliest), shared.value, "place")
 
         return records.withColumn("contenders", contenders(*MATCH_KEYS))
 
 
-def _search(index, entries, names, dobs, nationalities, floor) -> Iterator[pa.Table]:
-    for rows, places, scores in index.search(names.to_pylist(), floor):
-        dob_match = _agree(dobs.take(rows), entries["dob_key"].take(places))
-        nationality_match = _agree(nationalities.take(rows), entries["nationality_key"].take(places))
-        columns = [rows, places, scores, dob_match, nationality_match]
-        yield pa.table(columns, names=["row", "place", *_EVIDENCE_NAMES])
+def _search(index: NameIndex, names: pd.Series, floor: int, margin: int) -> pd.DataFrame:
+    """Each `row` with each `listed` name that reaches the floor. Equal names are searched once."""
+    codes, distinct = pd.factorize(names)
+    code, listed, score = index.search(distinct.tolist(), floor, margin)
+    similar = pd.DataFrame({"code": code, "listed": listed, "name_score": score})
+    return pd.DataFrame({"row": names.index, "code": codes}).merge(similar)
 
 
-def _agree(left: pa.Array, right: pa.ChunkedArray) -> pa.ChunkedArray:
-    return pc.coalesce(pc.equal(left, right), pc.and_(left.is_null(), right.is_null()))
+def _search_down(index: NameIndex, names: pd.Series, ladder: Sequence[Floors]) -> pd.DataFrame:
+    steps = []
+    for floors in ladder:
+        found = _search(index, names, floors.with_agreement, BOOST)
+        steps.append(found)
+        names = names.drop(found["row"][found["name_score"] >= floors.name_alone].unique())
+    return pd.concat(steps)
 
 
-def _earliest_of_equals(found: pa.Table) -> pa.Table:
-    equals = found.group_by(["row", *_EVIDENCE_NAMES], use_threads=False)
-    return equals.aggregate([("place", "min")]).rename_columns({"place_min": "place"})
+def _earliest(found: pd.DataFrame, earliest: Sequence[pd.DataFrame]) -> pd.DataFrame:
+    """Per record, name score and kind of agreement, the `place` of the earliest entry."""
+    kinds = [
+        found.merge(entries[["listed", *keys, "place"]])
+        .groupby(["row", "name_score"], as_index=False)["place"]
+        .min()
+        for keys, entries in zip(_AGREEMENTS, earliest, strict=True)
+    ]
+    return pd.concat(kinds).drop_duplicates()
 
 
-def _as_pairs(entries: pa.Table, found: pa.Table) -> pa.StructArray:
-    columns = [*entries.take(found["place"]).columns, *found.select(_EVIDENCE_NAMES).columns]
-    names = [*entries.column_names, *_EVIDENCE_NAMES]
-    return pa.StructArray.from_arrays([column.combine_chunks() for column in columns], names)
+def _per_record(count: int, found: pd.DataFrame, values: pa.Table, place: str) -> pa.Array:
+    """For each of `count` records, a list of the `values` found for it, with their name scores."""
+    found = found.sort_values("row")
+    items = values.take(found[place].to_numpy()).append_column("name_score", [found["name_score"]])
+    offsets = found["row"].searchsorted(np.arange(count + 1)).astype(np.int32)
+    fields = [column.combine_chunks() for column in items.columns]
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, items.column_names))
 
 
 class ShuffledSearch:
-    """Searches a list of any size by joins. Each distinct name is compared once."""
+    """Searches a list of any size by joins, with the same results as `BroadcastSearch`.
+
+    The records are read twice: for their distinct identities, and to join the findings back.
+    """
 
     def __init__(self, entries: DataFrame, approximate: bool):
         self._entries = materialize(entries, "list-entries")
         self._approximate = approximate
 
-    def pairs(self, records: DataFrame, floors: Floors) -> DataFrame:
-        """One row per record and similar entry, in a new column `pair`."""
-        names = self._name_pairs(self._identities(records), floors)
-        similar = lookup(records, names, ["name_key"], "inner")
-        return similar.join(self._listed(), "other_name").select(*records.columns, _pair())
-
-    def with_contenders(self, records: DataFrame, floors: Floors) -> DataFrame:
-        """The records with a new array column `contenders`, null or empty where there are none."""
-        identities = self._identities(records)
-        # However many entries share a name, only the earliest in each block can win.
-        earliest = (
-            self._listed()
-            .withColumn("block", F.explode(_blocks(F.col("entry"))))
-            .groupBy("other_name", "block")
-            .agg(F.min_by("entry", "entry.entry_no").alias("entry"))
-        )
-        similar = lookup(identities, self._name_pairs(identities, floors), ["name_key"], "inner")
-        similar = similar.withColumn("block", F.explode(_blocks(F.struct(*MATCH_KEYS))))
-        contenders = (
-            lookup(similar, earliest, ["other_name", "block"], "inner")
-            .select(*MATCH_KEYS, _pair())
-            .groupBy(*MATCH_KEYS, *(f"pair.{name}" for name in _EVIDENCE_NAMES))
-            .agg(F.min_by("pair", "pair.entry_no").alias("pair"))
-            .groupBy(*MATCH_KEYS)
-            .agg(F.collect_list("pair").alias("contenders"))
-        )
-        return lookup(records, contenders, MATCH_KEYS)
-
-    def _listed(self) -> DataFrame:
-        return self._entries.select(
-            F.col("name_key").alias("other_name"), F.struct("*").alias("entry")
-        )
+    def with_candidate(self, records: DataFrame, floors: Floors) -> DataFrame:
+        """One row per record and similar entry, which is in a new column `candidate`."""
+        names = self._name_pairs(self._identities(records), floors, MAX_SCORE)
+        similar = lookup(records, materialize(names, "similar-names"), ["name_key"], "inner")
+        listed = _by_name(self._entries)
+        return similar.join(listed, "other_name").select(*records.columns, _candidate())
+
+    def with_contenders(self, records: DataFrame, ladder: Sequence[Floors]) -> DataFrame:
+        """The records with a new array column `contenders`, null where there are none."""
+        unsettled, found = self._identities(records), []
+        for floors in ladder[:-1]:
+            reached = F.array_max("contenders.name_score") >= floors.name_alone
+            found.append(self._contenders(unsettled, floors).where(reached))
+            rest = lookup(unsettled, found[-1], MATCH_KEYS, "left_anti")
+            unsettled = materialize(rest, "identities")
+        found.append(self._contenders(unsettled, ladder[-1]))
+        return lookup(records, stack(found), MATCH_KEYS)
 
     @staticmethod
     def _identities(records: DataFrame) -> DataFrame:
         identities = materialize(records.select(*MATCH_KEYS).distinct(), "identities")
         return identities.where(F.col("name_key").isNotNull())
 
-    def _name_pairs(self, identities: DataFrame, floors: Floors) -> DataFrame:
-        name = F.col("name_key").alias("name")
-        if self._approximate:
-            left, right = identities.select(name), self._entries.select(name)
-            pairs = probably_similar_names(left, right, floors.with_agreement)
+    def _contenders(self, identities: DataFrame, floors: Floors) -> DataFrame:
+        first_listed = F.min_by("entry", "entry.entry_no").alias("entry")
+        listed = _by_name(self._entries, _block())
+        earliest = listed.groupBy("other_name", "block").agg(first_listed)
+        names = self._name_pairs(identities, floors, BOOST)
+        similar = lookup(identities, names, ["name_key"], "inner")
+        contenders = (
+            lookup(similar.select("*", _block()), earliest, ["other_name", "block"], "inner")
+            .groupBy(*MATCH_KEYS, "name_score", "block")
+            .agg(first_listed)
+            .groupBy(*MATCH_KEYS)
+            .agg(F.collect_list(_candidate()).alias("contenders"))
+        )
+        # Once stored their size is known, and if it is small the records need not be shuffled.
+        return materialize(contenders, "contenders")
+
+    def _name_pairs(self, identities: DataFrame, floors: Floors, margin: int) -> DataFrame:
+        sides = [side.withColumnRenamed("name_key", "name") for side in (identities, self._entries)]
+        lowest = floors.with_agreement
+        if lowest >= name_join.STRICT_FLOOR:
+            floor = F.when(F.col("block") == "", floors.name_alone).otherwise(lowest)
+            blocked = [side.select("name", _block()).withColumn("floor", floor) for side in sides]
+            pairs = name_join.join_on_pieces(*blocked)
+        elif self._approximate:
+            pairs = name_join.join_on_bands(*(side.select("name") for side in sides), lowest)
         else:
-            floor = F.when(F.col("block") == "", floors.name_alone).otherwise(floors.with_agreement)
-            block = F.explode(_blocks(F.struct(*MATCH_KEYS))).alias("block")
-            left, right = (
-                side.select(name, block).withColumn("floor", floor)
-                for side in (identities, self._entries)
-            )
-            pairs = similar_names(left, right)
+            names = [side.select(F.lit("").alias("block"), "name").distinct() for side in sides]
+            pairs = name_join.join_on_length(*map(checkpoint, names), lowest, margin).drop("block")
         return pairs.withColumnRenamed("name", "name_key")
 
 
-def _blocks(keys: Column) -> Column:
-    """The groups that a person is in: everybody, their birth date and their nationality."""
-    dob = F.concat_ws(":", F.lit("dob"), keys["dob_key"])
-    nationality = F.concat_ws(":", F.lit("nationality"), keys["nationality_key"])
-    return F.array(F.lit(""), dob, nationality)
+def _block() -> Column:
+    """Repeats a person for their groups: everybody (''), their birth date and their nationality."""
+    labels = [F.concat_ws("=", *map(F.lit, keys), *keys) for keys in _AGREEMENTS]
+    return F.explode(F.array(*labels)).alias("block")
+
+
+def _by_name(entries: DataFrame, *more: Column) -> DataFrame:
+    entry = F.struct("*").alias("entry")
+    return entries.select(F.col("name_key").alias("other_name"), entry, *more)
 
 
-def _pair() -> Column:
-    return F.struct(
-        "entry.*",
-        "name_score",
-        F.equal_null("dob_key", "entry.dob_key").alias("dob_match"),
-        F.equal_null("nationality_key", "entry.nationality_key").alias("nationality_match"),
-    ).alias("pair")
+def _candidate() -> Column:
+    return F.struct("entry.*", "name_score").alias("candidate")

@@ -37,7 +37,8 @@ def daily_completeness_alerts(updates: DataFrame) -> DataFrame:
         .orderBy(F.unix_date("change_date"))
         .rangeBetween(-BASELINE_DAYS, -1)
     )
-    passed_before, checked_before = (F.sum(name).over(days_before) for name in ("passed", "checked"))
+    passed_before = F.sum("passed").over(days_before)
+    checked_before = F.sum("checked").over(days_before)
     # Cross-multiplied in whole numbers, so that a drop of exactly the limit raises no alert.
     passed, checked = (F.col(name).cast("decimal(16,0)") for name in ("passed", "checked"))
     drop = (passed_before * checked - passed * checked_before) * ALERT_DROP.denominator
@@ -69,7 +70,10 @@ def nationality_drift(updates: DataFrame) -> DataFrame:
         counts.withColumn("lag", each_of([0, 1]))
         .withColumn("month_start", F.add_months("month_start", lag))
         .groupBy(*month, "nationality")
-        .agg(total(F.when(lag == 0, count)).alias("now"), total(F.when(lag == 1, count)).alias("then"))
+        .agg(
+            total(F.when(lag == 0, count)).alias("now"),
+            total(F.when(lag == 1, count)).alias("then"),
+        )
     )
     months = values.groupBy(*month).agg(
         F.sum("now").alias("updates"),
@@ -87,13 +91,13 @@ def nationality_drift(updates: DataFrame) -> DataFrame:
 
 def delay_quantiles(updates: DataFrame, percentiles: Sequence[int]) -> DataFrame:
     """Estimated percentiles of the time that each source's updates take to arrive."""
-    delays = distinct_updates(updates, "source_system", delay_seconds().cast("double").alias("delay"))
     shares = [percentile / 100 for percentile in percentiles]
     estimates = F.map_from_arrays(
         F.lit(list(percentiles)), F.percentile_approx("delay", shares, _QUANTILE_ACCURACY)
     )
     return (
-        delays.groupBy("source_system")
+        distinct_updates(updates, "source_system", delay_seconds().cast("double").alias("delay"))
+        .groupBy("source_system")
         .agg(F.count("*").alias("update_count"), estimates.alias("estimates"))
         .select("*", F.explode("estimates").alias("percentile", "delay_seconds"))
         .select("source_system", "percentile", "update_count", "delay_seconds")

@@ -1,108 +1,135 @@
-"""Similarity joins between two large sets of names, as shuffled equi-joins.
+"""Similarity joins between two large sets of names, by shuffling on keys that similar names share.
 
-Each join meets names on keys from `functions.join_keys`, drops most of the pairs that meet by a
-letter-count test inside the join, and scores the rest. The result has `name`, `other_name` and
-`name_score`.
+Which key pays depends on the score floor. From `STRICT_FLOOR` up, intact pieces of a name are long
+enough to single out its partners. Below that they are two or three letters, which most names
+share, so names are grouped by length and each group is searched through an index of its letters.
+
+Hot keys are split into cells of bounded size, and no partner is ever dropped. Each join returns
+`name`, `other_name` and `name_score`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.functions import join_keys
+from namesieve.functions.lcs import NameIndex
 from namesieve.functions.scoring import computed_once, name_score
-from namesieve.operators.keyed import lookup
+from namesieve.operators.keyed import lookup, stack
+from namesieve.rules import MAX_SCORE
 from namesieve.sources.storage import checkpoint, materialize
 
-# A join key with more names than this on one side is split into cells of about this many.
-CELL_SIZE = 2_000
-# In a block of up to this many names, cutting them costs more than it saves.
-SMALL_BLOCK = 256
+STRICT_FLOOR = 90
+
+# A key with more names than this on one side is split into cells of about this many.
+CELL_SIZE = 5_000
+# A block of up to this many names is too small to be worth an index.
+SMALL_BLOCK = 128
 
+_NAMES_PER_SEARCH = 1_000
 _DESCRIPTION = ("name", "length", "letters_0", "letters_1")
 
 
-def similar_names(left: DataFrame, right: DataFrame, cell_size: int = CELL_SIZE) -> DataFrame:
+def join_on_pieces(left: DataFrame, right: DataFrame, cell_size: int = CELL_SIZE) -> DataFrame:
     """Every pair of names that share a `block` and reach that block's `floor`.
 
     Both sides have the columns `block`, `floor` and `name`. `left` should be the larger: it gets
     a few keys per name, `right` several dozen.
     """
     left, right = (
-        checkpoint(_described(side.withColumn("block", F.xxhash64("block")).distinct()))
+        checkpoint(_described(_distinct(side.withColumn("block", F.xxhash64("block")))))
         for side in (left, right)
     )
-    longest = left.agg(F.max("length")).first()[0] or 0
-    cut, probes = _pieces(left, longer_only=False), _probes(right, longest, longer_only=False)
     in_block = {"key": F.xxhash64("block", "key")}
-    return _scored(cut.withColumns(in_block), probes.withColumns(in_block), [], cell_size)
+    pieces, probes = _pieces(left).withColumns(in_block), _probes(right).withColumns(in_block)
+    return _join_on_key(pieces, probes, cell_size)
 
 
-def probably_similar_names(
+def join_on_bands(
     left: DataFrame, right: DataFrame, floor: int, cell_size: int = CELL_SIZE
 ) -> DataFrame:
     """All pairs of equal `name`s and most other pairs that reach `floor`, with exact scores."""
-    left, right = (
-        checkpoint(_described(side.distinct()).withColumn("keys", join_keys.band_keys("name")))
-        .withColumns({"key": F.explode("keys"), "floor": F.lit(floor)})
-        .drop("keys")
-        for side in (left, right)
-    )
-    return _scored(left, right, [], cell_size)
+
+    def by_band(names: DataFrame) -> DataFrame:
+        hashed = _described(_distinct(names)).withColumn("key", join_keys.band_keys("name"))
+        return checkpoint(hashed).withColumns({"key": F.explode("key"), "floor": F.lit(floor)})
+
+    return _join_on_key(by_band(left), by_band(right), cell_size)
+
+
+def join_on_length(
+    left: DataFrame,
+    right: DataFrame,
+    floor: int,
+    margin: int = MAX_SCORE,
+    cell_size: int = CELL_SIZE,
+) -> DataFrame:
+    """Every pair of names that share a `block` and reach `floor`, with that block.
+
+    Both sides hold distinct rows of `block` and `name`, and are read twice. Given a `margin`, pairs
+    that lie further than that below the best score of their left name may be left out.
+    """
+    return _search_by_length(_by_partner_length(left, floor), right, floor, margin, cell_size)
 
 
 def similar_within_blocks(
     names: DataFrame, floor: int, small_block: int = SMALL_BLOCK, cell_size: int = CELL_SIZE
 ) -> DataFrame:
-    """Every pair of different names in one `block` that reaches `floor`, once, with its block.
+    """Every pair of names in one `block` that reaches `floor`, once, the smaller as `name`.
 
     `names` holds distinct rows of `block` and `name`, and is read twice.
     """
-    sizes = names.groupBy("block").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    names = _described(lookup(names, sizes, ["block"], "inner")).withColumn("floor", F.lit(floor))
-    names = checkpoint(names)
-    is_small = F.col("size") <= small_block
-    in_order = F.struct("length", "name") > F.struct("other_length", "other_name")
-
-    small = names.where(is_small).withColumn("key", F.xxhash64("block"))
-    pairs = _scored(small, small, ["block"], cell_size=None, condition=in_order)
-    large = names.where(~is_small)
-    longest = large.agg(F.max("length")).first()[0]
-    if longest is None:
-        return pairs
-    large = large.repartition("block", "name")
-    cut, probes = _pieces(large, longer_only=True), _probes(large, longest, longer_only=True)
-    return pairs.unionByName(_scored(cut, probes, ["block"], cell_size, in_order))
+    sizes = names.groupBy("block").count().where(F.col("count") > 1)
+    sized = lookup(names.select("block", "name"), sizes, ["block"], "inner")
+    sized = checkpoint(_described(sized)).withColumn("floor", F.lit(floor))
+    is_small = F.col("count") <= small_block
+    small, large = sized.where(is_small), sized.where(~is_small)
 
+    ends = ("name", "other_name")
+    shorter_first = F.expr("(length(name), name) < (length(other_name), other_name)")
+    upwards = F.col("key") >= join_keys.length_class(F.length("name"))
+    probes = _by_partner_length(large, floor).where(upwards)
+    pairs = [
+        _scored(_plausible_pairs(small, small, ["block"]).where(shorter_first), "block"),
+        _search_by_length(probes, large, floor, MAX_SCORE, cell_size).where(shorter_first),
+    ]
+    return stack(pairs).withColumns({"name": F.least(*ends), "other_name": F.greatest(*ends)})
 
-def _described(names: DataFrame) -> DataFrame:
-    name = F.col("name")
-    counts = {f"letters_{half}": join_keys.letter_counts(name, half) for half in (0, 1)}
-    return names.withColumns({"length": F.length(name), **counts})
 
+def _partitions(names: DataFrame) -> int:
+    """All shuffle partitions. Left to itself, Spark merges them by size, not by work."""
+    return int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-def _piece_count(length: Column, longer_only: bool) -> Column:
-    floor = F.col("floor")
-    longest_other = length if longer_only else join_keys.longest_partner(length, floor)
-    return join_keys.piece_count(length, longest_other, floor)
+
+def _distinct(names: DataFrame) -> DataFrame:
+    return names.distinct().repartition(_partitions(names), F.xxhash64(*names.columns))
+
+
+def _described(names: DataFrame) -> DataFrame:
+    counts = join_keys.letter_counts("name")
+    return names.withColumns(
+        {"length": F.length("name"), "letters_0": counts[0], "letters_1": counts[1]}
+    )
 
 
 def _up_to(last: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), F.greatest(last, F.lit(0))))
 
 
-def _pieces(names: DataFrame, longer_only: bool) -> DataFrame:
+def _pieces(names: DataFrame) -> DataFrame:
     """One row per piece of each name."""
     name, length, pieces = F.col("name"), F.col("length"), F.col("pieces")
     return (
-        names.withColumn("pieces", _piece_count(length, longer_only))
+        names.withColumn("pieces", join_keys.piece_count(length, F.col("floor")))
         .withColumn("piece", _up_to(pieces - 1))
         .withColumn("key", join_keys.piece_key(name, length, pieces, F.col("piece"), F.lit(0)))
     )
 
 
-def _probes(names: DataFrame, longest: int, longer_only: bool) -> DataFrame:
+def _probes(names: DataFrame) -> DataFrame:
     """One row per place at which a name may hold an intact piece of a partner.
 
     Among a partner's intact pieces is one with exactly as many edits before it as pieces. So each
@@ -111,44 +138,46 @@ def _probes(names: DataFrame, longest: int, longer_only: bool) -> DataFrame:
     name, length, floor = F.col("name"), F.col("length"), F.col("floor")
     partner, pieces = F.col("partner"), F.col("pieces")
     dropped, added = F.col("dropped"), F.col("added")
-    first = length.cast("long") if longer_only else join_keys.shortest_partner(length, floor)
-    last = F.least(join_keys.longest_partner(length, floor), F.lit(longest))
     common = join_keys.common_needed(length, partner, floor)
     key = join_keys.piece_key(name, partner, pieces, dropped + added, added - dropped)
     return (
-        names.withColumn("partner", F.explode(F.when(first <= last, F.sequence(first, last))))
-        .withColumn("pieces", _piece_count(partner, longer_only))
+        names.withColumn("partner", F.explode(join_keys.partner_lengths(length, floor)))
+        .withColumn("pieces", join_keys.piece_count(partner, floor))
         .withColumn("dropped", _up_to(F.when(pieces > 0, partner - common)))
         .withColumn("added", _up_to(F.when(pieces > 0, length - common)))
         .withColumn("key", key)
     )
 
 
-def _scored(
-    left: DataFrame,
-    right: DataFrame,
-    blocks: Sequence[str],
-    cell_size: int | None,
-    condition: Column | None = None,
-) -> DataFrame:
-    """Join on `blocks` and `key`, and keep the distinct pairs that reach their `floor`."""
-    keys = ["key", *blocks]
-    left, right = left.select(*keys, "floor", *_DESCRIPTION), right.select(*keys, *_DESCRIPTION)
-    if cell_size:
-        left, right, keys = _split_hot_keys(left, right, keys, cell_size)
-    right = right.withColumnsRenamed({column: f"other_{column}" for column in _DESCRIPTION})
-    plausible = _letters_allow() if condition is None else _letters_allow() & condition
-    return (
-        left.join(right, keys)
-        .where(plausible)
-        .withColumn("name_score", computed_once(name_score("name", "other_name")))
-        .where(F.col("name_score") >= F.col("floor"))
-        .select(*blocks, "name", "other_name", "name_score")
-        .distinct()
-    )
+def _by_partner_length(names: DataFrame, floor: int) -> DataFrame:
+    classes = join_keys.partner_length_classes(F.length("name"), F.lit(floor))
+    return names.select("block", "name", F.explode(classes).alias("key"))
 
 
-def _letters_allow() -> Column:
+def _search_by_length(
+    probes: DataFrame, names: DataFrame, floor: int, margin: int, cell_size: int
+) -> DataFrame:
+    """Search each probe among the names of its `block` whose length class is its `key`."""
+    listed = names.select("block", "name", join_keys.length_class(F.length("name")).alias("key"))
+    probes, listed, cell = _split_hot_keys(probes, listed, ["block", "key"], cell_size)
+
+    def search_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.concat_batches(list(batches))
+        own, others = rows.filter(rows["is_left"]), rows["name"].filter(pc.invert(rows["is_left"]))
+        index = NameIndex(others.to_pylist())
+        for first in range(0, len(own), _NAMES_PER_SEARCH):
+            names = own.select(["block", "name"]).slice(first, _NAMES_PER_SEARCH)
+            found, partners, scores = index.search(names["name"].to_pylist(), floor, margin)
+            pairs = names.take(found).append_column("other_name", others.take(partners))
+            yield pairs.append_column("name_score", pa.array(scores))
+
+    schema = names.selectExpr("block", "name", "name AS other_name", "0 AS name_score").schema
+    cells = _both_sides(probes, listed).repartition(_partitions(names), *cell).groupBy(*cell)
+    return cells.applyInArrow(search_cell, schema)
+
+
+def _plausible_pairs(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """The pairs that meet on the keys and have enough letters in common for their `floor`."""
     length, other_length = F.col("length"), F.col("other_length")
     own = [F.col("letters_0"), F.col("letters_1")]
     other = [F.col("other_letters_0"), F.col("other_letters_1")]
@@ -156,23 +185,46 @@ def _letters_allow() -> Column:
         length - join_keys.letters_lacking(own, other),
         other_length - join_keys.letters_lacking(other, own),
     )
-    return most_common >= join_keys.common_needed(length, other_length, F.col("floor"))
+    right = right.select(*keys, *(F.col(name).alias(f"other_{name}") for name in _DESCRIPTION))
+    # Size estimates ignore the fan-out into keys, so neither side may be broadcast by them.
+    pairs = left.join(right.hint("merge"), keys)
+    return pairs.where(join_keys.may_reach(most_common, length, other_length, F.col("floor")))
+
+
+def _scored(pairs: DataFrame, *kept: str) -> DataFrame:
+    return (
+        pairs.withColumn("name_score", computed_once(name_score("name", "other_name")))
+        .where(F.col("name_score") >= F.col("floor"))
+        .select(*kept, "name", "other_name", "name_score")
+    )
+
+
+def _join_on_key(left: DataFrame, right: DataFrame, cell_size: int) -> DataFrame:
+    """The scored pairs that meet on a `key`, once however many keys they share."""
+    return _scored(_plausible_pairs(*_split_hot_keys(left, right, ["key"], cell_size))).distinct()
+
+
+def _both_sides(left: DataFrame, right: DataFrame) -> DataFrame:
+    return left.withColumn("is_left", F.lit(True)).unionByName(
+        right.withColumn("is_left", F.lit(False)), allowMissingColumns=True
+    )
 
 
 def _split_hot_keys(
     left: DataFrame, right: DataFrame, keys: list[str], cell_size: int
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Lay each hot key out as a grid, so that no task meets more than a cell of it at a time.
+    """Lay each hot key out as a grid, and return both sides with the keys of its cells.
 
     A left name goes to one row of the grid and a right name to one column, so every pair still
     meets exactly once.
     """
-    sides = left.select(*keys, F.lit(True).alias("is_left")).unionByName(
-        right.select(*keys, F.lit(False).alias("is_left"))
-    )
-    grids = sides.groupBy(*keys).agg(
-        F.ceil(F.count_if("is_left") / cell_size).alias("rows"),
-        F.ceil(F.count_if(~F.col("is_left")) / cell_size).alias("columns"),
+    grids = (
+        _both_sides(left, right)
+        .groupBy(*keys)
+        .agg(
+            F.ceil(F.count_if("is_left") / cell_size).alias("rows"),
+            F.ceil(F.count_if(~F.col("is_left")) / cell_size).alias("columns"),
+        )
     )
     grids = materialize(grids.where(F.greatest("rows", "columns") > 1), "hot-keys")
     if grids.isEmpty():

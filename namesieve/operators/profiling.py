@@ -106,17 +106,18 @@ def distinct_estimates(customers: DataFrame, sources: Iterable[str]) -> DataFram
     """
     has_name = F.col("name_key") != ""
     # The hash skips nulls, so a flag tells a missing birth date from a missing nationality.
-    identity = F.xxhash64("name_key", "dob", F.isnull("dob"), "nationality", F.isnull("nationality"))
+    identity = F.xxhash64("name_key", "dob", F.isnull("dob"), "nationality")
     members = {
         "customers": F.when(F.col("customer_id").isNotNull(), F.xxhash64(*CUSTOMER)),
         "names": F.when(has_name, F.xxhash64("name_key")),
         "identities": F.when(has_name, identity),
     }
-    sketches = [F.hll_sketch_agg(value, _SKETCH_BITS).alias(name) for name, value in members.items()]
+    sketches = [F.hll_sketch_agg(key, _SKETCH_BITS).alias(name) for name, key in members.items()]
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in members]
     blank = one_row(customers.sparkSession, weight=0)
     return (
-        customers.withColumns({"name_key": computed_once(name_key("full_name")), "weight": F.lit(1)})
+        customers.withColumn("name_key", computed_once(name_key("full_name")))
+        .withColumn("weight", F.lit(1))
         .unionByName(blank.withColumn("source_system", each_of(sources)), allowMissingColumns=True)
         .groupBy("source_system")
         .agg(F.sum("weight").alias("row_count"), *sketches)

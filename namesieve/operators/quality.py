@@ -72,7 +72,9 @@ def feed_accuracy(
     return measure(_with_country(feed, countries), source, rules)
 
 
-def list_accuracy(watchlist: DataFrame, source: str, countries: DataFrame, as_of: date) -> DataFrame:
+def list_accuracy(
+    watchlist: DataFrame, source: str, countries: DataFrame, as_of: date
+) -> DataFrame:
     """Like `feed_accuracy`, with the listing date and the category in place of the amount."""
     rules = {
         **_identity_rules("entity_name", as_of),

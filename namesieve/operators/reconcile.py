@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.functions.dates import in_utc
+from namesieve.operators.keyed import total
 from namesieve.rules import HIT, NO_HIT
 
 # The report's columns, in the order that its readers expect.
@@ -66,6 +67,15 @@ def report_rows(reconciled: DataFrame) -> DataFrame:
     return reconciled.select([name for name in REPORT_COLUMNS if name in available])
 
 
+def report_checksums() -> list[Column]:
+    """Aggregates by which two copies of a report can be compared."""
+    return [
+        F.count("*").alias("row_count"),
+        F.count_if(is_hit()).alias("hit_count"),
+        total("match_score").alias("score_sum"),
+    ]
+
+
 def status_totals(labelled: DataFrame) -> DataFrame:
     """One row: the numbers of records, hits and non-hits, and their percentages."""
     counts = labelled.agg(

@@ -31,8 +31,7 @@ ABSENT = "ABSENT"
 
 def rescreen_updated(screened: DataFrame, updates: DataFrame, screener: Screener) -> DataFrame:
     """Merge customer updates into screened records, screening only each customer's last update."""
-    changed = materialize(screener.screen(deciding_updates(updates)), "rescreened")
-    return merge_customers(screened, changed)
+    return merge_customers(screened, screener.screen(deciding_updates(updates)))
 
 
 def result_of(match: str = "match") -> Column:

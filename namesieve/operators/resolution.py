@@ -53,16 +53,13 @@ def duplicate_identities(customers: DataFrame) -> DataFrame:
     known = _with_identity(customers).where(F.col("name").isNotNull())
     identities = materialize(known.groupBy("block", "name").count(), "identities")
     pairs = _at_both_ends(similar_within_blocks(identities, SAME_PERSON_SCORE), identities, "count")
-    one = F.struct("name", "count")
-    other = F.struct(F.col("other_name").alias("name"), F.col("other_count").alias("count"))
-    first, second = F.least(one, other), F.greatest(one, other)
     return pairs.select(
         "block.*",
-        first["name"].alias("name_key_a"),
-        second["name"].alias("name_key_b"),
+        F.col("name").alias("name_key_a"),
+        F.col("other_name").alias("name_key_b"),
         "name_score",
-        first["count"].alias("records_a"),
-        second["count"].alias("records_b"),
+        F.col("count").alias("records_a"),
+        F.col("other_count").alias("records_b"),
     )
 
 
@@ -86,7 +83,8 @@ def _same_person_edges(members: DataFrame) -> DataFrame:
 def _clustered(nodes: DataFrame, edges: DataFrame, kind: str, kind_count: str) -> DataFrame:
     """Add each node's `cluster`, its `cluster_size` and its number of distinct values of `kind`."""
     labelled = nodes.join(connected_components(edges), "node", "left")
-    members = materialize(labelled.withColumn("cluster", F.coalesce("component", "node")), "members")
+    cluster = F.coalesce("component", "node").alias("cluster")
+    members = materialize(labelled.select(*nodes.columns, cluster), "members")
     sizes = members.groupBy("cluster").agg(
         F.count("*").alias("cluster_size"), F.count_distinct(kind).alias(kind_count)
     )
@@ -112,7 +110,8 @@ def cluster_entries(watchlist: DataFrame) -> DataFrame:
     ).where((F.col("block") != "") & (F.col("name") != ""))
     aliases = _edges_within(entries, ["entity_id"], _anchors(entries, ["entity_id"]))
     edges = stack([aliases, _same_person_edges(named)])
-    return _clustered(entries.select("node", "entity_id"), edges, "entity_id", "entity_count").select(
+    nodes = entries.select("node", "entity_id")
+    return _clustered(nodes, edges, "entity_id", "entity_count").select(
         F.col("node").alias("entry_no"),
         "entity_id",
         F.col("cluster").alias("cluster_entry_no"),

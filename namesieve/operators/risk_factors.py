@@ -51,7 +51,9 @@ def risk_factor_map(
     return with_row_number(groups, [], order, "risk_rank")
 
 
-def _profiles(customers: DataFrame, reviews: DataFrame, countries: DataFrame, as_of: date):
+def _profiles(
+    customers: DataFrame, reviews: DataFrame, countries: DataFrame, as_of: date
+) -> DataFrame:
     """One row per customer, described by their record with the largest amount."""
     largest = (
         customers.where(F.col("customer_id").isNotNull())
@@ -59,10 +61,10 @@ def _profiles(customers: DataFrame, reviews: DataFrame, countries: DataFrame, as
         .agg(F.max(F.struct("amount", "dob", "nationality")).alias("record"))
         .select(*CUSTOMER, "record.*")
     )
-    confirmed = standing_verdicts(reviews).where("is_match").select(*CUSTOMER, "is_match").distinct()
+    confirmed = standing_verdicts(reviews).where("is_match").select(*CUSTOMER, "is_match")
     born = F.when(is_past_date("dob", as_of), iso_date("dob"))
     return (
-        largest.join(confirmed, list(CUSTOMER), "left")
+        largest.join(confirmed.distinct(), list(CUSTOMER), "left")
         .join(countries, F.col("nationality") == F.col("country_code"), "left")
         .select(
             F.col("source_system").alias("product"),

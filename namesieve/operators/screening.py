@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from namesieve.functions.keys import MATCH_KEYS, match_keys, name_key, nationality_key
 from namesieve.functions.scoring import computed_once, name_score
 from namesieve.functions.text import strip
-from namesieve.operators.keyed import stack
 from namesieve.operators.list_search import BROADCAST_ENTRIES, Floors, prepare_search
 from namesieve.rules import STANDARD_RULES, MatchRules
-from namesieve.sources.storage import checkpoint
 
 MATCH_COLUMNS = (
     "matched_entity_id",
@@ -21,7 +19,7 @@ MATCH_COLUMNS = (
 )
 
 # A low floor prunes little, so the closest entry is looked for at these pair scores in turn.
-_CLOSEST_FLOORS = (62, 50, 1)
+_CLOSEST_LADDER = (68, 62, 57, 50, 35, 1)
 
 
 class Screener:
@@ -66,41 +64,49 @@ class Screener:
         `match` is null unless that pair reaches `min_score`, by default the threshold.
         """
         min_score = max(1, self.rules.threshold if min_score is None else min_score)
-        best = best_contender(self.rules, min_score)
-        matched = self.with_contenders(records, min_score).withColumn("match", computed_once(best))
-        return matched.drop("contenders")
+        return self._best(self.with_contenders(records, min_score), min_score)
 
     def closest(self, records: DataFrame) -> DataFrame:
         """Like `match`, but with the best pair however low its score, if that is above 0."""
-        resolved = []
-        for floor in _CLOSEST_FLOORS[:-1]:
-            tried = checkpoint(self.match(records, floor))
-            resolved.append(tried.where(F.col("match").isNotNull()))
-            records = tried.where(F.col("match").isNull()).drop("match")
-        return stack([*resolved, self.match(records, _CLOSEST_FLOORS[-1])])
-
-    def with_contenders(self, records: DataFrame, min_score: int) -> DataFrame:
-        """Every record with its match keys and `contenders`, the pairs that could be its best."""
+        return self._best(self.with_contenders(records, *_CLOSEST_LADDER), min_score=1)
+
+    def with_contenders(self, records: DataFrame, *min_scores: int) -> DataFrame:
+        """Every record with its match keys and `contenders`, the entries that could be its best.
+
+        Given several falling scores, a record is searched no further down than it has to be.
+        """
         keyed = records.withColumns(match_keys("full_name"))
-        return self._search.with_contenders(keyed, self._floors(min_score))
+        return self._search.with_contenders(keyed, [self._floors(score) for score in min_scores])
 
     def pairs(self, records: DataFrame, min_score: int | None = None) -> DataFrame:
         """One row per record and entry that reach `min_score` together, with a struct `pair`."""
         min_score = self.rules.threshold if min_score is None else min_score
         keyed = records.withColumns(match_keys("full_name"))
         return (
-            self._search.pairs(keyed, self._floors(min_score))
-            .withColumn("pair", _with_pair_score(F.col("pair"), self.rules))
+            self._search.with_candidate(keyed, self._floors(min_score))
+            .withColumn("pair", assessed(F.col("candidate"), self.rules))
             .where(F.col("pair.pair_score") >= min_score)
-            .drop(*MATCH_KEYS)
+            .drop("candidate", *MATCH_KEYS)
         )
 
+    def _best(self, contested: DataFrame, min_score: int) -> DataFrame:
+        best = computed_once(best_contender(self.rules, min_score))
+        return contested.withColumn("match", best).drop("contenders")
+
     def _floors(self, min_score: int) -> Floors:
         return Floors(min_score, self.rules.lowest_name_score(min_score))
 
 
-def _with_pair_score(pair: Column, rules: MatchRules) -> Column:
-    return pair.withField("pair_score", rules.pair_score(pair))
+def assessed(candidate: Column, rules: MatchRules) -> Column:
+    """A candidate as a *pair*: with `dob_match`, `nationality_match` and `pair_score` added."""
+    flags = {
+        "dob_match": F.equal_null("dob_key", candidate["dob_key"]),
+        "nationality_match": F.equal_null("nationality_key", candidate["nationality_key"]),
+    }
+    pair = candidate.withField("pair_score", rules.pair_score(candidate["name_score"], **flags))
+    for name, flag in flags.items():
+        pair = pair.withField(name, flag)
+    return pair
 
 
 def pair_rank(pair: Column) -> Column:
@@ -115,7 +121,7 @@ def best_pair() -> Column:
 
 def best_contender(rules: MatchRules, min_score: int) -> Column:
     """The best pair in the column `contenders` under these rules; null below `min_score`."""
-    scored = F.transform("contenders", lambda pair: _with_pair_score(pair, rules))
+    scored = F.transform("contenders", lambda candidate: assessed(candidate, rules))
     eligible = F.filter(scored, lambda pair: pair["pair_score"] >= min_score)
     ranked = F.transform(eligible, lambda pair: F.struct(pair_rank(pair), pair.alias("pair")))
     return F.array_min(ranked)["pair"]
@@ -156,5 +162,5 @@ def score_given_pairs(pairs: DataFrame, rules: MatchRules = STANDARD_RULES) -> D
             nationality_key("nationality"), nationality_key("entity_nationality")
         ),
     }
-    pair_score = rules.pair_score(F.struct(*evidence))
+    pair_score = rules.pair_score(*map(F.col, evidence))
     return pairs.withColumns(evidence).withColumn("pair_score", pair_score)

@@ -13,14 +13,18 @@ from namesieve.rules import STANDARD_RULES, MatchRules
 UNKNOWN_CATEGORY = "UNKNOWN"
 
 
+def _hit_identities(screener: Screener, records: DataFrame) -> DataFrame:
+    """Only these few have pairs worth listing, and a much repeated one lists them once."""
+    return screener.hits(records).select(*IDENTITY).distinct()
+
+
 def top_candidates(screener: Screener, records: DataFrame, count: int = 3) -> DataFrame:
     """For each distinct identity that hits, its best `count` entities from the boost gate up.
 
     An entity with several aliases is represented by the best of them.
     """
-    hits = screener.hits(records).select(*IDENTITY).distinct()
     entities = (
-        screener.pairs(hits, screener.rules.boost_gate)
+        screener.pairs(_hit_identities(screener, records), screener.rules.boost_gate)
         .groupBy(*IDENTITY, "pair.entity_id")
         .agg(best_pair())
     )
@@ -37,7 +41,7 @@ def hits_per_category(screener: Screener, records: DataFrame) -> DataFrame:
     """One row per record and `list_category` in which it hits, with the best `match` there."""
     category = F.coalesce(empty_to_null(F.upper(strip("pair.category"))), F.lit(UNKNOWN_CATEGORY))
     best = (
-        screener.pairs(records.select(*IDENTITY))
+        screener.pairs(_hit_identities(screener, records))
         .groupBy(*IDENTITY, category.alias("list_category"))
         .agg(best_pair())
     )
@@ -101,10 +105,9 @@ def _by_word(people: DataFrame, name: str, words: str, shorter: str, longer: str
     def offer(side: str, word: Column) -> Column:
         return F.struct(F.lit(side).alias("shorter"), word.alias("word"))
 
-    longest = F.array_max(F.transform(words, lambda word: F.struct(F.length(word), word.alias("w"))))
-    offers = F.array_append(
-        F.transform(words, lambda word: offer(longer, word)), offer(shorter, longest["w"])
-    )
+    by_length = F.transform(words, lambda word: F.struct(F.length(word), word.alias("word")))
+    every_word = F.transform(words, lambda word: offer(longer, word))
+    offers = F.array_append(every_word, offer(shorter, F.array_max(by_length)["word"]))
     return (
         people.withColumn("birth_date", strip("dob"))
         .where(F.col("birth_date") != "")
@@ -114,7 +117,9 @@ def _by_word(people: DataFrame, name: str, words: str, shorter: str, longer: str
     )
 
 
-def list_coverage(core: DataFrame, other: DataFrame, rules: MatchRules = STANDARD_RULES) -> DataFrame:
+def list_coverage(
+    core: DataFrame, other: DataFrame, rules: MatchRules = STANDARD_RULES
+) -> DataFrame:
     """Each entry of the `core` list with its best hit in a larger list.
 
     Scores are symmetric, so the larger list is searched against the smaller one.

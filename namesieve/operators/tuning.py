@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 
 from namesieve.operators.keyed import each_of, one_row, total
 from namesieve.operators.reconcile import percentage
-from namesieve.operators.screening import Screener, best_contender, score_given_pairs
+from namesieve.operators.screening import Screener, assessed, best_contender, score_given_pairs
 from namesieve.rules import MatchRules
 
 
-def threshold_sweep(records: DataFrame, watchlist: DataFrame, thresholds: Sequence[int]) -> DataFrame:
+def threshold_sweep(
+    records: DataFrame, watchlist: DataFrame, thresholds: Sequence[int]
+) -> DataFrame:
     """The hits of each source system at each threshold, and how many of them need the boost.
 
     The boost reaches further down than it lifts, so the scores at the lowest threshold decide the
     hits at all of them.
     """
     rules = MatchRules(min(thresholds))
-    best_score = F.array_max(F.transform("contenders", lambda pair: rules.pair_score(pair)))
+    pairs = F.transform("contenders", lambda candidate: assessed(candidate, rules))
+    best_score = F.array_max(pairs["pair_score"])
     best_name_score = F.coalesce(F.array_max("contenders.name_score"), F.lit(0))
     histogram = (
         Screener(watchlist, rules)
@@ -92,11 +95,12 @@ def threshold_precision(decided: DataFrame, thresholds: Sequence[int]) -> DataFr
         "missed": ~flagged & is_match,
         "cleared": ~flagged & ~is_match,
     }
+    counts = [total(F.when(case, F.col("reviews"))).alias(name) for name, case in outcomes.items()]
     true_hits = F.col("true_hits")
     return (
         histogram.withColumn("threshold", each_of(thresholds))
         .groupBy("threshold")
-        .agg(*(total(F.when(case, F.col("reviews"))).alias(name) for name, case in outcomes.items()))
+        .agg(*counts)
         .withColumn("hit_precision", F.try_divide(true_hits, true_hits + F.col("false_hits")))
         .withColumn("hit_recall", F.try_divide(true_hits, true_hits + F.col("missed")))
     )

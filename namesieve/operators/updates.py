@@ -11,7 +11,7 @@ from namesieve.functions.keys import CUSTOMER, IDENTITY
 from namesieve.operators.ingest import cleanse_identity
 from namesieve.operators.keyed import last_per_key, lookup, stack
 from namesieve.operators.ordering import SlicedWindow
-from namesieve.sources.storage import checkpoint
+from namesieve.sources.storage import checkpoint, materialize
 
 UPDATE_ORDER = ("changed_at", "update_id")
 LIST_CHANGE_ORDER = ("published_at", "change_id")
@@ -67,7 +67,12 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
 
 
 def merge_customers(customers: DataFrame, deciding: DataFrame) -> DataFrame:
-    """The customer records after their `deciding_updates`, with `last_update_id`."""
+    """The customer records after their `deciding_updates`, with `last_update_id`.
+
+    The deciding update always wins, so choose it from all of a customer's updates so far.
+    """
+    # Once stored their size is known, and if it is small the records need not be shuffled.
+    deciding = materialize(deciding, "deciding-updates")
     return _merge(customers, deciding, CUSTOMER, closes_customer(), "last_update_id")
 
 
@@ -91,7 +96,8 @@ def _merge(
     changes = deciding.select(*keys, F.struct(*values, deletes.alias("deletes")).alias("change"))
     merged = {name: F.nvl2(change, change[name], F.col(name)) for name in values}
     kept = lookup(stored, changes, keys).where(change.isNull() | ~change["deletes"])
-    new = deciding.where(~deletes).join(stored.select(*keys).distinct(), list(keys), "left_anti")
+    known = stored.select(*keys).join(deciding, list(keys), "left_semi").distinct()
+    new = deciding.where(~deletes).join(known, list(keys), "left_anti")
     return stack([kept.withColumns(merged).select(columns), new.select(columns)])
 
 
@@ -107,7 +113,8 @@ def identity_history(updates: DataFrame) -> DataFrame:
     )
     window = SlicedWindow(CUSTOMER, UPDATE_ORDER)
     compared = window.with_previous(window.slice(states), state, "previous")
-    starts = checkpoint(compared.where(~F.equal_null(F.struct(*state), "previous")).drop("previous"))
+    differs = ~F.equal_null(F.struct(*state), "previous")
+    starts = checkpoint(compared.where(differs).drop("previous"))
     numbered = window.with_running_total(starts, F.lit(1), "version_no")
     return window.with_next(numbered, ["changed_at"], "next").select(
         *CUSTOMER,

@@ -4,12 +4,12 @@ import posixpath
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesieve.operators.ingest import FEED_LAYOUTS, unify
 from namesieve.operators.keyed import one_row, stack, total
-from namesieve.operators.reconcile import hits_by, is_hit, status_totals
+from namesieve.operators.reconcile import hits_by, report_checksums, status_totals
 from namesieve.plans.inputs import (
     RUN_TIME,
     open_store,
@@ -117,15 +117,6 @@ def report_csv_export(spark: SparkSession, data_dir: str, work_dir: str | None =
     return read_csv_records(spark, path).select(name, "csv_record")
 
 
-def report_checksums() -> list[Column]:
-    """Aggregates by which two copies of a report can be compared."""
-    return [
-        F.count("*").alias("row_count"),
-        F.count_if(is_hit()).alias("hit_count"),
-        total("match_score").alias("score_sum"),
-    ]
-
-
 def report_publish(
     spark: SparkSession,
     data_dir: str,

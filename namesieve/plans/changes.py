@@ -11,9 +11,9 @@ from namesieve.functions.keys import CUSTOMER
 from namesieve.operators import rescreening, updates
 from namesieve.operators.ingest import RECORD_COLUMNS
 from namesieve.operators.keyed import stack
-from namesieve.operators.reconcile import reconcile
+from namesieve.operators.reconcile import reconcile, report_checksums
 from namesieve.operators.screening import Screener, match_score
-from namesieve.plans.batch import report_checksums, screen_customers
+from namesieve.plans.batch import screen_customers
 from namesieve.plans.inputs import (
     RUN_TIME,
     open_store,
@@ -25,7 +25,7 @@ from namesieve.rules import STANDARD_RULES
 from namesieve.session import concurrently
 from namesieve.sources.reports import read_report, report_path, write_report
 from namesieve.sources.storage import is_complete, materialize, new_folder
-from namesieve.sources.tables import read_table
+from namesieve.sources.tables import read_table, spread
 
 # The moment as of which the feeds and the watchlist stand, before any update.
 SNAPSHOT_TIME = datetime(2023, 11, 1, tzinfo=timezone.utc)
@@ -118,7 +118,7 @@ def backfill_reports(
     """
     folder = work_dir or new_folder(spark, "reports")
     run_times = [datetime.combine(day, time(), timezone.utc) for day in run_dates]
-    missing = [moment for moment in run_times if not is_complete(spark, report_path(folder, moment))]
+    missing = [run for run in run_times if not is_complete(spark, report_path(folder, run))]
     if missing:
         watchlist = read_table(spark, data_dir, "watchlist")
         screened = materialize(screen_customers(spark, data_dir), "screened")
@@ -140,7 +140,7 @@ def backfill_reports(
 def screen_at_change_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen each customer update against the list as it stood at that moment, for an audit."""
     tables = ("feed_updates", "watchlist", "watchlist_updates")
-    inputs = [read_table(spark, data_dir, name, spread=True) for name in tables]
+    inputs = [spread(read_table(spark, data_dir, name)) for name in tables]
     matches = rescreening.screen_as_of_change(*inputs)
     return matches.select(
         "update_id",

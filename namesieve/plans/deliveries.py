@@ -12,7 +12,7 @@ from namesieve.plans.inputs import RUN_TIME, open_store
 from namesieve.session import concurrently
 from namesieve.sources.reports import write_report
 from namesieve.sources.storage import materialize, new_folder
-from namesieve.sources.tables import read_table
+from namesieve.sources.tables import read_table, spread
 
 # The business days on which every feed is expected to deliver.
 FIRST_BUSINESS_DAY = date(2023, 11, 1)
@@ -20,7 +20,7 @@ LAST_BUSINESS_DAY = date(2024, 1, 30)
 
 
 def _files_and_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    lines = read_table(spark, data_dir, "feed_lines", spread=True)
+    lines = spread(read_table(spark, data_dir, "feed_lines"))
     return read_table(spark, data_dir, "feed_files"), lines
 
 

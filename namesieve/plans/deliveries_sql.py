@@ -29,7 +29,8 @@ SELECT file_id, line_no, feed, status, {_value("'customer_id'")} AS customer_id,
     {_value("'full_name'")} AS full_name, {_value("'dob'")} AS dob,
     {_value("'nationality'")} AS nationality,
     CASE WHEN feed <> 'student_loan' THEN {_value("'address'")}
-        WHEN list_contains(names, 'university') THEN {_value("'university'")} ELSE '' END AS address,
+        WHEN list_contains(names, 'university') THEN {_value("'university'")}
+        ELSE '' END AS address,
     try_cast(written AS BIGINT) AS amount
 FROM checked WHERE status = 'ok'
 UNION ALL BY NAME SELECT file_id, line_no, feed, status FROM checked WHERE status <> 'ok'"""

@@ -1,5 +1,6 @@
 """The inputs that most jobs share."""
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 from functools import partial
 
@@ -7,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from namesieve.operators.ingest import FEED_LAYOUTS, unify
 from namesieve.operators.reconcile import reconcile
-from namesieve.operators.screening import Screener
+from namesieve.operators.screening import Screener, score_given_pairs
 from namesieve.rules import STANDARD_RULES, MatchRules
 from namesieve.session import concurrently
 from namesieve.sources.storage import new_folder
-from namesieve.sources.tables import TableStore, read_table
+from namesieve.sources.tables import TableStore, read_table, spread
 
 # The moment that jobs report as of, unless they are given another.
 RUN_TIME = datetime(2024, 2, 1, tzinfo=timezone.utc)
@@ -23,15 +24,20 @@ def open_store(spark: SparkSession, work_dir: str | None, job: str) -> TableStor
     return TableStore(spark, work_dir or new_folder(spark, job))
 
 
-def read_feeds(spark: SparkSession, data_dir: str, *, spread: bool = False) -> dict[str, DataFrame]:
+def _per_feed(spark: SparkSession, read: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+    feeds = concurrently(spark, [partial(read, name) for name in FEED_LAYOUTS])
+    return dict(zip(FEED_LAYOUTS, feeds, strict=True))
+
+
+def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The three product feeds, as their source systems export them."""
-    reads = [partial(read_table, spark, data_dir, name, spread=spread) for name in FEED_LAYOUTS]
-    return dict(zip(FEED_LAYOUTS, concurrently(spark, reads), strict=True))
+    return _per_feed(spark, lambda name: read_table(spark, data_dir, name))
 
 
 def read_customers(spark: SparkSession, data_dir: str, *, with_amount: bool = False) -> DataFrame:
     """The unified customer records, spread over the cores for work on their names."""
-    return unify(read_feeds(spark, data_dir, spread=True), with_amount=with_amount)
+    feeds = _per_feed(spark, lambda name: spread(read_table(spark, data_dir, name)))
+    return unify(feeds, with_amount=with_amount)
 
 
 def screening_inputs(
@@ -66,3 +72,13 @@ def read_reconciled(spark: SparkSession, data_dir: str, run_time: datetime = RUN
     """Every customer record screened, labelled and stamped."""
     screener, customers = screening_inputs(spark, data_dir)
     return reconcile(screener.screen(customers), screener.rules.threshold, run_time)
+
+
+def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs that analysts reviewed, spread over the cores for work on their names."""
+    return spread(read_table(spark, data_dir, "match_reviews"))
+
+
+def read_scored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviewed pairs with their scores."""
+    return score_given_pairs(read_reviews(spark, data_dir))

@@ -52,25 +52,28 @@ def cleansed(rows: str) -> str:
 
 def _position_masks(key: str) -> str:
     letters = f"string_split({key}, '')"
-    return f"""if(length({key}) <= 60, list_transform({letters}, lambda x: list_sum(
-        list_transform({letters}, lambda y, i: if(x = y, 1::BIGINT << (i - 1), 0)))::BIGINT), NULL)"""
+    bits = f"list_transform({letters}, lambda y, i: if(x = y, 1::BIGINT << (i - 1), 0))"
+    masks = f"list_transform({letters}, lambda x: list_sum({bits})::BIGINT)"
+    return f"if(length({key}) <= 60, {masks}, NULL)"
 
 
 def name_score(a: str, b: str, masks_of_b: str | None = None) -> str:
-    """The score of two name keys: by Hunt and Szymanski, or by bit vectors where masks are given."""
-    common = f"""len(list_reduce(
-        list_transform(flatten(list_transform(string_split({a}, ''),
-            lambda x: list_filter(range(length({b}), 0, -1), lambda i: {b}[i] = x))), lambda i: [i]),
+    """The score of two name keys: by Hunt and Szymanski, or by bit vectors if given masks."""
+    places = f"""flatten(list_transform(string_split({a}, ''),
+        lambda x: list_filter(range(length({b}), 0, -1), lambda i: {b}[i] = x)))"""
+    common = f"""len(list_reduce(list_transform({places}, lambda i: [i]),
         lambda ends, place: list_filter(ends, lambda i: i < place[1]) || place
             || list_filter(ends, lambda i: i >= place[1])[2:],
         []::BIGINT[]))"""
     if masks_of_b:
         ones = f"((1::BIGINT << length({b})) - 1)"
+        mask = f"coalesce({masks_of_b}[instr({b}, x)], 0)"
         common = f"""if({masks_of_b} IS NULL, {common}, length({b}) - bit_count(list_reduce(
-            list_transform(string_split({a}, ''), lambda x: coalesce({masks_of_b}[instr({b}, x)], 0)),
+            list_transform(string_split({a}, ''), lambda x: {mask}),
             lambda v, m: ((v + (v & m)) | (v - (v & m))) & {ones}, {ones})))"""
     total = f"(length({a}) + length({b}))"
-    return f"if({a} = {b}, 100, round_even(100 * (1 - ({total} - 2 * {common}) / {total}), 0))::INT"
+    return f"""(CASE WHEN {a} = {b} THEN 100 WHEN length({a}) * length({b}) = 0 THEN 0
+        ELSE round_even(100 * (1 - ({total} - 2 * {common}) / {total}), 0) END)::INT"""
 
 
 def _described(keys: str) -> str:
@@ -109,7 +112,7 @@ def pairs(records: str, entries: str = "watchlist", floor: int = 80, threshold:
             WHERE 100 * greatest(abs(a.size - b.size), bit_count(xor(a.letters, b.letters)))
                 <= {101 - floor} * (a.size + b.size)),
         scores AS MATERIALIZED (
-            SELECT name_key, entity_key, {name_score("name_key", "entity_key", "masks")} AS name_score
+            SELECT near.*, {name_score("name_key", "entity_key", "masks")} AS name_score
             FROM near JOIN b ON entity_key = key)
         SELECT *, {evidence(threshold)}
         FROM people JOIN scores USING (name_key) JOIN listed USING (entity_key)

@@ -15,6 +15,7 @@ from namesieve.plans.inputs import (
     open_store,
     read_customers,
     read_hits,
+    read_reviews,
     screening_inputs,
 )
 from namesieve.rules import STANDARD_RULES
@@ -26,10 +27,6 @@ from namesieve.sources.tables import read_table
 TRAINING_CUTOFF = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
 
-def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "match_reviews", spread=True)
-
-
 def _train(reviews: DataFrame, folder: str, cutoff: datetime) -> str:
     """Save a newly trained model beside the earlier ones, and return its path."""
     path = f"{folder}/models/match-{cutoff:%Y%m%d}-{uuid.uuid4().hex}"
@@ -45,7 +42,7 @@ def match_classifier(
     cutoff: datetime = TRAINING_CUTOFF,
 ) -> DataFrame:
     """Learn from earlier verdicts how likely a pair is one person, and score the later reviews."""
-    reviews = _reviews(spark, data_dir)
+    reviews = read_reviews(spark, data_dir)
     model = _train(reviews, work_dir or new_folder(spark, "classifier"), cutoff)
     held_out = reviews.where(F.col("reviewed_at") >= timestamp_literal(cutoff))
     scored = learning.with_match_probability(held_out, model)
@@ -61,7 +58,7 @@ def prioritize_hits(
     """Store a run's hits as the table `review_queue`, each with its chance of being true."""
     store = open_store(spark, work_dir, "review-queue")
     steps = [
-        lambda: _train(_reviews(spark, data_dir), store.folder, cutoff),
+        lambda: _train(read_reviews(spark, data_dir), store.folder, cutoff),
         lambda: read_hits(spark, data_dir),
     ]
     model, hits = concurrently(spark, steps)
@@ -80,12 +77,12 @@ def prioritize_hits(
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn pair scores into the chance of a true match, as a rising curve fitted to verdicts."""
-    return learning.calibrate_scores(verdicts.decided_reviews(_reviews(spark, data_dir)))
+    return learning.calibrate_scores(verdicts.decided_reviews(read_reviews(spark, data_dir)))
 
 
 def linkage_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, without verdicts, how strongly agreement on each field speaks for a match."""
-    return learning.linkage_weights(_reviews(spark, data_dir), STANDARD_RULES.threshold)
+    return learning.linkage_weights(read_reviews(spark, data_dir), STANDARD_RULES.threshold)
 
 
 def token_weighted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +93,7 @@ def token_weighted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine a dictionary of alternative spellings from the pairs that analysts confirmed."""
-    return verdicts.spelling_variants(verdicts.decided_reviews(_reviews(spark, data_dir)))
+    return verdicts.spelling_variants(verdicts.decided_reviews(read_reviews(spark, data_dir)))
 
 
 def suspect_records(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:

@@ -30,7 +30,8 @@ def _likelihood(chances: str) -> str:
 
 
 def _agreeing_shares(weight: str) -> str:
-    shares = (f"sum(pairs * {weight} * agrees[{i}]::INT) / sum(pairs * {weight})" for i in (1, 2, 3))
+    weighted = f"pairs * {weight}"
+    shares = (f"sum({weighted} * agrees[{i}]::INT) / sum({weighted})" for i in (1, 2, 3))
     return f"[{', '.join(shares)}]"
 
 

@@ -7,15 +7,21 @@ from pyspark.sql import functions as F
 
 from namesieve.functions import keys
 from namesieve.functions.keys import IDENTITY, MATCH_KEYS
-from namesieve.operators import cross_script, screening, second_look, tuning
+from namesieve.operators import cross_script, second_look, tuning
 from namesieve.operators.ingest import RECORD_COLUMNS
 from namesieve.operators.keyed import stack
 from namesieve.operators.list_search import BROADCAST_ENTRIES
 from namesieve.operators.screening import Screener, match_columns, match_score
 from namesieve.operators.verdicts import decided_reviews
-from namesieve.plans.inputs import read_customers, read_feeds, screening_inputs
+from namesieve.plans.inputs import (
+    read_customers,
+    read_feeds,
+    read_reviews,
+    read_scored_reviews,
+    screening_inputs,
+)
 from namesieve.rules import MatchRules
-from namesieve.sources.tables import read_table
+from namesieve.sources.tables import read_table, spread
 
 STRICT_RULES = MatchRules(threshold=95)
 SWEEP_THRESHOLDS = range(70, 101, 5)
@@ -24,13 +30,6 @@ PRECISION_THRESHOLDS = range(50, 101)
 _SCORES = ("name_score", "dob_match", "nationality_match", "pair_score")
 
 
-def _identities(customers: DataFrame) -> DataFrame:
-    """The distinct identities with their `record_count`, in enough partitions to screen them."""
-    partitions = int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counted = customers.groupBy(*IDENTITY).agg(F.count("*").alias("record_count"))
-    return counted.repartition(partitions, *IDENTITY)
-
-
 def match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the forms in which the customers and the watchlist entries are compared."""
 
@@ -45,11 +44,6 @@ def match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack([*customers, keys_of(watchlist, "watchlist", "entity_id", "entity_name")])
 
 
-def read_scored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reviewed pairs with all their columns and their scores."""
-    return screening.score_given_pairs(read_table(spark, data_dir, "match_reviews", spread=True))
-
-
 def score_given_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the pairs that analysts reviewed: name score, agreement flags and boosted score."""
     return read_scored_reviews(spark, data_dir).select("review_id", *_SCORES)
@@ -67,12 +61,12 @@ def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each identity's closest entry however low the score, as evidence for clearing it."""
     screener, customers = screening_inputs(spark, data_dir)
-    return screener.closest(_identities(customers)).select(
-        *IDENTITY,
-        "record_count",
-        "match.entry_no",
-        "match.entity_id",
-        match_score().alias("best_score"),
+    winner = ["match.entry_no", "match.entity_id", match_score().alias("best_score")]
+    return (
+        screener.closest(customers)
+        .groupBy(*IDENTITY, *winner)
+        .agg(F.count("*").alias("record_count"))
+        .select(*IDENTITY, "record_count", "entry_no", "entity_id", "best_score")
     )
 
 
@@ -154,7 +148,7 @@ def screen_across_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check for every core watchlist entry whether the extended list holds that person too."""
-    extended = read_table(spark, data_dir, "extended_watchlist", spread=True)
+    extended = spread(read_table(spark, data_dir, "extended_watchlist"))
     return second_look.list_coverage(read_table(spark, data_dir, "watchlist"), extended)
 
 
@@ -175,5 +169,4 @@ def threshold_precision(
     spark: SparkSession, data_dir: str, thresholds: Sequence[int] = PRECISION_THRESHOLDS
 ) -> DataFrame:
     """Measure the precision and recall of each threshold against the analysts' verdicts."""
-    reviews = read_table(spark, data_dir, "match_reviews", spread=True)
-    return tuning.threshold_precision(decided_reviews(reviews), thresholds)
+    return tuning.threshold_precision(decided_reviews(read_reviews(spark, data_dir)), thresholds)

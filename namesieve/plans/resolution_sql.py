@@ -79,7 +79,8 @@ WITH RECURSIVE ties AS MATERIALIZED (
         SELECT node, [name, dob, nationality] AS tie FROM {_IDENTIFIED}
         UNION SELECT {_NODE},
             [array_to_string(regexp_extract_all(lower(address), '[\pL\pN]+'), ' ')]
-        FROM {CUSTOMERS} WHERE source_system <> 'student_loan' AND regexp_matches(address, '[0-9]')),
+        FROM {CUSTOMERS}
+        WHERE source_system <> 'student_loan' AND regexp_matches(address, '[0-9]')),
     neighbours AS MATERIALIZED (
         SELECT DISTINCT x.node AS a, y.node AS b FROM ties x JOIN ties y USING (tie) WHERE a <> b),
     reached(node, hops, seed) USING KEY (node) AS (

@@ -7,8 +7,13 @@ from namesieve.functions.keys import name_key
 from namesieve.operators import ingest, reconcile, screening
 from namesieve.operators.ingest import FEED_LAYOUTS, RECORD_COLUMNS, UNIFIED_COLUMNS
 from namesieve.plans.batch import reconcile_screening, screen_customers, unify_sources
-from namesieve.plans.inputs import RUN_TIME, open_store, read_hits, read_reconciled
-from namesieve.plans.matching import read_scored_reviews
+from namesieve.plans.inputs import (
+    RUN_TIME,
+    open_store,
+    read_hits,
+    read_reconciled,
+    read_scored_reviews,
+)
 from namesieve.rules import STANDARD_RULES
 from namesieve.sources.reports import read_report, write_report
 from namesieve.sources.staging import Source, read_watchlist

@@ -1,7 +1,5 @@
 """The streaming jobs, each run over a replay of its stored table until it has caught up."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from namesieve.operators.screening import Screener
@@ -14,11 +12,11 @@ from namesieve.streaming.job import StreamJob
 from namesieve.streaming.replay import replay
 from namesieve.streaming.watchlist import WatchlistAlerts
 
-# The column by which each table's rows arrived.
+# The order in which each table's rows arrived.
 _ARRIVAL = {
-    "feed_updates": "received_at",
-    "watchlist_updates": "change_id",
-    "feed_files": "delivered_at",
+    "feed_updates": ("received_at", "update_id"),
+    "watchlist_updates": ("change_id",),
+    "feed_files": ("delivered_at", "file_id"),
 }
 
 
@@ -85,6 +83,6 @@ def stream_delivered_files(
 ) -> DataFrame:
     """Validate and screen each CSV file as it lands, and total the last delivery of each name."""
     folder = work_dir or new_folder(spark, "delivery-screening")
-    read_lines = partial(read_table, spark, data_dir, "feed_lines", spread=True)
-    job = DeliveryScreening(spark, folder, _screener(spark, data_dir), read_lines)
+    lines_path = f"{data_dir}/feed_lines.parquet"
+    job = DeliveryScreening(spark, folder, _screener(spark, data_dir), lines_path)
     return _caught_up(job, data_dir, "feed_files")

@@ -28,12 +28,12 @@ class MatchRules:
         """The lowest name score that earns the boost."""
         return self.threshold - BOOST_REACH
 
-    def pair_score(self, pair: Column) -> Column:
-        """The boosted score of a struct with `name_score`, `dob_match` and `nationality_match`."""
-        name_score = pair["name_score"]
-        supported = (pair["dob_match"] & F.lit(self.match_on_dob)) | (
-            pair["nationality_match"] & F.lit(self.match_on_nationality)
-        )
+    def pair_score(
+        self, name_score: Column, dob_match: Column, nationality_match: Column
+    ) -> Column:
+        """The name score with the boost, where an attribute that counts agrees."""
+        supported = dob_match & self.match_on_dob
+        supported |= nationality_match & self.match_on_nationality
         boosted = F.least(name_score + BOOST, F.lit(MAX_SCORE))
         return F.when(supported & (name_score >= self.boost_gate), boosted).otherwise(name_score)
 

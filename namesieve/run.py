@@ -16,7 +16,7 @@ from namesieve.rules import STANDARD_RULES, MatchRules
 from namesieve.session import concurrently
 from namesieve.sources.reports import Publication, publish_report, read_report, write_report
 from namesieve.sources.staging import WATCHLIST, Source, stage_sources
-from namesieve.sources.tables import TableStore
+from namesieve.sources.tables import TableStore, spread
 
 log = logging.getLogger(__name__)
 
@@ -107,7 +107,8 @@ def run_screening(
     staged = stage_sources(store, feeds, watchlist)
     entries = staged.pop(WATCHLIST)
 
-    screened = Screener(entries, rules).screen(unify(staged, layouts))
+    customers = unify({name: spread(feed) for name, feed in staged.items()}, layouts)
+    screened = Screener(entries, rules).screen(customers)
     reconciled = store_by_status(store, reconcile(screened, rules.threshold, run_time))
     path = write_report(reconciled, output_dir, run_time)
     return ScreeningRun(

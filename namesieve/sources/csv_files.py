@@ -50,8 +50,8 @@ def read_csv(
     """
     settings = {**_READ_OPTIONS, **(options or {})}
     names = spark.read.options(**settings).csv(path).columns
-    schema = StructType([StructField(name, (types or {}).get(name, StringType())) for name in names])
-    return spark.read.options(**settings).csv(path, schema=schema)
+    fields = [StructField(name, (types or {}).get(name, StringType())) for name in names]
+    return spark.read.options(**settings).csv(path, schema=StructType(fields))
 
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:

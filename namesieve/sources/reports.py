@@ -14,6 +14,7 @@ from pyspark.sql.types import BooleanType, IntegerType
 from namesieve.functions.dates import in_utc
 from namesieve.operators.reconcile import report_rows
 from namesieve.sources.csv_files import read_csv, write_csv
+from namesieve.sources.storage import full_path
 
 log = logging.getLogger(__name__)
 
@@ -52,8 +53,9 @@ def write_report(reconciled: DataFrame, folder: str, run_time: datetime) -> str:
     """
     rows = report_rows(reconciled)
     flags = [name for name, kind in rows.dtypes if kind == "boolean"]
+    spelled = {name: F.initcap(F.col(name).cast("string")) for name in flags}
     path = report_path(folder, run_time)
-    write_csv(rows.withColumns({name: F.initcap(rows[name].cast("string")) for name in flags}), path)
+    write_csv(rows.withColumns(spelled), path)
     return path
 
 
@@ -72,11 +74,10 @@ def publish_report(
     """
     object_key = posixpath.join(prefix, posixpath.basename(path))
     target = posixpath.join(destination, object_key)
-    if target == path:
-        return Publication(path, object_key)
     records = read_csv(spark, path)
     try:
-        write_csv(records, target)
+        if full_path(spark, target) != full_path(spark, path):
+            write_csv(records, target)
     except (Py4JJavaError, PySparkException) as error:
         cause = error.java_exception if isinstance(error, Py4JJavaError) else error
         reason = str(cause).partition("\n")[0] or type(error).__name__

@@ -53,10 +53,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(file_system.globStatus(pattern))
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and root, so that two spellings of one place compare equal."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files in a folder."""
+    """The size of a file."""
     file_system, hadoop_path = _resolve(spark, path)
-    return file_system.getContentSummary(hadoop_path).getLength()
+    return file_system.getFileStatus(hadoop_path).getLen()
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,26 +12,31 @@ from namesieve.functions.dates import date_literal
 from namesieve.operators.keyed import last_per_key
 from namesieve.sources.storage import is_complete, numbered_folders, size_in_bytes
 
+_FEW_FILES = 16
 _MIN_TASK_BYTES = 512 * 2**10
 _MAX_SPREAD_BYTES_PER_CORE = 128 * 2**20
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """The table `<data_dir>/<name>.parquet`, a file or a folder of files.
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table `<data_dir>/<name>.parquet`, a file or a folder of files."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
-    Screening costs far more per row than reading. With `spread`, a table of a few small files is
-    dealt out to more cores. A large table has enough splits and is never shuffled.
+
+def spread(table: DataFrame) -> DataFrame:
+    """Deal a Parquet table of a few small files out to more cores.
+
+    Work on names costs far more per row than reading. A large table has enough splits as it is,
+    and is never shuffled.
     """
-    path = f"{data_dir}/{name}.parquet"
-    table = spark.read.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if not spread or (files := len(table.inputFiles())) >= cores:
+    spark = table.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, table.inputFiles()
+    if len(files) >= min(cores, _FEW_FILES):
         return table
-    size = size_in_bytes(spark, path)
+    size = sum(size_in_bytes(spark, unquote(file)) for file in files)
     tasks = min(cores, size // _MIN_TASK_BYTES)
-    if tasks <= files or size > cores * _MAX_SPREAD_BYTES_PER_CORE:
+    if tasks <= len(files) or size > cores * _MAX_SPREAD_BYTES_PER_CORE:
         return table
-    return table.repartition(tasks)
+    return table.repartition(tasks, "_metadata.row_index")
 
 
 def replace_run_date(rows: DataFrame, path: str, run_date: date) -> DataFrame:

@@ -29,8 +29,8 @@ class UpdateScreening(StreamJob):
         self._screened = self.table("screened")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        records = stream.where(~closes_customer()).select("update_id", "changed_at", *RECORD_COLUMNS)
-        return cleanse_identity(_first_copies(records))
+        records = cleanse_identity(stream.where(~closes_customer()))
+        return _first_copies(records.select("update_id", "changed_at", *RECORD_COLUMNS))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         labelled = classify(self._screener.screen(batch), self._screener.rules.threshold)

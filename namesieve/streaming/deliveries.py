@@ -1,38 +1,32 @@
 """The streaming job over the delivered files."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesieve.ledger import DeliveryLedger
 from namesieve.operators.screening import Screener
+from namesieve.sources.tables import spread
 from namesieve.streaming.job import StreamJob
 
 
 class DeliveryScreening(StreamJob):
     """Enters each delivery in a `DeliveryLedger` as it lands.
 
-    The stream has one row per file, which announces that all its records are there. They are then
-    read from `read_lines()`, so a large file is still handled whole, and by many tasks.
+    The stream has one row per file, which announces that all its records are in the Parquet table
+    at `lines_path`. A large file is therefore still handled in one batch, and by many tasks.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        screener: Screener,
-        read_lines: Callable[[], DataFrame],
-    ):
+    def __init__(self, spark: SparkSession, folder: str, screener: Screener, lines_path: str):
         super().__init__(spark, folder)
         self.ledger = DeliveryLedger(spark, folder, screener)
-        self._read_lines = read_lines
+        self._lines_path = lines_path
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The range of ids lets the scan skip the records of other batches.
         first, last = batch.agg(F.min("file_id"), F.max("file_id")).first()
-        lines = self._read_lines().where(F.col("file_id").between(F.lit(first), F.lit(last)))
-        self.ledger.handle(batch_id, batch, lines)
+        lines = spread(self.spark.read.parquet(self._lines_path))
+        in_range = F.col("file_id").between(F.lit(first), F.lit(last))
+        self.ledger.handle(batch_id, batch, lines.where(in_range))
 
     def result(self) -> DataFrame:
         return self.ledger.file_summary()

@@ -15,7 +15,7 @@ class StreamJob(ABC):
     restarted job again. Batches are stored by their number, so that loses and doubles nothing.
 
     No job sets a watermark: a change must count however late it comes, and a copy must not, however
-    long after the first. State therefore only grows, and belongs in RocksDB (see `session.SETTINGS`).
+    long after the first. State therefore only grows, and `build_session` keeps it in RocksDB.
     """
 
     output_mode = "append"

@@ -1,21 +1,22 @@
 """Replay a stored table as a stream, to rebuild a streaming job's result from its history."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from namesieve.sources.storage import is_complete
 
-REPLAY_BATCHES = 2
-
 
-def replay(table: DataFrame, arrival: str, landing: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(table: DataFrame, arrival: Sequence[str], landing: str, batches: int = 2) -> DataFrame:
     """The table as a file stream, cut by ranges of `arrival` and read in about so many batches.
 
     The files are laid down once in the folder `landing`, so a restarted job finds the same ones.
+    They are read in no fixed order, which none of the jobs minds.
     """
-    spark = table.sparkSession
-    files_per_batch = max(1, len(table.inputFiles()))
+    spark, schema = table.sparkSession, table.schema
     if not is_complete(spark, landing):
-        files = table.repartitionByRange(batches * files_per_batch, arrival)
-        files.write.mode("overwrite").parquet(landing)
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing)
+        files = max(batches, spark.sparkContext.defaultParallelism, len(table.inputFiles()))
+        table.repartitionByRange(files, *arrival).write.mode("overwrite").parquet(landing)
+    per_batch = math.ceil(len(spark.read.schema(schema).parquet(landing).inputFiles()) / batches)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(landing)
