@@ -9,13 +9,13 @@ import duckdb
 import pyarrow as pa
 
 
-def duckdb_over(data_dir):
-    """A DuckDB connection with the tables of a data folder as views."""
-    connection = duckdb.connect()
-    for path in Path(data_dir).glob("*.parquet"):
-        files = f"{path}/*.parquet" if path.is_dir() else path
-        connection.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
-    return connection
+def run_sql(data_dir, sql):
+    """The result of DuckDB SQL over the tables of a data folder, as an Arrow table."""
+    with duckdb.connect() as connection:
+        for path in Path(data_dir).glob("*.parquet"):
+            files = f"{path}/*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
+        return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(result):
