@@ -30,7 +30,7 @@ def alert_cases(hits: DataFrame) -> DataFrame:
         )
     )
     urgency = [-F.col("match_score"), -F.col("record_count"), *person]
-    return with_row_number(cases, [], urgency, "queue_position")
+    return with_row_number(cases, urgency, "queue_position")
 
 
 def hits_by_entity(hits: DataFrame, watchlist: DataFrame) -> DataFrame:

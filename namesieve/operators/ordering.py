@@ -7,6 +7,7 @@ each slice, and a summary with one row per key and slice carries values across t
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,9 +69,14 @@ class SlicedWindow:
         return lookup(sliced, F.broadcast(crossings), [_SLICE, *self._keys])
 
 
-def with_row_number(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
-) -> DataFrame:
-    """Number the rows of each key from 1 in ascending `order`; all rows if there are no keys."""
-    window = SlicedWindow(keys, order)
-    return window.with_running_total(window.slice(rows), F.lit(1), name).drop(_SLICE)
+def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 in `order`: a parallel sort, then an offset for each slice."""
+    places = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    placed = checkpoint(rows.orderBy(*order).withColumns(places))
+    # There is one row per shuffle partition, and within each the ids are consecutive.
+    slices = placed.groupBy(_SLICE).agg(F.count("*").alias("size"), F.min(name).alias("first"))
+    slices = slices.toArrow().sort_by(_SLICE)
+    size, first = slices["size"].to_numpy(), slices["first"].to_numpy()
+    offsets = pa.table({_SLICE: slices[_SLICE], _CARRIED: size.cumsum() - size - first + 1})
+    numbered = placed.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), _SLICE)
+    return numbered.select(*rows.columns, (F.col(name) + F.col(_CARRIED)).alias(name))

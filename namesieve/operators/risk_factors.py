@@ -48,7 +48,7 @@ def risk_factor_map(
         .withColumn("assured_lift", F.try_divide(_wilson_lower_bound(rate, size), overall))
     )
     order = [F.desc_nulls_last("assured_lift"), F.desc("customers"), *FACTORS]
-    return with_row_number(groups, [], order, "risk_rank")
+    return with_row_number(groups, order, "risk_rank")
 
 
 def _profiles(

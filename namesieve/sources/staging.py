@@ -93,4 +93,4 @@ def read_watchlist(spark: SparkSession, source: Source) -> DataFrame:
         entries, order = checkpoint(entries.withColumn("_place", place)), ["_place"]
     else:
         order = ["entity_id", *(column for column in columns if column != "entity_id")]
-    return with_row_number(entries, [], order, "entry_no").select("entry_no", *columns)
+    return with_row_number(entries, order, "entry_no").select("entry_no", *columns)

@@ -41,7 +41,7 @@ def test_sliced_windows_equal_plain_ones(spark, skewed):
 
 def test_rows_are_numbered_across_slices(spark, skewed):
     with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = with_row_number(skewed, [], [F.desc("place")], "number")
+        numbered = with_row_number(skewed, [F.desc("place")], "number")
     assert dict(rows_of(numbered.select("place", "number"))) == {n: 900 - n for n in range(900)}
 
 
