@@ -5,11 +5,18 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from namesieve.functions.text import as_column
+from namesieve.functions.text import as_column, strip
 
 # Source systems write this day when they do not know the real one.
 PLACEHOLDER_DAY = date(1900, 1, 1)
 
+# Day first with slashes or dots, digits only, and with a time of day.
+_OTHER_FORMS = {
+    r"(\d{2})([/.])(\d{2})\2(\d{4})": "$4-$3-$1",
+    r"(\d{4})(\d{2})(\d{2})": "$1-$2-$3",
+    r"(\S{10}) \d{2}:\d{2}:\d{2}": "$1",
+}
+
 
 def in_utc(moment: datetime) -> datetime:
     """The moment as a UTC time without a zone. A moment without a zone is taken to be UTC."""
@@ -32,6 +39,15 @@ def iso_date(text: Column | str) -> Column:
     return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
 
 
+def repaired_date(text: Column | str) -> Column:
+    """The stripped text as `yyyy-MM-dd` if it names a real day in a known form, else as it is."""
+    text = strip(text)
+    rewritten = text
+    for form, iso_form in _OTHER_FORMS.items():
+        rewritten = F.regexp_replace(rewritten, rf"\A{form}\z", iso_form)
+    return F.coalesce(iso_date(rewritten).cast("string"), text)
+
+
 def is_past_date(text: Column | str, as_of: date) -> Column:
     """Whether the text names a real day after the placeholder and up to `as_of`. Never null."""
     first_day = date_literal(PLACEHOLDER_DAY + timedelta(days=1))

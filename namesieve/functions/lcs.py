@@ -86,13 +86,14 @@ class NameIndex:
 
     def _verified(self, probes: Names, pairs: np.ndarray, floor: int, margin: int) -> tuple:
         rows, listed = pairs
-        scores = _scores(probes, rows, self._names, listed, self._masks)
+        scores = _scores(probes, self._names, self._masks, (rows, listed), floor)
         lowest = np.full(len(probes.texts), floor, scores.dtype)
         np.maximum.at(lowest, rows, scores - margin)
         kept = scores >= lowest[rows]
         return rows[kept], self._order[listed[kept]], scores[kept]
 
     def _candidates(self, letters: np.ndarray, floor: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """For names of one length, blocks of the pairs that have enough letters in common."""
         count, length = letters.shape
         needed = np.ceil((2 * floor - 1) * (length + self._names.lengths) / 400).clip(0)
         in_reach = np.flatnonzero(needed <= np.minimum(length, self._names.lengths))
@@ -114,22 +115,29 @@ class NameIndex:
 def score_pairs(left: Sequence[str], right: Sequence[str]) -> np.ndarray:
     """The score of each left name with the right name at the same place."""
     rows, partners = np.arange(len(left)), Names(right)
-    return _scores(Names(left), rows, partners, rows, partners.position_masks())
+    return _scores(Names(left), partners, partners.position_masks(), (rows, rows), floor=0)
 
 
-def _scores(left: Names, i: np.ndarray, right: Names, j: np.ndarray, masks: np.ndarray):
-    # Classes equal characters if one name is plain. Other pairs and long names go one by one.
+def _scores(left: Names, right: Names, masks: np.ndarray, pairs: tuple, floor: int) -> np.ndarray:
+    """The scores of (left numbers, right numbers); exact from `floor` up, and else below it."""
+    i, j = pairs
+    total = left.lengths[i] + right.lengths[j]
+    common = np.minimum(left.lengths[i], right.lengths[j])
     fits = (left.lengths[i] <= _MAX_VECTOR_STEPS) & (right.lengths[j] <= _WORD_BITS)
-    together = fits & (left.is_plain[i] | right.is_plain[j])
-    common = np.zeros(len(i), np.int64)
-    common[together] = _lcs_of_many(left, i[together], masks, j[together])
-    for pair in np.flatnonzero(~together):
+    common[fits] = _lcs_of_many(left, i[fits], masks, j[fits])
+    # So far this is only an upper bound for long names, and where neither name is plain.
+    is_exact = fits & (left.is_plain[i] | right.is_plain[j])
+    for pair in np.flatnonzero(~is_exact & (_score(common, total) >= floor)):
         common[pair] = _lcs(left.texts[i[pair]], right.texts[j[pair]])
-    total = left.lengths[i] + right.lengths[j]
+    return _score(common, total)
+
+
+def _score(common: np.ndarray, total: np.ndarray) -> np.ndarray:
     return np.rint(100 * (1 - (total - 2 * common) / np.maximum(total, 1))).astype(np.int32)
 
 
 def _lcs_of_many(left: Names, i: np.ndarray, masks: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """The recurrence on one machine word per pair, for all pairs at once."""
     order = np.argsort(left.lengths[i], kind="stable")
     lengths, starts, partners = left.lengths[i[order]], left.starts[i[order]], j[order] * CLASSES
     state = ~np.zeros(len(i), np.uint64)
@@ -144,6 +152,7 @@ def _lcs_of_many(left: Names, i: np.ndarray, masks: np.ndarray, j: np.ndarray) -
 
 
 def _lcs(left: str, right: str) -> int:
+    """The recurrence on Python integers, for one pair of any length and script."""
     masks: dict[str, int] = {}
     for place, char in enumerate(right):
         masks[char] = masks.get(char, 0) | 1 << place

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesieve.operators.keyed import lookup, stack
+from namesieve.operators.keyed import lookup
 from namesieve.sources.storage import materialize, new_folder
 from namesieve.sources.tables import BatchTable
 
@@ -87,14 +87,18 @@ def distances_from(seeds: DataFrame, ties: DataFrame) -> DataFrame:
     ties = materialize(lookup(ties, shared, ["tie"], "left_semi"), "shared-ties")
 
     reached = BatchTable(spark, new_folder(spark, "distances"))
-    frontier = behind = reached.write(0, seeds.select("node", F.col("node").alias("seed")))
-    nearest = F.min("seed").alias("seed")
+    frontier = reached.write(0, seeds.select("node", F.col("node").alias("seed")))
+    crossed = ties.limit(0)
     for hops in count(1):
         if frontier.isEmpty():
             break
-        via = ties.join(frontier, "node").groupBy("tie").agg(nearest)
-        neighbours = lookup(ties, via, ["tie"], "inner").groupBy("node").agg(nearest)
-        # A neighbour that is not new was reached in one of the last two steps.
-        new = neighbours.join(stack([frontier, behind]), "node", "left_anti")
-        frontier, behind = reached.write(hops, new), frontier
+        # Both halves of a step are stored. Once they are small, Spark no longer shuffles the ties.
+        crossed = materialize(_step(frontier, ties, "node", "tie", crossed), "crossed-ties")
+        frontier = reached.write(hops, _step(crossed, ties, "tie", "node", frontier))
     return reached.read().select("node", F.col("batch_id").alias("hops"), "seed")
+
+
+def _step(front: DataFrame, ties: DataFrame, start: str, end: str, behind: DataFrame) -> DataFrame:
+    """Pass the smallest `seed` on. Whatever is not new was reached just before, so is `behind`."""
+    ahead = ties.join(front, start).groupBy(end).agg(F.min("seed").alias("seed"))
+    return ahead.join(behind.select(end), end, "left_anti")

@@ -54,22 +54,19 @@ def hits_by_entity(hits: DataFrame, watchlist: DataFrame) -> DataFrame:
 def exposure(hits: DataFrame) -> DataFrame:
     """The amounts behind the hits by source and category, with subtotals and a grand total."""
     levels = F.lit(["source_category", "source", "category", "total"])
-    cube = (
-        hits.select("source_system", "match.category", "amount")
+    # A cube of no rows has no grand total, so a row of no weight is added.
+    return (
+        hits.select("source_system", "match.category", "amount", F.lit(1).alias("weight"))
+        .unionByName(one_row(hits.sparkSession, weight=0), allowMissingColumns=True)
         .cube("source_system", "category")
         .agg(
             levels[F.grouping_id().cast("int")].alias("level"),
-            F.count("*").alias("hit_count"),
+            total("weight").alias("hit_count"),
             amount_total("amount").alias("exposure"),
-            F.count_if(F.col("amount").isNull()).alias("missing_amounts"),
+            (total("weight") - F.count("amount")).alias("missing_amounts"),
         )
-    )
-    # A cube of no rows has no grand total, so one is joined in.
-    grand_total = one_row(hits.sparkSession, level="total")
-    has_hits = F.col("hit_count").isNotNull()
-    measures = ("hit_count", "exposure", "missing_amounts")
-    return cube.join(grand_total, "level", "full").withColumns(
-        {name: F.when(has_hits, F.col(name)).otherwise(0) for name in measures}
+        .where((F.col("hit_count") > 0) | (F.col("level") == "total"))
+        .select("level", "source_system", "category", "hit_count", "exposure", "missing_amounts")
     )
 
 

@@ -2,9 +2,9 @@
 
 Records and entries carry the three match keys. A *candidate* is a struct of one entry's columns
 and its `name_score` with the record. A record's *contenders* are the candidates that could be its
-best match. They lie within the boost of its best name score, and for each score there are at most
-three, however large the list: the earliest entry, the earliest with the record's birth date, and
-the earliest with its nationality.
+best match. Only name scores within the boost of its highest matter, and for each score at most
+three entries, however large the list: the earliest, the earliest with the record's birth date,
+and the earliest with its nationality.
 
 A list that passes a size check is broadcast, and the records are searched where they lie, with no
 shuffle and so no skew. A larger list is joined by shuffling.

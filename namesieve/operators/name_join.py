@@ -14,11 +14,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from namesieve.functions import join_keys
 from namesieve.functions.lcs import NameIndex
 from namesieve.functions.scoring import computed_once, name_score
-from namesieve.operators.keyed import lookup, stack
+from namesieve.operators.keyed import lookup
 from namesieve.rules import MAX_SCORE
 from namesieve.sources.storage import checkpoint, materialize
 
@@ -27,10 +28,9 @@ STRICT_FLOOR = 90
 # A key with more names than this on one side is split into cells of about this many.
 CELL_SIZE = 5_000
 # A block of up to this many names is too small to be worth an index.
-SMALL_BLOCK = 128
+SMALL_BLOCK = 256
 
 _NAMES_PER_SEARCH = 1_000
-_DESCRIPTION = ("name", "length", "letters_0", "letters_1")
 
 
 def join_on_pieces(left: DataFrame, right: DataFrame, cell_size: int = CELL_SIZE) -> DataFrame:
@@ -80,23 +80,36 @@ def similar_within_blocks(
 ) -> DataFrame:
     """Every pair of names in one `block` that reaches `floor`, once, the smaller as `name`.
 
-    `names` holds distinct rows of `block` and `name`, and is read twice.
+    `names` has one row per `block` and `name`, and is read twice. Further columns are carried
+    along, the partner's as `other_<column>`.
     """
-    sizes = names.groupBy("block").count().where(F.col("count") > 1)
-    sized = lookup(names.select("block", "name"), sizes, ["block"], "inner")
-    sized = checkpoint(_described(sized)).withColumn("floor", F.lit(floor))
-    is_small = F.col("count") <= small_block
-    small, large = sized.where(is_small), sized.where(~is_small)
-
-    ends = ("name", "other_name")
+    sizes = names.groupBy("block").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    sized = checkpoint(_described(lookup(names, sizes, ["block"], "inner")))
+    is_small = F.col("size") <= small_block
     shorter_first = F.expr("(length(name), name) < (length(other_name), other_name)")
-    upwards = F.col("key") >= join_keys.length_class(F.length("name"))
-    probes = _by_partner_length(large, floor).where(upwards)
-    pairs = [
-        _scored(_plausible_pairs(small, small, ["block"]).where(shorter_first), "block"),
-        _search_by_length(probes, large, floor, MAX_SCORE, cell_size).where(shorter_first),
-    ]
-    return stack(pairs).withColumns({"name": F.least(*ends), "other_name": F.greatest(*ends)})
+
+    small = sized.where(is_small).withColumn("floor", F.lit(floor))
+    pairs = _scored(_plausible_pairs(small, small, ["block"]).where(shorter_first))
+    pairs = pairs.select(_pair_schema(names).names)
+    large = sized.where(~is_small).select(names.columns)
+    if not large.isEmpty():
+        upwards = F.col("key") >= join_keys.length_class(F.length("name"))
+        probes = _by_partner_length(large, floor).where(upwards)
+        searched = _search_by_length(probes, large, floor, MAX_SCORE, cell_size)
+        pairs = pairs.unionByName(searched.where(shorter_first))
+    return _smaller_name_first(pairs, names.drop("block").columns)
+
+
+def _smaller_name_first(pairs: DataFrame, columns: list[str]) -> DataFrame:
+    in_order = F.col("name") < F.col("other_name")
+    sides = [(column, f"other_{column}") for column in columns]
+    swaps = sides + [(other, own) for own, other in sides]
+    return pairs.withColumns({a: F.when(in_order, F.col(a)).otherwise(F.col(b)) for a, b in swaps})
+
+
+def _pair_schema(names: DataFrame) -> StructType:
+    partner = [StructField(f"other_{f.name}", f.dataType) for f in names.drop("block").schema]
+    return StructType([*names.schema, *partner, StructField("name_score", IntegerType())])
 
 
 def _partitions(names: DataFrame) -> int:
@@ -151,27 +164,28 @@ def _probes(names: DataFrame) -> DataFrame:
 
 def _by_partner_length(names: DataFrame, floor: int) -> DataFrame:
     classes = join_keys.partner_length_classes(F.length("name"), F.lit(floor))
-    return names.select("block", "name", F.explode(classes).alias("key"))
+    return names.withColumn("key", F.explode(classes))
 
 
 def _search_by_length(
     probes: DataFrame, names: DataFrame, floor: int, margin: int, cell_size: int
 ) -> DataFrame:
     """Search each probe among the names of its `block` whose length class is its `key`."""
-    listed = names.select("block", "name", join_keys.length_class(F.length("name")).alias("key"))
+    listed = names.withColumn("key", join_keys.length_class(F.length("name")))
     probes, listed, cell = _split_hot_keys(probes, listed, ["block", "key"], cell_size)
+    columns, schema = names.columns, _pair_schema(names)
 
     def search_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.concat_batches(list(batches))
-        own, others = rows.filter(rows["is_left"]), rows["name"].filter(pc.invert(rows["is_left"]))
-        index = NameIndex(others.to_pylist())
-        for first in range(0, len(own), _NAMES_PER_SEARCH):
-            names = own.select(["block", "name"]).slice(first, _NAMES_PER_SEARCH)
-            found, partners, scores = index.search(names["name"].to_pylist(), floor, margin)
-            pairs = names.take(found).append_column("other_name", others.take(partners))
-            yield pairs.append_column("name_score", pa.array(scores))
-
-    schema = names.selectExpr("block", "name", "name AS other_name", "0 AS name_score").schema
+        left = rows.filter(rows["is_left"]).select(columns)
+        right = rows.filter(pc.invert(rows["is_left"])).select(columns).drop_columns("block")
+        index = NameIndex(right["name"].to_pylist())
+        for first in range(0, len(left), _NAMES_PER_SEARCH):
+            own = left.slice(first, _NAMES_PER_SEARCH)
+            found, partners, scores = index.search(own["name"].to_pylist(), floor, margin)
+            pairs = [*own.take(found).columns, *right.take(partners).columns, scores]
+            yield pa.record_batch(pairs, names=schema.names)
+
     cells = _both_sides(probes, listed).repartition(_partitions(names), *cell).groupBy(*cell)
     return cells.applyInArrow(search_cell, schema)
 
@@ -185,23 +199,21 @@ def _plausible_pairs(left: DataFrame, right: DataFrame, keys: list[str]) -> Data
         length - join_keys.letters_lacking(own, other),
         other_length - join_keys.letters_lacking(other, own),
     )
-    right = right.select(*keys, *(F.col(name).alias(f"other_{name}") for name in _DESCRIPTION))
+    right = right.toDF(*(name if name in keys else f"other_{name}" for name in right.columns))
     # Size estimates ignore the fan-out into keys, so neither side may be broadcast by them.
     pairs = left.join(right.hint("merge"), keys)
     return pairs.where(join_keys.may_reach(most_common, length, other_length, F.col("floor")))
 
 
-def _scored(pairs: DataFrame, *kept: str) -> DataFrame:
-    return (
-        pairs.withColumn("name_score", computed_once(name_score("name", "other_name")))
-        .where(F.col("name_score") >= F.col("floor"))
-        .select(*kept, "name", "other_name", "name_score")
-    )
+def _scored(pairs: DataFrame) -> DataFrame:
+    scored = pairs.withColumn("name_score", computed_once(name_score("name", "other_name")))
+    return scored.where(F.col("name_score") >= F.col("floor"))
 
 
 def _join_on_key(left: DataFrame, right: DataFrame, cell_size: int) -> DataFrame:
     """The scored pairs that meet on a `key`, once however many keys they share."""
-    return _scored(_plausible_pairs(*_split_hot_keys(left, right, ["key"], cell_size))).distinct()
+    pairs = _plausible_pairs(*_split_hot_keys(left, right, ["key"], cell_size))
+    return _scored(pairs).select("name", "other_name", "name_score").distinct()
 
 
 def _both_sides(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -41,19 +41,11 @@ def _with_identity(customers: DataFrame) -> DataFrame:
     return keyed.select(*CUSTOMER, _identity()).select(*CUSTOMER, "identity.*")
 
 
-def _at_both_ends(pairs: DataFrame, names: DataFrame, column: str) -> DataFrame:
-    """Add a column of `names` to pairs of them, once as it is and once as `other_<column>`."""
-    others = names.withColumnsRenamed({"name": "other_name", column: f"other_{column}"})
-    pairs = lookup(pairs, names, ["block", "name"], "inner")
-    return lookup(pairs, others, ["block", "other_name"], "inner")
-
-
 def duplicate_identities(customers: DataFrame) -> DataFrame:
     """Pairs of similar names with one birth date and nationality, with their record counts."""
     known = _with_identity(customers).where(F.col("name").isNotNull())
     identities = materialize(known.groupBy("block", "name").count(), "identities")
-    pairs = _at_both_ends(similar_within_blocks(identities, SAME_PERSON_SCORE), identities, "count")
-    return pairs.select(
+    return similar_within_blocks(identities, SAME_PERSON_SCORE).select(
         "block.*",
         F.col("name").alias("name_key_a"),
         F.col("other_name").alias("name_key_b"),
@@ -63,40 +55,51 @@ def duplicate_identities(customers: DataFrame) -> DataFrame:
     )
 
 
-def _edges_within(members: DataFrame, group: list[str], anchors: DataFrame) -> DataFrame:
-    """Edges from each `node` to its group's `anchor`. They connect it as all its pairs would."""
-    return lookup(members, anchors, group, "inner").selectExpr("node AS a", "anchor AS b")
+def _anchors(members: DataFrame, group: list[str]) -> DataFrame:
+    """Each group's smallest node, and whether it has others."""
+    is_shared = (F.count("*") > 1).alias("is_shared")
+    return members.groupBy(*group).agg(F.min("node").alias("anchor"), is_shared)
 
 
-def _anchors(members: DataFrame, group: list[str]) -> DataFrame:
-    return members.groupBy(*group).agg(F.min("node").alias("anchor"))
+def _edges_within(members: DataFrame, group: list[str], anchors: DataFrame) -> DataFrame:
+    """Edges from each `node` to its group's `anchor`. They connect it as all its pairs would."""
+    linked = lookup(members, anchors.where("is_shared"), group, "inner")
+    return linked.selectExpr("node AS a", "anchor AS b")
 
 
 def _same_person_edges(members: DataFrame) -> DataFrame:
     """Edges that connect the nodes with equal or similar names in one block."""
     anchors = materialize(_anchors(members, ["block", "name"]), "anchors")
-    similar = _at_both_ends(similar_within_blocks(anchors, SAME_PERSON_SCORE), anchors, "anchor")
     equal = _edges_within(members, ["block", "name"], anchors)
+    similar = similar_within_blocks(anchors.drop("is_shared"), SAME_PERSON_SCORE)
     return stack([equal, similar.selectExpr("anchor AS a", "other_anchor AS b")])
 
 
 def _clustered(nodes: DataFrame, edges: DataFrame, kind: str, kind_count: str) -> DataFrame:
-    """Add each node's `cluster`, its `cluster_size` and its number of distinct values of `kind`."""
-    labelled = nodes.join(connected_components(edges), "node", "left")
-    cluster = F.coalesce("component", "node").alias("cluster")
-    members = materialize(labelled.select(*nodes.columns, cluster), "members")
-    sizes = members.groupBy("cluster").agg(
-        F.count("*").alias("cluster_size"), F.count_distinct(kind).alias(kind_count)
+    """Add each node's `cluster`, its `cluster_size` and its number of distinct values of `kind`.
+
+    Most nodes have no edge. They are clusters of one, and take no part in the counting.
+    """
+    components = connected_components(edges)
+    sizes = (
+        nodes.join(components, "node")
+        .groupBy("component")
+        .agg(F.count("*").alias("cluster_size"), F.count_distinct(kind).alias(kind_count))
+    )
+    return (
+        nodes.join(lookup(components, sizes, ["component"]), "node", "left")
+        .withColumn("cluster", F.coalesce("component", "node"))
+        .fillna(1, ["cluster_size", kind_count])
     )
-    return lookup(members, sizes, ["cluster"])
 
 
 def cluster_customers(customers: DataFrame) -> DataFrame:
     """Each customer's cluster: all customers joined by chains of equal or similar identities."""
     identified = _with_identity(customers.where(F.col("customer_id").isNotNull()))
-    members = materialize(identified.distinct(), "members").withColumn("node", customer_label())
+    members = identified.select(customer_label().alias("node"), "block", "name").distinct()
+    members = materialize(members, "members")
     edges = _same_person_edges(members.where(F.col("name").isNotNull()))
-    nodes = members.select("node", *CUSTOMER).distinct()
+    nodes = members.select("node").dropna().distinct().select("*", *split_customer_label("node"))
     return _clustered(nodes, edges, "source_system", "source_count").select(
         *CUSTOMER, F.col("cluster").alias("cluster_id"), "cluster_size", "source_count"
     )

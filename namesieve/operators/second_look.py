@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from namesieve.functions.dates import repaired_date
 from namesieve.functions.keys import IDENTITY, key_tokens, name_key
 from namesieve.functions.scoring import computed_once
 from namesieve.functions.text import empty_to_null, fold_accents, strip
@@ -53,24 +54,37 @@ def accent_sensitive_records(
 ) -> DataFrame:
     """The records whose entry or score changes when accents are folded rather than deleted."""
     folded_list = watchlist.withColumn("entity_name", computed_once(fold_accents("entity_name")))
-    plain = Screener(watchlist, rules).match(records).select(*records.columns, *_outcome("plain"))
-    refolded = plain.withColumns(
-        {"spelling": F.col("full_name"), "full_name": fold_accents("full_name")}
-    )
-    return (
-        Screener(folded_list, rules)
-        .match(refolded)
-        .withColumn("full_name", F.col("spelling"))
-        .select(*plain.columns, *_outcome("folded"))
-        .where(
-            ~F.equal_null("plain_entry_no", "folded_entry_no")
-            | (F.col("plain_score") != F.col("folded_score"))
-        )
-    )
+    plain = _with_outcome(records, Screener(watchlist, rules), "plain")
+    folded_name = fold_accents("full_name")
+    both = _with_outcome(plain, Screener(folded_list, rules), "folded", full_name=folded_name)
+    return _differing(both, "folded", ["entry_no", "score"])
 
 
-def _outcome(run: str) -> list[Column]:
-    return [F.col("match.entry_no").alias(f"{run}_entry_no"), match_score().alias(f"{run}_score")]
+def date_sensitive_records(
+    records: DataFrame, watchlist: DataFrame, rules: MatchRules = STANDARD_RULES
+) -> DataFrame:
+    """The records whose entry, score or flag changes when birth dates are compared as days."""
+    day = repaired_date("dob")
+    plain = _with_outcome(records, Screener(watchlist, rules), "plain")
+    screener = Screener(watchlist.withColumn("dob", day), rules)
+    both = _with_outcome(plain, screener, "repaired", dob=day)
+    return _differing(both, "repaired", ["entry_no", "score", "dob_match"])
+
+
+def _with_outcome(records: DataFrame, screener: Screener, run: str, **altered: Column) -> DataFrame:
+    """Add a struct, named `run`, of what screening gives with some of the fields altered."""
+    dob_match = F.coalesce("match.dob_match", F.lit(False)).alias("dob_match")
+    outcome = F.struct("match.entry_no", match_score().alias("score"), dob_match)
+    screened = screener.match(records.withColumns({"record": F.struct("*"), **altered}))
+    return screened.select("record.*", outcome.alias(run))
+
+
+def _differing(outcomes: DataFrame, run: str, fields: list[str]) -> DataFrame:
+    """The rows in which these fields differ between `plain` and another run, side by side."""
+    runs = ("plain", run)
+    same = F.least(*(F.equal_null(f"plain.{field}", f"{run}.{field}") for field in fields))
+    shown = {f"{name}_{field}": F.col(name)[field] for name in runs for field in fields}
+    return outcomes.where(~same).withColumns(shown).drop(*runs)
 
 
 def partial_name_pairs(records: DataFrame, watchlist: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """What the analysts' verdicts say about hits and about spellings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.functions.keys import CUSTOMER, key_tokens, name_key
 from namesieve.functions.scoring import computed_once
 from namesieve.operators.keyed import last_per_key, lookup
+from namesieve.operators.screening import Screener
+from namesieve.sources.storage import materialize
 
 TRUE_MATCH = "TRUE_MATCH"
 FALSE_POSITIVE = "FALSE_POSITIVE"
@@ -37,6 +39,47 @@ def with_disposition(hits: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def missed_true_matches(screener: Screener, customers: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The confirmed pairs whose customer is in the book but has no record that hits the entity.
+
+    `finding` is 'other_entity' if a record of the customer hits some other entity, else 'no_hit'.
+    Only the records of confirmed customers are screened.
+    """
+    confirmed = materialize(standing_verdicts(reviews).where("is_match"), "confirmed")
+    records = customers.join(confirmed, list(CUSTOMER), "left_semi")
+    outcomes = screener.match(records).select(*CUSTOMER, "match.entity_id").distinct()
+    outcomes = materialize(outcomes, "outcomes")
+    finding = F.when(F.count("entity_id") > 0, "other_entity").otherwise("no_hit")
+    findings = outcomes.groupBy(*CUSTOMER).agg(finding.alias("finding"))
+    missed = confirmed.join(outcomes, [*CUSTOMER, "entity_id"], "left_anti")
+    return lookup(missed, findings, CUSTOMER, "inner").select(
+        *CUSTOMER, "entity_id", "review_id", "reviewed_at", "finding"
+    )
+
+
+def disputed_pairs(reviews: DataFrame) -> DataFrame:
+    """The customer and entity pairs that have had both verdicts, with the one that stands."""
+    order = F.struct("reviewed_at", "review_id")
+    return (
+        decided_reviews(reviews)
+        .where(F.col("customer_id").isNotNull())
+        .groupBy(*CUSTOMER, "entity_id")
+        .agg(
+            *_verdict_counts(),
+            F.max_by("verdict", order).alias("standing_verdict"),
+            F.max(order)["review_id"].alias("review_id"),
+        )
+        .where(F.least("true_matches", "false_positives") > 0)
+    )
+
+
+def _verdict_counts() -> list[Column]:
+    return [
+        F.count_if("is_match").alias("true_matches"),
+        F.count_if(~F.col("is_match")).alias("false_positives"),
+    ]
+
+
 def spelling_variants(decided: DataFrame) -> DataFrame:
     """Word pairs that are the only difference between names more often confirmed than rejected."""
     own, listed = F.col("own"), F.col("listed")
@@ -48,10 +91,7 @@ def spelling_variants(decided: DataFrame) -> DataFrame:
         .withColumn("listed", computed_once(key_tokens(name_key("entity_name"))))
         .where((F.size(own) > 1) & (F.size(only_own) == 1) & (F.size(only_listed) == 1))
         .groupBy(F.get(variant, 0).alias("token_a"), F.get(variant, 1).alias("token_b"))
-        .agg(
-            F.count_if("is_match").alias("true_matches"),
-            F.count_if(~F.col("is_match")).alias("false_positives"),
-        )
+        .agg(*_verdict_counts())
         .where(confirmed > rejected)
         .withColumn("confidence", confirmed / (confirmed + rejected))
     )

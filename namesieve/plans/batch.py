@@ -1,6 +1,5 @@
 """The batch run and its stages: staging, screening, the report and its summaries."""
 
-import posixpath
 from datetime import datetime
 from functools import partial
 
@@ -21,7 +20,7 @@ from namesieve.rules import STANDARD_RULES, MatchRules
 from namesieve.run import ScreeningRun, run_screening, store_by_status
 from namesieve.session import concurrently
 from namesieve.sources.csv_files import read_csv_records, write_csv
-from namesieve.sources.reports import publish_report, read_report, write_report
+from namesieve.sources.reports import publish_report, read_report, report_name, write_report
 from namesieve.sources.staging import WATCHLIST, Source, stage_sources
 from namesieve.sources.storage import new_folder
 from namesieve.sources.tables import read_table
@@ -60,7 +59,7 @@ def stage_row_counts(spark: SparkSession, data_dir: str, work_dir: str | None =
 def stage_feeds(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stage the feeds and the watchlist from CSV exports, and measure each staged table."""
     store = open_store(spark, work_dir, "staging")
-    exports = f"{store.folder}/exports"
+    exports = new_folder(spark, "exports")
 
     def export(name: str) -> None:
         write_csv(read_table(spark, data_dir, name), f"{exports}/{name}")
@@ -113,7 +112,7 @@ def report_csv_export(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Write the CSV report, and return the exact text of its records as read from the files."""
     folder = work_dir or new_folder(spark, "report")
     path = write_report(read_reconciled(spark, data_dir), folder, RUN_TIME)
-    name = F.lit(posixpath.basename(path)).alias("report_name")
+    name = F.lit(report_name(RUN_TIME)).alias("report_name")
     return read_csv_records(spark, path).select(name, "csv_record")
 
 
@@ -129,10 +128,10 @@ def report_publish(
     """
     folder = work_dir or new_folder(spark, "report")
     drill = {"primary": f"{folder}/published", "unreachable": "unreachable://archive"}
-    path = write_report(read_reconciled(spark, data_dir), folder, RUN_TIME)
+    write_report(read_reconciled(spark, data_dir), folder, RUN_TIME)
 
     def publish(name: str, destination: str) -> DataFrame:
-        outcome = publish_report(spark, path, destination)
+        outcome = publish_report(spark, folder, RUN_TIME, destination)
         return read_report(spark, outcome.path).agg(
             F.lit(name).alias("destination"),
             F.lit(outcome.published).alias("published"),

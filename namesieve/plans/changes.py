@@ -62,6 +62,12 @@ def customer_history(spark: SparkSession, data_dir: str, work_dir: str | None =
     return open_store(spark, work_dir, "history").replace("customer_history", history)
 
 
+def watchlist_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every form that a watchlist entry has had, and the period in which it applied."""
+    changes = read_table(spark, data_dir, "watchlist_updates")
+    return updates.list_history(read_table(spark, data_dir, "watchlist"), changes)
+
+
 def rescreen_changed_customers(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

@@ -51,6 +51,14 @@ SELECT source_system, customer_id, row_number() OVER timeline::INT AS version_no
 FROM starts
 WINDOW timeline AS (PARTITION BY source_system, customer_id ORDER BY changed_at, update_id)"""
 
+WATCHLIST_HISTORY = f"""
+SELECT {_ENTRY}, change_id AS list_change_id, published_at AS valid_from,
+    lead(published_at) OVER (PARTITION BY entry_no ORDER BY published_at NULLS FIRST, change_id)
+        AS valid_to
+FROM (FROM watchlist UNION BY NAME FROM watchlist_updates)
+QUALIFY change_type IS DISTINCT FROM 'DELIST'
+"""
+
 RESCREEN_CHANGED_CUSTOMERS = f"""
 WITH merged AS ({MERGE_FEED_UPDATES})
 SELECT {RECORD}, address, {MATCH}, last_update_id FROM {screened("merged")}"""

@@ -132,6 +132,12 @@ def screen_accent_folded(spark: SparkSession, data_dir: str) -> DataFrame:
     return second_look.accent_sensitive_records(records, read_table(spark, data_dir, "watchlist"))
 
 
+def screen_repaired_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the records whose result changes when birth dates in other forms are read as days."""
+    records = read_customers(spark, data_dir).select(*RECORD_COLUMNS)
+    return second_look.date_sensitive_records(records, read_table(spark, data_dir, "watchlist"))
+
+
 def screen_partial_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch cleared records that differ from an entry only by dropped or added words."""
     screener, customers = screening_inputs(spark, data_dir)

@@ -69,6 +69,26 @@ SCREEN_EXTENDED_WATCHLIST = f"""
 SELECT {RECORD}, entry_no, {MATCH} FROM {screened(CUSTOMERS, "extended_watchlist", 95)}
 WHERE match_score >= 95"""
 
+
+def _with_repaired_dates(rows: str) -> str:
+    dob = strip("dob")
+    forms = ("%d/%m/%Y", "%d.%m.%Y", "%Y%m%d", "%Y-%m-%d %H:%M:%S")
+    parsed = [(form, f"try_strptime({dob}, '{form}')") for form in forms]
+    days = [f"if(strftime({day}, '{form}') = {dob}, {day}, NULL)" for form, day in parsed]
+    repaired = f"coalesce(strftime(coalesce({', '.join(days)}), '%Y-%m-%d'), dob)"
+    return f"(SELECT * REPLACE ({repaired} AS dob) FROM {rows})"
+
+
+SCREEN_REPAIRED_DATES = f"""
+WITH plain AS (SELECT {RECORD}, dob AS written, entry_no AS plain_entry_no,
+    match_score AS plain_score, dob_match AS plain_dob_match FROM {SCREENED})
+SELECT customer_id, source_system, full_name, written AS dob, nationality, plain_entry_no,
+    plain_score, plain_dob_match, entry_no AS repaired_entry_no, match_score AS repaired_score,
+    dob_match AS repaired_dob_match
+FROM {screened(_with_repaired_dates("plain"), _with_repaired_dates("watchlist"))}
+WHERE (plain_entry_no, plain_score, plain_dob_match)
+    IS DISTINCT FROM (entry_no, match_score, dob_match)"""
+
 SCREEN_PARTIAL_NAMES = f"""
 WITH c AS (SELECT {RECORD}, {tokens(name_key("full_name"))} AS words
         FROM {SCREENED} WHERE match_score < 85),

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namesieve.operators import hit_analysis
+from namesieve.operators import hit_analysis, verdicts
 from namesieve.operators.ingest import RECORD_COLUMNS
 from namesieve.operators.screening import match_score
-from namesieve.operators.verdicts import with_disposition
-from namesieve.plans.inputs import read_hits, read_matches, read_reconciled
+from namesieve.plans.inputs import read_hits, read_matches, read_reconciled, screening_inputs
 from namesieve.rules import STANDARD_RULES
 from namesieve.sources.tables import read_table
 
@@ -21,7 +20,19 @@ def suppress_cleared_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the hits that analysts have cleared or confirmed, so that only open ones are queued."""
     entity = F.col("match.entity_id").alias("matched_entity_id")
     hits = read_hits(spark, data_dir).select(*RECORD_COLUMNS, entity, match_score())
-    return with_disposition(hits, read_table(spark, data_dir, "match_reviews"))
+    return verdicts.with_disposition(hits, read_table(spark, data_dir, "match_reviews"))
+
+
+def missed_true_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the matches that analysts confirmed but that today's run does not report."""
+    screener, customers = screening_inputs(spark, data_dir)
+    reviews = read_table(spark, data_dir, "match_reviews")
+    return verdicts.missed_true_matches(screener, customers, reviews)
+
+
+def disputed_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the pairs that were both confirmed and cleared, and so need a second opinion."""
+    return verdicts.disputed_pairs(read_table(spark, data_dir, "match_reviews"))
 
 
 def hits_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,11 @@
 from namesieve.plans.inputs_sql import HITS, RECORD, SCREENED, strip
 
 _CUSTOMERS = "count(DISTINCT (source_system, customer_id)) FILTER (customer_id IS NOT NULL)"
+_STANDING_VERDICTS = """(
+    SELECT source_system, customer_id, entity_id, verdict, review_id, reviewed_at
+    FROM match_reviews WHERE verdict IN ('TRUE_MATCH', 'FALSE_POSITIVE')
+    QUALIFY row_number() OVER (PARTITION BY source_system, customer_id, entity_id
+        ORDER BY reviewed_at DESC, review_id DESC) = 1)"""
 
 ALERT_CASES = f"""
 SELECT *, row_number() OVER (ORDER BY match_score DESC, record_count DESC, name_key,
@@ -17,12 +22,23 @@ SELECT {RECORD}, matched_entity_id, match_score,
     CASE verdict WHEN 'TRUE_MATCH' THEN 'confirmed' WHEN 'FALSE_POSITIVE' THEN 'suppressed'
         ELSE 'open' END AS disposition,
     review_id
-FROM {HITS} LEFT JOIN (
-    SELECT source_system, customer_id, entity_id AS matched_entity_id, verdict, review_id
-    FROM match_reviews WHERE verdict IN ('TRUE_MATCH', 'FALSE_POSITIVE')
-    QUALIFY row_number() OVER (PARTITION BY source_system, customer_id, entity_id
-        ORDER BY reviewed_at DESC, review_id DESC) = 1
-) USING (source_system, customer_id, matched_entity_id)"""
+FROM {HITS} LEFT JOIN (SELECT *, entity_id AS matched_entity_id FROM {_STANDING_VERDICTS})
+    USING (source_system, customer_id, matched_entity_id)"""
+
+MISSED_TRUE_MATCHES = f"""
+SELECT source_system, customer_id, entity_id, review_id, reviewed_at,
+    if(max(match_score) >= 85, 'other_entity', 'no_hit') AS finding
+FROM {_STANDING_VERDICTS} JOIN {SCREENED} USING (source_system, customer_id)
+WHERE verdict = 'TRUE_MATCH'
+GROUP BY ALL HAVING count(*) FILTER (matched_entity_id = entity_id) = 0"""
+
+DISPUTED_VERDICTS = f"""
+SELECT source_system, customer_id, entity_id,
+    count(*) FILTER (r.verdict = 'TRUE_MATCH') AS true_matches,
+    count(*) FILTER (r.verdict = 'FALSE_POSITIVE') AS false_positives,
+    s.verdict AS standing_verdict, s.review_id
+FROM match_reviews r JOIN {_STANDING_VERDICTS} s USING (source_system, customer_id, entity_id)
+GROUP BY ALL HAVING true_matches > 0 AND false_positives > 0"""
 
 HITS_BY_ENTITY = f"""
 SELECT entity_id, entry_count, count(match_score) AS hit_count, {_CUSTOMERS} AS customer_count,

@@ -22,7 +22,7 @@ _ARRIVAL = {
 
 def _caught_up(job: StreamJob, data_dir: str, table: str) -> DataFrame:
     rows = read_table(job.spark, data_dir, table)
-    return job.catch_up(replay(rows, _ARRIVAL[table], f"{job.folder}/landing"))
+    return job.catch_up(replay(rows, _ARRIVAL[table], job.folder))
 
 
 def _screener(spark: SparkSession, data_dir: str) -> Screener:

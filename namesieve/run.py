@@ -111,6 +111,7 @@ def run_screening(
     screened = Screener(entries, rules).screen(customers)
     reconciled = store_by_status(store, reconcile(screened, rules.threshold, run_time))
     path = write_report(reconciled, output_dir, run_time)
+    publication = publish_report(spark, output_dir, run_time, publish_to) if publish_to else None
     return ScreeningRun(
         feeds=staged,
         skipped_feeds=tuple(name for name in feeds if name not in staged or name not in layouts),
@@ -118,5 +119,5 @@ def run_screening(
         watchlist=entries,
         reconciled=reconciled,
         report_path=path,
-        publication=publish_report(spark, path, publish_to) if publish_to else None,
+        publication=publication,
     )

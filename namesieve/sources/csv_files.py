@@ -29,12 +29,12 @@ _WRITE_OPTIONS = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write the rows as a folder of CSV files, in place of an earlier attempt at that path.
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write the rows as a folder of CSV files.
 
     Only fields with a comma, a quote or a line break are quoted. Nulls and empty text are empty.
     """
-    rows.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    rows.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(

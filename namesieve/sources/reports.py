@@ -41,9 +41,14 @@ class Publication:
         return self.reason is None
 
 
+def report_name(run_time: datetime) -> str:
+    """The name of a run's report, from its time in UTC."""
+    return f"recon_report_{in_utc(run_time):%Y%m%d_%H%M%S}"
+
+
 def report_path(folder: str, run_time: datetime) -> str:
-    """The path of the report of that run, named by its time in UTC."""
-    return f"{folder}/recon_report_{in_utc(run_time):%Y%m%d_%H%M%S}"
+    """Where that run's report lies in a folder of reports."""
+    return posixpath.join(folder, report_name(run_time))
 
 
 def write_report(reconciled: DataFrame, folder: str, run_time: datetime) -> str:
@@ -55,7 +60,7 @@ def write_report(reconciled: DataFrame, folder: str, run_time: datetime) -> str:
     flags = [name for name, kind in rows.dtypes if kind == "boolean"]
     spelled = {name: F.initcap(F.col(name).cast("string")) for name in flags}
     path = report_path(folder, run_time)
-    write_csv(rows.withColumns(spelled), path)
+    write_csv(rows.withColumns(spelled), path, "overwrite")
     return path
 
 
@@ -65,19 +70,23 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def publish_report(
-    spark: SparkSession, path: str, destination: str, prefix: str = PUBLISH_PREFIX
+    spark: SparkSession,
+    folder: str,
+    run_time: datetime,
+    destination: str,
+    prefix: str = PUBLISH_PREFIX,
 ) -> Publication:
-    """Copy a written report, in parallel, to `<destination>/<prefix>/<report name>`.
+    """Copy a run's report from `folder`, in parallel, to `<destination>/<prefix>/<report name>`.
 
     The destination may be on any file system that Spark can write. If it cannot be written, the
     run goes on with a warning, and the result points to the local copy.
     """
-    object_key = posixpath.join(prefix, posixpath.basename(path))
+    path, object_key = report_path(folder, run_time), report_path(prefix, run_time)
     target = posixpath.join(destination, object_key)
     records = read_csv(spark, path)
     try:
         if full_path(spark, target) != full_path(spark, path):
-            write_csv(records, target)
+            write_csv(records, target, "overwrite")
     except (Py4JJavaError, PySparkException) as error:
         cause = error.java_exception if isinstance(error, Py4JJavaError) else error
         reason = str(cause).partition("\n")[0] or type(error).__name__

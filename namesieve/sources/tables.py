@@ -67,10 +67,12 @@ class TableStore:
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The table's last complete version. An empty partitioned table needs its `schema`."""
-        path = self._path(name, self._current(name))
-        if schema is None:
-            return self.spark.read.parquet(path)
-        return self.spark.read.schema(schema).parquet(path)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.location(name))
+
+    def location(self, name: str) -> str:
+        """The folder of the table's last complete version."""
+        return self._path(name, self._current(name))
 
     def superseded(self, name: str) -> list[str]:
         """The folders of earlier versions, which a retention policy may remove."""

@@ -11,6 +11,7 @@ from namesieve.operators.ordering import SlicedWindow
 from namesieve.operators.reconcile import classify, percentage
 from namesieve.operators.screening import Screener
 from namesieve.operators.updates import UPDATE_ORDER, closes_customer, is_late
+from namesieve.sources.storage import materialize
 from namesieve.streaming.job import StreamJob
 
 CLOSED = "CLOSED"
@@ -63,9 +64,12 @@ class DailyHits(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         hit_customer = F.when(F.isnotnull("match"), F.col("customer_id")).alias("hit_customer")
         tallies = self._screener.match(batch).groupBy(*self._DAY, hit_customer).count()
-        touched = self._tallies.write(batch_id, tallies).select(*self._DAY).distinct()
+        touched = self._tallies.write(batch_id, tallies).select(*self._DAY)
+        # The earliest day lets the scan skip the files of older batches.
+        first_day = touched.select(F.min("change_date")).scalar()
+        recent = self._tallies.read().where(F.col("change_date") >= first_day)
         totals = (
-            lookup(self._tallies.read(), touched, self._DAY, "left_semi")
+            lookup(recent, touched.distinct(), self._DAY, "left_semi")
             .groupBy(*self._DAY)
             .agg(
                 total("count").alias("screened"),
@@ -139,14 +143,19 @@ class StatusChanges(StreamJob):
     def result(self) -> DataFrame:
         return self._events.latest(["update_id"]).where(F.isnotnull("transition"))
 
+    def _disturbed_timelines(self, arrived: DataFrame) -> DataFrame:
+        """For each customer in a batch, the history from just before their earliest arrival on."""
+        history, place = self._history.read(), F.struct(*UPDATE_ORDER)
+        earliest = arrived.groupBy(*CUSTOMER).agg(F.min(place).alias("earliest"))
+        # All updates before that form one group, of which only the last is kept.
+        group = F.when(place >= F.col("earliest"), F.col("update_id")).alias("group")
+        touched = lookup(history, materialize(earliest, "arrivals"), CUSTOMER, "inner")
+        grouped = touched.select(*history.columns, group)
+        return last_per_key(grouped, [*CUSTOMER, "group"], UPDATE_ORDER)
+
     def _revised_events(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        history = self._history.read()
-        # A customer who has never matched an entity has no events.
-        ever_hit = history.where(F.isnotnull("entity_id")).select(*CUSTOMER).distinct()
-        affected = ever_hit.join(arrived.select(*CUSTOMER).distinct(), list(CUSTOMER), "left_semi")
         window = SlicedWindow(CUSTOMER, UPDATE_ORDER)
-        timelines = window.slice(lookup(history, affected, CUSTOMER, "left_semi"))
-
+        timelines = window.slice(self._disturbed_timelines(arrived))
         old, new = F.col("previous.entity_id"), F.col("entity_id")
         transition = (
             F.when(old.eqNullSafe(new), None)

@@ -5,18 +5,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from namesieve.sources.storage import is_complete
+from namesieve.sources.tables import TableStore
 
+_LANDING = "landing"
 
-def replay(table: DataFrame, arrival: Sequence[str], landing: str, batches: int = 2) -> DataFrame:
+
+def replay(table: DataFrame, arrival: Sequence[str], folder: str, batches: int = 2) -> DataFrame:
     """The table as a file stream, cut by ranges of `arrival` and read in about so many batches.
 
-    The files are laid down once in the folder `landing`, so a restarted job finds the same ones.
-    They are read in no fixed order, which none of the jobs minds.
+    The files are laid down once, as the table `landing` in `folder`, so a restarted job finds the
+    same ones. They are read in no fixed order, which none of the jobs minds.
     """
     spark, schema = table.sparkSession, table.schema
-    if not is_complete(spark, landing):
+    store = TableStore(spark, folder)
+    try:
+        landed = store.read(_LANDING, schema)
+    except FileNotFoundError:
         files = max(batches, spark.sparkContext.defaultParallelism, len(table.inputFiles()))
-        table.repartitionByRange(files, *arrival).write.mode("overwrite").parquet(landing)
-    per_batch = math.ceil(len(spark.read.schema(schema).parquet(landing).inputFiles()) / batches)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(landing)
+        landed = store.replace(_LANDING, table.repartitionByRange(files, *arrival))
+    per_batch = math.ceil(len(landed.inputFiles()) / batches)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
+    return reader.parquet(store.location(_LANDING))

@@ -47,10 +47,15 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table):
             assert a == b or close, f"{name}: {a} is not {b}"
 
 
+def plan_of(frame):
+    """The DataFrame's physical plan, as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(frame):
     """The physical plan that Spark ends up running for the DataFrame."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return plan_of(frame).split("== Initial Plan ==")[0]
 
 
 @contextmanager

@@ -1,21 +1,24 @@
 """Every job with an exact result returns what its SQL says, on usual, odd and empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from namesieve.plans.catalog import JOBS, result_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, small_dir, odd_dir, empty_dir):
+def outcomes(request, spark, medium_dir, odd_dir, empty_dir):
     """The selected cases, started side by side because each small job mostly waits."""
-    folders = {"small": small_dir, "odd": odd_dir, "empty": empty_dir}
+    folders = {"usual": medium_dir, "odd": odd_dir, "empty": empty_dir}
 
     def run(name, tables):
         sql, folder = result_sql(name), folders[tables]
-        return JOBS[name](spark, folder).toArrow(), sql and run_sql(folder, sql)
+        result = JOBS[name](spark, folder)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+        return result.toArrow(), sql and run_sql(folder, sql)
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]
@@ -24,7 +27,7 @@ def outcomes(request, spark, small_dir, odd_dir, empty_dir):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["small", "odd", "empty"])
+@pytest.mark.parametrize("tables", ["usual", "odd", "empty"])
 @pytest.mark.parametrize("name", [name for name in JOBS if result_sql(name)])
 def test_job_matches_its_sql(outcomes, name, tables):
     actual, expected = outcomes[name, tables].result()

@@ -63,6 +63,13 @@ def test_only_real_past_days_in_iso_form_are_valid(evaluate):
     assert found == dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
 
 
+def test_other_forms_of_a_real_day_are_repaired(evaluate):
+    forms = ["04/07/1975", " 04.07.1975", "19750704", "1975-07-04 00:00:00", "1975-07-04"]
+    kept = ["31/02/1975", "1975", "04/07.1975", "unknown", "", None]
+    expected = dict.fromkeys(forms, "1975-07-04") | {value: value for value in kept}
+    assert evaluate(dates.repaired_date, expected) == expected
+
+
 def test_moments_are_read_in_utc():
     ahead = datetime(2024, 2, 1, 2, tzinfo=timezone(timedelta(hours=3)))
     assert dates.in_utc(ahead) == datetime(2024, 1, 31, 23)

@@ -112,9 +112,9 @@ def test_the_threshold_is_a_setting(run):
 
 
 def test_an_unwritable_destination_leaves_the_local_copy(spark, run, tmp_path, caplog):
-    path = run().report_path
+    run()
     for destination in ("s3a://no-connector-here", str(tmp_path / "watchlist.csv")):
-        publication = publish_report(spark, path, destination)
+        publication = publish_report(spark, f"{tmp_path}/out", RUN_TIME, destination)
         assert not publication.published and publication.reason and publication.object_key is None
         assert records_in(publication.path) == RECORDS
     assert "Could not publish" in caplog.text
@@ -122,7 +122,7 @@ def test_an_unwritable_destination_leaves_the_local_copy(spark, run, tmp_path, c
 
 def test_publishing_a_report_onto_itself_keeps_it(spark, run, tmp_path):
     path = run().report_path
-    assert publish_report(spark, path, tmp_path.as_uri(), prefix="out").published
+    assert publish_report(spark, f"{tmp_path}/out", RUN_TIME, tmp_path.as_uri(), "out").published
     assert records_in(path) == RECORDS
 
 

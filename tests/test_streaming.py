@@ -12,8 +12,9 @@ from namesieve.plans.inputs import read_customers
 from namesieve.sources.tables import read_table
 from namesieve.streaming import customers
 from namesieve.streaming.deliveries import DeliveryScreening
+from namesieve.streaming.replay import replay
 from namesieve.streaming.watchlist import WatchlistAlerts
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, bag, run_sql
 
 STREAMS = {
     customers.UpdateScreening: ("feed_updates", streams_sql.STREAM_SCREENING),
@@ -71,6 +72,22 @@ def test_shuffled_arrivals_and_a_stop_change_nothing(spark, odd_dir, tmp_path, k
     assert_same_rows(result.toArrow(), run_sql(odd_dir, sql))
 
 
+def test_a_list_too_large_to_broadcast_screens_a_stream_alike(spark, odd_dir, tmp_path):
+    screener = Screener(read_table(spark, odd_dir, "watchlist"), broadcast_entries=0)
+    updates = replay(read_table(spark, odd_dir, "feed_updates"), ["received_at"], str(tmp_path))
+    result = customers.UpdateScreening(spark, str(tmp_path), screener).catch_up(updates)
+    assert_same_rows(result.toArrow(), run_sql(odd_dir, streams_sql.STREAM_SCREENING))
+
+
+def test_a_small_list_screens_a_streaming_frame_directly(spark, odd_dir, tmp_path):
+    screener = Screener(read_table(spark, odd_dir, "watchlist"))
+    updates = read_table(spark, odd_dir, "feed_updates")
+    screened = screener.screen(replay(updates, ["received_at"], str(tmp_path)))
+    writer = screened.writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint")
+    writer.trigger(availableNow=True).start(f"{tmp_path}/out").awaitTermination()
+    assert bag(spark.read.parquet(f"{tmp_path}/out")) == bag(screener.screen(updates))
+
+
 def test_a_replay_takes_several_batches_and_is_not_repeated(spark, odd_dir, tmp_path):
     counts = [streams.stream_screening(spark, odd_dir, str(tmp_path)).count() for _ in range(2)]
     assert counts[0] == counts[1]
