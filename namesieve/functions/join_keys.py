@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from namesieve.functions.lcs import CLASSES, Names
+from namesieve.functions.text import as_column
 
 # The places to look for a piece grow with the cube of the length. Longer names are rare, and meet
 # the names of a fitting length instead.
 LONGEST_CUT_NAME = 48
 
-# Names that share half of their letter pairs meet in some band about four times out of five.
-BANDS = 24
-HASHES_PER_BAND = 4
+# Names that share half of their letter pairs meet in some band about five times out of six.
+BANDS = 14
+HASHES_PER_BAND = 3
 
 _LONGEST_STRING = 2**31
 
@@ -54,9 +55,9 @@ def partner_lengths(length: Column, floor: Column) -> Column:
     return F.sequence(_shortest_partner(length, floor), _longest_partner(length, floor))
 
 
-def length_class(length: Column) -> Column:
+def length_class(length: Column | str) -> Column:
     """Numbers ranges of lengths, each half as long again as the one before."""
-    return F.floor(F.log(1.5, length + 1))
+    return F.floor(F.log(1.5, as_column(length) + 1))
 
 
 def partner_length_classes(length: Column, floor: Column) -> Column:

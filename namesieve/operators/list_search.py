@@ -25,9 +25,9 @@ from namesieve.functions.lcs import NameIndex
 from namesieve.operators import name_join
 from namesieve.operators.keyed import lookup, stack
 from namesieve.rules import BOOST, MAX_SCORE
-from namesieve.sources.storage import checkpoint, materialize
+from namesieve.sources.storage import materialize
 
-# Beyond about this many entries, the shuffled join does less work per record than the broadcast.
+# Each task holds the list and an index of it, about 100 MB at these limits.
 BROADCAST_ENTRIES = 100_000
 BROADCAST_BYTES = 32 * 2**20
 
@@ -188,16 +188,15 @@ class ShuffledSearch:
 
     def _name_pairs(self, identities: DataFrame, floors: Floors, margin: int) -> DataFrame:
         sides = [side.withColumnRenamed("name_key", "name") for side in (identities, self._entries)]
-        lowest = floors.with_agreement
+        names, lowest = [side.select("name") for side in sides], floors.with_agreement
         if lowest >= name_join.STRICT_FLOOR:
             floor = F.when(F.col("block") == "", floors.name_alone).otherwise(lowest)
             blocked = [side.select("name", _block()).withColumn("floor", floor) for side in sides]
             pairs = name_join.join_on_pieces(*blocked)
         elif self._approximate:
-            pairs = name_join.join_on_bands(*(side.select("name") for side in sides), lowest)
+            pairs = name_join.join_on_bands(*names, lowest)
         else:
-            names = [side.select(F.lit("").alias("block"), "name").distinct() for side in sides]
-            pairs = name_join.join_on_length(*map(checkpoint, names), lowest, margin).drop("block")
+            pairs = name_join.join_on_length(*names, lowest, margin)
         return pairs.withColumnRenamed("name", "name_key")
 
 

@@ -1,20 +1,24 @@
-"""Similarity joins between two large sets of names, by shuffling on keys that similar names share.
+"""Similarity joins between large sets of names, by shuffling on keys that similar names share.
 
 Which key pays depends on the score floor. From `STRICT_FLOOR` up, intact pieces of a name are long
 enough to single out its partners. Below that they are two or three letters, which most names
-share, so names are grouped by length and each group is searched through an index of its letters.
+share, and only the length is a safe key.
 
-Hot keys are split into cells of bounded size, and no partner is ever dropped. Each join returns
-`name`, `other_name` and `name_score`.
+Names that share a light key meet in an equi-join, where a letter-count test drops most pairs
+before they are scored. A heavy key is never joined: it is split into cells of bounded size, and
+each cell is searched through an index. No partner is dropped either way.
+
+Each join returns `name`, `other_name` and `name_score`.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from namesieve.functions import join_keys
 from namesieve.functions.lcs import NameIndex
@@ -25,39 +29,40 @@ from namesieve.sources.storage import checkpoint, materialize
 
 STRICT_FLOOR = 90
 
-# A key with more names than this on one side is split into cells of about this many.
-CELL_SIZE = 5_000
-# A block of up to this many names is too small to be worth an index.
-SMALL_BLOCK = 256
+_NAMES_PER_SEARCH = 5_000
+
+
+@dataclass(frozen=True)
+class KeyLimits:
+    """A key is heavy with more than `partners` names on both sides, or `cell_size` on either."""
+
+    partners: int = 256
+    cell_size: int = 20_000
 
-_NAMES_PER_SEARCH = 1_000
 
+LIMITS = KeyLimits()
 
-def join_on_pieces(left: DataFrame, right: DataFrame, cell_size: int = CELL_SIZE) -> DataFrame:
+
+def join_on_pieces(left: DataFrame, right: DataFrame, limits: KeyLimits = LIMITS) -> DataFrame:
     """Every pair of names that share a `block` and reach that block's `floor`.
 
     Both sides have the columns `block`, `floor` and `name`. `left` should be the larger: it gets
     a few keys per name, `right` several dozen.
     """
-    left, right = (
-        checkpoint(_described(_distinct(side.withColumn("block", F.xxhash64("block")))))
-        for side in (left, right)
-    )
+    left, right = (_prepared(side, block=F.xxhash64("block")) for side in (left, right))
     in_block = {"key": F.xxhash64("block", "key")}
     pieces, probes = _pieces(left).withColumns(in_block), _probes(right).withColumns(in_block)
-    return _join_on_key(pieces, probes, cell_size)
+    return _pairs_on_key(pieces, probes, limits).distinct()
 
 
 def join_on_bands(
-    left: DataFrame, right: DataFrame, floor: int, cell_size: int = CELL_SIZE
+    left: DataFrame, right: DataFrame, floor: int, limits: KeyLimits = LIMITS
 ) -> DataFrame:
     """All pairs of equal `name`s and most other pairs that reach `floor`, with exact scores."""
-
-    def by_band(names: DataFrame) -> DataFrame:
-        hashed = _described(_distinct(names)).withColumn("key", join_keys.band_keys("name"))
-        return checkpoint(hashed).withColumns({"key": F.explode("key"), "floor": F.lit(floor)})
-
-    return _join_on_key(by_band(left), by_band(right), cell_size)
+    columns = {"floor": F.lit(floor), "key": join_keys.band_keys("name")}
+    hashed = [_prepared(side, **columns) for side in (left, right)]
+    left, right = (side.withColumn("key", F.explode("key")) for side in hashed)
+    return _pairs_on_key(left, right, limits).distinct()
 
 
 def join_on_length(
@@ -65,62 +70,46 @@ def join_on_length(
     right: DataFrame,
     floor: int,
     margin: int = MAX_SCORE,
-    cell_size: int = CELL_SIZE,
+    limits: KeyLimits = LIMITS,
 ) -> DataFrame:
-    """Every pair of names that share a `block` and reach `floor`, with that block.
+    """Every pair of `name`s that reaches `floor`, however low.
 
-    Both sides hold distinct rows of `block` and `name`, and are read twice. Given a `margin`, pairs
-    that lie further than that below the best score of their left name may be left out.
+    Pairs that lie more than `margin` below the best score of their left name may be left out.
     """
-    return _search_by_length(_by_partner_length(left, floor), right, floor, margin, cell_size)
+    left, right = (_prepared(side, floor=F.lit(floor)) for side in (left, right))
+    return _pairs_on_key(_by_partner_length(left), _by_length(right), limits, margin=margin)
 
 
-def similar_within_blocks(
-    names: DataFrame, floor: int, small_block: int = SMALL_BLOCK, cell_size: int = CELL_SIZE
-) -> DataFrame:
+def similar_within_blocks(names: DataFrame, floor: int, limits: KeyLimits = LIMITS) -> DataFrame:
     """Every pair of names in one `block` that reaches `floor`, once, the smaller as `name`.
 
-    `names` has one row per `block` and `name`, and is read twice. Further columns are carried
+    `names` has one row per `block` and `name`, and is read twice. All its columns are carried
     along, the partner's as `other_<column>`.
     """
+    carried = names.drop("block").columns
     sizes = names.groupBy("block").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    sized = checkpoint(_described(lookup(names, sizes, ["block"], "inner")))
-    is_small = F.col("size") <= small_block
-    shorter_first = F.expr("(length(name), name) < (length(other_name), other_name)")
-
-    small = sized.where(is_small).withColumn("floor", F.lit(floor))
-    pairs = _scored(_plausible_pairs(small, small, ["block"]).where(shorter_first))
-    pairs = pairs.select(_pair_schema(names).names)
-    large = sized.where(~is_small).select(names.columns)
+    members = checkpoint(_described(lookup(names, sizes, ["block"], "inner")))
+    members = members.withColumn("floor", F.lit(floor))
+
+    # Most blocks are light keys as they stand. Only the others are divided further, by length.
+    is_light = F.col("size") <= limits.partners
+    light, large = members.where(is_light), members.where(~is_light)
+    pairs = _joined(light, light, ["block"]).select(_pair_columns(["block"], carried))
     if not large.isEmpty():
-        upwards = F.col("key") >= join_keys.length_class(F.length("name"))
-        probes = _by_partner_length(large, floor).where(upwards)
-        searched = _search_by_length(probes, large, floor, MAX_SCORE, cell_size)
-        pairs = pairs.unionByName(searched.where(shorter_first))
-    return _smaller_name_first(pairs, names.drop("block").columns)
+        upwards = _by_partner_length(large).where(F.col("key") >= join_keys.length_class("length"))
+        listed = _by_length(large)
+        pairs = pairs.union(_pairs_on_key(upwards, listed, limits, ["block"], carried))
+    once = pairs.where("(length(name), name) < (length(other_name), other_name)")
+    return _smaller_name_first(once, carried)
 
 
-def _smaller_name_first(pairs: DataFrame, columns: list[str]) -> DataFrame:
+def _smaller_name_first(pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
     in_order = F.col("name") < F.col("other_name")
     sides = [(column, f"other_{column}") for column in columns]
     swaps = sides + [(other, own) for own, other in sides]
     return pairs.withColumns({a: F.when(in_order, F.col(a)).otherwise(F.col(b)) for a, b in swaps})
 
 
-def _pair_schema(names: DataFrame) -> StructType:
-    partner = [StructField(f"other_{f.name}", f.dataType) for f in names.drop("block").schema]
-    return StructType([*names.schema, *partner, StructField("name_score", IntegerType())])
-
-
-def _partitions(names: DataFrame) -> int:
-    """All shuffle partitions. Left to itself, Spark merges them by size, not by work."""
-    return int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _distinct(names: DataFrame) -> DataFrame:
-    return names.distinct().repartition(_partitions(names), F.xxhash64(*names.columns))
-
-
 def _described(names: DataFrame) -> DataFrame:
     counts = join_keys.letter_counts("name")
     return names.withColumns(
@@ -128,6 +117,10 @@ def _described(names: DataFrame) -> DataFrame:
     )
 
 
+def _prepared(names: DataFrame, **columns: Column) -> DataFrame:
+    return checkpoint(_described(names.distinct()).withColumns(columns))
+
+
 def _up_to(last: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), F.greatest(last, F.lit(0))))
 
@@ -162,37 +155,42 @@ def _probes(names: DataFrame) -> DataFrame:
     )
 
 
-def _by_partner_length(names: DataFrame, floor: int) -> DataFrame:
-    classes = join_keys.partner_length_classes(F.length("name"), F.lit(floor))
+def _by_length(names: DataFrame) -> DataFrame:
+    return names.withColumn("key", join_keys.length_class("length"))
+
+
+def _by_partner_length(names: DataFrame) -> DataFrame:
+    classes = join_keys.partner_length_classes(F.col("length"), F.col("floor"))
     return names.withColumn("key", F.explode(classes))
 
 
-def _search_by_length(
-    probes: DataFrame, names: DataFrame, floor: int, margin: int, cell_size: int
-) -> DataFrame:
-    """Search each probe among the names of its `block` whose length class is its `key`."""
-    listed = names.withColumn("key", join_keys.length_class(F.length("name")))
-    probes, listed, cell = _split_hot_keys(probes, listed, ["block", "key"], cell_size)
-    columns, schema = names.columns, _pair_schema(names)
+def _pair_columns(blocks: Sequence[str], carried: Sequence[str]) -> list[str]:
+    return [*blocks, *carried, *(f"other_{name}" for name in carried), "name_score"]
 
-    def search_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.concat_batches(list(batches))
-        left = rows.filter(rows["is_left"]).select(columns)
-        right = rows.filter(pc.invert(rows["is_left"])).select(columns).drop_columns("block")
-        index = NameIndex(right["name"].to_pylist())
-        for first in range(0, len(left), _NAMES_PER_SEARCH):
-            own = left.slice(first, _NAMES_PER_SEARCH)
-            found, partners, scores = index.search(own["name"].to_pylist(), floor, margin)
-            pairs = [*own.take(found).columns, *right.take(partners).columns, scores]
-            yield pa.record_batch(pairs, names=schema.names)
 
-    cells = _both_sides(probes, listed).repartition(_partitions(names), *cell).groupBy(*cell)
-    return cells.applyInArrow(search_cell, schema)
+def _pairs_on_key(
+    left: DataFrame,
+    right: DataFrame,
+    limits: KeyLimits,
+    blocks: Sequence[str] = (),
+    carried: Sequence[str] = ("name",),
+    margin: int = MAX_SCORE,
+) -> DataFrame:
+    """The pairs of described names that reach their `floor`, once for each `key` they share."""
+    keys, columns = ["key", *blocks], _pair_columns(blocks, carried)
+    both = left.select(*keys, *carried, "floor", F.lit(True).alias("is_left")).unionByName(
+        right.select(*keys, *carried, "floor", F.lit(False).alias("is_left"))
+    )
+    grids = materialize(_heavy_key_grids(both, keys, limits), "heavy-keys")
+    if grids.isEmpty():
+        return _joined(left, right, keys).select(columns)
+    light = [lookup(side, grids, keys, "left_anti") for side in (left, right)]
+    pairs = _joined(*light, keys).select(columns)
+    return pairs.union(_searched(lookup(both, grids, keys, "inner"), keys, pairs.schema, margin))
 
 
-def _plausible_pairs(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """The pairs that meet on the keys and have enough letters in common for their `floor`."""
-    length, other_length = F.col("length"), F.col("other_length")
+def _joined(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    length, other_length, floor = F.col("length"), F.col("other_length"), F.col("floor")
     own = [F.col("letters_0"), F.col("letters_1")]
     other = [F.col("other_letters_0"), F.col("other_letters_1")]
     most_common = F.least(
@@ -201,50 +199,60 @@ def _plausible_pairs(left: DataFrame, right: DataFrame, keys: list[str]) -> Data
     )
     right = right.toDF(*(name if name in keys else f"other_{name}" for name in right.columns))
     # Size estimates ignore the fan-out into keys, so neither side may be broadcast by them.
-    pairs = left.join(right.hint("merge"), keys)
-    return pairs.where(join_keys.may_reach(most_common, length, other_length, F.col("floor")))
-
-
-def _scored(pairs: DataFrame) -> DataFrame:
-    scored = pairs.withColumn("name_score", computed_once(name_score("name", "other_name")))
-    return scored.where(F.col("name_score") >= F.col("floor"))
-
-
-def _join_on_key(left: DataFrame, right: DataFrame, cell_size: int) -> DataFrame:
-    """The scored pairs that meet on a `key`, once however many keys they share."""
-    pairs = _plausible_pairs(*_split_hot_keys(left, right, ["key"], cell_size))
-    return _scored(pairs).select("name", "other_name", "name_score").distinct()
+    return (
+        left.join(right.hint("merge"), keys)
+        .where(join_keys.may_reach(most_common, length, other_length, floor))
+        .withColumn("name_score", computed_once(name_score("name", "other_name")))
+        .where(F.col("name_score") >= floor)
+    )
 
 
-def _both_sides(left: DataFrame, right: DataFrame) -> DataFrame:
-    return left.withColumn("is_left", F.lit(True)).unionByName(
-        right.withColumn("is_left", F.lit(False)), allowMissingColumns=True
+def _heavy_key_grids(both: DataFrame, keys: list[str], limits: KeyLimits) -> DataFrame:
+    """For each heavy key, the `rows` and `columns` of a grid whose cells are small enough."""
+    lefts, rights = F.col("lefts"), F.col("rights")
+    fewer, more = F.least(lefts, rights), F.greatest(lefts, rights)
+    return (
+        both.groupBy(*keys)
+        .agg(F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights"))
+        .where((fewer > limits.partners) | (more > limits.cell_size))
+        .select(
+            *keys,
+            F.ceil(lefts / limits.cell_size).alias("rows"),
+            F.ceil(rights / limits.cell_size).alias("columns"),
+        )
     )
 
 
-def _split_hot_keys(
-    left: DataFrame, right: DataFrame, keys: list[str], cell_size: int
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Lay each hot key out as a grid, and return both sides with the keys of its cells.
+def _searched(heavy: DataFrame, keys: list[str], pair_schema: StructType, margin: int) -> DataFrame:
+    """Send a left name to one row of its key's grid and a right name to one column.
 
-    A left name goes to one row of the grid and a right name to one column, so every pair still
-    meets exactly once.
+    Every pair then meets in exactly one cell.
     """
-    grids = (
-        _both_sides(left, right)
-        .groupBy(*keys)
-        .agg(
-            F.ceil(F.count_if("is_left") / cell_size).alias("rows"),
-            F.ceil(F.count_if(~F.col("is_left")) / cell_size).alias("columns"),
-        )
-    )
-    grids = materialize(grids.where(F.greatest("rows", "columns") > 1), "hot-keys")
-    if grids.isEmpty():
-        return left, right, keys
+    columns = pair_schema.names
+
+    def search_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell = pa.concat_batches(list(batches))
+        left, right = cell.filter(cell["is_left"]), cell.filter(pc.invert(cell["is_left"]))
+        index, floor = NameIndex(right["name"].to_pylist()), pc.min(cell["floor"]).as_py()
+        names = [*cell.column_names, *(f"other_{name}" for name in cell.column_names), "name_score"]
+        for first in range(0, len(left), _NAMES_PER_SEARCH):
+            own = left.slice(first, _NAMES_PER_SEARCH)
+            found, partners, scores = index.search(own["name"].to_pylist(), floor, margin)
+            pairs = [*own.take(found).columns, *right.take(partners).columns, scores]
+            yield pa.record_batch(pairs, names=names).select(columns)
 
-    def placed(side: DataFrame, one: str, every: str) -> DataFrame:
-        chosen = F.pmod(F.xxhash64("name"), F.greatest(f"{one}s", F.lit(1)))
-        cells = {one: chosen, every: _up_to(F.col(f"{every}s") - 1)}
-        return lookup(side, grids, keys).withColumns(cells).drop("rows", "columns")
+    def lines(count: str, just_one: Column) -> Column:
+        own = F.array(F.pmod(F.xxhash64("name"), count))
+        return F.explode(F.when(just_one, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
-    return placed(left, "row", "column"), placed(right, "column", "row"), [*keys, "row", "column"]
+    is_left, cell_keys = F.col("is_left"), [*keys, "row", "column"]
+    # Left to itself, Spark would merge the partitions by their size, which understates their work.
+    partitions = int(heavy.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        heavy.where(F.least("rows", "columns") > 0)
+        .withColumns({"row": lines("rows", is_left), "column": lines("columns", ~is_left)})
+        .drop("rows", "columns")
+        .repartition(partitions, *cell_keys)
+        .groupBy(*cell_keys)
+        .applyInArrow(search_cell, pair_schema)
+    )

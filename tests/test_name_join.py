@@ -9,8 +9,8 @@ from tests import made_up
 from tests.brute_force import name_key, name_score
 from tests.support import bag
 
-# The smaller cell size makes most keys hot, so that they are split.
-CELL_SIZES = [name_join.CELL_SIZE, 7]
+# Limits under which no key is heavy, some keys are, and all are split into several cells.
+LIGHT, MIXED, HEAVY = (name_join.KeyLimits(*sizes) for sizes in [(999, 999), (6, 30), (0, 9)])
 
 
 def spellings(seed, count):
@@ -29,36 +29,32 @@ def pairs_from(floor):
 
 
 @pytest.mark.parametrize(
-    ("floor", "cell_size"), [*product([90], CELL_SIZES), (80, 7), (95, 7), (100, 7)]
+    ("floor", "limits"), [(90, LIGHT), (90, HEAVY), (80, MIXED), (95, MIXED), (100, MIXED)]
 )
-def test_pieces_lose_no_pair(spark, floor, cell_size):
+def test_pieces_lose_no_pair(spark, floor, limits):
     left, right = (
         made_up.frame(spark, "block floor:int name", list(product(blocks, [floor], side)))
         for side, blocks in ((LEFT, "ab"), (RIGHT, "ac"))
     )
-    assert bag(name_join.join_on_pieces(left, right, cell_size)) == pairs_from(floor)
+    assert bag(name_join.join_on_pieces(left, right, limits)) == pairs_from(floor)
 
 
-@pytest.mark.parametrize(("floor", "cell_size"), [*product([80], CELL_SIZES), (55, 30), (0, 30)])
-def test_length_classes_lose_no_pair_and_repeat_none(spark, floor, cell_size):
-    left, right = (
-        made_up.frame(spark, "block name", list(product(blocks, side)))
-        for side, blocks in ((LEFT, "ab"), (RIGHT, "ac"))
-    )
-    found = name_join.join_on_length(left, right, floor, cell_size=cell_size).drop("block")
-    assert bag(found) == pairs_from(floor)
+@pytest.mark.parametrize(("floor", "limits"), [(80, LIGHT), (80, HEAVY), (55, MIXED), (0, MIXED)])
+def test_length_classes_lose_no_pair_and_repeat_none(spark, floor, limits):
+    left, right = (made_up.frame(spark, "name", list(zip(side * 2))) for side in (LEFT, RIGHT))
+    assert bag(name_join.join_on_length(left, right, floor, limits=limits)) == pairs_from(floor)
 
 
-@pytest.mark.parametrize("cell_size", CELL_SIZES)
-def test_bands_find_all_equal_names_and_most_similar_ones(spark, cell_size):
+def test_bands_find_all_equal_names_and_most_similar_ones(spark):
     left, right = (made_up.frame(spark, "name", list(zip(side))) for side in (LEFT, RIGHT))
-    found, expected = bag(name_join.join_on_bands(left, right, 85, cell_size)), pairs_from(85)
+    found, expected = bag(name_join.join_on_bands(left, right, 85, LIGHT)), pairs_from(85)
     assert pairs_from(100) <= found <= expected
     assert len(found) >= 0.9 * len(expected)
+    assert bag(name_join.join_on_bands(left, right, 85, MIXED)) == found
 
 
-@pytest.mark.parametrize(("small_block", "cell_size"), [(1000, 5000), (150, 20)])
-def test_pairs_within_blocks_appear_once(spark, small_block, cell_size):
+@pytest.mark.parametrize("limits", [LIGHT, MIXED, HEAVY])
+def test_pairs_within_blocks_appear_once(spark, limits):
     blocks = {"hot": LEFT, "small": RIGHT, "single": ["tora"]}
     rows = [(block, name) for block, names in blocks.items() for name in names]
     expected = Counter(
@@ -68,4 +64,4 @@ def test_pairs_within_blocks_appear_once(spark, small_block, cell_size):
         if name_score(a, b) >= 80
     )
     names = made_up.frame(spark, "block name", rows)
-    assert bag(name_join.similar_within_blocks(names, 80, small_block, cell_size)) == expected
+    assert bag(name_join.similar_within_blocks(names, 80, limits)) == expected

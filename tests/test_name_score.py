@@ -42,7 +42,7 @@ def test_scores_equal_the_textbook_table(pairs):
 
 
 @settings(deadline=None, max_examples=150, database=None)
-@given(st.lists(NAME, max_size=6), st.lists(NAME, max_size=6), st.integers(-5, 105))
+@given(st.lists(NAME, max_size=6), st.lists(NAME, max_size=20), st.integers(-5, 105))
 def test_the_index_finds_exactly_the_pairs_from_the_floor_up(names, listed, floor):
     expected = [
         (row, place, brute_force.name_score(name, other))
