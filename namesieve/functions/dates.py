@@ -1,6 +1,6 @@
 """Dates held as text, and time arithmetic that ignores the session's time zone."""
 
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,11 @@ def in_utc(moment: datetime) -> datetime:
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def start_of(day: date) -> datetime:
+    """Midnight, in UTC, at the start of the day."""
+    return datetime.combine(day, time(), timezone.utc)
+
+
 def timestamp_literal(moment: datetime) -> Column:
     """The moment as a `timestamp_ntz` in UTC, which is how the tables store time."""
     return F.lit(in_utc(moment).isoformat()).cast("timestamp_ntz")

@@ -19,7 +19,7 @@ _FEEDS_NAMED_IN_WARNING = 20
 
 
 class DeliveryLedger:
-    """Validates and screens deliveries batch by batch, in scheduled runs or from a stream.
+    """Validates and screens deliveries batch by batch, either in scheduled runs or from a stream.
 
     It keeps three tables: `screened`, `quarantine` and `deliveries`. A batch is entered in the last
     one only after the other two are written, and only entered deliveries are ever read. Of those

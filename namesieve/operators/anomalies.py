@@ -22,6 +22,8 @@ SURPRISE_RANGES = 3
 RARE_SHAPE_SHARE = 0.002
 # A value is a placeholder if this many times more people have it than have nearly any other.
 OVERUSE_FACTOR = 3
+# Up to this many 'people' can be one person with several ids and mistyped birth dates.
+ONE_PERSON_AT_MOST = 25
 # What is usual cannot be learned for a script with fewer distinct names.
 MIN_NAMES = 100
 
@@ -73,7 +75,8 @@ def _flagged(signal: DataFrame, key: str, reason: str) -> DataFrame:
 
 def _overused(values: DataFrame) -> DataFrame:
     usual_most = values.select(F.percentile("people", 0.995)).scalar()
-    return values.withColumn("strength", F.try_divide("people", OVERUSE_FACTOR * usual_most))
+    limit = F.greatest(OVERUSE_FACTOR * usual_most, F.lit(ONE_PERSON_AT_MOST))
+    return values.withColumn("strength", F.col("people") / limit)
 
 
 def _set_phrases(names: DataFrame) -> DataFrame:

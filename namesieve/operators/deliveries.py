@@ -95,8 +95,7 @@ def parse_records(files: DataFrame, lines: DataFrame) -> DataFrame:
     readable = F.when(written.isNotNull() & values["amount"].isNull(), "bad_amount")
     status = F.when(F.array_size("fields") == F.col("width"), readable.otherwise(ACCEPTED))
     return (
-        lines.where(F.col("line_text") != "")
-        .join(_column_places(files), "file_id")
+        lookup(lines.where(F.col("line_text") != ""), _column_places(files), ["file_id"], "inner")
         .withColumn("fields", computed_once(_field_values(F.col("line_text"))))
         .withColumn("status", status.otherwise("malformed"))
         .select(

@@ -13,9 +13,9 @@ from namesieve.functions.text import as_column
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, which may have hot keys, with a table that has few rows per key.
 
-    Null keys match each other. That comparison also gives `table` a shuffle of its own when it
-    was just aggregated by the same keys; without one, adaptive execution cannot split the
-    partition of a hot key. Spark broadcasts `table` instead if it finds it small enough.
+    Null keys match each other. That comparison also keeps the join from sharing a shuffle with an
+    aggregation by the same keys before or after it, which would stop adaptive execution from
+    splitting a hot key's partition. Spark broadcasts `table` instead if it finds it small enough.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]

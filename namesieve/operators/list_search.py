@@ -91,6 +91,7 @@ class BroadcastSearch:
             entries = shared.value.select(MATCH_KEYS).to_pandas().reset_index(names="place")
             entries["listed"], names = pd.factorize(entries["name_key"])
             index = NameIndex(names.tolist())
+            # The entries are in list order, so the first of each group is its earliest.
             earliest = [entries.drop_duplicates(["listed", *keys]) for keys in _AGREEMENTS]
             for batch in batches:
                 people = pa.table(list(batch), names=MATCH_KEYS).to_pandas()
@@ -105,7 +106,7 @@ def _search(index: NameIndex, names: pd.Series, floor: int, margin: int) -> pd.D
     codes, distinct = pd.factorize(names)
     code, listed, score = index.search(distinct.tolist(), floor, margin)
     similar = pd.DataFrame({"code": code, "listed": listed, "name_score": score})
-    return pd.DataFrame({"row": names.index, "code": codes}).merge(similar)
+    return pd.DataFrame({"row": names.index, "code": codes}).merge(similar, on="code")
 
 
 def _search_down(index: NameIndex, names: pd.Series, ladder: Sequence[Floors]) -> pd.DataFrame:
@@ -118,9 +119,12 @@ def _search_down(index: NameIndex, names: pd.Series, ladder: Sequence[Floors]) -
 
 
 def _earliest(found: pd.DataFrame, earliest: Sequence[pd.DataFrame]) -> pd.DataFrame:
-    """Per record, name score and kind of agreement, the `place` of the earliest entry."""
+    """Per record, name score and kind of agreement, the `place` of the earliest entry.
+
+    A pandas merge matches null with null, as the rules do.
+    """
     kinds = [
-        found.merge(entries[["listed", *keys, "place"]])
+        found.merge(entries[["listed", *keys, "place"]], on=["listed", *keys])
         .groupby(["row", "name_score"], as_index=False)["place"]
         .min()
         for keys, entries in zip(_AGREEMENTS, earliest, strict=True)

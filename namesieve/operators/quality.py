@@ -14,6 +14,7 @@ from namesieve.functions.dates import is_past_date, timestamp_literal
 from namesieve.functions.keys import CUSTOMER, IDENTITY, name_key, nationality_key
 from namesieve.functions.scoring import computed_once
 from namesieve.functions.text import empty_to_null, has_letter, is_filled, strip
+from namesieve.operators.ingest import FEED_LAYOUTS, FeedLayout
 from namesieve.operators.keyed import each_of, one_row, stack, total
 from namesieve.operators.updates import distinct_updates, is_late
 
@@ -42,9 +43,13 @@ def measure(table: DataFrame, source: str, rules: Mapping[str, Column]) -> DataF
     return with_ratio(counts.select(F.lit(source).alias("source"), F.inline("tallies")))
 
 
-def completeness(table: DataFrame, source: str) -> DataFrame:
-    """The share of values in each column that are neither null nor blank."""
-    return measure(table, source, {column: is_filled(column) for column in table.columns})
+def completeness(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The share of values in each column of each table that are neither null nor blank."""
+    measured = [
+        measure(table, source, {column: is_filled(column) for column in table.columns})
+        for source, table in tables.items()
+    ]
+    return stack(measured)
 
 
 def _with_country(people: DataFrame, countries: DataFrame) -> DataFrame:
@@ -65,11 +70,19 @@ def _identity_rules(name: str, as_of: date) -> dict[str, Column]:
 
 
 def feed_accuracy(
-    feed: DataFrame, source: str, amount: str, countries: DataFrame, as_of: date
+    feeds: Mapping[str, DataFrame],
+    countries: DataFrame,
+    as_of: date,
+    layouts: Mapping[str, FeedLayout] = FEED_LAYOUTS,
 ) -> DataFrame:
-    """The share of a feed's filled values that parse, lie in range or name a known country."""
-    rules = {**_identity_rules("full_name", as_of), "amount_positive": F.col(amount) > 0}
-    return measure(_with_country(feed, countries), source, rules)
+    """The share of each feed's filled values that parse, lie in range or name a known country."""
+    identity_rules = _identity_rules("full_name", as_of)
+
+    def accuracy(source: str) -> DataFrame:
+        rules = {**identity_rules, "amount_positive": F.col(layouts[source].amount) > 0}
+        return measure(_with_country(feeds[source], countries), source, rules)
+
+    return stack([accuracy(source) for source in feeds])
 
 
 def list_accuracy(
@@ -93,19 +106,24 @@ def _has_one_value(column: str) -> Column:
     return F.equal_null(F.min(column), F.max(column)).alias(column)
 
 
-def feed_consistency(customers: DataFrame, source: str) -> DataFrame:
-    """Of a feed's customers with several rows, the share whose rows agree on each identity field.
+def feed_consistency(customers: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """Of each feed's customers with several rows, the share whose rows agree on an identity field.
 
     Names are compared by their keys, and missing values contradict nothing.
     """
-    rows = customers.where((F.col("source_system") == source) & F.col("customer_id").isNotNull())
     repeated = (
-        _comparable(rows)
-        .groupBy("customer_id")
+        _comparable(customers.where(F.col("customer_id").isNotNull()))
+        .groupBy(*CUSTOMER)
         .agg(F.count("*").alias("records"), *map(_has_one_value, IDENTITY))
         .where(F.col("records") > 1)
     )
-    return measure(repeated, source, {field: F.col(field) for field in IDENTITY})
+    every_source = one_row(customers.sparkSession, source_system=each_of(sources))
+    return with_ratio(
+        repeated.unionByName(every_source, allowMissingColumns=True)
+        .groupBy(F.col("source_system").alias("source"))
+        .agg(tallies({field: F.col(field) for field in IDENTITY}))
+        .select("source", F.inline("tallies"))
+    )
 
 
 def cross_feed_consistency(customers: DataFrame) -> DataFrame:

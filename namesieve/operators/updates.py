@@ -96,7 +96,7 @@ def _merge(
     changes = deciding.select(*keys, F.struct(*values, deletes.alias("deletes")).alias("change"))
     merged = {name: F.nvl2(change, change[name], F.col(name)) for name in values}
     kept = lookup(stored, changes, keys).where(change.isNull() | ~change["deletes"])
-    known = stored.select(*keys).join(deciding, list(keys), "left_semi").distinct()
+    known = lookup(stored.select(*keys), deciding, keys, "left_semi").distinct()
     new = deciding.where(~deletes).join(known, list(keys), "left_anti")
     return stack([kept.withColumns(merged).select(columns), new.select(columns)])
 

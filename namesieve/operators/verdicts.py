@@ -46,7 +46,7 @@ def missed_true_matches(screener: Screener, customers: DataFrame, reviews: DataF
     Only the records of confirmed customers are screened.
     """
     confirmed = materialize(standing_verdicts(reviews).where("is_match"), "confirmed")
-    records = customers.join(confirmed, list(CUSTOMER), "left_semi")
+    records = lookup(customers, confirmed, CUSTOMER, "left_semi")
     outcomes = screener.match(records).select(*CUSTOMER, "match.entity_id").distinct()
     outcomes = materialize(outcomes, "outcomes")
     finding = F.when(F.count("entity_id") > 0, "other_entity").otherwise("no_hit")

@@ -1,7 +1,7 @@
 """Jobs that keep stored tables and results in step with changes, or replay the past."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, time, timezone
+from datetime import date, datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,6 @@ from namesieve.operators.ingest import RECORD_COLUMNS
 from namesieve.operators.keyed import stack
 from namesieve.operators.reconcile import reconcile, report_checksums
 from namesieve.operators.screening import Screener, match_score
-from namesieve.plans.batch import screen_customers
 from namesieve.plans.inputs import (
     RUN_TIME,
     open_store,
@@ -22,9 +21,10 @@ from namesieve.plans.inputs import (
     screening_inputs,
 )
 from namesieve.rules import STANDARD_RULES
+from namesieve.run import backfill
 from namesieve.session import concurrently
-from namesieve.sources.reports import read_report, report_path, write_report
-from namesieve.sources.storage import is_complete, materialize, new_folder
+from namesieve.sources.reports import read_report, write_report
+from namesieve.sources.storage import new_folder
 from namesieve.sources.tables import read_table, spread
 
 # The moment as of which the feeds and the watchlist stand, before any update.
@@ -118,29 +118,15 @@ def backfill_reports(
     work_dir: str | None = None,
     run_dates: Sequence[date] = BACKFILL_DATES,
 ) -> DataFrame:
-    """Write the missing reports of past dates from the entries listed by then, and total them.
-
-    All records are screened once, against the whole list. Each date then screens only the hits.
-    """
-    folder = work_dir or new_folder(spark, "reports")
-    run_times = [datetime.combine(day, time(), timezone.utc) for day in run_dates]
-    missing = [run for run in run_times if not is_complete(spark, report_path(folder, run))]
-    if missing:
-        watchlist = read_table(spark, data_dir, "watchlist")
-        screened = materialize(screen_customers(spark, data_dir), "screened")
-
-        def backfill(run_time: datetime) -> None:
-            screener = Screener(rescreening.listed_by(watchlist, run_time.date()))
-            _report(rescreening.rescreen_against_subset(screened, screener), folder, run_time)
-
-        concurrently(spark, [partial(backfill, run_time) for run_time in missing])
+    """Write the missing reports of past dates from the entries listed by then, and total them."""
+    customers, watchlist = read_customers(spark, data_dir), read_table(spark, data_dir, "watchlist")
+    paths = backfill(customers, watchlist, work_dir or new_folder(spark, "reports"), run_dates)
 
-    def totals(run_time: datetime) -> DataFrame:
-        report = read_report(spark, report_path(folder, run_time))
-        run_date = date_literal(run_time.date()).alias("run_date")
+    def totals(day: date) -> DataFrame:
+        report, run_date = read_report(spark, paths[day]), date_literal(day).alias("run_date")
         return report.groupBy(run_date, "source_system").agg(*report_checksums())
 
-    return stack(concurrently(spark, [partial(totals, run_time) for run_time in run_times]))
+    return stack(concurrently(spark, [partial(totals, day) for day in paths]))
 
 
 def screen_at_change_time(spark: SparkSession, data_dir: str) -> DataFrame:

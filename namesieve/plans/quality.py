@@ -1,7 +1,7 @@
 """Jobs that measure and profile the data that screening relies on."""
 
-from collections.abc import Mapping, Sequence
-from datetime import date, datetime, time, timezone
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,48 +10,33 @@ from namesieve.operators import monitoring, name_tokens, profiling, quality
 from namesieve.operators.ingest import FEED_LAYOUTS, unify
 from namesieve.operators.keyed import stack
 from namesieve.plans.inputs import RUN_DATE, RUN_TIME, open_store, read_customers, read_feeds
+from namesieve.scorecard import refresh_scorecard
 from namesieve.session import concurrently
 from namesieve.sources.storage import new_folder
-from namesieve.sources.tables import read_table, replace_run_date
+from namesieve.sources.tables import read_table
 
 DELAY_PERCENTILES = (50, 90, 95, 99)
 
 
-def _completeness(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return stack([quality.completeness(table, name) for name, table in tables.items()])
-
-
-def _accuracy(feeds: Mapping[str, DataFrame], countries: DataFrame, as_of: date) -> DataFrame:
-    return stack(
-        [
-            quality.feed_accuracy(feed, name, FEED_LAYOUTS[name].amount, countries, as_of)
-            for name, feed in feeds.items()
-        ]
-    )
-
-
-def _consistency(customers: DataFrame) -> DataFrame:
-    return stack([quality.feed_consistency(customers, name) for name in FEED_LAYOUTS])
-
-
 def dq_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the share of filled values in every column of the feeds and the watchlist."""
     watchlist = read_table(spark, data_dir, "watchlist").drop("entry_no")
-    return _completeness({**read_feeds(spark, data_dir), "watchlist": watchlist})
+    return quality.completeness({**read_feeds(spark, data_dir), "watchlist": watchlist})
 
 
 def dq_accuracy(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Measure the share of values that parse, lie in range or name a known country."""
     countries = read_table(spark, data_dir, "country_codes")
     watchlist = read_table(spark, data_dir, "watchlist")
-    of_feeds = _accuracy(read_feeds(spark, data_dir), countries, as_of)
+    of_feeds = quality.feed_accuracy(read_feeds(spark, data_dir), countries, as_of)
     return stack([of_feeds, quality.list_accuracy(watchlist, "watchlist", countries, as_of)])
 
 
 def dq_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the share of customers whose identity agrees across their rows and across feeds."""
     customers = read_customers(spark, data_dir)
-    return stack([_consistency(customers), quality.cross_feed_consistency(customers)])
+    within_feeds = quality.feed_consistency(customers, list(FEED_LAYOUTS))
+    return stack([within_feeds, quality.cross_feed_consistency(customers)])
 
 
 def dq_timeliness(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
@@ -62,23 +47,14 @@ def dq_timeliness(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME
 def dq_dashboard(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Refresh the scorecard of the four quality metrics for each feed.
-
-    The tables `rule_counts` and `scorecards` in `work_dir` keep one partition per run date.
-    """
-    folder = work_dir or new_folder(spark, "quality")
-    feeds = read_feeds(spark, data_dir)
-    as_of = datetime.combine(run_date, time(), timezone.utc)
-    metrics = {
-        "completeness": _completeness(feeds),
-        "accuracy": _accuracy(feeds, read_table(spark, data_dir, "country_codes"), run_date),
-        "consistency": _consistency(unify(feeds)),
-        "timeliness": dq_timeliness(spark, data_dir, as_of),
-    }
-    counts = stack([rules.withColumn("metric", F.lit(name)) for name, rules in metrics.items()])
-    stored = replace_run_date(counts, f"{folder}/rule_counts", run_date)
-    scorecard = quality.scorecard(stored, list(feeds), list(metrics))
-    return replace_run_date(scorecard, f"{folder}/scorecards", run_date)
+    """Refresh the scorecard of the four quality metrics of each feed, and add it to its history."""
+    return refresh_scorecard(
+        read_feeds(spark, data_dir),
+        read_table(spark, data_dir, "feed_updates"),
+        read_table(spark, data_dir, "country_codes"),
+        work_dir or new_folder(spark, "quality"),
+        run_date,
+    )
 
 
 def dq_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,31 @@
-"""The whole batch run, from the source systems to the published report."""
+"""The whole batch run, from the source systems to the published report, and its backfill."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from namesieve.functions.dates import start_of
 from namesieve.operators.ingest import FEED_LAYOUTS, FeedLayout, normalize_feed, unify
 from namesieve.operators.keyed import stack
 from namesieve.operators.reconcile import hits_by, reconcile, report_rows, status_totals
+from namesieve.operators.rescreening import listed_by, rescreen_against_subset
 from namesieve.operators.screening import Screener, matched_rows
 from namesieve.rules import STANDARD_RULES, MatchRules
 from namesieve.session import concurrently
-from namesieve.sources.reports import Publication, publish_report, read_report, write_report
+from namesieve.sources.reports import (
+    Publication,
+    publish_report,
+    read_report,
+    report_path,
+    write_report,
+)
 from namesieve.sources.staging import WATCHLIST, Source, stage_sources
+from namesieve.sources.storage import is_complete, materialize
 from namesieve.sources.tables import TableStore, spread
 
 log = logging.getLogger(__name__)
@@ -121,3 +131,30 @@ def run_screening(
         report_path=path,
         publication=publication,
     )
+
+
+def backfill(
+    customers: DataFrame,
+    watchlist: DataFrame,
+    output_dir: str,
+    run_dates: Sequence[date],
+    rules: MatchRules = STANDARD_RULES,
+) -> dict[date, str]:
+    """Write the reports of past dates from the entries listed by then, and return their paths.
+
+    Finished reports are left untouched, so a backfill that stopped resumes where it was. All
+    records are screened once, against the whole list; each date then screens only the hits.
+    """
+    spark = customers.sparkSession
+    paths = {day: report_path(output_dir, start_of(day)) for day in run_dates}
+    missing = [day for day, path in paths.items() if not is_complete(spark, path)]
+    if not missing:
+        return paths
+    screened = materialize(Screener(watchlist, rules).screen(customers), "screened")
+
+    def write(day: date) -> None:
+        as_then = rescreen_against_subset(screened, Screener(listed_by(watchlist, day), rules))
+        write_report(reconcile(as_then, rules.threshold, start_of(day)), output_dir, start_of(day))
+
+    concurrently(spark, [partial(write, day) for day in missing])
+    return paths

@@ -84,7 +84,9 @@ def test_planted_fakes_are_suspect_and_few_real_records_are(spark, medium_dir):
         for number, person in enumerate(persons)
     ]
     rule_breaker = ("garbled_name but no valid date", "fake", "Xkqzt Wvvbnpq", None, "BS")
-    records = usual.union(made_up.frame(spark, " ".join(RECORD_COLUMNS), [*fakes, rule_breaker]))
+    one_person = [(f"id {number}", "fake", common_name, "1912-12-12", "BS") for number in range(20)]
+    added = made_up.frame(spark, " ".join(RECORD_COLUMNS), [*fakes, rule_breaker, *one_person])
+    records = usual.union(added)
 
     suspects = anomalies.suspect_records(records, date(2024, 2, 1)).collect()
     reasons = {row.customer_id: row.reasons for row in suspects if row.source_system == "fake"}
