@@ -58,6 +58,7 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def _local_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Hook the leaders of each edge's ends together, lower rank on top, until all ends agree."""
     while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
         edges = pd.concat(chunk)
         ends = pd.Series(np.r_[edges["a_rank"], edges["b_rank"]], np.r_[edges["a"], edges["b"]])

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from namesieve.sources.storage import MARK_WHEN_COMPLETE
+
 # A file whose fields may hold line breaks cannot be split, so files are kept to this many records.
 RECORDS_PER_FILE = 500_000
 
@@ -26,6 +28,7 @@ _WRITE_OPTIONS = {
     # The writer quotes a first field that starts with the comment mark, which by default is '#'.
     "comment": '"',
     "maxRecordsPerFile": str(RECORDS_PER_FILE),
+    **MARK_WHEN_COMPLETE,
 }
 
 

@@ -10,7 +10,12 @@ from pyspark.sql.types import StructType
 
 from namesieve.functions.dates import date_literal
 from namesieve.operators.keyed import last_per_key
-from namesieve.sources.storage import is_complete, numbered_folders, size_in_bytes
+from namesieve.sources.storage import (
+    MARK_WHEN_COMPLETE,
+    is_complete,
+    numbered_folders,
+    size_in_bytes,
+)
 
 _FEW_FILES = 16
 _MIN_TASK_BYTES = 512 * 2**10
@@ -62,7 +67,8 @@ class TableStore:
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table's rows and schema, and return the stored table."""
         version = max(self._versions(name), default=0) + 1
-        rows.write.partitionBy(*partition_by).parquet(self._path(name, version))
+        writer = rows.write.options(**MARK_WHEN_COMPLETE).partitionBy(*partition_by)
+        writer.parquet(self._path(name, version))
         return self.read(name, rows.schema)
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
@@ -106,7 +112,7 @@ class BatchTable:
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store one batch, and return it as stored."""
-        rows.write.mode("overwrite").parquet(self._path(batch_id))
+        rows.write.mode("overwrite").options(**MARK_WHEN_COMPLETE).parquet(self._path(batch_id))
         self._schema = rows.schema
         return self.spark.read.schema(self._schema).parquet(self._path(batch_id))
 

@@ -9,14 +9,14 @@ from tests import made_up
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session. Its time zone is far from UTC, which no result may depend on."""
+    """A local session that retries a failed task. No result may depend on its time zone."""
     settings = {
         "spark.driver.memory": "8g",
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

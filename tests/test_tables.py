@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from namesieve.plans import quality
+from namesieve.plans.inputs import read_customers
 from namesieve.sources.storage import shared_folder
 from namesieve.sources.tables import BatchTable, TableStore, spread
 from tests import made_up
-from tests.support import bag, rows_of
+from tests.support import bag, rows_of, spark_settings
 
 
 def failing(rows):
@@ -36,6 +37,11 @@ def test_a_stopped_replacement_leaves_the_old_table(spark, tmp_path):
         store.read("other")
 
 
+def test_tables_work_where_success_markers_are_turned_off(spark, tmp_path):
+    with spark_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        assert TableStore(spark, str(tmp_path)).replace("t", spark.range(3)).count() == 3
+
+
 def test_batches_count_once_and_only_when_complete(spark, tmp_path):
     def batch(*rows):
         return made_up.frame(spark, "key value", rows)
@@ -85,4 +91,4 @@ def test_clean_and_quarantined_records_make_up_the_whole(spark, odd_dir, tmp_pat
     store = TableStore(spark, str(tmp_path))
     clean, faulty = bag(store.read("clean")), bag(store.read("quarantine").drop("reasons"))
     assert clean and not clean.keys() & faulty.keys()
-    assert clean + faulty == bag(quality.read_customers(spark, odd_dir, with_amount=True))
+    assert clean + faulty == bag(read_customers(spark, odd_dir, with_amount=True))
