@@ -1,21 +1,28 @@
 """Ready-made corpus jobs: each applies one operator to a whole table of a data folder."""
 
+from collections.abc import Iterable
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from namesieve.llm import credentials, personal_data
 from namesieve.llm.decontamination import find_contamination, words_hit
 from namesieve.llm.licenses import scan_licenses
+from namesieve.llm.line_templates import drop_template_lines
+from namesieve.llm.near_duplicates import similarity_classes
 from namesieve.llm.packing import pack_pieces
 from namesieve.llm.quality_classifier import fit_quality_model, score_quality
 from namesieve.llm.quality_rules import RULES, apply_quality_rules
+from namesieve.llm.tables import bounded_sample
 from namesieve.llm.tokens import token_pieces
 from namesieve.llm.warc import read_warc, write_warc
 from namesieve.sources.storage import new_folder
 from namesieve.sources.tables import read_table, spread
 
 GOOD_SCORE = 0.7
+# The personal-data tagger learns from excerpts of at most this many documents.
+TAGGER_DOCUMENTS = 20_000
 _CAPTURE_TIME = datetime(2024, 2, 1, tzinfo=UTC)
 
 
@@ -45,6 +52,24 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(_documents(spark, data_dir))
 
 
+def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The e-mail and IP addresses and the card and phone numbers in each document."""
+    sample = bounded_sample(read_table(spark, data_dir, "documents"), "doc_id", TAGGER_DOCUMENTS)
+    tagger = personal_data.fit_personal_data_tagger(personal_data.label_by_patterns(sample))
+    found = personal_data.find_personal_data(_documents(spark, data_dir), tagger)
+    by_pattern = F.filter("spans", lambda span: span["by_pattern"])
+    return _span_summary(found, by_pattern, personal_data.PATTERNS)
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys, tokens and hard-to-guess credentials in each document."""
+    docs = _documents(spark, data_dir)
+    found = credentials.find_secrets(docs, credentials.common_words(docs))
+    by_pattern = F.filter("spans", lambda span: span["kind"] != credentials.CREDENTIAL)
+    strongest = F.array_max("spans.log10_guesses").alias("log10_guesses")
+    return _span_summary(found, by_pattern, credentials.PATTERNS, strongest)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, learned from three quarters of the labels."""
     model = fit_quality_model(
@@ -96,5 +121,36 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and the number of documents that it is similar to."""
+    return similarity_classes(_documents(spark, data_dir)).select("doc_id", "class_id", "n_links")
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines of recurring templates, and how many those were."""
+    return drop_template_lines(_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def _span_summary(
+    found: DataFrame, by_pattern: Column, kinds: Iterable[str], *more: Column
+) -> DataFrame:
+    """Counts and a digest of the spans that patterns found, and a listing of all spans."""
+
+    def listed(spans: Column | str) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_pattern, lambda span: span["kind"] == kind)).cast("bigint")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+        *more,
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))

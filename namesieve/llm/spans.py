@@ -3,8 +3,8 @@
 Positions count code points from 0, and the end is exclusive.
 """
 
-from bisect import bisect_left
-from collections.abc import Iterable
+from bisect import bisect_right
+from collections.abc import Callable, Iterable
 from itertools import accumulate
 
 from pyspark.sql import Column
@@ -13,10 +13,22 @@ from pyspark.sql import functions as F
 
 def clear_of(candidates: Iterable[tuple], taken: Iterable[tuple]) -> list[tuple]:
     """The candidates that overlap no taken span. Both are tuples that begin (kind, start, end)."""
-    taken = sorted(span[1:3] for span in taken)
-    starts = [start for start, _ in taken]
-    reach = list(accumulate((end for _, end in taken), max, initial=0))
-    return [span for span in candidates if reach[bisect_left(starts, span[2])] <= span[1]]
+    reach = _reach(taken)
+    return [span for span in candidates if reach(span[2] - 1) <= span[1]]
+
+
+def not_inside(candidates: Iterable[tuple], taken: Iterable[tuple]) -> list[tuple]:
+    """The candidates that do not lie wholly inside a taken span."""
+    reach = _reach(taken)
+    return [span for span in candidates if reach(span[1]) < span[2]]
+
+
+def _reach(spans: Iterable[tuple]) -> Callable[[int], int]:
+    """For a position, the furthest end of the spans that start there or before."""
+    ordered = sorted(span[1:3] for span in spans)
+    starts = [start for start, _ in ordered]
+    ends = list(accumulate((end for _, end in ordered), max, initial=0))
+    return lambda position: ends[bisect_right(starts, position)]
 
 
 def redact(text: Column, spans: Column) -> Column:

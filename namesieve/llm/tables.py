@@ -1,9 +1,5 @@
-"""Ways to sample, broadcast and split tables that keep the driver and every task bounded."""
+"""Samples and broadcasts whose size is bounded, however large the table."""
 
-from collections.abc import Callable, Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +8,14 @@ from namesieve.sources.storage import materialize
 
 BROADCAST_SETTING = "spark.namesieve.broadcastValues"
 _BROADCAST_VALUES = 2_000_000
-_SAMPLE_STEPS = 2**40
 
 
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """About `size` rows and never more, picked by a hash of `key`; all rows of a smaller table."""
-    share = size / max(rows.count(), 1)
-    draw = F.pmod(F.xxhash64(key), F.lit(_SAMPLE_STEPS))
-    return rows.where(draw < share * _SAMPLE_STEPS).orderBy(draw).limit(size)
+    """At most `size` rows, those with the smallest hashes of `key`. They stay where they are."""
+    draw = F.xxhash64(key)
+    lowest = rows.select(draw.alias("draw")).orderBy("draw").limit(size + 1)
+    count, first_left_out = lowest.agg(F.count("*"), F.max("draw")).first()
+    return rows.where(draw < first_left_out) if count > size else rows
 
 
 def join_side(rows: DataFrame, label: str, values_in_row: Column | None = None) -> DataFrame:
@@ -33,54 +29,3 @@ def join_side(rows: DataFrame, label: str, values_in_row: Column | None = None)
     values = F.lit(len(rows.columns)) if values_in_row is None else values_in_row
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_VALUES)))
     return F.broadcast(stored) if stored.agg(total(values)).first()[0] <= limit else stored
-
-
-def tiles(rows: DataFrame, group: str, member: str) -> DataFrame:
-    """Deal the members of each group out to bounded tiles, so that any two meet exactly once.
-
-    The column `slices` says into how many slices to cut the group. There is a `tile` for each
-    slice, whose members all have `side` 0 and meet each other, and one for each two slices, in
-    which the members of `side` 0 meet those of `side` 1. A group of one slice is not copied.
-    """
-    own = F.pmod(F.xxhash64(member), F.col("slices"))
-    other = F.col("_other_slice")
-    dealt = rows.withColumn("_other_slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    return dealt.withColumns(
-        {
-            "tile": F.struct(F.col(group), F.least(own, other), F.greatest(own, other)),
-            "side": (own > other).cast("tinyint"),
-        }
-    ).drop("_other_slice", "slices", group)
-
-
-def map_groups(
-    rows: DataFrame,
-    key: str,
-    order: Iterable[Column | str],
-    compute: Callable[[pa.RecordBatch, np.ndarray], Iterable[pa.RecordBatch]],
-    schema: str,
-) -> DataFrame:
-    """Apply a function to groups of bounded size, many in one call.
-
-    `compute` gets whole groups, each sorted by `order`, and the offsets at which they part. For
-    millions of tiny groups that is far cheaper than `applyInArrow`. `key` is a struct of integers.
-    """
-
-    def parted(batch: pa.RecordBatch) -> np.ndarray:
-        changes = [np.diff(field.to_numpy()) != 0 for field in batch[key].flatten()]
-        return np.flatnonzero(np.r_[True, np.any(changes, axis=0), True])
-
-    def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = []
-        for batch in batches:
-            batch = pa.concat_batches([*unfinished, batch])
-            offsets = parted(batch)[:-1]
-            if len(offsets) > 1:
-                yield from compute(batch[: offsets[-1]], offsets)
-            unfinished = [batch[offsets[-1] :]]
-        for batch in unfinished:
-            yield from compute(batch, parted(batch))
-
-    parts = [F.col(key)[name] for name in rows.schema[key].dataType.names]
-    ordered = rows.repartition(*parts).sortWithinPartitions(*parts, *order)
-    return ordered.mapInArrow(whole_groups, schema)

@@ -144,7 +144,7 @@ def _revisits(captures: DataFrame, revisit_bytes: int) -> DataFrame:
 def _train_dictionary(captures: DataFrame, date: str, size: int, records: int, level: int) -> bytes:
     opening = F.substring("payload", 1, _SAMPLED_BYTES_PER_RECORD)
     sample = bounded_sample(captures.withColumn("payload", opening), "page_id", records)
-    samples = [_record(date, **row.asDict()) for row in sample.collect()]
+    samples = sorted(_record(date, **row.asDict()) for row in sample.collect())
     samples.append(_record(date, page_id=0, url=None, payload=b"", digest="", size=0))
     # The trainer refuses a handful of samples, but accepts the same ones several times over.
     samples *= -(-_FEWEST_SAMPLES // len(samples))
