@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from namesieve.functions.text import has_letter
 from namesieve.llm.license_rules import (
     EQUIVALENTS,
     LEGAL_STEMS,
@@ -53,7 +54,8 @@ def scan_licenses(
     several patterns takes the first, and one that several rules could use goes to the first.
     """
     split = F.when(_has_stem(F.col("text"), stems), F.split("text", _SENTENCE_END))
-    legal = F.transform(split, lambda text: F.when(_has_stem(text, stems), _normalized(text)))
+    worded = F.filter(split, has_letter)
+    legal = F.transform(worded, lambda text: F.when(_has_stem(text, stems), _normalized(text)))
     named = F.transform(legal, lambda sentence: _identifier(sentence, sentences))
     matched = (
         docs.select("doc_id", text_of().alias("text"))
