@@ -10,10 +10,12 @@ import numpy as np
 Weights = dict[str, np.ndarray]
 
 SYMBOLS = 128
-_FORBIDDEN = -30.0
+_FORBIDDEN = -1e4
 
 
-def initial_weights(kinds: int, hidden: int, embedding: int, random: np.random.Generator) -> Weights:
+def initial_weights(
+    kinds: int, hidden: int, embedding: int, random: np.random.Generator
+) -> Weights:
     """Random weights, with forget gates that start open and a bias towards the outside tag."""
     tags = 2 * kinds + 1
     weights = {
@@ -44,7 +46,8 @@ def train(
         chosen = random.integers(symbols.shape[1], size=batch)
         _, slopes = loss_and_gradients(weights, symbols[:, chosen], tags[:, chosen])
         norm = max(1.0, float(np.sqrt(sum((slope**2).sum() for slope in slopes.values()))))
-        pace = rate * min(1, 2 - 2 * step / (steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        unbiased = (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        pace = rate * min(1, 2 - 2 * step / (steps + 1)) * unbiased
         for name, slope in slopes.items():
             mean[name] += 0.1 * (slope / norm - mean[name])
             square[name] += 0.01 * ((slope / norm) ** 2 - square[name])
@@ -52,40 +55,30 @@ def train(
     return weights
 
 
-def emission_scores(weights: Weights, symbols: np.ndarray) -> np.ndarray:
-    """The score of every tag at every step, as (step, tag, window)."""
-    return _run(weights, symbols)[0]
-
-
-def may_hold_spans(weights: Weights, emissions: np.ndarray) -> np.ndarray:
-    """False for windows whose best path is provably all outside, which need no decoding.
-
-    That is so if no tag beats the outside tag anywhere, even with its best way in and out.
-    """
-    gains = _transitions(weights) - weights["transitions"][0, 0]
-    credit = gains[:, 1:].max(axis=0).clip(0) + gains[1:, 0].clip(0)
-    return ((emissions[:, 1:] + credit[:, None]).max(axis=1) > emissions[:, 0]).any(axis=0)
+def viterbi_table(weights: Weights, symbols: np.ndarray) -> np.ndarray:
+    """For each (step, tag, window), by how much the best path to there beats staying outside."""
+    table, transitions = _run(weights, symbols)[0], _transitions(weights)
+    table -= table[:, :1].copy()
+    gains = (transitions - transitions[0, 0])[..., None]
+    for step in range(1, len(table)):
+        table[step] += (table[step - 1][:, None] + gains).max(axis=0)
+    return table
 
 
-def viterbi(weights: Weights, emissions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The best tags of each window, and what each step scores more than staying outside."""
-    transitions = _transitions(weights)
-    best = emissions.copy()
-    for step in range(1, len(best)):
-        best[step] += (best[step - 1][:, None] + transitions[..., None]).max(axis=0)
-    tags = np.empty(best[:, 0].shape, np.int64)
-    tags[-1] = best[-1].argmax(axis=0)
-    for step in reversed(range(len(best) - 1)):
-        tags[step] = (best[step] + transitions[:, tags[step + 1]]).argmax(axis=0)
-    margins = np.take_along_axis(emissions, tags[:, None], axis=1)[:, 0] - emissions[:, 0]
-    margins[1:] += transitions[tags[:-1], tags[1:]] - transitions[0, 0]
-    return tags, margins
+def best_paths(weights: Weights, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The best tags of each window of a `viterbi_table`, and what each step adds to its lead."""
+    transitions, tags = _transitions(weights), np.empty(table[:, 0].shape, np.int64)
+    tags[-1] = table[-1].argmax(axis=0)
+    for step in reversed(range(len(table) - 1)):
+        tags[step] = (table[step] + transitions[:, tags[step + 1]]).argmax(axis=0)
+    leads = np.take_along_axis(table, tags[:, None], axis=1)[:, 0]
+    return tags, np.diff(leads, axis=0, prepend=0)
 
 
 def loss_and_gradients(
     weights: Weights, symbols: np.ndarray, tags: np.ndarray
 ) -> tuple[float, Weights]:
-    """The negative log-likelihood of the tags, and its gradient by back-propagation through time."""
+    """The negative log-likelihood of the tags, and its gradient by back-propagation."""
     trace = []
     emissions, states = _run(weights, symbols, trace)
     loss, d_emissions, d_transitions = _crf_loss(emissions, _transitions(weights), tags)

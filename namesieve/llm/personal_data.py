@@ -47,7 +47,7 @@ _SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>
 
 
 def find_personal_data(
-    docs: DataFrame, tagger: SpanTagger, min_score: float = 40.0, min_length: int = 7
+    docs: DataFrame, tagger: SpanTagger, min_score: float = 3.0, min_length: int = 7
 ) -> DataFrame:
     """Add `spans`: each with `kind`, `start`, `end`, and whether it was found `by_pattern`.
 
@@ -62,8 +62,8 @@ def find_personal_data(
 
     def search(texts: pa.Array) -> list[list[tuple]]:
         found = _pattern_spans(texts, strict=True)
-        for row, tagged in tagger.find(texts).items():
-            sure = (s for s in tagged if s.score >= min_score and s.end - s.start >= min_length)
+        for row, tagged in tagger.find(texts, min_score).items():
+            sure = (span for span in tagged if span.end - span.start >= min_length)
             found[row] += [(*span[:3], False) for span in clear_of(sure, found[row])]
             found[row].sort(key=lambda span: (KINDS.index(span[0]), span[1]))
         return found

@@ -18,7 +18,7 @@ from namesieve.sources.storage import materialize
 EXCERPT = 96
 WINDOW = 384
 OVERLAP = 48
-_WINDOWS_PER_BLOCK = 192
+_WINDOWS_PER_BLOCK = 384
 _SPANS_PER_DOCUMENT = 16
 _PADDING = ord("\n")
 
@@ -52,8 +52,8 @@ class SpanTagger(NamedTuple):
     kinds: Sequence[str]
     weights: lstm_crf.Weights
 
-    def find(self, texts: pa.Array) -> dict[int, list[Candidate]]:
-        """The spans of those texts that have any, by the text's number.
+    def find(self, texts: pa.Array, min_score: float = 3.0) -> dict[int, list[Candidate]]:
+        """The spans whose log-odds reach `min_score`, by the number of their text.
 
         The network reads every character, in windows that overlap. Each window is decoded on its
         own. What it finds wholly within its outer margin is left to the neighbour that sees more.
@@ -66,7 +66,7 @@ class SpanTagger(NamedTuple):
         windows = _windows(symbols, offsets_of(sizes)[owner] + start, left, WINDOW)
 
         found = defaultdict(list)
-        for window, kind, first, last, score in self._decode(windows):
+        for window, kind, first, last, score in self._decode(windows, min_score):
             lowest = OVERLAP // 2 if start[window] else 0
             highest = WINDOW - OVERLAP // 2 if left[window] > WINDOW else left[window]
             if last > lowest and first < highest:
@@ -74,22 +74,24 @@ class SpanTagger(NamedTuple):
                 found[int(owner[window])].append(Candidate(kind, *span.tolist(), score))
         return {text: reconcile(candidates) for text, candidates in found.items()}
 
-    def _decode(self, windows: np.ndarray) -> Iterable[tuple[int, str, int, int, float]]:
-        numbers, emissions = [], []
+    def _decode(self, windows: np.ndarray, min_score: float) -> Iterable[tuple]:
+        """Window, kind, start, end and score of each span. Only paths that lead are traced back."""
+        numbers, tables = [], []
         for first in range(0, len(windows), _WINDOWS_PER_BLOCK):
             block = np.ascontiguousarray(windows[first : first + _WINDOWS_PER_BLOCK].T)
-            scores = lstm_crf.emission_scores(self.weights, block)
-            open_cases = np.flatnonzero(lstm_crf.may_hold_spans(self.weights, scores))
-            numbers.extend(first + open_cases)
-            emissions.append(scores[..., open_cases])
-        tags, margins = lstm_crf.viterbi(self.weights, np.concatenate(emissions, axis=2))
+            table = lstm_crf.viterbi_table(self.weights, block)
+            leading = np.flatnonzero(table[-1].max(axis=0) >= min_score)
+            numbers.extend(first + leading)
+            tables.append(table[..., leading])
+        tags, margins = lstm_crf.best_paths(self.weights, np.concatenate(tables, axis=2))
         for number, path, margin in zip(numbers, tags.T, margins.T, strict=True):
             continues = (path[1:] > 0) & (path[1:] % 2 == 0)
             firsts = np.flatnonzero((path > 0) & np.r_[True, ~continues])
             lasts = np.flatnonzero((path > 0) & np.r_[~continues, True]) + 1
             for first, last in zip(firsts, lasts, strict=True):
-                kind = self.kinds[(path[first] - 1) // 2]
-                yield number, kind, first, last, float(margin[first:last].sum())
+                # The step after a span holds the cost of leaving it.
+                if (score := float(margin[first : last + 1].sum())) >= min_score:
+                    yield number, self.kinds[(path[first] - 1) // 2], first, last, score
 
 
 def reconcile(candidates: Iterable[Candidate]) -> list[Candidate]:
