@@ -2,23 +2,22 @@
 
 import json
 import os
-from collections.abc import Iterator
-from itertools import repeat
+from collections.abc import Iterator, Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from namesieve.llm.arrays import offsets_of, ranges
 from namesieve.llm.texts import chunk_rows, text_of, utf8
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_CHUNK_BYTES = 4 * 2**20
-_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_RUN = 200
 
 
 def token_pieces(
@@ -41,8 +40,9 @@ def token_pieces(
         encoder = None
         for batch in batches:
             encoder = encoder or WordEncoder(definition.value)
-            for rows in chunk_rows(batch["text"], _CHUNK_BYTES):
-                ids, offsets = encoder.encode(batch["text"][rows])
+            chunks = list(chunk_rows(batch["text"]))
+            encoded = encoder.encode([batch["text"][rows] for rows in chunks])
+            for rows, (ids, offsets) in zip(chunks, encoded, strict=True):
                 ended = np.insert(ids, offsets[1:], end_id)
                 yield _pieces(batch["doc_id"][rows], ended, np.diff(offsets) + 1, capacity)
 
@@ -62,7 +62,7 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
 
 
 class WordEncoder:
-    """Gives a tokenizer's ids, but asks it only once about each distinct word.
+    """Gives a tokenizer's ids, but asks it only once about each distinct word of a batch.
 
     A byte-level tokenizer never merges white space with a visible character before it, so a text
     can be cut there without changing its ids. Any other tokenizer is given whole texts.
@@ -72,61 +72,80 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_words = _is_plain_byte_level(json.loads(definition))
-        self._forget()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offsets at which they part."""
-        if len(self._numbers) > _REMEMBERED_WORDS or len(self._ids) > 16 * _REMEMBERED_WORDS:
-            self._forget()
-        data, text_offsets = utf8(texts)
-        cuts = self._cuts(np.frombuffer(data, np.uint8), text_offsets)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-        numbers = self._number(words.dictionary.to_numpy(zero_copy_only=False))
-        starts, sizes = self._offsets[numbers], self._offsets[numbers + 1] - self._offsets[numbers]
-        word = words.indices.to_numpy()
-        ids = self._ids[ranges(starts[word], sizes[word])]
-        return ids, offsets_of(sizes[word])[np.searchsorted(cuts, text_offsets)]
-
-    def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-        cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_words:
-            ends_visible = (data > 0x20) & (data < 0x7F)
-            # No character from U+00C0 to U+07FF is white space.
-            ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-            cut[1:-1] = ends_visible[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
-        cut[text_offsets] = True
-        return np.flatnonzero(cut)
-
-    def _number(self, words: np.ndarray) -> np.ndarray:
-        """The number under which each word's ids are stored, after encoding the new ones."""
-        numbers = np.fromiter(map(self._numbers.get, words, repeat(-1)), np.int64, len(words))
-        new = np.flatnonzero(numbers < 0)
-        numbers[new] = len(self._numbers) + np.arange(len(new))
-        self._numbers.update(zip(words[new], numbers[new].tolist(), strict=True))
-        ids, sizes = [self._ids], [np.diff(self._offsets)]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            some = words[new[first : first + _WORDS_PER_CALL]].tolist()
-            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(found.ids, np.uint32))
-            sizes.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))
-        self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(sizes))
-        return numbers
-
-    def _forget(self) -> None:
-        self._numbers: dict[str, int] = {}
-        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        parsed = json.loads(definition)
+        self._token_bytes = _token_bytes(parsed) if _is_plain_byte_level(parsed) else None
+
+    def encode(self, chunks: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each chunk of texts: their ids end to end, and the offsets at which they part."""
+        if self._token_bytes is None:
+            yield from map(self._encode_whole, chunks)
+            return
+        words, first_words = zip(*map(_cut_into_words, chunks), strict=True)
+        encoded = pa.concat_arrays(words).dictionary_encode()
+        ids, offsets = self._encode_words(encoded.dictionary)
+        numbers = np.split(encoded.indices.to_numpy(), np.cumsum([len(some) for some in words]))
+        for number, first_word in zip(numbers[:-1], first_words, strict=True):
+            starts = offsets[number]
+            sizes = offsets[number + 1] - starts
+            yield ids[ranges(starts, sizes)], offsets_of(sizes)[first_word]
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Words are sent in runs where that is safe, and parted again by their tokens' sizes."""
+        data, offsets = utf8(words)
+        joinable = _safe_cuts(data)[offsets]
+        joinable[::_WORDS_PER_RUN] = False
+        ids, _ = self._encode_whole(_strings(data, offsets[~joinable]))
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [np.array(encode([text])[0].ids, np.uint32) for text in texts.to_pylist()]
+        return np.concatenate([np.zeros(0, np.uint32), *ids]), offsets_of(list(map(len, ids)))
+
+
+def _safe_cuts(text: bytes) -> np.ndarray:
+    """For each offset, whether a visible character ends and a space or line feed begins there."""
+    data, safe = np.frombuffer(text, np.uint8), np.zeros(len(text) + 1, bool)
+    ends_visible = (data > 0x20) & (data < 0x7F)
+    # No character from U+00C0 to U+07FF is white space.
+    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    safe[1:-1] = ends_visible[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
+    return safe
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words with the white space before them, and the number of each text's first."""
+    data, offsets = utf8(texts)
+    is_cut = _safe_cuts(data)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return _strings(data, cuts), np.searchsorted(cuts, offsets)
+
+
+def _strings(data: bytes, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers)
+
+
+def _token_bytes(definition: dict) -> np.ndarray:
+    """The size of each token. A byte-level vocabulary spells every byte as one character."""
+    sizes = {number: len(token) for token, number in definition["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.int32)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    spans_space = any(
-        token.get("rstrip") or len(token["content"].split()) != 1
-        for token in definition.get("added_tokens", ())
-    )
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not (splitter.get("add_prefix_space") or definition.get("normalizer") or spans_space)
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    alters_text = (
+        definition.get("normalizer")
+        or splitter.get("add_prefix_space")
+        or model.get("continuing_subword_prefix")
+        or model.get("end_of_word_suffix")
+        or any(
+            token.get("lstrip") or token.get("rstrip") or any(map(str.isspace, token["content"]))
+            for token in definition["added_tokens"]
+        )
     )
+    splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    has_all_bytes = splits_words and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+    return has_all_bytes and not alters_text
