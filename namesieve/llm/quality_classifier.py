@@ -12,7 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from namesieve.llm.tables import bounded_sample
 from namesieve.llm.texts import Words, classify, per_text
+from namesieve.sources.storage import materialize
 
 # Each word counts as three terms: the word, its shape, and how far back it last occurred.
 _WORD_TERMS = 512
@@ -53,8 +55,8 @@ def fit_quality_model(
     out. Several labels of one id count as their mean.
     """
     marks = labels.groupBy("doc_id").agg(F.avg(label).alias("label")).dropna()
-    known = marks.join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = known.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    known = materialize(marks.join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")
+    chosen = bounded_sample(known, "doc_id", max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     shares = per_text(lambda texts: pa.array(map(bytes, term_shares(texts)), pa.binary()), "binary")
     counted = texts.select("doc_id", "label", shares.alias("terms"))

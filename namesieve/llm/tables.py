@@ -8,14 +8,18 @@ from namesieve.sources.storage import materialize
 
 BROADCAST_SETTING = "spark.namesieve.broadcastValues"
 _BROADCAST_VALUES = 2_000_000
+_SAMPLE_MARGIN = 100
 
 
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """At most `size` rows, those with the smallest hashes of `key`. They stay where they are."""
-    draw = F.xxhash64(key)
-    lowest = rows.select(draw.alias("draw")).orderBy("draw").limit(size + 1)
-    count, first_left_out = lowest.agg(F.count("*"), F.max("draw")).first()
-    return rows.where(draw < first_left_out) if count > size else rows
+    draw, count = F.xxhash64(key), rows.count()
+    if count <= size:
+        return rows
+    # Without this first cut, each partition would send `size` hashes to one task.
+    likely = draw / 2.0**64 + 0.5 < (2 * size + _SAMPLE_MARGIN) / count
+    lowest = rows.where(likely).select(draw.alias("draw")).orderBy("draw").limit(size + 1)
+    return rows.where(draw < F.lit(lowest.agg(F.max("draw")).first()[0]))
 
 
 def join_side(rows: DataFrame, label: str, values_in_row: Column | None = None) -> DataFrame:
