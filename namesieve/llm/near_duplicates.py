@@ -2,7 +2,7 @@
 
 MinHash values of candidate pairs are compared a few at a time. A pair is dropped once the posterior
 probability that it reaches the threshold falls below a tolerance, and the rest are verified exactly
-(Satuluri and Parthasarathy, "Bayesian Locality Sensitive Hashing for Fast Similarity Search", 2012).
+(Satuluri and Parthasarathy, "Bayesian Locality Sensitive Hashing", 2012).
 
 1. Exact copies are folded into one text with a count.
 2. Texts that share a band of their signatures meet, and pairs are pruned on signatures alone. The

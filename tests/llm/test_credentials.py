@@ -18,13 +18,13 @@ from tests.support import rows_of
 
 MODEL = GuessModel(rank_words(["harbour"]))
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+KINDS = [("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
 
 
 def plain_spans(text):
-    kinds = [("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     spans = [
         (kind, *match.span())
-        for kind, pattern, group, shortest in kinds
+        for kind, pattern, group, shortest in KINDS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
     ]
@@ -54,7 +54,7 @@ def test_values_are_split_into_the_patterns_that_people_use(value, kinds):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["pass", "word", "1999", "12", "asdf", "aa", "Z", "İ"]), max_size=6))
+@given(st.lists(st.sampled_from("pass word 1999 12 asdf aa Z İ".split()), max_size=6))
 def test_the_split_is_the_cheapest_of_all(parts):
     value = "".join(parts)
     patterns = list(MODEL.patterns(value))
@@ -69,7 +69,7 @@ def test_the_split_is_the_cheapest_of_all(parts):
 
 
 def test_pattern_spans_equal_a_plain_search(spark):
-    parts = ["token", "API_Key", "toKen", "ſecret", "=", ":", " ", '"', "AKIA", "Q7Q7Q7", "é", "0af9" * 4]
+    parts = ["token", "API_Key", "to\u212aen", "ſecret", *'=: "é', "AKIA", "Q7Q7Q7", "0af9" * 4]
     draw = random.Random(0)
     texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=20)) for _ in range(800))]
     found = [[span for span in spans if span[0] != CREDENTIAL] for spans in spans_of(spark, texts)]

@@ -38,7 +38,8 @@ def test_any_two_members_of_a_group_meet_in_exactly_one_tile(spark):
         ids = batch["id"].to_numpy()
         for a, b in meetings(batch, offsets):
             low, high = np.sort([ids[a], ids[b]], axis=0)
-            yield pa.record_batch({"a": low, "b": high, "tile": np.full(len(a), max(np.diff(offsets)))})
+            largest = np.full(len(a), np.diff(offsets).max())
+            yield pa.record_batch({"a": low, "b": high, "n": largest})
 
     group = F.least(F.col("id") % 6, F.lit(2))
     members = spark.range(120).withColumns({"g": group, "slices": (1 + 4 * group).cast("int")})
@@ -61,7 +62,8 @@ def test_a_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
 def test_only_a_side_within_the_limit_is_broadcast(spark):
     settings = {BROADCAST_SETTING: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with spark_settings(spark, settings):
-        plans = [plan_of(spark.range(99).join(join_side(spark.range(n), "ids"), "id")) for n in (10, 11)]
+        sides = [join_side(spark.range(count), "ids") for count in (10, 11)]
+        plans = [plan_of(spark.range(99).join(side, "id")) for side in sides]
     assert ["Broadcast" in plan for plan in plans] == [True, False]
 
 

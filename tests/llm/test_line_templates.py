@@ -29,7 +29,8 @@ def page(seed):
 def test_recurring_templates_go_and_own_lines_stay(spark, slice_tokens, broadcast):
     settings = TemplateSettings(slice_tokens=slice_tokens)
     rare = [f"Posted by {word} who has since left us" for word in words(5, 0)]
-    texts = [*map(page, range(1, 41)), *(f"{prose(60, -n)}\n{line}" for n, line in enumerate(rare, 50))]
+    texts = [page(seed) for seed in range(1, 41)]
+    texts += [f"{prose(60, -n)}\n{line}" for n, line in enumerate(rare, 50)]
     with spark_settings(spark, {BROADCAST_SETTING: broadcast}):
         cleaned = in_order(drop_template_lines(numbered(spark, texts), settings), "text")
     assert cleaned[:40] == ["\n".join(body(seed)) for seed in range(1, 41)]

@@ -92,7 +92,8 @@ def test_pattern_spans_equal_a_plain_search(spark, tagger):
     parts = ["a", "_", "@", "b.c", ".", "1", "25", "256", "0", "+", " ", "-", "é", "4111", "1.2.3"]
     random = np.random.default_rng(0)
     texts = ["".join(random.choice(parts, 25)) for _ in range(1500)]
-    texts += [*ODD_TEXTS, "a@b.c_d@e.f", "𠀀 4111 1111 1111 1111, 4111111111111112", "0001.2.3.00255"]
+    texts += [*ODD_TEXTS, "a@b.c_d@e.f", "0001.2.3.00255"]
+    texts += ["𠀀 4111 1111 1111 1111, 4111111111111112"]
     found = [[span[:3] for span in spans if span[3]] for spans in spans_of(spark, texts, tagger)]
     assert found == [plain_spans(text) for text in texts]
 

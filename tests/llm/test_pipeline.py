@@ -27,7 +27,8 @@ def data_dir(spark, tmp_path_factory):
     docs = docs.withColumns(more | dict.fromkeys(CLASHING, F.lit("own")))
     docs.write.parquet(f"{folder}/documents.parquet")
     marks = [(doc_id, int(doc_id in CLEAN)) for doc_id in CLEAN | JUNK]
-    spark.createDataFrame(marks, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    labels = spark.createDataFrame(marks, "doc_id long, quality int")
+    labels.write.parquet(f"{folder}/labels.parquet")
     numbered(spark, [QUESTION, None], "item_id").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
