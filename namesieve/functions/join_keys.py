@@ -6,6 +6,8 @@ appear intact in the other, at one of a few places (Li et al., "Pass-Join", VLDB
 on those pieces therefore finds every pair that reaches the floor.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -19,9 +21,9 @@ from namesieve.functions.text import as_column
 # the names of a fitting length instead.
 LONGEST_CUT_NAME = 48
 
-# Names that share half of their letter pairs meet in some band about five times out of six.
-BANDS = 14
-HASHES_PER_BAND = 3
+# Bands, and hashes per band, for names in a block of everybody, of one birth date and of one
+# nationality. The smaller blocks must find less similar names, and can afford narrower bands.
+BANDINGS = ((40, 3), (12, 2), (16, 2))
 
 _LONGEST_STRING = 2**31
 
@@ -80,24 +82,38 @@ def piece_key(name: Column, length: Column, pieces: Column, piece: Column, shift
     return F.xxhash64(length.cast("long"), piece.cast("long"), F.when(pieces > 0, text))
 
 
+def band_hashes(names: Sequence[str], banding: int) -> np.ndarray:
+    """A row of MinHash band keys of each name's letter triples. Similar names likely share one."""
+    padded = Names([f"  {name} " for name in names])
+    triples = sum(np.roll(padded.classes, back) * CLASSES**back for back in range(3))
+    # The first two triples of a name would reach back into the one before it.
+    triples = np.delete(triples, np.r_[padded.starts, padded.starts + 1]).astype(np.uint32)
+    starts, random = padded.starts - 2 * np.arange(len(names)), np.random.default_rng(0)
+    for multiplier in random.integers(2**32, size=2, dtype=np.uint32) | 1:
+        triples = (triples + 1) * multiplier
+        triples ^= triples >> 15
+    keys = np.zeros((BANDINGS[banding][0], len(names)), np.int64)
+    for key in keys:
+        for multiplier in random.integers(2**32, size=BANDINGS[banding][1], dtype=np.uint32) | 1:
+            key += np.minimum.reduceat(triples * multiplier, starts) * random.integers(2**62)
+    return np.ascontiguousarray(keys.T)
+
+
 @F.arrow_udf(ArrayType(LongType()))
-def band_keys(names: pa.Array) -> pa.Array:
-    """MinHash band keys of each name's letter pairs. Similar names probably share one."""
-    padded = Names([f" {name}  " for name in names.fill_null("").to_pylist()])
-    letter_pairs = padded.classes * CLASSES + np.roll(padded.classes, -1)
-    shape = (BANDS, HASHES_PER_BAND, CLASSES * CLASSES)
-    bands = np.random.default_rng(0).integers(0, 2**60, shape)
-    keys = [np.minimum.reduceat(band[:, letter_pairs], padded.starts, 1).sum(0) for band in bands]
-    offsets = np.arange(len(names) + 1, dtype=np.int32) * BANDS
-    return pa.ListArray.from_arrays(offsets, np.stack(keys, axis=1).ravel())
+def band_keys(names: pa.Array, bandings: pa.Array) -> pa.Array:
+    """The `band_hashes` of each name, under its number in `BANDINGS`."""
+    rows, keys = [], []
+    for banding, (bands, _) in enumerate(BANDINGS):
+        rows.append(np.flatnonzero(bandings.to_numpy() == banding))
+        hashes = band_hashes(names.take(rows[-1]).fill_null("").to_pylist(), banding)
+        keys.append(pa.ListArray.from_arrays(np.arange(len(hashes) + 1) * bands, hashes.ravel()))
+    return pa.concat_arrays(keys).take(np.argsort(np.concatenate(rows)))
 
 
 @F.arrow_udf(ArrayType(LongType()))
 def letter_counts(names: pa.Array) -> pa.Array:
-    """Two words per name that count 32 classes of its letters, each up to four, in unary bits."""
-    packed = Names(names.fill_null("").to_pylist())
-    counts = np.bincount(packed.owners * 32 + packed.classes % 32, minlength=len(names) * 32)
-    words = np.packbits(counts[:, None] > np.arange(4)).view(np.int64)
+    """The two words of `Names.letter_bits` for each name."""
+    words = Names(names.fill_null("").to_pylist()).letter_bits().view(np.int64).ravel()
     return pa.ListArray.from_arrays(np.arange(len(names) + 1, dtype=np.int32) * 2, words)
 
 

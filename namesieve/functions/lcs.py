@@ -6,6 +6,7 @@ recurrence of Crochemore et al. (2001).
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 
@@ -17,6 +18,7 @@ _REPEATS = 6
 _WORD_BITS = 64
 _MAX_VECTOR_STEPS = 512
 _CELLS_PER_BLOCK = 250_000
+_CACHED_CELLS = 64_000
 _PAIRS_PER_BLOCK = 20_000
 
 
@@ -50,6 +52,11 @@ class Names:
         repeat = np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
         return ordered % CLASSES * _REPEATS + np.minimum(repeat, _REPEATS - 1)
 
+    def letter_bits(self) -> np.ndarray:
+        """Two words per name that count 32 classes of its letters, each up to four, in unary."""
+        counts = np.bincount(self.owners * 32 + self.classes % 32, minlength=len(self.texts) * 32)
+        return np.packbits(counts[:, None] > np.arange(4)).view(np.uint64).reshape(-1, 2)
+
 
 class NameIndex:
     """An index from letters to the listed names that hold them.
@@ -84,9 +91,60 @@ class NameIndex:
         verified.append(self._verified(probes, pending, floor, margin))
         return [np.concatenate(column) for column in zip(*verified, strict=True)]
 
+    def closest(self, texts: Sequence[str], rivals: np.ndarray) -> np.ndarray:
+        """Like `search`, but for each text from the floor `rivals[its best score]` up.
+
+        The score on character classes bounds the true score, and nearly always equals it. It is
+        worked out once for every listed name, and only the highest are verified. Where they fall
+        short of their bound, the text is searched from what they did reach.
+        """
+        probes, count = Names(texts), len(self._names.texts)
+        floors, pairs = np.zeros(len(texts), np.int64), [np.zeros((2, 0), np.int64)]
+        for rows, bounds in self._class_scores(probes) if count else ():
+            floors[rows] = rivals[bounds.max(axis=1).astype(np.int64)]
+            cut = (floors[rows, None] - 0.6).astype(np.float32)
+            found, listed = np.divmod(np.flatnonzero(bounds >= cut), count)
+            pairs.append([rows[found], listed])
+        found = np.stack(self._verified(probes, np.hstack(pairs), 0, 100))
+
+        def floors_by_best(found: np.ndarray) -> np.ndarray:
+            best = np.zeros(len(texts), np.int64)
+            np.maximum.at(best, found[0], found[2])
+            return rivals[best]
+
+        needed = floors_by_best(found)
+        short = needed < floors
+        results = [found[:, ~short[found[0]]]]
+        for floor in np.unique(needed[short]).tolist():
+            rows = np.flatnonzero(short & (needed == floor))
+            row, listed, scores = self.search([texts[row] for row in rows], floor)
+            results.append([rows[row], listed, scores])
+        found = np.hstack(results)
+        return found[:, found[2] >= floors_by_best(found)[found[0]]]
+
+    def _class_scores(self, probes: Names) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Blocks of probes with an upper bound of their scores, in the narrowest words that fit."""
+        lengths, masks = self._names.lengths, self._masks.reshape(-1, CLASSES)
+        ends = lengths.searchsorted([-1, 16, 32, 64], "right")
+        lanes = [
+            (slice(start, end), np.ascontiguousarray(masks[start:end].T, word))
+            for (start, end), word in zip(pairwise(ends), ("u2", "u4", "u8"), strict=True)
+        ]
+        step = max(1, _CACHED_CELLS // len(lengths))
+        for length in np.unique(probes.lengths):
+            same = np.flatnonzero(probes.lengths == length)
+            scale = (200 / np.maximum(length + lengths, 1)).astype(np.float32)
+            at_most = _score(np.minimum(length, lengths), length + lengths).astype(np.float32)
+            for rows in np.split(same, range(step, len(same), step)):
+                letters = probes.classes[probes.starts[rows] + np.arange(length)[:, None]]
+                bounds = np.tile(at_most, (len(rows), 1))
+                for listed, table in lanes if length else ():
+                    bounds[:, listed] = _lcs_with_all(letters, table) * scale[listed]
+                yield rows, bounds
+
     def _verified(self, probes: Names, pairs: np.ndarray, floor: int, margin: int) -> tuple:
         rows, listed = pairs
-        scores = _scores(probes, self._names, self._masks, (rows, listed), floor)
+        scores = pair_scores(probes, self._names, self._masks, (rows, listed), floor)
         lowest = np.full(len(probes.texts), floor, scores.dtype)
         np.maximum.at(lowest, rows, scores - margin)
         kept = scores >= lowest[rows]
@@ -115,10 +173,12 @@ class NameIndex:
 def score_pairs(left: Sequence[str], right: Sequence[str]) -> np.ndarray:
     """The score of each left name with the right name at the same place."""
     rows, partners = np.arange(len(left)), Names(right)
-    return _scores(Names(left), partners, partners.position_masks(), (rows, rows), floor=0)
+    return pair_scores(Names(left), partners, partners.position_masks(), (rows, rows), floor=0)
 
 
-def _scores(left: Names, right: Names, masks: np.ndarray, pairs: tuple, floor: int) -> np.ndarray:
+def pair_scores(
+    left: Names, right: Names, masks: np.ndarray, pairs: tuple, floor: int
+) -> np.ndarray:
     """The scores of (left numbers, right numbers); exact from `floor` up, and else below it."""
     i, j = pairs
     total = left.lengths[i] + right.lengths[j]
@@ -151,6 +211,18 @@ def _lcs_of_many(left: Names, i: np.ndarray, masks: np.ndarray, j: np.ndarray) -
     return common
 
 
+def _lcs_with_all(letters: np.ndarray, masks: np.ndarray) -> np.ndarray:
+    """The recurrence for each column of `letters` with each column of `masks`."""
+    state = ~np.zeros((letters.shape[1], masks.shape[1]), masks.dtype)
+    for letter in letters:
+        matched = masks.take(letter, axis=0)
+        matched &= state
+        unmatched = state - matched
+        state += matched
+        state |= unmatched
+    return np.bitwise_count(~state)
+
+
 def _lcs(left: str, right: str) -> int:
     """The recurrence on Python integers, for one pair of any length and script."""
     masks: dict[str, int] = {}

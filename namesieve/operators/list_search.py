@@ -7,11 +7,13 @@ three entries, however large the list: the earliest, the earliest with the recor
 and the earliest with its nationality.
 
 A list that passes a size check is broadcast, and the records are searched where they lie, with no
-shuffle and so no skew. A larger list is joined by shuffling.
+shuffle and so no skew. A larger list is joined by shuffling. Names meet on the same keys either
+way, so no result depends on the size of the list.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -20,11 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
+from namesieve.functions.key_index import KeyIndex, band_scheme, piece_scheme
 from namesieve.functions.keys import MATCH_KEYS
-from namesieve.functions.lcs import NameIndex
+from namesieve.functions.lcs import NameIndex, Names
 from namesieve.operators import name_join
 from namesieve.operators.keyed import lookup, stack
-from namesieve.rules import BOOST, MAX_SCORE
+from namesieve.operators.name_join import STRICT_FLOOR
+from namesieve.rules import BOOST, MAX_SCORE, MatchRules
 from namesieve.sources.storage import materialize
 
 # Each task holds the list and an index of it, about 100 MB at these limits.
@@ -33,6 +37,11 @@ BROADCAST_BYTES = 32 * 2**20
 
 # What a record can have in common with an entry besides a similar name.
 _AGREEMENTS = ((), ("dob_key",), ("nationality_key",))
+# A join at a low floor prunes little, so it looks for the closest entry at these scores in turn.
+_CLOSEST_LADDER = (68, 57, 35, 1)
+
+# Takes some people's match keys, and gives the `row`, `name_score` and `place` of their contenders.
+_Finder = Callable[[pd.DataFrame], pd.DataFrame]
 
 
 @dataclass(frozen=True)
@@ -42,6 +51,16 @@ class Floors:
     name_alone: int
     with_agreement: int
 
+    @classmethod
+    def of(cls, rules: MatchRules, pair_score: int) -> "Floors":
+        """The floors from which an entry can reach a pair score."""
+        return cls(pair_score, rules.lowest_name_score(pair_score))
+
+    @property
+    def is_strict(self) -> bool:
+        """Whether intact pieces of a name single out its partners."""
+        return self.with_agreement >= STRICT_FLOOR
+
 
 def prepare_search(
     entries: DataFrame, broadcast_entries: int = BROADCAST_ENTRIES, approximate: bool = False
@@ -50,91 +69,127 @@ def prepare_search(
     entry_bytes = F.octet_length(F.to_json(F.struct("*")))
     count, size = entries.agg(F.count("*"), F.sum(entry_bytes)).first()
     if count <= broadcast_entries and (size or 0) <= BROADCAST_BYTES:
-        return BroadcastSearch(entries)
+        return BroadcastSearch(entries, approximate)
     return ShuffledSearch(entries, approximate)
 
 
 class BroadcastSearch:
     """Searches a list of checked size inside each task. Works on streams too."""
 
-    def __init__(self, entries: DataFrame):
+    def __init__(self, entries: DataFrame, approximate: bool):
         self._entries = entries
+        self._approximate = approximate
         table = entries.toArrow().sort_by("entry_no").combine_chunks()
         self._shared = entries.sparkSession.sparkContext.broadcast(table)
 
     def with_candidate(self, records: DataFrame, floors: Floors) -> DataFrame:
         """One row per record and similar entry, which is in a new column `candidate`."""
-        shared = self._shared
+        shared, floor = self._shared, floors.with_agreement
 
         @F.arrow_udf("array<struct<other_name: string, name_score: int>>")
         def listed_names(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             names = shared.value["name_key"].unique()
             index = NameIndex(names.to_pylist())
             for batch in batches:
-                found = _search(index, batch.to_pandas(), floors.with_agreement, MAX_SCORE)
+                found = _search(partial(index.search, floor=floor), batch.to_pandas())
                 yield _per_record(len(batch), found, pa.table({"other_name": names}), "listed")
 
         similar = records.select("*", F.inline(listed_names("name_key")))
         listed = F.broadcast(_by_name(self._entries))
         return similar.join(listed, "other_name").select(*records.columns, _candidate())
 
-    def with_contenders(self, records: DataFrame, ladder: Sequence[Floors]) -> DataFrame:
-        """The records with a new array column `contenders`, null or empty where there are none.
-
-        A record goes down the `ladder` of floors until some name reaches one on its own.
-        """
+    def with_contenders(self, records: DataFrame, floors: Floors) -> DataFrame:
+        """The records with a new array column `contenders`, empty where there are none."""
+        if floors.is_strict or self._approximate:
+            return self._contested(records, partial(_key_finder, floors))
+        search = partial(NameIndex.search, floor=floors.with_agreement, margin=BOOST)
+        return self._contested(records, partial(_letter_finder, search))
+
+    def with_closest(self, records: DataFrame, rules: MatchRules) -> DataFrame:
+        """The records with the `contenders` for their closest entry, however far that is."""
+        rivals = np.array([rules.lowest_name_score(max(best, 1)) for best in range(MAX_SCORE + 1)])
+        search = partial(NameIndex.closest, rivals=rivals)
+        return self._contested(records, partial(_letter_finder, search))
+
+    def release(self) -> None:
+        """Free the list on the driver and the executors."""
+        self._shared.destroy()
+
+    def _contested(
+        self, records: DataFrame, finder_of: Callable[[pd.DataFrame], _Finder]
+    ) -> DataFrame:
         shared = self._shared
         fields = [*self._entries.schema.fields, StructField("name_score", IntegerType())]
 
         @F.arrow_udf(ArrayType(StructType(fields)))
         def contenders(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-            entries = shared.value.select(MATCH_KEYS).to_pandas().reset_index(names="place")
-            entries["listed"], names = pd.factorize(entries["name_key"])
-            index = NameIndex(names.tolist())
-            # The entries are in list order, so the first of each group is its earliest.
-            earliest = [entries.drop_duplicates(["listed", *keys]) for keys in _AGREEMENTS]
+            find = finder_of(shared.value.select(MATCH_KEYS).to_pandas().reset_index(names="place"))
             for batch in batches:
                 people = pa.table(list(batch), names=MATCH_KEYS).to_pandas()
-                found = _search_down(index, people["name_key"], ladder).join(people, "row")
-                yield _per_record(len(people), _earliest(found, earliest), shared.value, "place")
+                yield _per_record(len(people), find(people), shared.value, "place")
 
         return records.withColumn("contenders", contenders(*MATCH_KEYS))
 
 
-def _search(index: NameIndex, names: pd.Series, floor: int, margin: int) -> pd.DataFrame:
-    """Each `row` with each `listed` name that reaches the floor. Equal names are searched once."""
-    codes, distinct = pd.factorize(names)
-    code, listed, score = index.search(distinct.tolist(), floor, margin)
-    similar = pd.DataFrame({"code": code, "listed": listed, "name_score": score})
-    return pd.DataFrame({"row": names.index, "code": codes}).merge(similar, on="code")
+def _letter_finder(search: Callable, entries: pd.DataFrame) -> _Finder:
+    """Searches all listed names at once. A pandas merge matches null with null, as the rules do."""
+    entries["listed"], names = pd.factorize(entries["name_key"])
+    index = NameIndex(names.tolist())
+    groups = [["listed", *keys] for keys in _AGREEMENTS]
+    # The entries are in list order, so the first of each group is its earliest.
+    firsts = [entries.drop_duplicates(group)[[*group, "place"]] for group in groups]
 
+    def find(people: pd.DataFrame) -> pd.DataFrame:
+        found = _search(partial(search, index), people["name_key"]).join(people, "row")
+        return _earliest([found.merge(first) for first in firsts])
 
-def _search_down(index: NameIndex, names: pd.Series, ladder: Sequence[Floors]) -> pd.DataFrame:
-    steps = []
-    for floors in ladder:
-        found = _search(index, names, floors.with_agreement, BOOST)
-        steps.append(found)
-        names = names.drop(found["row"][found["name_score"] >= floors.name_alone].unique())
-    return pd.concat(steps)
+    return find
 
 
-def _earliest(found: pd.DataFrame, earliest: Sequence[pd.DataFrame]) -> pd.DataFrame:
-    """Per record, name score and kind of agreement, the `place` of the earliest entry.
+def _key_finder(floors: Floors, entries: pd.DataFrame) -> _Finder:
+    """Looks a name up among everybody, and at the lower floor among those who agree with it."""
+    routes = []
+    for banding, keys in enumerate(_AGREEMENTS):
+        floor = floors.with_agreement if keys else floors.name_alone
+        first = entries.drop_duplicates(["name_key", *keys])
+        scheme = piece_scheme(floor) if floors.is_strict else band_scheme(banding)
+        index = KeyIndex(Names(first["name_key"].tolist()), _block_hashes(first, keys), *scheme)
+        routes.append((keys, floor, index, first["place"].to_numpy()))
 
-    A pandas merge matches null with null, as the rules do.
-    """
-    kinds = [
-        found.merge(entries[["listed", *keys, "place"]], on=["listed", *keys])
-        .groupby(["row", "name_score"], as_index=False)["place"]
-        .min()
-        for keys, entries in zip(_AGREEMENTS, earliest, strict=True)
-    ]
-    return pd.concat(kinds).drop_duplicates()
+    def find(people: pd.DataFrame) -> pd.DataFrame:
+        people = people.dropna(subset="name_key")
+        names, kinds = Names(people["name_key"].tolist()), []
+        for keys, floor, index, places in routes:
+            row, listed, score = index.search(names, _block_hashes(people, keys), floor)
+            found = {"row": people.index[row], "name_score": score, "place": places[listed]}
+            kinds.append(pd.DataFrame(found))
+        return _earliest(kinds)
+
+    return find
+
+
+def _block_hashes(people: pd.DataFrame, keys: Sequence[str]) -> np.ndarray:
+    hashes = (pd.util.hash_array(people[key].to_numpy(object)) for key in keys)
+    return sum(hashes, np.zeros(len(people), np.uint64))
+
+
+def _search(search: Callable, names: pd.Series) -> pd.DataFrame:
+    """Each `row` with each `listed` name that is found for it. Equal names are searched once."""
+    codes, distinct = pd.factorize(names)
+    code, listed, score = search(distinct.tolist())
+    similar = pd.DataFrame({"code": code, "listed": listed, "name_score": score})
+    return pd.DataFrame({"row": names.index, "code": codes}).merge(similar, on="code")
+
+
+def _earliest(kinds: Sequence[pd.DataFrame]) -> pd.DataFrame:
+    """Per record, name score and kind of agreement, the `place` of the earliest entry."""
+    firsts = [kind.groupby(["row", "name_score"], as_index=False)["place"].min() for kind in kinds]
+    return pd.concat(firsts).drop_duplicates()
 
 
 def _per_record(count: int, found: pd.DataFrame, values: pa.Table, place: str) -> pa.Array:
     """For each of `count` records, a list of the `values` found for it, with their name scores."""
-    found = found.sort_values("row")
+    found = found.sort_values("row").astype({"name_score": np.int32})
     items = values.take(found[place].to_numpy()).append_column("name_score", [found["name_score"]])
     offsets = found["row"].searchsorted(np.arange(count + 1)).astype(np.int32)
     fields = [column.combine_chunks() for column in items.columns]
@@ -153,35 +208,50 @@ class ShuffledSearch:
 
     def with_candidate(self, records: DataFrame, floors: Floors) -> DataFrame:
         """One row per record and similar entry, which is in a new column `candidate`."""
-        names = self._name_pairs(self._identities(records), floors, MAX_SCORE)
+        names = self._name_pairs(self._identities(records), floors, MAX_SCORE, approximate=False)
         similar = lookup(records, materialize(names, "similar-names"), ["name_key"], "inner")
         listed = _by_name(self._entries)
         return similar.join(listed, "other_name").select(*records.columns, _candidate())
 
-    def with_contenders(self, records: DataFrame, ladder: Sequence[Floors]) -> DataFrame:
+    def with_contenders(self, records: DataFrame, floors: Floors) -> DataFrame:
         """The records with a new array column `contenders`, null where there are none."""
+        found = self._contenders(self._identities(records), floors, self._approximate)
+        return lookup(records, found, MATCH_KEYS)
+
+    def with_closest(self, records: DataFrame, rules: MatchRules) -> DataFrame:
+        """The records with the `contenders` for their closest entry, however far that is."""
+        *steps, last = (Floors.of(rules, score) for score in _CLOSEST_LADDER)
         unsettled, found = self._identities(records), []
-        for floors in ladder[:-1]:
+        for floors in steps:
             reached = F.array_max("contenders.name_score") >= floors.name_alone
             found.append(self._contenders(unsettled, floors).where(reached))
             rest = lookup(unsettled, found[-1], MATCH_KEYS, "left_anti")
             unsettled = materialize(rest, "identities")
-        found.append(self._contenders(unsettled, ladder[-1]))
+        found.append(self._contenders(unsettled, last))
         return lookup(records, stack(found), MATCH_KEYS)
 
+    def release(self) -> None:
+        """Nothing is held in memory."""
+
     @staticmethod
     def _identities(records: DataFrame) -> DataFrame:
         identities = materialize(records.select(*MATCH_KEYS).distinct(), "identities")
         return identities.where(F.col("name_key").isNotNull())
 
-    def _contenders(self, identities: DataFrame, floors: Floors) -> DataFrame:
+    def _contenders(
+        self, identities: DataFrame, floors: Floors, approximate: bool = False
+    ) -> DataFrame:
         first_listed = F.min_by("entry", "entry.entry_no").alias("entry")
         listed = _by_name(self._entries, _block())
         earliest = listed.groupBy("other_name", "block").agg(first_listed)
-        names = self._name_pairs(identities, floors, BOOST)
-        similar = lookup(identities, names, ["name_key"], "inner")
+        names = self._name_pairs(identities, floors, BOOST, approximate)
+        if "block" in names.columns:
+            in_blocks = identities.select("*", _block())
+            similar = lookup(in_blocks, names, ["name_key", "block"], "inner")
+        else:
+            similar = lookup(identities, names, ["name_key"], "inner").select("*", _block())
         contenders = (
-            lookup(similar.select("*", _block()), earliest, ["other_name", "block"], "inner")
+            lookup(similar, earliest, ["other_name", "block"], "inner")
             .groupBy(*MATCH_KEYS, "name_score", "block")
             .agg(first_listed)
             .groupBy(*MATCH_KEYS)
@@ -190,24 +260,26 @@ class ShuffledSearch:
         # Once stored their size is known, and if it is small the records need not be shuffled.
         return materialize(contenders, "contenders")
 
-    def _name_pairs(self, identities: DataFrame, floors: Floors, margin: int) -> DataFrame:
+    def _name_pairs(
+        self, identities: DataFrame, floors: Floors, margin: int, approximate: bool
+    ) -> DataFrame:
         sides = [side.withColumnRenamed("name_key", "name") for side in (identities, self._entries)]
-        names, lowest = [side.select("name") for side in sides], floors.with_agreement
-        if lowest >= name_join.STRICT_FLOOR:
-            floor = F.when(F.col("block") == "", floors.name_alone).otherwise(lowest)
-            blocked = [side.select("name", _block()).withColumn("floor", floor) for side in sides]
+        floor = F.when(F.col("block") == "", floors.name_alone).otherwise(floors.with_agreement)
+        blocked = [side.select("name", _block()).withColumn("floor", floor) for side in sides]
+        if floors.is_strict:
             pairs = name_join.join_on_pieces(*blocked)
-        elif self._approximate:
-            pairs = name_join.join_on_bands(*names, lowest)
+        elif approximate:
+            pairs = name_join.join_on_bands(*blocked)
         else:
-            pairs = name_join.join_on_length(*names, lowest, margin)
+            names = [side.select("name") for side in sides]
+            pairs = name_join.join_on_length(*names, floors.with_agreement, margin)
         return pairs.withColumnRenamed("name", "name_key")
 
 
 def _block() -> Column:
     """Repeats a person for their groups: everybody (''), their birth date and their nationality."""
     labels = [F.concat_ws("=", *map(F.lit, keys), *keys) for keys in _AGREEMENTS]
-    return F.explode(F.array(*labels)).alias("block")
+    return F.posexplode(F.array(*labels)).alias("banding", "block")
 
 
 def _by_name(entries: DataFrame, *more: Column) -> DataFrame:

@@ -55,14 +55,14 @@ def join_on_pieces(left: DataFrame, right: DataFrame, limits: KeyLimits = LIMITS
     return _pairs_on_key(pieces, probes, limits).distinct()
 
 
-def join_on_bands(
-    left: DataFrame, right: DataFrame, floor: int, limits: KeyLimits = LIMITS
-) -> DataFrame:
-    """All pairs of equal `name`s and most other pairs that reach `floor`, with exact scores."""
-    columns = {"floor": F.lit(floor), "key": join_keys.band_keys("name")}
-    hashed = [_prepared(side, **columns) for side in (left, right)]
-    left, right = (side.withColumn("key", F.explode("key")) for side in hashed)
-    return _pairs_on_key(left, right, limits).distinct()
+def join_on_bands(left: DataFrame, right: DataFrame, limits: KeyLimits = LIMITS) -> DataFrame:
+    """In each `block`, all pairs of equal names and most others that reach its `floor`.
+
+    Both sides have the columns `block`, `floor`, `banding` and `name`. The pairs keep their block.
+    """
+    key = F.explode(join_keys.band_keys("name", "banding"))
+    left, right = (_prepared(side).withColumn("key", key) for side in (left, right))
+    return _pairs_on_key(left, right, limits, ["block"]).distinct()
 
 
 def join_on_length(

@@ -18,9 +18,6 @@ MATCH_COLUMNS = (
     "nationality_match",
 )
 
-# A low floor prunes little, so the closest entry is looked for at these pair scores in turn.
-_CLOSEST_LADDER = (68, 62, 57, 50, 35, 1)
-
 
 class Screener:
     """A watchlist made ready for screening any number of DataFrames.
@@ -29,8 +26,9 @@ class Screener:
     `category`; further columns are carried into each pair. Records need `full_name`, `dob` and
     `nationality`, cleansed or not. A null name on either side matches nothing.
 
-    Results equal those of comparing every record with every entry. With `approximate`, a list too
-    large to broadcast is searched faster, and a few pairs of unequal names are missed.
+    Results equal those of comparing every record with every entry. With `approximate`, best matches
+    below name score 90 are looked for by MinHash bands, whatever the size of the list. That is
+    faster, and misses a few pairs of unequal names.
     """
 
     def __init__(
@@ -68,33 +66,39 @@ class Screener:
 
     def closest(self, records: DataFrame) -> DataFrame:
         """Like `match`, but with the best pair however low its score, if that is above 0."""
-        return self._best(self.with_contenders(records, *_CLOSEST_LADDER), min_score=1)
-
-    def with_contenders(self, records: DataFrame, *min_scores: int) -> DataFrame:
-        """Every record with its match keys and `contenders`, the entries that could be its best.
+        return self._best(self._search.with_closest(with_match_keys(records), self.rules), 1)
 
-        Given several falling scores, a record is searched no further down than it has to be.
-        """
-        keyed = records.withColumns(match_keys("full_name"))
-        return self._search.with_contenders(keyed, [self._floors(score) for score in min_scores])
+    def with_contenders(self, records: DataFrame, min_score: int) -> DataFrame:
+        """Every record with its match keys and `contenders`, the entries that could be its best."""
+        floors = Floors.of(self.rules, min_score)
+        return self._search.with_contenders(with_match_keys(records), floors)
 
     def pairs(self, records: DataFrame, min_score: int | None = None) -> DataFrame:
         """One row per record and entry that reach `min_score` together, with a struct `pair`."""
+        return self.pairs_of_keyed(with_match_keys(records), min_score).drop(*MATCH_KEYS)
+
+    def pairs_of_keyed(self, keyed: DataFrame, min_score: int | None = None) -> DataFrame:
+        """Like `pairs`, for rows that already have their match keys."""
         min_score = self.rules.threshold if min_score is None else min_score
-        keyed = records.withColumns(match_keys("full_name"))
         return (
-            self._search.with_candidate(keyed, self._floors(min_score))
+            self._search.with_candidate(keyed, Floors.of(self.rules, min_score))
             .withColumn("pair", assessed(F.col("candidate"), self.rules))
             .where(F.col("pair.pair_score") >= min_score)
-            .drop("candidate", *MATCH_KEYS)
+            .drop("candidate")
         )
 
+    def close(self) -> None:
+        """Free the list. Results that were not stored can no longer be computed."""
+        self._search.release()
+
     def _best(self, contested: DataFrame, min_score: int) -> DataFrame:
         best = computed_once(best_contender(self.rules, min_score))
         return contested.withColumn("match", best).drop("contenders")
 
-    def _floors(self, min_score: int) -> Floors:
-        return Floors(min_score, self.rules.lowest_name_score(min_score))
+
+def with_match_keys(records: DataFrame) -> DataFrame:
+    """The records with the three forms in which they are compared."""
+    return records.withColumns(match_keys("full_name"))
 
 
 def assessed(candidate: Column, rules: MatchRules) -> Column:

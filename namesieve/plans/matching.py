@@ -61,13 +61,11 @@ def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each identity's closest entry however low the score, as evidence for clearing it."""
     screener, customers = screening_inputs(spark, data_dir)
+    # Left to itself, Spark would merge the partitions by their size, which understates their work.
+    counted = customers.groupBy(*IDENTITY).agg(F.count("*").alias("record_count"))
+    identities = counted.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *IDENTITY)
     winner = ["match.entry_no", "match.entity_id", match_score().alias("best_score")]
-    return (
-        screener.closest(customers)
-        .groupBy(*IDENTITY, *winner)
-        .agg(F.count("*").alias("record_count"))
-        .select(*IDENTITY, "record_count", "entry_no", "entity_id", "best_score")
-    )
+    return screener.closest(identities).select(*IDENTITY, "record_count", *winner)
 
 
 def near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +115,8 @@ def approx_screening(
 ) -> DataFrame:
     """Pre-screen each identity against the very large list, accepting a few missed hits.
 
-    Every hit shown is real and has its exact score, and equal names are never missed. While the
-    list is small enough to broadcast, the exact search is the faster one and nothing is missed.
+    Every hit shown is real and has its exact score, and equal names are never missed. Names meet
+    on MinHash bands, and the rows are the same whether the list is broadcast or joined.
     """
     entries = read_table(spark, data_dir, "extended_watchlist")
     screener = Screener(entries, broadcast_entries=broadcast_entries, approximate=True)

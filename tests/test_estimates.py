@@ -35,6 +35,11 @@ def test_pre_screening_has_no_false_hit_and_misses_few(spark, data_dir, broadcas
     assert len(others - identities) <= math.ceil(len(others) / 10)
 
 
+def test_pre_screening_gives_the_same_rows_at_any_list_size(spark, data_dir):
+    broadcast, joined = (matching.approx_screening(spark, data_dir, limit) for limit in (10**6, 0))
+    assert bag(broadcast) == bag(joined)
+
+
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     exact = defaultdict(lambda: (set(), set(), set()))
     sizes = Counter()

@@ -46,11 +46,15 @@ def test_length_classes_lose_no_pair_and_repeat_none(spark, floor, limits):
 
 
 def test_bands_find_all_equal_names_and_most_similar_ones(spark):
-    left, right = (made_up.frame(spark, "name", list(zip(side))) for side in (LEFT, RIGHT))
-    found, expected = bag(name_join.join_on_bands(left, right, 85, LIGHT)), pairs_from(85)
+    columns = "block floor:int banding:int name"
+    left, right = (
+        made_up.frame(spark, columns, [("", 85, 0, name) for name in side])
+        for side in (LEFT, RIGHT)
+    )
+    found, expected = bag(name_join.join_on_bands(left, right, LIGHT).drop("block")), pairs_from(85)
     assert pairs_from(100) <= found <= expected
     assert len(found) >= 0.9 * len(expected)
-    assert bag(name_join.join_on_bands(left, right, 85, MIXED)) == found
+    assert bag(name_join.join_on_bands(left, right, MIXED).drop("block")) == found
 
 
 @pytest.mark.parametrize("limits", [LIGHT, MIXED, HEAVY])

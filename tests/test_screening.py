@@ -1,6 +1,6 @@
 """The matching rules, for a list that is broadcast and for one that is joined by shuffling.
 
-All persons are made up for the tests.
+The persons are test data: made up here, or taken from the sample book in `test_sample_book`.
 """
 
 import random
