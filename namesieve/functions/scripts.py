@@ -1,12 +1,14 @@
 """Names in other scripts than Latin."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from namesieve.functions.romanization import GROUPS, LETTERS, SOUNDS
 from namesieve.functions.text import as_column
 
 # Unicode's names for the scripts that are read into Latin letters.
@@ -21,17 +23,37 @@ def scripts_of(name: Column | str) -> Column:
     return F.concat_ws("+", *used)
 
 
-def standard_readings(spark: SparkSession, letters: Sequence[str]) -> dict[str, str]:
-    """The usual Latin spelling of each letter or ideograph, from the ICU library in Spark."""
-    transliterator = getattr(spark._jvm, "com.ibm.icu.text.Transliterator")
+def standard_readings(rows: DataFrame, column: str) -> dict[str, str]:
+    """The conventional Latin spelling of each foreign letter in a lower-case column.
+
+    Ideographs and rare letters are read by the ICU library in Spark. The result has one item per
+    letter, so Unicode bounds its size.
+    """
+    letter = F.explode(F.regexp_extract_all(column, F.lit(FOREIGN_LETTER), 0))
+    letters = [letter for (letter,) in rows.select(letter).distinct().collect()]
+    transliterator = getattr(rows.sparkSession._jvm, "com.ibm.icu.text.Transliterator")
     to_latin = transliterator.getInstance("Any-Latin; Latin-ASCII; Lower")
     readings = to_latin.transliterate("\n".join(letters)).split("\n") if letters else []
     return {
-        letter: "".join(filter(str.isalpha, reading))
+        letter: LETTERS.get(letter, "".join(filter(str.isalpha, reading)))
         for letter, reading in zip(letters, readings, strict=True)
     }
 
 
+def read_groups(text: Column) -> Column:
+    """The text in lower case, with the letters that are read together already in Latin."""
+    return _rewritten(F.lower(text), [(f"(?U){group}", reading) for group, reading in GROUPS])
+
+
+def by_sound(latin: Column) -> Column:
+    """Lower-case Latin text with one spelling for each sound: 'yuriy' and 'juri' become 'iuri'."""
+    return _rewritten(latin, SOUNDS)
+
+
+def _rewritten(text: Column, rules: Sequence[tuple[str, str]]) -> Column:
+    return reduce(lambda so_far, rule: F.regexp_replace(so_far, *rule), rules, text)
+
+
 def romanize(text: Column, readings: Mapping[str, str]) -> Column:
     """The text in lower case, with each letter that has a reading replaced by it."""
     table = str.maketrans(dict(readings))

@@ -11,21 +11,21 @@ from pyspark.sql import functions as F
 
 from namesieve.functions.dates import is_past_date
 from namesieve.functions.keys import CUSTOMER, name_key
-from namesieve.functions.scripts import scripts_of
+from namesieve.functions.scripts import romanize, scripts_of, standard_readings
 from namesieve.functions.text import fold_accents, has_letter
 from namesieve.operators.keyed import lookup, stack
 from namesieve.sources.storage import materialize
 
 # A name is garbled if its surprise lies this many interquartile ranges above the upper quartile.
 SURPRISE_RANGES = 3
-# A shape of name is odd if fewer than this share of a script's names have it.
+# A shape of name is odd if fewer than this share of all names have it, and so is a mix of scripts.
 RARE_SHAPE_SHARE = 0.002
 # A value is a placeholder if this many times more people have it than have nearly any other.
 OVERUSE_FACTOR = 3
 # Up to this many 'people' can be one person with several ids and mistyped birth dates.
 ONE_PERSON_AT_MOST = 25
-# What is usual cannot be learned for a script with fewer distinct names.
-MIN_NAMES = 100
+# What is usual for a script is learned as if it had this many more names, drawn from all scripts.
+POOLED_NAMES = 10
 
 _SMOOTHING = 0.1
 _ASSUMED_LETTERS = 30
@@ -36,8 +36,10 @@ def suspect_records(customers: DataFrame, as_of: date) -> DataFrame:
 
     `reasons` lists the signals, and `suspicion` is the strength of the strongest:
 
-    - `garbled_name`: letter sequences that other names in the same script do not have;
-    - `odd_name_shape`: a rare number of words, or digits;
+    - `garbled_name`: letter sequences that other names, read in Latin, do not have;
+    - `odd_name_shape`: a rare number of words, digits, a stuck key, or a word too long for its
+      script;
+    - `mixed_scripts`: a rare mix of scripts;
     - `placeholder_name`: a name on far more birth dates than others, though its words are rare;
     - `placeholder_dob`: one birth date on far more customers than other dates.
     """
@@ -51,6 +53,7 @@ def suspect_records(customers: DataFrame, as_of: date) -> DataFrame:
     name_signals = {
         "garbled_name": _garbled(names),
         "odd_name_shape": _oddly_shaped(names),
+        "mixed_scripts": _oddly_mixed(names),
         "placeholder_name": _set_phrases(names),
     }
     by_name = stack([_flagged(rows, "name", reason) for reason, rows in name_signals.items()])
@@ -87,41 +90,83 @@ def _set_phrases(names: DataFrame) -> DataFrame:
     return lookup(overused, uses, ["word"]).where(F.col("count") < F.col("people"))
 
 
-def _per_script(names: DataFrame, *measures: Column) -> DataFrame:
-    """Add measures of each script that has enough names. Four scripts mix in at most 16 ways."""
-    scripts = names.groupBy("script").agg(F.count("*").alias("names"), *measures)
-    return names.join(F.broadcast(scripts.where(F.col("names") >= MIN_NAMES)), "script")
+def _with_quartiles(names: DataFrame, measure: str) -> DataFrame:
+    """Add the `lower` and `upper` quartile of a measure in each name's script.
+
+    The fewer names a script has, the more they lean on those of all names. No name is left out.
+    """
+    quartiles = F.percentile(measure, [0.25, 0.75])
+    pooled, own = names.select(quartiles).scalar(), F.col("count") / (F.col("count") + POOLED_NAMES)
+    leaning = [
+        (own * F.col("quartiles")[place] + (1 - own) * pooled[place]).alias(name)
+        for place, name in enumerate(("lower", "upper"))
+    ]
+    scripts = names.groupBy("script").agg(F.count("*").alias("count"), quartiles.alias("quartiles"))
+    # Four scripts mix in at most 16 ways.
+    return names.join(F.broadcast(scripts.select("script", *leaning)), "script")
+
+
+def _by_rarity(names: DataFrame, trait: Column) -> DataFrame:
+    """One more unit of strength for each tenfold rarity of the trait."""
+    described, everybody = names.withColumn("trait", trait), names.select(F.count("*")).scalar()
+    strength = 1 + F.log10(RARE_SHAPE_SHARE * everybody / F.col("count"))
+    counts = described.groupBy("trait").count()
+    return lookup(described, counts, ["trait"]).withColumn("strength", strength)
 
 
 def _oddly_shaped(names: DataFrame) -> DataFrame:
-    shape = F.struct(F.regexp_count("name", F.lit(" ")), F.col("name").rlike("[0-9]"))
-    shaped = _per_script(names).withColumn("shape", shape)
-    counts = shaped.groupBy("script", "shape").count()
-    # One more unit of strength for each tenfold rarity.
-    strength = 1 + F.log10(RARE_SHAPE_SHARE * F.col("names") / F.col("count"))
-    return lookup(shaped, counts, ["script", "shape"]).withColumn("strength", strength)
+    name, longest = F.col("name"), F.array_max(F.transform(F.split("name", " "), F.length))
+    # Ideographs stand for whole syllables, so only the script's own names say what is long.
+    measured = names.withColumn("longest", longest)
+    usual = measured.groupBy("script").agg(F.median("longest").alias("usual"))
+    shape = F.struct(
+        F.regexp_count(name, F.lit(" ")),
+        name.rlike("[0-9]"),
+        name.rlike(r"(\S)\1\1"),
+        F.col("longest") > 2 * F.col("usual"),
+    )
+    return _by_rarity(measured.join(F.broadcast(usual), "script"), shape)
+
+
+def _oddly_mixed(names: DataFrame) -> DataFrame:
+    in_one_word = F.exists(F.split("name", " "), lambda word: scripts_of(word).contains("+"))
+    is_mixed = F.col("script").contains("+")
+    return _by_rarity(names, F.struct("script", is_mixed & in_one_word)).where(is_mixed)
 
 
 def _garbled(names: DataFrame) -> DataFrame:
-    """Rate names by how likely, in all other words, each letter is after the two before it."""
+    """Rate names by how likely, in all other words, each letter is after the two before it.
+
+    All scripts are read in Latin, so the rarest is rated on as much evidence as the commonest.
+    """
+    latin = romanize(F.col("name"), standard_readings(names, "name"))
     triple = F.expr("substring('  ' || word || ' ', place, 3)").alias("triple")
     letters = (
-        names.withColumn("word", F.explode(F.split("name", " ")))
+        names.withColumn("word", F.explode(F.split(latin, " ")))
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.length("word") + 1)))
         .select("name", "script", triple)
     )
-    triples = letters.groupBy("triple").count().withColumn("context", F.substring("triple", 1, 2))
-    contexts = triples.groupBy("context").agg(F.sum("count").alias("context_count"))
-    chance = (F.col("count") - 1 + _SMOOTHING) / (
-        F.col("context_count") - 1 + _SMOOTHING * _ASSUMED_LETTERS
-    )
-    model = lookup(triples, contexts, ["context"]).select("triple", (-F.log2(chance)).alias("bits"))
-    letters = lookup(letters, materialize(model, "letter-model"), ["triple"])
+    letters = lookup(letters, materialize(_letter_model(letters), "letter-model"), ["triple"])
     # In hundredths of a bit there are few distinct values, which keeps exact quartiles cheap.
     surprise = F.round(F.avg("bits"), 2).alias("surprise")
     rated = materialize(letters.groupBy("name", "script").agg(surprise), "rated-names")
 
-    lower, upper = F.col("quartiles")[0], F.col("quartiles")[1]
-    limit = upper + SURPRISE_RANGES * (upper - lower)
-    quartiles = F.percentile("surprise", [0.25, 0.75]).alias("quartiles")
-    return _per_script(rated, quartiles).withColumn("strength", F.try_divide("surprise", limit))
+    limit = F.col("upper") + SURPRISE_RANGES * (F.col("upper") - F.col("lower"))
+    strength = F.try_divide("surprise", limit)
+    return _with_quartiles(rated, "surprise").withColumn("strength", strength)
+
+
+def _letter_model(letters: DataFrame) -> DataFrame:
+    """The `bits` of surprise of each `triple`'s last letter, with that occurrence left out.
+
+    Where the two letters before it are rare, the estimate leans on the one before it.
+    """
+    model = triples = materialize(letters.groupBy("triple").count(), "triples")
+    for name, start, width in (("context", 1, 2), ("pair", 2, 2), ("single", 2, 1)):
+        part = F.substring("triple", start, width).alias(name)
+        totals = triples.groupBy(part).agg((F.sum("count") - 1).alias(f"{name}_count"))
+        model = lookup(model.select("*", part), totals, [name])
+    prior = _SMOOTHING * _ASSUMED_LETTERS
+    after_one = (F.col("pair_count") + _SMOOTHING) / (F.col("single_count") + prior)
+    after_two = (F.col("count") - 1 + prior * after_one) / (F.col("context_count") + prior)
+    return model.select("triple", (-F.log2(after_two)).alias("bits"))

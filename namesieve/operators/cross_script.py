@@ -1,99 +1,148 @@
 """Match names across scripts, which share no letters until both are spelled in Latin."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.functions.keys import IDENTITY, name_key
 from namesieve.functions.scoring import computed_once, name_score
-from namesieve.functions.scripts import FOREIGN_LETTER, romanize, scripts_of, standard_readings
+from namesieve.functions.scripts import (
+    FOREIGN_LETTER,
+    by_sound,
+    read_groups,
+    romanize,
+    scripts_of,
+    standard_readings,
+)
 from namesieve.functions.text import fold_accents
-from namesieve.operators.keyed import each_of, lookup, stack
-from namesieve.operators.screening import Screener, best_pair, match_columns
+from namesieve.operators.keyed import lookup, stack
+from namesieve.operators.screening import Screener, match_columns, pair_rank
 from namesieve.rules import STANDARD_RULES, MatchRules
 from namesieve.sources.storage import materialize
 
-# Words of these lengths are long enough that a near-equal Latin word is no accident.
-_TELLING_LENGTHS = (6, 20)
-_LONGEST_READING = 3
+# A Latin word that agrees with this many letters of a foreign one is no accident, and casts a whole
+# vote. With fewer it counts for far less.
+_TELLING_LETTERS = 5
 _MIN_VOTES = 3
 
 
 def learn_readings(names: DataFrame) -> dict[str, str]:
     """A Latin reading for every foreign letter in the column `name`.
 
-    Systems differ in how they spell a letter: 'х' may be 'h' or 'kh'. So the standard reading gives
-    way where the Latin words among the names show another. The result has one item per letter, so
-    Unicode bounds its size.
+    Systems differ in how they spell a letter: 'х' may be 'h' or 'kh'. So the conventional reading
+    gives way where the Latin words among the names show another, of whatever length.
     """
+    return _readings(names)[1]
+
+
+def _readings(names: DataFrame) -> tuple[dict[str, str], dict[str, str]]:
+    """The conventional readings and the learned ones."""
     word = F.explode(F.regexp_extract_all(F.lower("name"), F.lit(r"\p{L}+"), 0)).alias("word")
     words = materialize(names.select(word).groupBy("word").count(), "words")
-    letter = F.explode(F.array_distinct(F.regexp_extract_all("word", F.lit(FOREIGN_LETTER), 0)))
-    foreign = words.withColumn("letter", letter)
-    alphabet = [row.letter for row in foreign.select("letter").distinct().collect()]
-    readings = standard_readings(names.sparkSession, alphabet)
-    return readings | dict(_attested_readings(words, foreign, readings).collect())
+    standard = standard_readings(words, "word")
+    return standard, standard | dict(_attested_readings(words, standard).collect())
 
 
-def _attested_readings(words: DataFrame, foreign: DataFrame, standard: dict[str, str]) -> DataFrame:
+def _attested_readings(words: DataFrame, standard: dict[str, str]) -> DataFrame:
     """Blank one letter of a foreign word. The commonest Latin word that fits casts a vote."""
-    word, is_telling = F.col("word"), F.length("word").between(*_TELLING_LENGTHS)
-
-    def with_gap(place: Column, width: Column | int) -> Column:
-        return F.overlay(word, F.lit("?"), place, width)
-
-    gap = computed_once(romanize(with_gap(F.position("letter", word), 1), standard))
-    gaps = foreign.where(is_telling).select("letter", gap.alias("gap"))
-    place, width = F.col("place"), F.col("width")
+    word, place, width = F.col("word"), F.col("place"), F.col("width")
+    letter = F.explode(F.array_distinct(F.regexp_extract_all(word, F.lit(FOREIGN_LETTER), 0)))
+    blanked = F.overlay(word, F.lit("?"), F.position("letter", word), 1)
+    gaps = words.withColumn("letter", letter).withColumn("gap", romanize(blanked, standard))
+    gaps = materialize(gaps.select("letter", "gap").distinct(), "gaps")
+    beginnings = gaps.select(F.substring_index("gap", "?", 1).alias("beginning")).distinct()
+    # Only where some gap begins alike are all widths tried, which keeps long words cheap.
+    openings = (
+        words.where(word.rlike(r"\A[a-z]+\z"))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(word))))
+        .withColumn("beginning", F.left(word, place - 1))
+    )
     fillings = (
-        words.where(is_telling & word.rlike(r"\A[a-z]+\z"))
-        .withColumn("width", each_of(range(1, _LONGEST_READING + 1)))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(word) - width + 1)))
-        .withColumns({"gap": with_gap(place, width), "reading": F.substring(word, place, width)})
+        lookup(openings, beginnings, ["beginning"], "left_semi")
+        .withColumn("width", F.explode(F.sequence(F.lit(1), F.length(word) - place + 1)))
+        .withColumn("reading", F.substring(word, place, width))
+        .groupBy(F.overlay(word, F.lit("?"), place, width).alias("gap"))
+        .agg(F.max_by("reading", F.struct("count", "reading")).alias("reading"))
     )
-    commonest = F.max_by("reading", F.struct("count", "reading")).alias("reading")
-    most_votes = F.max("count")
+    weight = F.least((F.length("gap") - 1) / _TELLING_LETTERS, F.lit(1)) ** 8
+    winner, most = F.max_by("reading", F.struct("votes", "reading")), F.max("votes")
     return (
         gaps.join(fillings, "gap")
-        .groupBy("letter", "gap")
-        .agg(commonest)
         .groupBy("letter", "reading")
-        .count()
+        .agg(F.sum(weight).alias("votes"))
         .groupBy("letter")
-        .agg(commonest, most_votes.alias("votes"), (most_votes / F.sum("count")).alias("share"))
-        .where((F.col("votes") >= _MIN_VOTES) & (F.col("share") > 0.5))
+        .agg(winner.alias("reading"), most.alias("most"), F.sum("votes").alias("all"))
+        .where((F.col("most") >= _MIN_VOTES) & (2 * F.col("most") > F.col("all")))
         .select("letter", "reading")
     )
 
 
+def _spellings(people: DataFrame, name: str, *readings: Mapping[str, str]) -> DataFrame:
+    """One row for each way in which a name may be spelled in Latin, as `latin`.
+
+    A name is read by convention, with its letter groups, and letter for letter as learned.
+    Ideographs that run together are also parted into family and given name at every place.
+    """
+    written, (standard, learned) = F.col("written"), readings
+    parted = F.transform(
+        F.sequence(F.lit(1), F.length(written)), lambda at: F.overlay(written, F.lit(" "), at, 0)
+    )
+    forms = F.when(written.rlike(r"\A\P{IsHan}*+\p{IsHan}++\P{IsHan}*+\z"), parted)
+    both = F.array(romanize(read_groups(F.col("form")), standard), romanize(F.col("form"), learned))
+    return (
+        people.withColumns({"written": F.col(name), "script": scripts_of(name)})
+        .withColumn("form", F.explode(forms.otherwise(F.array(written))))
+        .withColumn("latin", F.explode(F.array_distinct(both)))
+        .withColumn("latin", computed_once(F.trim(fold_accents("latin"))))
+        .drop("form")
+    )
+
+
+def _run_together(latin: Column) -> Column:
+    """A name as it is, and as one word, also with its last word first."""
+    turned = F.regexp_replace(latin, r"\A(.*\S)\s+(\S+)\s*\z", "$2$1")
+    joined = (F.regexp_replace(form, r"\P{L}+", "") for form in (latin, turned))
+    return F.explode(F.array_distinct(F.array(latin, *joined)))
+
+
 def screen_across_scripts(
-    records: DataFrame, watchlist: DataFrame, rules: MatchRules = STANDARD_RULES
+    records: DataFrame,
+    watchlist: DataFrame,
+    rules: MatchRules = STANDARD_RULES,
+    dictionary: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The records that hit an entry in other scripts once both names are spelled in Latin.
 
-    Pairs whose names already reach the threshold as written are left to the plain screening. Each
-    record shows its best such entry, both Latin spellings, and the `plain_name_score`.
+    Spellings are compared by their sound, so 'Yuriy' equals 'Juri'. A `dictionary` overrides the
+    readings of its letters or ideographs. Pairs whose names already reach the threshold as written
+    are left to the plain screening. Each record shows its best such entry, both Latin spellings,
+    and the `plain_name_score`.
     """
     names = [records.selectExpr("full_name AS name"), watchlist.selectExpr("entity_name AS name")]
-    readings = learn_readings(stack(names))
-
-    def in_latin(people: DataFrame, name: str) -> DataFrame:
-        latin = computed_once(fold_accents(romanize(F.col(name), readings)))
-        return people.withColumns({"written": F.col(name), "script": scripts_of(name), name: latin})
+    readings = [found | dict(dictionary or {}) for found in _readings(stack(names))]
+    sound = computed_once(by_sound(F.col("latin")))
+    entries = (
+        _spellings(watchlist, "entity_name", *readings)
+        .withColumn("latin", _run_together(F.col("latin")))
+        .withColumn("entity_name", sound)
+    )
+    people = _spellings(records.select(*IDENTITY), "full_name", *readings)
 
     plain_score = name_score(name_key("written"), name_key("pair.written"))
     plain_evidence = map(F.col, ("plain_name_score", "pair.dob_match", "pair.nationality_match"))
+    pair = F.col("pair").withField("plain_name_score", F.col("plain_name_score"))
+    # Of equally good pairs of spellings, the first in the alphabet is shown.
+    rank = F.struct(pair_rank(F.col("pair")), "latin", F.col("pair.latin").alias("listed"))
     best = (
-        Screener(in_latin(watchlist, "entity_name"), rules)
-        .pairs(in_latin(records.select(*IDENTITY), "full_name"))
+        Screener(materialize(entries, "spelled-entries"), rules)
+        .pairs(people.withColumn("full_name", sound))
         .where(F.col("script") != F.col("pair.script"))
         .withColumn("plain_name_score", computed_once(plain_score))
         .where(rules.pair_score(*plain_evidence) < rules.threshold)
-        .withColumn("pair", F.col("pair").withField("plain_name_score", F.col("plain_name_score")))
-        .withColumnRenamed("full_name", "latin_name")
-        .withColumnRenamed("written", "full_name")
-        .groupBy(*IDENTITY, "script", "latin_name")
-        .agg(best_pair())
-        .withColumn("latin_entity_name", F.col("match.entity_name"))
+        .groupBy(F.col("written").alias("full_name"), "dob", "nationality", "script")
+        .agg(F.min_by("latin", rank).alias("latin_name"), F.min_by(pair, rank).alias("match"))
+        .withColumn("latin_entity_name", F.col("match.latin"))
         .withColumn("match", F.col("match").withField("entity_name", F.col("match.written")))
     )
     return lookup(records, best, IDENTITY, "inner").select(

@@ -21,13 +21,14 @@ _Z_95 = 1.96
 
 
 def risk_factor_map(
-    customers: DataFrame, reviews: DataFrame, countries: DataFrame, as_of: date, min_size: int = 30
+    customers: DataFrame, reviews: DataFrame, countries: DataFrame, as_of: date
 ) -> DataFrame:
-    """Every combination of factor values with `min_size` customers, ranked as a risk factor.
+    """Every combination of factor values that any customer has, ranked as a risk factor.
 
     A null factor stands for any value. `lift` is the group's rate of confirmed matches over that of
     all customers. Groups are ranked by `assured_lift`, the lift at the lower end of the rate's 95%
-    Wilson interval, so that a small group cannot lead by luck.
+    Wilson interval, so that a small group cannot lead by luck. `customers` shows how thin the
+    evidence is.
     """
     cells = checkpoint(
         _profiles(customers, reviews, countries, as_of)
@@ -40,7 +41,7 @@ def risk_factor_map(
     groups = (
         cells.cube(*FACTORS)
         .agg(F.sum("customers").alias("customers"), F.sum("confirmed").alias("confirmed"))
-        .where((size >= min_size) & F.coalesce(*FACTORS).isNotNull())
+        .where(F.coalesce(*FACTORS).isNotNull())
         .join(tiers, "country", "left")
         .select(*FACTORS, "risk_tier", "customers", "confirmed")
         .withColumn("match_rate", F.col("confirmed") / size)

@@ -11,6 +11,7 @@ from namesieve.operators import anomalies, cross_script
 from namesieve.operators.ingest import RECORD_COLUMNS
 from namesieve.plans import learning, steps
 from namesieve.plans.inputs import read_customers
+from namesieve.sources.tables import read_table
 from tests import made_up
 from tests.support import bag, rows_of
 
@@ -72,9 +73,12 @@ def test_the_queue_keeps_every_hit_and_puts_true_matches_first(spark, medium_dir
 def test_planted_fakes_are_suspect_and_few_real_records_are(spark, medium_dir):
     usual = read_customers(spark, medium_dir).select(*RECORD_COLUMNS)
     common_name = usual.groupBy("full_name").count().orderBy("count").tail(1)[0].full_name
+    garbled = ["Xkqzt Wvvbnpq", "Asdfgh Qwrtyp", "Qzxkv Jwwtpfgж", "Ξψζχφ Θφψξζκ", "Гшщзх Цкнгш"]
+    misshapen = [f"{common_name} 12345", "丙丁戊己庚辛 丁戊己庚辛"]
     planted = {
-        "garbled_name": [("Xkqzt Wvvbnpq", "1981-03-04"), ("Asdfgh Qwrtyp", "1982-03-04")],
-        "odd_name_shape": [(f"{common_name} 12345", "1983-03-04")],
+        "garbled_name": [(name, "1981-03-04") for name in garbled],
+        "odd_name_shape": [(name, "1983-03-04") for name in misshapen],
+        "mixed_scripts": [("Xkqzt 12345 жω", "1984-03-04"), ("Tora Линδ", "1984-03-04")],
         "placeholder_name": [("Test Person", f"19{year}-05-06") for year in range(40, 99)],
         "placeholder_dob": [(common_name, "1911-11-11")] * 80,
     }
@@ -118,6 +122,17 @@ def test_a_planted_risk_factor_ranks_first(spark, tmp_path):
     assert 2 < top.assured_lift < top.lift
 
 
+def test_the_smallest_groups_are_ranked_too(spark, tmp_path):
+    cards = [(str(n), "A Name", None, "NA" if n < 3 else "BS", None, 5) for n in range(100)]
+    pair = (None, None, None, "E1", None, None, None, CUTOFF, "TRUE_MATCH")
+    reviews = [(n, "credit_card", str(n), *pair) for n in range(4)]
+    folder = made_up.write_tables(
+        tmp_path, credit_card=cards, match_reviews=reviews, country_codes=made_up.COUNTRIES
+    )
+    top = learning.risk_factor_map(spark, folder).orderBy("risk_rank").first()
+    assert (top.country, top.customers, top.confirmed) == ("NA", 3, 3)
+
+
 def test_names_match_their_spellings_in_other_scripts(spark):
     listed = ["Irma Volkova", "Дмитрий Соколов", "Nikos Makris", "Wang Xiaoming", "Tora Lind"]
     expected = {"Волкова, Ирма": "E1", "Dmitri Sokolov": "E2", "Νίκος Μακρής": "E3", "王 小明": "E4"}
@@ -135,4 +150,49 @@ def test_names_match_their_spellings_in_other_scripts(spark):
 def test_a_house_spelling_of_a_letter_is_learned(spark):
     names = "Мишакин Mishakin Шорникова Shornikova Кашинов Kashinov Наташа Natasha Жанна".split()
     readings = cross_script.learn_readings(made_up.frame(spark, "name", list(zip(names))))
-    assert (readings["ш"], readings["м"], readings["ж"]) == ("sh", "m", "z")
+    assert (readings["ш"], readings["м"], readings["ж"]) == ("sh", "m", "zh")
+
+
+def test_readings_and_words_of_any_length_are_learned_from(spark):
+    stems = ["бор", "кам", "волконадимиробатурско"]
+    latin = ["bor", "kam", "volkonadimirobatursko"]
+    names = [f"{stem}щев" for stem in stems] + [f"{stem}schtschev" for stem in latin]
+    names += ["Яна", "Anna", "Ян", "Ann", "Як", "Ank"]
+    readings = cross_script.learn_readings(made_up.frame(spark, "name", list(zip(names))))
+    assert (readings["щ"], readings["я"]) == ("schtsch", "ya")
+
+
+def test_everyday_spellings_hit_and_other_people_do_not(spark):
+    spellings = {
+        "张伟": "Zhang Wei",
+        "王芳": "Wang Fang",
+        "刘静": "Jing Liu",
+        "欧阳修": "Ouyang Xiu",
+        "Chen Jianguo": "陈建国",
+        "Юрий Жук": "Yuriy Zhuk",
+        "Наталья Щербакова": "Natalia Shcherbakova",
+        "Александр Цой": "Alexander Tsoi",
+        "Jamal Khodjaev": "Джамал Ходжаев",
+        "Ευάγγελος Μπακογιάννης": "Evangelos Bakoyannis",
+        "Ελευθερία Ντούνα": "Eleftheria Douna",
+        "Χρήστος Φωτόπουλος": "Christos Photopoulos",
+    }
+    others = ["张强", "李芳", "Юрий Морозов", "Ευάγγελος Ράπτης", "Zhao Ming"]
+    entries = made_up.watchlist_of((name, "1980", "AA") for name in spellings.values())
+    people = [(name, "1980", "AA") for name in [*spellings, *others]]
+    hits = cross_script.screen_across_scripts(
+        made_up.frame(spark, made_up.PERSON, people), made_up.frame(spark, made_up.ENTRY, entries)
+    )
+    assert dict(rows_of(hits.select("full_name", "matched_entity_name"))) == spellings
+
+
+def test_hits_across_scripts_agree_with_the_analysts(spark, medium_dir):
+    applicants, watchlist, readings, verdicts = (
+        read_table(spark, medium_dir, name)
+        for name in ("applicants", "watchlist", "ideograph_readings", "script_reviews")
+    )
+    dictionary = dict(readings.collect())
+    hits = cross_script.screen_across_scripts(applicants, watchlist, dictionary=dictionary)
+    judged = verdicts.toPandas().merge(hits.toPandas(), "left", "applicant_id")
+    found = (judged["entity_id"] == judged["matched_entity_id"]).groupby(judged["verdict"]).mean()
+    assert found["TRUE_MATCH"] > 0.85 and found["FALSE_POSITIVE"] < 0.05
