@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesieve.operators import deliveries
-from namesieve.operators.ingest import RECORD_COLUMNS, cleanse_identity
+from namesieve.operators.ingest import FEED_LAYOUTS, RECORD_COLUMNS, Layouts, cleanse_identity
 from namesieve.operators.reconcile import classify, is_hit
 from namesieve.operators.screening import Screener
 from namesieve.session import concurrently
-from namesieve.sources.storage import materialize
+from namesieve.sources.storage import Scratch
 from namesieve.sources.tables import BatchTable
 
 log = logging.getLogger(__name__)
@@ -21,16 +21,22 @@ _FEEDS_NAMED_IN_WARNING = 20
 class DeliveryLedger:
     """Validates and screens deliveries batch by batch, either in scheduled runs or from a stream.
 
-    It keeps three tables: `screened`, `quarantine` and `deliveries`. A batch is entered in the last
-    one only after the other two are written, and only entered deliveries are ever read. Of those
-    with one file name only the last counts, in whatever order they were handled.
+    It keeps the tables `screened`, `quarantine`, `skipped` (files per feed without a layout) and
+    `deliveries`. A batch is entered in the last one only after the others are written, and only
+    entered deliveries are ever read. Of those with one file name only the last counts, in whatever
+    order they were handled.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, screener: Screener):
+    def __init__(
+        self, spark: SparkSession, folder: str, screener: Screener, layouts: Layouts = FEED_LAYOUTS
+    ):
         self._spark = spark
         self._screener = screener
+        self._layouts = layouts
+        self._scratch = Scratch(folder)
         self._screened = BatchTable(spark, f"{folder}/screened")
         self._quarantine = BatchTable(spark, f"{folder}/quarantine")
+        self._skipped = BatchTable(spark, f"{folder}/skipped")
         self._deliveries = BatchTable(spark, f"{folder}/deliveries")
 
     def catch_up(self, files: DataFrame, lines: DataFrame) -> None:
@@ -42,15 +48,17 @@ class DeliveryLedger:
 
     def handle(self, batch_id: int, files: DataFrame, lines: DataFrame) -> None:
         """Parse and screen one batch of files. Handling the same batch again changes nothing."""
-        mapped = files.where(deliveries.has_layout())
-        parsed = materialize(deliveries.parse_records(mapped, lines), "parsed-records")
+        has_layout = deliveries.has_layout(self._layouts)
+        mapped, skipped = files.where(has_layout), files.where(~has_layout)
+        parsed = deliveries.parse_records(mapped, lines, self._layouts)
+        parsed = self._scratch.hold(parsed, "parsed")
         accepted = deliveries.accepted_records(parsed).withColumnRenamed("feed", "source_system")
         records = cleanse_identity(accepted).select("file_id", "line_no", *RECORD_COLUMNS)
         screened = classify(self._screener.screen(records), self._screener.rules.threshold)
         steps = [
             lambda: self._screened.write(batch_id, screened),
             lambda: self._quarantine.write(batch_id, deliveries.rejected_records(parsed)),
-            lambda: _warn_of_unmapped_feeds(files),
+            lambda: _warn_of(self._skipped.write(batch_id, skipped.groupBy("feed").count())),
         ]
         concurrently(self._spark, steps)
         entered = mapped.select("file_name", "file_id", "feed", "delivered_at")
@@ -91,7 +99,9 @@ class DeliveryLedger:
         return current.drop("batch_id")
 
 
-def _warn_of_unmapped_feeds(files: DataFrame) -> None:
-    unmapped = files.where(~deliveries.has_layout()).select("feed").distinct()
-    if feeds := [row.feed for row in unmapped.take(_FEEDS_NAMED_IN_WARNING)]:
+def _warn_of(skipped: DataFrame) -> None:
+    feeds = [row.feed for row in skipped.take(_FEEDS_NAMED_IN_WARNING)]
+    if len(feeds) == _FEEDS_NAMED_IN_WARNING and (more := skipped.count() - len(feeds)):
+        feeds.append(f"and {more} more in the table skipped")
+    if feeds:
         log.warning("Skipping the files of feeds with no column mapping: %s", ", ".join(feeds))

@@ -7,22 +7,21 @@ own CSV reader.
 
 from collections.abc import Callable
 from datetime import date, timedelta
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.functions.dates import date_literal, seconds_between
-from namesieve.functions.keys import IDENTITY
 from namesieve.functions.scoring import computed_once
 from namesieve.functions.text import empty_to_null
-from namesieve.operators.ingest import FEED_LAYOUTS, FeedLayout
+from namesieve.operators.ingest import FEED_FIELDS, FEED_LAYOUTS, FeedLayout, Layouts
 from namesieve.operators.keyed import amount_total, last_per_key, lookup
 
 ACCEPTED = "ok"
 # A file is due this long after the start, in UTC, of the business day that it covers.
 DUE_AFTER = timedelta(days=1, hours=6)
 
-_TEXT_FIELDS = ("customer_id", *IDENTITY, "address")
 # A field by RFC 4180. Possessive repeats keep the time linear and the stack flat on long records.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
 
@@ -32,15 +31,15 @@ def is_accepted() -> Column:
     return F.col("status") == ACCEPTED
 
 
-def has_layout() -> Column:
+def has_layout(layouts: Layouts) -> Column:
     """Whether a file's feed has a column mapping."""
-    return F.col("feed").isin(*FEED_LAYOUTS)
+    return F.col("feed").isin(*layouts)
 
 
-def _by_feed(setting: Callable[[FeedLayout], object]) -> Column:
+def _by_feed(layouts: Layouts, setting: Callable[[FeedLayout], object]) -> Column:
     """A setting of each file's layout. Feeds without a layout of their own get the default one."""
     chosen = F.lit(setting(FeedLayout()))
-    for feed, layout in FEED_LAYOUTS.items():
+    for feed, layout in layouts.items():
         if setting(layout) != setting(FeedLayout()):
             chosen = F.when(F.col("feed") == feed, F.lit(setting(layout))).otherwise(chosen)
     return chosen
@@ -50,17 +49,15 @@ def _header() -> Column:
     return F.regexp_replace("header_line", r"\A\ufeff", "")
 
 
-def _column_places(files: DataFrame) -> DataFrame:
+def _column_places(files: DataFrame, layouts: Layouts) -> DataFrame:
     """Per file, its number of columns and the place of each wanted one; -1 if it is absent."""
     names = F.col("names")
-    wanted = {field: F.lit(field) for field in _TEXT_FIELDS}
-    wanted["address"] = _by_feed(lambda layout: layout.address)
-    wanted["amount"] = _by_feed(lambda layout: layout.amount)
+    wanted = {field: _by_feed(layouts, attrgetter(field)) for field in FEED_FIELDS}
     return files.withColumn("names", F.split(_header(), ",")).select(
         "file_id",
         "feed",
         F.array_size(names).alias("width"),
-        _by_feed(lambda layout: layout.address_if_absent).alias("address_if_absent"),
+        _by_feed(layouts, attrgetter("address_if_absent")).alias("address_if_absent"),
         *(
             (F.array_position(names, name) - 1).cast("int").alias(f"{field}_at")
             for field, name in wanted.items()
@@ -80,13 +77,13 @@ def _field_values(record: Column) -> Column:
     return F.when(record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), values)
 
 
-def parse_records(files: DataFrame, lines: DataFrame) -> DataFrame:
+def parse_records(files: DataFrame, lines: DataFrame, layouts: Layouts = FEED_LAYOUTS) -> DataFrame:
     """Each non-empty record read by its file's header, with its `line_text` and a `status`.
 
     The status is 'malformed' for broken quoting or a wrong number of fields, 'bad_amount' for an
     amount that is not a whole number, and else 'ok'. Only such records have values.
     """
-    values = {field: F.get("fields", f"{field}_at") for field in (*_TEXT_FIELDS, "amount")}
+    values = {field: F.get("fields", f"{field}_at") for field in FEED_FIELDS}
     written = values["amount"]
     values["amount"] = F.when(written.rlike(r"\A-?[0-9]+\z"), written.try_cast("bigint"))
     values["address"] = F.when(F.col("address_at") < 0, F.col("address_if_absent")).otherwise(
@@ -94,8 +91,9 @@ def parse_records(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
     readable = F.when(written.isNotNull() & values["amount"].isNull(), "bad_amount")
     status = F.when(F.array_size("fields") == F.col("width"), readable.otherwise(ACCEPTED))
+    places = _column_places(files, layouts)
     return (
-        lookup(lines.where(F.col("line_text") != ""), _column_places(files), ["file_id"], "inner")
+        lookup(lines.where(F.col("line_text") != ""), places, ["file_id"], "inner")
         .withColumn("fields", computed_once(_field_values(F.col("line_text"))))
         .withColumn("status", status.otherwise("malformed"))
         .select(
@@ -124,10 +122,19 @@ def last_deliveries(files: DataFrame) -> DataFrame:
     return last_per_key(files, ["file_name"], ["delivered_at", "file_id"])
 
 
-def reconcile_deliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
+def delivered_feed(files: DataFrame, lines: DataFrame, feed: str, layout: FeedLayout) -> DataFrame:
+    """One feed's accepted records, from the files that were not sent again, in its own columns."""
+    current = last_deliveries(files).where(F.col("feed") == feed)
+    records = accepted_records(parse_records(current, lines, {feed: layout}))
+    return records.select(*FEED_FIELDS).toDF(*layout.columns)
+
+
+def reconcile_deliveries(
+    files: DataFrame, lines: DataFrame, layouts: Layouts = FEED_LAYOUTS
+) -> DataFrame:
     """Each file's declared row count beside the records received, accepted and rejected."""
     received = (
-        parse_records(files, lines)
+        parse_records(files, lines, layouts)
         .groupBy("file_id")
         .agg(
             F.count("*").alias("record_count"),
@@ -161,14 +168,14 @@ def reconcile_deliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def schema_drift(files: DataFrame) -> DataFrame:
+def schema_drift(files: DataFrame, layouts: Layouts = FEED_LAYOUTS) -> DataFrame:
     """Each header that a mapped feed has delivered, and how it differs from the expected one."""
-    expected = _by_feed(lambda layout: list(layout.columns))
+    expected = _by_feed(layouts, lambda layout: list(layout.columns))
     names = F.coalesce(F.split(empty_to_null("layout"), ","), F.array())
     extra = F.filter(names, lambda name: ~F.array_contains(expected, name))
     reordered = F.array_intersect(names, expected) != F.array_intersect(expected, names)
     return (
-        files.where(has_layout())
+        files.where(has_layout(layouts))
         .groupBy("feed", F.coalesce(_header(), F.lit("")).alias("layout"))
         .agg(
             F.count("*").alias("file_count"),

@@ -15,25 +15,33 @@ log = logging.getLogger(__name__)
 
 RECORD_COLUMNS = ("customer_id", "source_system", *IDENTITY)
 UNIFIED_COLUMNS = (*RECORD_COLUMNS, "address")
+FEED_FIELDS = ("customer_id", *IDENTITY, "address", "amount")
 
 
 @dataclass(frozen=True)
 class FeedLayout:
-    """The columns in which a feed keeps a customer's address and amount."""
+    """The columns in which a feed keeps each field of a customer."""
 
     address: str = "address"
     amount: str = "loan_amount"
     address_if_absent: str | None = None
+    address_is_home: bool = True
+    customer_id: str = "customer_id"
+    full_name: str = "full_name"
+    dob: str = "dob"
+    nationality: str = "nationality"
 
     @property
     def columns(self) -> tuple[str, ...]:
         """The columns that the feed is expected to deliver, in order."""
-        return ("customer_id", *IDENTITY, self.address, self.amount)
+        return tuple(getattr(self, field) for field in FEED_FIELDS)
 
 
-FEED_LAYOUTS: Mapping[str, FeedLayout] = {
+Layouts = Mapping[str, FeedLayout]
+
+FEED_LAYOUTS: Layouts = {
     "housing_loan": FeedLayout(),
-    "student_loan": FeedLayout(address="university", address_if_absent=""),
+    "student_loan": FeedLayout(address="university", address_if_absent="", address_is_home=False),
     "credit_card": FeedLayout(amount="credit_limit"),
 }
 
@@ -44,9 +52,9 @@ def normalize_feed(feed: DataFrame, source_system: str, layout: FeedLayout) -> D
     address = feed[layout.address] if layout.address in delivered else layout.address_if_absent
     amount = feed[layout.amount] if layout.amount in delivered else None
     return feed.select(
-        F.col("customer_id").cast("string"),
+        feed[layout.customer_id].cast("string").alias("customer_id"),
         F.lit(source_system).alias("source_system"),
-        *(F.col(column).cast("string") for column in IDENTITY),
+        *(feed[getattr(layout, field)].cast("string").alias(field) for field in IDENTITY),
         F.lit(address).cast("string").alias("address"),
         F.lit(amount).try_cast("bigint").alias("amount"),
     )
@@ -65,7 +73,7 @@ def cleanse_identity(records: DataFrame) -> DataFrame:
 
 def unify(
     feeds: Mapping[str, DataFrame],
-    layouts: Mapping[str, FeedLayout] = FEED_LAYOUTS,
+    layouts: Layouts = FEED_LAYOUTS,
     *,
     with_amount: bool = False,
 ) -> DataFrame:

@@ -5,7 +5,7 @@ about equal size, by ranges of key and order, so a hot key spans many slices. Wi
 each slice, and a summary with one row per key and slice carries values across the cuts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -31,10 +31,12 @@ class SlicedWindow:
         self._in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
         self._over_slices = Window.partitionBy(*keys).orderBy(_SLICE)
 
-    def slice(self, rows: DataFrame) -> DataFrame:
-        """Number the slices. The checkpoint fixes the sampled cuts for all later reads."""
+    def slice(
+        self, rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpoint
+    ) -> DataFrame:
+        """Number the slices. Storing them with `keep` fixes the sampled cuts for later reads."""
         ranged = rows.repartitionByRange(*self._keys, *self._order)
-        return checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
+        return keep(ranged.withColumn(_SLICE, F.spark_partition_id()))
 
     def with_running_total(self, sliced: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the sum of `value` over the key's rows up to and including each row."""

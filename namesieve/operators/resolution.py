@@ -14,7 +14,7 @@ from namesieve.functions.keys import (
 from namesieve.functions.scoring import computed_once
 from namesieve.functions.text import strip
 from namesieve.operators.graph import connected_components, distances_from
-from namesieve.operators.ingest import FEED_LAYOUTS
+from namesieve.operators.ingest import FEED_LAYOUTS, Layouts
 from namesieve.operators.keyed import amount_total, lookup, stack
 from namesieve.operators.name_join import similar_within_blocks
 from namesieve.operators.reconcile import status_label
@@ -158,9 +158,9 @@ def master_records(matches: DataFrame, clusters: DataFrame) -> DataFrame:
     )
 
 
-def proximity_to_hits(matches: DataFrame) -> DataFrame:
+def proximity_to_hits(matches: DataFrame, layouts: Layouts = FEED_LAYOUTS) -> DataFrame:
     """The customers tied to a hit by chains of shared identities or home addresses."""
-    with_homes = [feed for feed, layout in FEED_LAYOUTS.items() if layout.address == "address"]
+    with_homes = [feed for feed, layout in layouts.items() if layout.address_is_home]
     home = F.when(F.col("source_system").isin(with_homes), address_key("address"))
     # An address key has no braces, so it never equals an identity written as JSON.
     records = matches.where(F.col("customer_id").isNotNull()).select(

@@ -15,6 +15,7 @@ from namesieve.sources.storage import checkpoint, materialize
 
 UPDATE_ORDER = ("changed_at", "update_id")
 LIST_CHANGE_ORDER = ("published_at", "change_id")
+COPIES = "copies"
 ENTRY_COLUMNS = (
     "entry_no",
     "entity_id",
@@ -66,10 +67,20 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     return last.withColumnRenamed("change_id", "last_change_id")
 
 
+def with_copies(updates: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add to each update how many records, as `copies`, its customer has; 1 for a new customer.
+
+    If that is remembered, a customer who is closed in one merge and opened in a later one gets as
+    many records as if both updates had come together.
+    """
+    counts = customers.groupBy(*CUSTOMER).agg(F.count("*").alias(COPIES))
+    return lookup(updates, counts.where(F.col(COPIES) > 1), CUSTOMER).fillna(1, [COPIES])
+
+
 def merge_customers(customers: DataFrame, deciding: DataFrame) -> DataFrame:
     """The customer records after their `deciding_updates`, with `last_update_id`.
 
-    The deciding update always wins, so choose it from all of a customer's updates so far.
+    The deciding update always wins. `MergedTable` keeps back those that come too late.
     """
     # Once stored their size is known, and if it is small the records need not be shuffled.
     deciding = materialize(deciding, "deciding-updates")
@@ -84,7 +95,7 @@ def merge_watchlist(watchlist: DataFrame, deciding: DataFrame) -> DataFrame:
 def _merge(
     stored: DataFrame, deciding: DataFrame, keys: Sequence[str], deletes: Column, marker: str
 ) -> DataFrame:
-    """Delete or overwrite all rows of each changed key, and insert one row for each new key.
+    """Delete or overwrite all rows of each changed key, and insert one, or `copies`, for a new key.
 
     A full outer join would do this in one step, but Spark cannot split its hot keys.
     """
@@ -98,6 +109,8 @@ def _merge(
     kept = lookup(stored, changes, keys).where(change.isNull() | ~change["deletes"])
     known = lookup(stored.select(*keys), deciding, keys, "left_semi").distinct()
     new = deciding.where(~deletes).join(known, list(keys), "left_anti")
+    if COPIES in new.columns:
+        new = new.withColumn(COPIES, F.explode(F.sequence(F.lit(1), COPIES)))
     return stack([kept.withColumns(merged).select(columns), new.select(columns)])
 
 

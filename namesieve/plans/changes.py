@@ -1,4 +1,8 @@
-"""Jobs that keep stored tables and results in step with changes, or replay the past."""
+"""Jobs that keep stored tables and results in step with changes, or replay the past.
+
+Run again in the same `work_dir`, the merge and rescreen jobs take up their stored table and apply
+only the changes that are later than what it holds.
+"""
 
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
@@ -13,16 +17,11 @@ from namesieve.operators.ingest import RECORD_COLUMNS
 from namesieve.operators.keyed import stack
 from namesieve.operators.reconcile import reconcile, report_checksums
 from namesieve.operators.screening import Screener, match_score
-from namesieve.plans.inputs import (
-    RUN_TIME,
-    open_store,
-    read_customers,
-    read_matches,
-    screening_inputs,
-)
+from namesieve.plans.inputs import RUN_TIME, open_store, read_customers, read_matches
 from namesieve.rules import STANDARD_RULES
 from namesieve.run import backfill
 from namesieve.session import concurrently
+from namesieve.sources.merged import MergedTable
 from namesieve.sources.reports import read_report, write_report
 from namesieve.sources.storage import new_folder
 from namesieve.sources.tables import read_table, spread
@@ -31,6 +30,10 @@ from namesieve.sources.tables import read_table, spread
 SNAPSHOT_TIME = datetime(2023, 11, 1, tzinfo=timezone.utc)
 BACKFILL_DATES = tuple(date(year, 1, 1) for year in range(2021, 2025))
 
+# The keys of each kind of change, and the order in which those of one key apply.
+_BY_CUSTOMER = (CUSTOMER, updates.UPDATE_ORDER)
+_BY_ENTRY = (["entry_no"], updates.LIST_CHANGE_ORDER)
+
 
 def _report(screened: DataFrame, folder: str, run_time: datetime) -> str:
     return write_report(reconcile(screened, STANDARD_RULES.threshold, run_time), folder, run_time)
@@ -40,20 +43,25 @@ def merge_feed_updates(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Store the unified customers, then merge openings, changes and closures into that table."""
-    store = open_store(spark, work_dir, "customers")
-    stored = store.replace("customers", read_customers(spark, data_dir, with_amount=True))
-    deciding = updates.deciding_updates(read_table(spark, data_dir, "feed_updates"))
-    return store.replace("customers", updates.merge_customers(stored, deciding))
+    table = MergedTable(open_store(spark, work_dir, "customers"), "customers", *_BY_CUSTOMER)
+    stored = table.open(lambda: read_customers(spark, data_dir, with_amount=True))
+    return table.merge(
+        updates.with_copies(read_table(spark, data_dir, "feed_updates"), stored),
+        lambda news: updates.merge_customers(stored, updates.deciding_updates(news)),
+        fixed=[updates.COPIES],
+    )
 
 
 def merge_watchlist_updates(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Store the watchlist, then merge additions, amendments and delistings into that table."""
-    store = open_store(spark, work_dir, "watchlist")
-    stored = store.replace("watchlist", read_table(spark, data_dir, "watchlist"))
-    deciding = updates.deciding_changes(read_table(spark, data_dir, "watchlist_updates"))
-    return store.replace("watchlist", updates.merge_watchlist(stored, deciding))
+    table = MergedTable(open_store(spark, work_dir, "watchlist"), "watchlist", *_BY_ENTRY)
+    stored = table.open(lambda: read_table(spark, data_dir, "watchlist"))
+    return table.merge(
+        read_table(spark, data_dir, "watchlist_updates"),
+        lambda news: updates.merge_watchlist(stored, updates.deciding_changes(news)),
+    )
 
 
 def customer_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -72,25 +80,31 @@ def rescreen_changed_customers(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Store a run's results, then update them by screening only the customers that changed."""
-    store = open_store(spark, work_dir, "results")
-    screener, customers = screening_inputs(spark, data_dir)
-    stored = store.replace("screened", screener.screen(customers))
-    changes = read_table(spark, data_dir, "feed_updates")
-    return store.replace("screened", rescreening.rescreen_updated(stored, changes, screener))
+    table = MergedTable(open_store(spark, work_dir, "results"), "screened", *_BY_CUSTOMER)
+    screener = Screener(read_table(spark, data_dir, "watchlist"))
+    stored = table.open(lambda: screener.screen(read_customers(spark, data_dir)))
+    return table.merge(
+        updates.with_copies(read_table(spark, data_dir, "feed_updates"), stored),
+        lambda news: rescreening.rescreen_updated(stored, news, screener),
+        fixed=[updates.COPIES],
+    )
 
 
 def rescreen_after_list_changes(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Store a run's results, update them for the list changes, and show the records that moved."""
-    store = open_store(spark, work_dir, "results")
-    first_run = read_matches(spark, data_dir).select(*RECORD_COLUMNS, rescreening.result_of())
-    updated = rescreening.rescreen_for_list_changes(
-        store.replace("results", first_run),
-        read_table(spark, data_dir, "watchlist"),
+    table = MergedTable(open_store(spark, work_dir, "results"), "results", *_BY_ENTRY)
+    results = [rescreening.result_of().alias(name) for name in ("first_result", "result")]
+    stored = table.open(lambda: read_matches(spark, data_dir).select(*RECORD_COLUMNS, *results))
+    entries, earlier = read_table(spark, data_dir, "watchlist"), table.merged_changes()
+    if earlier is not None:
+        entries = updates.merge_watchlist(entries, updates.deciding_changes(earlier))
+    updated = table.merge(
         read_table(spark, data_dir, "watchlist_updates"),
+        lambda news: rescreening.rescreen_for_list_changes(stored, entries, news),
     )
-    return rescreening.changed_results(store.replace("results", updated))
+    return rescreening.changed_results(updated.withColumn("previous", updated["first_result"]))
 
 
 def report_diff(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from namesieve.ledger import DeliveryLedger
 from namesieve.operators import deliveries
+from namesieve.operators.ingest import FEED_LAYOUTS, Layouts
 from namesieve.operators.reconcile import REPORT_COLUMNS, stamp
 from namesieve.operators.screening import Screener
 from namesieve.plans.inputs import RUN_TIME, open_store
@@ -24,10 +25,13 @@ def _files_and_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return read_table(spark, data_dir, "feed_files"), lines
 
 
-def csv_scan(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def csv_scan(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, layouts: Layouts = FEED_LAYOUTS
+) -> DataFrame:
     """Read each file by its own header into the tables `accepted` and `quarantine`; return both."""
     store = open_store(spark, work_dir, "records")
-    parsed = materialize(deliveries.parse_records(*_files_and_lines(spark, data_dir)), "parsed")
+    files, lines = _files_and_lines(spark, data_dir)
+    parsed = materialize(deliveries.parse_records(files, lines, layouts), "parsed")
     writes = [
         lambda: store.replace("accepted", deliveries.accepted_records(parsed)),
         lambda: store.replace("quarantine", deliveries.rejected_records(parsed)),
@@ -37,25 +41,34 @@ def csv_scan(spark: SparkSession, data_dir: str, work_dir: str | None = None) ->
 
 
 def screen_delivered_files(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    layouts: Layouts = FEED_LAYOUTS,
 ) -> DataFrame:
     """Validate and screen the files not handled yet, and report on all that were not resent."""
     folder = work_dir or new_folder(spark, "deliveries")
-    ledger = DeliveryLedger(spark, folder, Screener(read_table(spark, data_dir, "watchlist")))
+    screener = Screener(read_table(spark, data_dir, "watchlist"))
+    ledger = DeliveryLedger(spark, folder, screener, layouts)
     ledger.catch_up(*_files_and_lines(spark, data_dir))
     reconciled = stamp(ledger.screened_records(), run_time)
     write_report(reconciled, folder, run_time)
     return reconciled.select("file_id", "line_no", *REPORT_COLUMNS)
 
 
-def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_reconciliation(
+    spark: SparkSession, data_dir: str, layouts: Layouts = FEED_LAYOUTS
+) -> DataFrame:
     """Reconcile each file's declared row count with the records received, accepted and rejected."""
-    return deliveries.reconcile_deliveries(*_files_and_lines(spark, data_dir))
+    return deliveries.reconcile_deliveries(*_files_and_lines(spark, data_dir), layouts)
 
 
-def delivery_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_schema_drift(
+    spark: SparkSession, data_dir: str, layouts: Layouts = FEED_LAYOUTS
+) -> DataFrame:
     """Find the headers that each feed has delivered and how they differ from the expected one."""
-    return deliveries.schema_drift(read_table(spark, data_dir, "feed_files"))
+    return deliveries.schema_drift(read_table(spark, data_dir, "feed_files"), layouts)
 
 
 def delivery_timeliness(

@@ -1,7 +1,11 @@
-"""The streaming jobs, each run over a replay of its stored table until it has caught up."""
+"""The streaming jobs, each run over a replay of its stored table until it has caught up.
+
+Started again in the same `work_dir`, a job goes on with the rows that its table has gained.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from namesieve.operators.ingest import FEED_LAYOUTS, Layouts
 from namesieve.operators.screening import Screener
 from namesieve.plans.inputs import read_customers
 from namesieve.sources.storage import new_folder
@@ -79,10 +83,10 @@ def stream_watchlist_alerts(
 
 
 def stream_delivered_files(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, layouts: Layouts = FEED_LAYOUTS
 ) -> DataFrame:
     """Validate and screen each CSV file as it lands, and total the last delivery of each name."""
     folder = work_dir or new_folder(spark, "delivery-screening")
     lines_path = f"{data_dir}/feed_lines.parquet"
-    job = DeliveryScreening(spark, folder, _screener(spark, data_dir), lines_path)
+    job = DeliveryScreening(spark, folder, _screener(spark, data_dir), lines_path, layouts)
     return _caught_up(job, data_dir, "feed_files")

@@ -9,16 +9,19 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# Streaming state is kept on disk, so it is not limited by the executors' memory.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 SETTINGS = {
     # Adaptive execution splits the partitions of hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streaming state is kept on disk, so it is not limited by the executors' memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.checkpoint.compress": "true",
     # Recording the call site of every column operation makes plans several times slower to build.

@@ -44,6 +44,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """Intermediate results of a job that repeats its steps, such as a stream's batches.
+
+    They lie in a new folder below the job's own, and each replaces the last one of its name.
+    """
+
+    def __init__(self, job_folder: str):
+        self._folder = f"{job_folder}/scratch-{uuid.uuid4().hex}"
+
+    def hold(self, rows: DataFrame, name: str) -> DataFrame:
+        """Compute the rows once, and keep them until this name is used again."""
+        rows.write.mode("overwrite").parquet(f"{self._folder}/{name}")
+        return rows.sparkSession.read.schema(rows.schema).parquet(f"{self._folder}/{name}")
+
+
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

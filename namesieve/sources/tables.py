@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from namesieve.functions.dates import date_literal
-from namesieve.operators.keyed import last_per_key
+from namesieve.operators.keyed import last_per_key, lookup, stack
 from namesieve.sources.storage import (
     MARK_WHEN_COMPLETE,
     is_complete,
@@ -66,7 +66,7 @@ class TableStore:
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table's rows and schema, and return the stored table."""
-        version = max(self._versions(name), default=0) + 1
+        version = self.next_version(name)
         writer = rows.write.options(**MARK_WHEN_COMPLETE).partitionBy(*partition_by)
         writer.parquet(self._path(name, version))
         return self.read(name, rows.schema)
@@ -78,14 +78,19 @@ class TableStore:
 
     def location(self, name: str) -> str:
         """The folder of the table's last complete version."""
-        return self._path(name, self._current(name))
+        return self._path(name, self.version(name))
 
     def superseded(self, name: str) -> list[str]:
         """The folders of earlier versions, which a retention policy may remove."""
-        current = self._current(name)
+        current = self.version(name)
         return [self._path(name, version) for version in self._versions(name) if version < current]
 
-    def _current(self, name: str) -> int:
+    def next_version(self, name: str) -> int:
+        """The number that the next replacement will get."""
+        return max(self._versions(name), default=0) + 1
+
+    def version(self, name: str) -> int:
+        """The number of the table's last complete version."""
         for version in reversed(self._versions(name)):
             if is_complete(self.spark, self._path(name, version)):
                 return version
@@ -129,10 +134,48 @@ class BatchTable:
         schema = self._schema or self.spark.read.parquet(self._path(last)).schema
         return self.spark.read.schema(schema).parquet(self.folder).where(F.col("batch_id") <= last)
 
-    def latest(self, keys: Sequence[str]) -> DataFrame:
-        """The table read as upserts: each key's row from the last batch that wrote one."""
-        rows = self.read()
-        return last_per_key(rows, keys, ["batch_id"]).select(rows.drop("batch_id").columns)
+    def batch(self, batch_id: int) -> DataFrame | None:
+        """The rows of one batch; None unless it is complete."""
+        path = self._path(batch_id)
+        return self.spark.read.parquet(path) if is_complete(self.spark, path) else None
 
     def _path(self, batch_id: int) -> str:
         return f"{self.folder}/batch_id={batch_id}"
+
+
+class UpsertTable(BatchTable):
+    """Batches in which a row replaces that of an earlier batch with the same keys.
+
+    Every `period`-th batch is written together with all that still stands of the earlier ones. A
+    read therefore takes at most that many batches, however old the table is, and a retention policy
+    may remove the rest.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], period: int):
+        super().__init__(spark, folder)
+        self._keys, self._period = list(keys), period
+
+    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        if batch_id and batch_id % self._period == 0:
+            both = [self._rows_up_to(batch_id - 1), rows.withColumn("batch_id", F.lit(batch_id))]
+            rows = self._standing(stack(both))
+        return super().write(batch_id, rows)
+
+    def latest(self) -> DataFrame:
+        """Each key's row from the last batch that wrote one."""
+        last = self.last_batch_id()
+        if last is None:
+            raise FileNotFoundError(f"No batch has been written to {self.folder}.")
+        return self._standing(self._rows_up_to(last))
+
+    def before(self, batch_id: int, keys: DataFrame) -> DataFrame:
+        """The rows of some keys as they stood before a batch, which must not be the first."""
+        return self._standing(lookup(self._rows_up_to(batch_id - 1), keys, self._keys, "left_semi"))
+
+    def _rows_up_to(self, last: int) -> DataFrame:
+        paths = [self._path(number) for number in range(last - last % self._period, last + 1)]
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return reader.option("basePath", self.folder).parquet(*paths)
+
+    def _standing(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self._keys, ["batch_id"]).select(rows.drop("batch_id").columns)

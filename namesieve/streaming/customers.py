@@ -1,17 +1,19 @@
 """Streaming jobs over the customer updates."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesieve.functions.keys import CUSTOMER, IDENTITY
 from namesieve.functions.text import is_filled
 from namesieve.operators.ingest import RECORD_COLUMNS, cleanse_identity
-from namesieve.operators.keyed import last_per_key, lookup, total
+from namesieve.operators.keyed import last_per_key, lookup, stack, total
 from namesieve.operators.ordering import SlicedWindow
 from namesieve.operators.reconcile import classify, percentage
 from namesieve.operators.screening import Screener
 from namesieve.operators.updates import UPDATE_ORDER, closes_customer, is_late
-from namesieve.sources.storage import materialize
+from namesieve.session import concurrently
 from namesieve.streaming.job import StreamJob
 
 CLOSED = "CLOSED"
@@ -54,7 +56,7 @@ class DailyHits(StreamJob):
         super().__init__(spark, folder)
         self._screener = screener
         self._tallies = self.table("tallies")
-        self._totals = self.table("totals")
+        self._totals = self.upsert_table("totals", self._DAY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         day = F.to_date("changed_at").alias("change_date")
@@ -80,7 +82,7 @@ class DailyHits(StreamJob):
         self._totals.write(batch_id, totals.withColumn("hit_pct", percentage("hits", "screened")))
 
     def result(self) -> DataFrame:
-        return self._totals.latest(self._DAY)
+        return self._totals.latest()
 
 
 class CustomerStatus(StreamJob):
@@ -95,7 +97,7 @@ class CustomerStatus(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, screener: Screener):
         super().__init__(spark, folder)
         self._screener = screener
-        self._status = self.table("status")
+        self._status = self.upsert_table("status", CUSTOMER)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         updates = stream.select(*CUSTOMER, *UPDATE_ORDER, "change_type", *IDENTITY)
@@ -115,68 +117,93 @@ class CustomerStatus(StreamJob):
         self._status.write(batch_id, current)
 
     def result(self) -> DataFrame:
-        return self._status.latest(CUSTOMER)
+        return self._status.latest()
 
 
 class StatusChanges(StreamJob):
     """Keeps the table `events` of the updates that change which entity a customer matches.
 
-    `history` holds the entity of every update. A late update takes its place there, which can add,
-    change or withdraw the event of the update after it. A row without a transition withdraws one.
+    A late update takes its place in its customer's timeline, which can add, change or withdraw the
+    event of the update after it. A row without a transition withdraws one.
+
+    `last` has each customer's last entity. `history` has the entity of every update and that of the
+    one before it, so a batch reads it only from the day of its own oldest change on.
     """
 
+    _UPDATE = (*CUSTOMER, *UPDATE_ORDER, "entity_id")
+
     def __init__(self, spark: SparkSession, folder: str, screener: Screener):
         super().__init__(spark, folder)
         self._screener = screener
         self._history = self.table("history")
-        self._events = self.table("events")
+        self._last = self.upsert_table("last", CUSTOMER)
+        self._events = self.upsert_table("events", ["update_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return _first_copies(stream.select(*CUSTOMER, *UPDATE_ORDER, "change_type", *IDENTITY))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        entity = F.when(~closes_customer(), F.col("match.entity_id")).alias("entity_id")
-        matched = self._screener.match(batch).select("update_id", *CUSTOMER, "changed_at", entity)
-        arrived = self._history.write(batch_id, matched)
-        self._events.write(batch_id, self._revised_events(arrived, batch_id))
-
-    def result(self) -> DataFrame:
-        return self._events.latest(["update_id"]).where(F.isnotnull("transition"))
-
-    def _disturbed_timelines(self, arrived: DataFrame) -> DataFrame:
-        """For each customer in a batch, the history from just before their earliest arrival on."""
-        history, place = self._history.read(), F.struct(*UPDATE_ORDER)
-        earliest = arrived.groupBy(*CUSTOMER).agg(F.min(place).alias("earliest"))
-        # All updates before that form one group, of which only the last is kept.
-        group = F.when(place >= F.col("earliest"), F.col("update_id")).alias("group")
-        touched = lookup(history, materialize(earliest, "arrivals"), CUSTOMER, "inner")
-        grouped = touched.select(*history.columns, group)
-        return last_per_key(grouped, [*CUSTOMER, "group"], UPDATE_ORDER)
+        entity = F.when(~closes_customer(), F.col("match.entity_id"))
+        matched = self._screener.match(batch).withColumn("entity_id", entity)
+        steps = self.scratch.hold(matched.select(*self._UPDATE), "arrived")
+        steps = steps.withColumn("held", F.lit(None).cast("struct<previous_entity_id: string>"))
+        if batch_id:
+            steps = steps.unionByName(self._surroundings(steps, batch_id), allowMissingColumns=True)
 
-    def _revised_events(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         window = SlicedWindow(CUSTOMER, UPDATE_ORDER)
-        timelines = window.slice(self._disturbed_timelines(arrived))
-        old, new = F.col("previous.entity_id"), F.col("entity_id")
-        transition = (
-            F.when(old.eqNullSafe(new), None)
-            .when(old.isNull(), "new_hit")
-            .when(new.isNull(), "cleared")
-            .otherwise("other_entity")
-        )
-        has_arrived = F.col("batch_id") == batch_id
-        follows_arrival = F.col("previous.batch_id") == batch_id
-        return (
-            window.with_previous(timelines, ["entity_id", "batch_id"], "previous")
-            .where(F.when(has_arrived, transition.isNotNull()).otherwise(follows_arrival))
+        timelines = window.slice(steps, partial(self.scratch.hold, name="timelines"))
+        old, held = F.col("previous.entity_id"), F.col("held")
+        revised = (
+            window.with_previous(timelines, ["entity_id"], "previous")
+            .where(F.isnotnull("update_id"))
+            .where(held.isNull() | ~held["previous_entity_id"].eqNullSafe(old))
             .select(
-                "update_id",
-                *CUSTOMER,
-                "changed_at",
-                transition.alias("transition"),
+                *self._UPDATE,
                 old.alias("previous_entity_id"),
-                "entity_id",
+                held.isNotNull().alias("is_revision"),
+                F.to_date("changed_at").alias("change_date"),
             )
         )
+        revised = self._history.write(batch_id, revised)
+        last = last_per_key(timelines.select(*self._UPDATE), CUSTOMER, UPDATE_ORDER)
+        writes = [
+            lambda: self._last.write(batch_id, last.select(*CUSTOMER, "entity_id")),
+            lambda: self._events.write(batch_id, _events_of(revised)),
+        ]
+        concurrently(self.spark, writes)
+
+    def result(self) -> DataFrame:
+        return self._events.latest().where(F.isnotnull("transition"))
+
+    def _surroundings(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """For each customer in a batch: the stored updates after their earliest arrival, and a row
+        without a place, which sorts first, for the entity that they had before it."""
+        place, first_day = F.struct(*UPDATE_ORDER), F.min(F.to_date("changed_at"))
+        earliest = arrived.groupBy(*CUSTOMER).agg(F.min(place).alias("earliest"))
+        is_recent = F.col("change_date") >= F.lit(arrived.select(first_day).first()[0])
+        recent = self._history.read().where(is_recent & (F.col("batch_id") < batch_id))
+        later = lookup(recent, earliest, CUSTOMER, "inner").where(place > F.col("earliest"))
+        later = self.scratch.hold(last_per_key(later, ["update_id"], ["batch_id"]), "later")
+
+        entity = F.min_by("previous_entity_id", place).alias("entity_id")
+        interrupted = later.groupBy(*CUSTOMER).agg(entity)
+        in_order = lookup(earliest, interrupted, CUSTOMER, "left_anti")
+        continued = self._last.before(batch_id, in_order)
+        stored = later.select(*self._UPDATE, F.struct("previous_entity_id").alias("held"))
+        return stored.unionByName(stack([interrupted, continued]), allowMissingColumns=True)
+
+
+def _events_of(revised: DataFrame) -> DataFrame:
+    old, new = F.col("previous_entity_id"), F.col("entity_id")
+    transition = (
+        F.when(old.eqNullSafe(new), None)
+        .when(old.isNull(), "new_hit")
+        .when(new.isNull(), "cleared")
+        .otherwise("other_entity")
+    )
+    return revised.where(transition.isNotNull() | F.col("is_revision")).select(
+        "update_id", *CUSTOMER, "changed_at", transition.alias("transition"), old, new
+    )
 
 
 class QualityMonitor(StreamJob):
@@ -189,7 +216,7 @@ class QualityMonitor(StreamJob):
     ):
         super().__init__(spark, folder)
         self._window = F.window("received_at", length, slide)
-        self._windows = self.table("windows")
+        self._windows = self.upsert_table("windows", ["window_start", "source_system"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         is_complete = closes_customer() | F.least(*map(is_filled, IDENTITY))
@@ -220,4 +247,4 @@ class QualityMonitor(StreamJob):
         self._windows.write(batch_id, batch)
 
     def result(self) -> DataFrame:
-        return self._windows.latest(["window_start", "source_system"])
+        return self._windows.latest()

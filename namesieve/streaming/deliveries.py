@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesieve.ledger import DeliveryLedger
+from namesieve.operators.ingest import FEED_LAYOUTS, Layouts
 from namesieve.operators.screening import Screener
 from namesieve.sources.tables import spread
 from namesieve.streaming.job import StreamJob
@@ -16,9 +17,16 @@ class DeliveryScreening(StreamJob):
     at `lines_path`. A large file is therefore still handled in one batch, and by many tasks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, screener: Screener, lines_path: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        screener: Screener,
+        lines_path: str,
+        layouts: Layouts = FEED_LAYOUTS,
+    ):
         super().__init__(spark, folder)
-        self.ledger = DeliveryLedger(spark, folder, screener)
+        self.ledger = DeliveryLedger(spark, folder, screener, layouts)
         self._lines_path = lines_path
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,11 +1,14 @@
 """What all streaming jobs share: a checkpoint, idempotent batch writes and a stored result."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from namesieve.sources.tables import BatchTable
+from namesieve.session import STATE_SETTINGS
+from namesieve.sources.storage import Scratch
+from namesieve.sources.tables import BatchTable, UpsertTable
 
 
 class StreamJob(ABC):
@@ -15,14 +18,18 @@ class StreamJob(ABC):
     restarted job again. Batches are stored by their number, so that loses and doubles nothing.
 
     No job sets a watermark: a change must count however late it comes, and a copy must not, however
-    long after the first. State therefore only grows, and `build_session` keeps it in RocksDB.
+    long after the first. State therefore only grows, and is kept in RocksDB unless the session
+    names another store.
     """
 
     output_mode = "append"
+    # Upsert tables are compacted every so many batches. It must not change once a job has started.
+    compaction_period = 10
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.scratch = Scratch(folder)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs inside the stream, with its state."""
@@ -38,6 +45,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, with a trigger such as `processingTime="1 minute"`."""
+        for name, value in STATE_SETTINGS.items():
+            self.spark.conf.set(name, self.spark.conf.get(name, value))
         writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
@@ -54,3 +63,7 @@ class StreamJob(ABC):
     def table(self, name: str) -> BatchTable:
         """One of the job's tables."""
         return BatchTable(self.spark, f"{self.folder}/{name}")
+
+    def upsert_table(self, name: str, keys: Sequence[str]) -> UpsertTable:
+        """One of the job's tables that has one row per key."""
+        return UpsertTable(self.spark, f"{self.folder}/{name}", keys, self.compaction_period)

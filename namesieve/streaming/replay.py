@@ -1,28 +1,49 @@
-"""Replay a stored table as a stream, to rebuild a streaming job's result from its history."""
+"""Follow a stored table as a stream: first its history, then at each start what it has gained."""
 
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from namesieve.sources.tables import TableStore
+from namesieve.sources.tables import BatchTable
 
-_LANDING = "landing"
+_ORIGIN = "_origin"
 
 
 def replay(table: DataFrame, arrival: Sequence[str], folder: str, batches: int = 2) -> DataFrame:
-    """The table as a file stream, cut by ranges of `arrival` and read in about so many batches.
+    """A Parquet table as a file stream whose new rows are read in about so many batches.
 
-    The files are laid down once, as the table `landing` in `folder`, so a restarted job finds the
-    same ones. They are read in no fixed order, which none of the jobs minds.
+    Each call lands the rows that no earlier one has, cut by ranges of `arrival`, in the table
+    `landing` in `folder`. Landed files never change, so a restarted job finds those that its
+    checkpoint names. They are read in no fixed order, which none of the jobs minds.
     """
-    spark, schema = table.sparkSession, table.schema
-    store = TableStore(spark, folder)
-    try:
-        landed = store.read(_LANDING, schema)
-    except FileNotFoundError:
-        files = max(batches, spark.sparkContext.defaultParallelism, len(table.inputFiles()))
-        landed = store.replace(_LANDING, table.repartitionByRange(files, *arrival))
-    per_batch = math.ceil(len(landed.inputFiles()) / batches)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
-    return reader.parquet(store.location(_LANDING))
+    spark, landing = table.sparkSession, BatchTable(table.sparkSession, f"{folder}/landing")
+    file = (f"_metadata.file_{part}" for part in ("path", "size", "modification_time"))
+    rows, last = table.withColumn(_ORIGIN, F.xxhash64(*file)), landing.last_batch_id()
+    if last is not None:
+        rows = _not_landed(rows, landing.read().drop("batch_id"))
+    files = max(batches, spark.sparkContext.defaultParallelism, len(table.inputFiles()))
+    if last is None or not rows.isEmpty():
+        number = 0 if last is None else last + 1
+        files = len(landing.write(number, rows.repartitionByRange(files, *arrival)).inputFiles())
+    options = {"maxFilesPerTrigger": math.ceil(files / batches), "recursiveFileLookup": True}
+    return spark.readStream.schema(table.schema).options(**options).parquet(landing.folder)
+
+
+def _not_landed(rows: DataFrame, landed: DataFrame) -> DataFrame:
+    """The rows of new files, less those that were landed from files which are gone.
+
+    A table that only gains files needs no more than that. If it was rewritten or compacted, its old
+    rows are told from its new ones by their values, repeats counted.
+    """
+
+    def of_other_files(some: DataFrame, others: DataFrame) -> DataFrame:
+        return some.join(others.select(_ORIGIN).distinct(), _ORIGIN, "left_anti")
+
+    added, moved = of_other_files(rows, landed), of_other_files(landed, rows)
+    if moved.isEmpty():
+        return added
+    new = added.drop(_ORIGIN).exceptAll(moved.drop(_ORIGIN))
+    # Their files are landed only in part, and so have to be compared again at the next start.
+    return new.withColumn(_ORIGIN, F.lit(None).cast("bigint"))

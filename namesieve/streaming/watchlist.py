@@ -1,20 +1,24 @@
 """The streaming job over the watchlist changes."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namesieve.functions.keys import CUSTOMER, IDENTITY
-from namesieve.operators.screening import Screener
+from namesieve.functions.keys import CUSTOMER, MATCH_KEYS
+from namesieve.operators.keyed import lookup
+from namesieve.operators.screening import Screener, with_match_keys
 from namesieve.operators.updates import ENTRY_COLUMNS, delists_entry
 from namesieve.rules import STANDARD_RULES, MatchRules
+from namesieve.sources.tables import spread
 from namesieve.streaming.job import StreamJob
 
 
 class WatchlistAlerts(StreamJob):
     """Checks each new or amended entry against all customers, and appends to the table `alerts`.
 
-    The entries of a batch, kept in `entries`, form a list of their own, so the customers are read
-    once per batch and only their alerts are shuffled.
+    The customers are keyed once per start. The entries of a batch, kept in `entries`, form a list
+    of their own that only the distinct identities meet, and customers are joined back for hits.
     """
 
     def __init__(
@@ -25,7 +29,10 @@ class WatchlistAlerts(StreamJob):
         rules: MatchRules = STANDARD_RULES,
     ):
         super().__init__(spark, folder)
-        self._customers = customers.select(*CUSTOMER, *IDENTITY)
+        holders = with_match_keys(customers).groupBy(*MATCH_KEYS, *CUSTOMER).count()
+        self._holders = self.scratch.hold(holders, "holders")
+        identities = self._holders.select(*MATCH_KEYS).distinct()
+        self._identities = spread(self.scratch.hold(identities, "identities"))
         self._rules = rules
         self._entries = self.table("entries")
         self._alerts = self.table("alerts")
@@ -35,11 +42,14 @@ class WatchlistAlerts(StreamJob):
         return entries.dropDuplicates(["change_id"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with closing(Screener(self._entries.write(batch_id, batch), self._rules)) as screener:
+            pairs = screener.pairs_of_keyed(self._identities)
+            found = pairs.select(*MATCH_KEYS, "pair.change_id", "pair.entity_id", "pair.pair_score")
+            hits = self.scratch.hold(found, "hits")
         alerts = (
-            Screener(self._entries.write(batch_id, batch), self._rules)
-            .pairs(self._customers)
-            .groupBy("pair.change_id", *CUSTOMER, "pair.entity_id")
-            .agg(F.count("*").alias("record_count"), F.max("pair.pair_score").alias("best_score"))
+            lookup(self._holders, hits, MATCH_KEYS, "inner")
+            .groupBy("change_id", *CUSTOMER, "entity_id")
+            .agg(F.sum("count").alias("record_count"), F.max("pair_score").alias("best_score"))
         )
         self._alerts.write(batch_id, alerts)
 

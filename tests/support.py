@@ -1,12 +1,14 @@
 """Helpers for comparing results."""
 
 import math
+import random
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 
 def run_sql(data_dir, sql):
@@ -72,3 +74,23 @@ def spark_settings(spark, settings):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class GrowingFolder:
+    """A data folder in which one table gets its rows in two parts, in a random order."""
+
+    def __init__(self, source, folder, table):
+        self.path, self._table = str(folder), folder / f"{table}.parquet"
+        self._table.mkdir(parents=True)
+        for other in Path(source).glob("*.parquet"):
+            if other.stem != table:
+                (folder / other.name).symlink_to(other)
+        rows = pq.read_table(f"{source}/{table}.parquet")
+        self._rows = rows.take(random.Random(4).sample(range(len(rows)), len(rows)))
+        pq.write_table(self._rows[: len(rows) // 2], self._table / "first.parquet")
+
+    def add_a_file(self):
+        pq.write_table(self._rows[len(self._rows) // 2 :], self._table / "second.parquet")
+
+    def rewrite_the_file(self):
+        pq.write_table(self._rows, self._table / "first.parquet")

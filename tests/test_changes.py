@@ -5,9 +5,9 @@ import pytest
 from namesieve import Screener
 from namesieve.operators import rescreening, updates
 from namesieve.plans import changes, changes_sql
-from namesieve.plans.catalog import JOBS
+from namesieve.plans.catalog import JOBS, result_sql
 from namesieve.sources.tables import read_table
-from tests.support import assert_same_rows, bag, run_sql
+from tests.support import GrowingFolder, assert_same_rows, bag, run_sql
 
 
 def test_applying_updates_again_changes_nothing(spark, odd_dir):
@@ -46,3 +46,26 @@ def test_a_backfill_redoes_unfinished_dates_and_leaves_finished_ones(spark, odd_
     totals = changes.backfill_reports(spark, odd_dir, str(tmp_path))
     assert_same_rows(totals.toArrow(), run_sql(odd_dir, changes_sql.BACKFILL_REPORTS))
     assert sorted((tmp_path / "recon_report_20220101_000000").iterdir()) == finished
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("merge_feed_updates", "feed_updates"),
+        ("rescreen_changed_customers", "feed_updates"),
+        ("merge_watchlist_updates", "watchlist_updates"),
+        ("rescreen_after_list_changes", "watchlist_updates"),
+    ],
+)
+def test_a_later_call_merges_only_what_is_newer(spark, odd_dir, tmp_path, monkeypatch, name, table):
+    data = GrowingFolder(odd_dir, tmp_path / "data", table)
+    JOBS[name](spark, data.path, f"{tmp_path}/job")
+    data.add_a_file()
+    (tmp_path / "data" / f"{table}.parquet" / "first.parquet").unlink()
+    for whole_book in ("read_customers", "read_matches"):
+        monkeypatch.delattr(changes, whole_book)
+
+    for _ in range(2):
+        result = JOBS[name](spark, data.path, f"{tmp_path}/job")
+        assert_same_rows(result.toArrow(), run_sql(odd_dir, result_sql(name)))
+    assert len(list(tmp_path.glob("job/*/version=*"))) == 3

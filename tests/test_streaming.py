@@ -1,20 +1,25 @@
 """Streams end in the same result whatever the order, the batches and the stops on the way."""
 
 import random
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Broadcast
 from pyspark.errors import StreamingQueryException
 
 from namesieve import Screener
 from namesieve.plans import streams, streams_sql
+from namesieve.plans.catalog import JOBS, result_sql
 from namesieve.plans.inputs import read_customers
+from namesieve.session import STATE_SETTINGS
 from namesieve.sources.tables import read_table
 from namesieve.streaming import customers
 from namesieve.streaming.deliveries import DeliveryScreening
 from namesieve.streaming.replay import replay
 from namesieve.streaming.watchlist import WatchlistAlerts
-from tests.support import assert_same_rows, bag, run_sql
+from tests import made_up
+from tests.support import GrowingFolder, assert_same_rows, bag, run_sql
 
 STREAMS = {
     customers.UpdateScreening: ("feed_updates", streams_sql.STREAM_SCREENING),
@@ -92,3 +97,57 @@ def test_a_replay_takes_several_batches_and_is_not_repeated(spark, odd_dir, tmp_
     counts = [streams.stream_screening(spark, odd_dir, str(tmp_path)).count() for _ in range(2)]
     assert counts[0] == counts[1]
     assert len(list((tmp_path / "screened").glob("batch_id=*"))) > 1
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
+def test_a_restarted_job_reads_the_files_that_its_table_has_gained(spark, odd_dir, tmp_path, name):
+    table = next(table for table, sql in STREAMS.values() if sql == result_sql(name))
+    data = GrowingFolder(odd_dir, tmp_path / "data", table)
+    JOBS[name](spark, data.path, f"{tmp_path}/job")
+    data.add_a_file()
+    result = JOBS[name](spark, data.path, f"{tmp_path}/job")
+    assert_same_rows(result.toArrow(), run_sql(odd_dir, result_sql(name)))
+
+
+def test_a_rewritten_table_loses_and_doubles_no_message(spark, odd_dir, tmp_path):
+    data = GrowingFolder(odd_dir, tmp_path / "data", "feed_updates")
+    for _ in range(3):
+        result = streams.stream_quality_monitor(spark, data.path, f"{tmp_path}/job")
+        data.rewrite_the_file()
+    assert_same_rows(result.toArrow(), run_sql(odd_dir, streams_sql.STREAM_QUALITY_MONITOR))
+
+
+def test_any_session_keeps_state_on_disk_and_frees_each_list(spark, odd_dir, tmp_path, monkeypatch):
+    plain, freed, destroy = spark.newSession(), [], Broadcast.destroy
+    for name in STATE_SETTINGS:
+        plain.conf.unset(name)
+    monkeypatch.setattr(Broadcast, "destroy", lambda shared: freed.append(destroy(shared)))
+    streams.stream_watchlist_alerts(plain, odd_dir, str(tmp_path))
+    assert list(tmp_path.glob("checkpoint/state/**/*.changelog"))
+    assert len(freed) == len(list(tmp_path.glob("alerts/batch_id=*"))) > 1
+
+
+def test_the_rows_read_per_batch_do_not_grow_with_history(spark, odd_dir, tmp_path):
+    job = new_job(customers.StatusChanges, spark, odd_dir, f"{tmp_path}/job")
+    context, period = spark.sparkContext._jsc.sc(), job.compaction_period
+    tracker = spark.sparkContext.statusTracker()
+
+    def rows_read_by(day):
+        moment = datetime(2024, 1, 1) + timedelta(days=day)
+        person = ("CHANGE", ["Mae Tora", "Nobody"][day % 2], None, None, None, None)
+        # Every tenth update is a day and a half late.
+        times = [moment - timedelta(hours=36 * (n % 10 == 0)) for n in range(50)]
+        rows = [(50 * day + n, "cards", str(n), *person, at, moment) for n, at in enumerate(times)]
+        folder = made_up.write_tables(tmp_path / str(day), feed_updates=rows)
+        spark.sparkContext.setJobGroup(f"{tmp_path}/{day}", "one batch")
+        job.write_batch(read_table(spark, folder, "feed_updates"), day)
+        context.clearJobGroup()
+        context.listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(f"{tmp_path}/{day}"))
+        stages = {n for each in jobs for n in each.stageIds if tracker.getStageInfo(n)}
+        return sum(context.statusStore().lastStageAttempt(n).inputRecords() for n in stages)
+
+    read = [rows_read_by(day) for day in range(period + 6)]
+    assert 0 < read[-1] <= read[-1 - period] and read[-2] <= read[-2 - period]
+    assert job.result().count() == 50 * len(read)
+    assert len(list(tmp_path.glob("job/scratch-*/*"))) == 3

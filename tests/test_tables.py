@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from namesieve.plans import quality
 from namesieve.plans.inputs import read_customers
 from namesieve.sources.storage import shared_folder
-from namesieve.sources.tables import BatchTable, TableStore, spread
+from namesieve.sources.tables import TableStore, UpsertTable, spread
 from tests import made_up
 from tests.support import bag, rows_of, spark_settings
 
@@ -46,7 +46,7 @@ def test_batches_count_once_and_only_when_complete(spark, tmp_path):
     def batch(*rows):
         return made_up.frame(spark, "key value", rows)
 
-    table = BatchTable(spark, str(tmp_path))
+    table = UpsertTable(spark, str(tmp_path), ["key"], period=10)
     table.write(0, batch(("a", "old"), ("b", "old")))
     table.write(1, batch(("a", "new")))
     table.write(1, batch(("a", "new")))
@@ -54,9 +54,20 @@ def test_batches_count_once_and_only_when_complete(spark, tmp_path):
     stopped.mkdir()
     (stopped / "part-0.parquet").write_text("half a file")
 
-    reopened = BatchTable(spark, str(tmp_path))
+    reopened = UpsertTable(spark, str(tmp_path), ["key"], period=10)
     assert reopened.read().count() == 3
-    assert dict(rows_of(reopened.latest(["key"]))) == {"a": "new", "b": "old"}
+    assert dict(rows_of(reopened.latest())) == {"a": "new", "b": "old"}
+
+
+def test_an_upsert_table_is_read_from_its_last_compaction(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["key"], period=3)
+    for batch_id in [0, 1, 2, 3, 3, 4, 5, 6, 7]:
+        rows = [("every", batch_id), (f"only {batch_id}", batch_id)]
+        table.write(batch_id, made_up.frame(spark, "key value:int", rows))
+    assert dict(rows_of(table.latest())) == {"every": 7, **{f"only {n}": n for n in range(8)}}
+    read = {Path(file).parent.name for file in table.latest().inputFiles()}
+    assert read == {"batch_id=6", "batch_id=7"}
+    assert rows_of(table.before(6, made_up.frame(spark, "key", [("every",)]))) == [("every", 5)]
 
 
 def test_only_a_table_of_few_files_is_spread(spark, tmp_path):
