@@ -8,8 +8,10 @@ from datetime import datetime
 
 from namesieve.plans.catalog import JOBS
 from namesieve.rules import STANDARD_RULES, MatchRules
-from namesieve.run import run_screening
+from namesieve.run import ScreeningRun, run_screening
 from namesieve.session import build_session
+from namesieve.settings import load_settings, run_from_settings
+from namesieve.sources.reports import PUBLISH_PREFIX
 from namesieve.sources.staging import Source
 
 
@@ -32,11 +34,17 @@ def _parser() -> argparse.ArgumentParser:
     screen.add_argument("--format", default="csv", help="csv, parquet, orc, json or table")
     screen.add_argument("--output", required=True, help="folder for the tables and the report")
     screen.add_argument("--publish-to", help="shared location to copy the report to")
+    screen.add_argument("--publish-prefix", default=PUBLISH_PREFIX, help="folder below that")
+    screen.add_argument("--ordered", action="store_true", help="sort the report stably")
     screen.add_argument("--threshold", type=int, default=STANDARD_RULES.threshold)
     screen.add_argument("--ignore-dob", action="store_true", help="no boost for the birth date")
     screen.add_argument("--ignore-nationality", action="store_true", help="nor for nationality")
     screen.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time; by default now")
 
+    run = commands.add_parser("run", help="run a screening that a settings file describes")
+    run.set_defaults(command=_run)
+    run.add_argument("settings", help="TOML or JSON file with each source's format and columns")
+
     job = commands.add_parser("job", help="run a ready-made job over a folder of Parquet tables")
     job.set_defaults(command=_job)
     job.add_argument("name", choices=JOBS, metavar="NAME")
@@ -62,11 +70,21 @@ def _screen(arguments: argparse.Namespace) -> None:
         Source(arguments.watchlist, arguments.format),
         arguments.output,
         publish_to=arguments.publish_to,
+        publish_prefix=arguments.publish_prefix,
+        ordered=arguments.ordered,
         rules=MatchRules(
             arguments.threshold, not arguments.ignore_dob, not arguments.ignore_nationality
         ),
         run_time=arguments.run_time,
     )
+    _conclude(run)
+
+
+def _run(arguments: argparse.Namespace) -> None:
+    _conclude(run_from_settings(build_session(), load_settings(arguments.settings)))
+
+
+def _conclude(run: ScreeningRun) -> None:
     run.log_summary()
     print(run.publication.path if run.publication else run.report_path)
 

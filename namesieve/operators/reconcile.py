@@ -76,12 +76,23 @@ def report_checksums() -> list[Column]:
     ]
 
 
+def tally(labelled: DataFrame) -> DataFrame:
+    """The number of `records` per status, source and category, from which all summaries follow."""
+    groups = labelled.groupBy("screening_status", "source_system", "category")
+    return groups.agg(F.count("*").alias("records"))
+
+
+def _records(labelled: DataFrame) -> Column:
+    return F.col("records") if "records" in labelled.columns else F.lit(1)
+
+
 def status_totals(labelled: DataFrame) -> DataFrame:
-    """One row: the numbers of records, hits and non-hits, and their percentages."""
+    """One row from records or their `tally`: records, hits, non-hits, and their percentages."""
+    records = _records(labelled)
     counts = labelled.agg(
-        F.count("*").alias("total"),
-        F.count_if(is_hit()).alias("hits"),
-        F.count_if(~is_hit()).alias("no_hits"),
+        total(records).alias("total"),
+        total(F.when(is_hit(), records)).alias("hits"),
+        total(F.when(~is_hit(), records)).alias("no_hits"),
     )
     return counts.withColumns(
         {"hit_pct": percentage("hits", "total"), "no_hit_pct": percentage("no_hits", "total")}
@@ -91,4 +102,4 @@ def status_totals(labelled: DataFrame) -> DataFrame:
 def hits_by(labelled: DataFrame, column: str) -> DataFrame:
     """The `hit_count` of each value of a column that has hits. Null values are left out."""
     hits = labelled.where(is_hit() & F.col(column).isNotNull())
-    return hits.groupBy(column).agg(F.count("*").alias("hit_count"))
+    return hits.groupBy(column).agg(total(_records(labelled)).alias("hit_count"))

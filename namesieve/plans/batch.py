@@ -1,5 +1,6 @@
 """The batch run and its stages: staging, screening, the report and its summaries."""
 
+import uuid
 from datetime import datetime
 from functools import partial
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from namesieve.operators.ingest import FEED_LAYOUTS, unify
 from namesieve.operators.keyed import one_row, stack, total
+from namesieve.operators.ordering import with_row_number
 from namesieve.operators.reconcile import hits_by, report_checksums, status_totals
 from namesieve.plans.inputs import (
     RUN_TIME,
@@ -19,7 +21,8 @@ from namesieve.plans.inputs import (
 from namesieve.rules import STANDARD_RULES, MatchRules
 from namesieve.run import ScreeningRun, run_screening, store_by_status
 from namesieve.session import concurrently
-from namesieve.sources.csv_files import read_csv_records, write_csv
+from namesieve.settings import run_from_settings
+from namesieve.sources.csv_files import PLACE, read_csv_records, write_crlf_csv, write_csv
 from namesieve.sources.reports import publish_report, read_report, report_name, write_report
 from namesieve.sources.staging import WATCHLIST, Source, stage_sources
 from namesieve.sources.storage import new_folder
@@ -50,6 +53,50 @@ def screening_report(
     return run.report()
 
 
+def configured_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Screen four sources of four formats from settings alone, and number the published records."""
+    folder = work_dir or new_folder(spark, "configured-run")
+    deliveries = {"lines": f"{data_dir}/feed_lines.parquet", "feed": "auto_loan"}
+    settings = {
+        "feeds": {
+            **_exported_feeds(spark, data_dir),
+            "auto_loan": {
+                "location": f"{data_dir}/feed_files.parquet",
+                "format": "deliveries",
+                "options": deliveries,
+                "columns": {"address": "address", "amount": "loan_amount"},
+            },
+        },
+        "watchlist": {"location": f"{data_dir}/{WATCHLIST}.parquet", "format": "parquet"},
+        "output": folder,
+        "run_time": RUN_TIME,
+        "ordered": True,
+        "publish_to": f"{folder}/published",
+        "publish_prefix": "compliance/daily",
+    }
+    publication = run_from_settings(spark, settings).publication
+    records = with_row_number(read_csv_records(spark, publication.path), [PLACE], "position")
+    object_key = F.lit(publication.object_key).cast("string").alias("object_key")
+    return records.select("position", object_key, "csv_record")
+
+
+def _exported_feeds(spark: SparkSession, data_dir: str) -> dict[str, dict]:
+    """Lay each feed out as its source system delivers it, and return the settings that read it."""
+    exports, table = new_folder(spark, "exports"), f"credit_card_{uuid.uuid4().hex}"
+    loans, students, cards = read_feeds(spark, data_dir).values()
+    writes = [
+        lambda: write_crlf_csv(loans, f"{exports}/loans", sep=";"),
+        lambda: students.write.json(f"{exports}/students"),
+        lambda: cards.write.saveAsTable(table, format="parquet", path=f"{exports}/cards"),
+    ]
+    concurrently(spark, writes)
+    return {
+        "housing_loan": {"location": f"{exports}/loans", "format": "csv", "options": {"sep": ";"}},
+        "student_loan": {"location": f"{exports}/students", "format": "json"},
+        "credit_card": {"location": table, "format": "table"},
+    }
+
+
 def stage_row_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Count the rows after each stage of a run, to show that none was lost or doubled."""
     folder = work_dir or new_folder(spark, "control-totals")

@@ -1,7 +1,9 @@
 """The results of the jobs in `batch`, in DuckDB SQL."""
 
+from namesieve.plans.deliveries_sql import CSV_SCAN, DELIVERY_RECONCILIATION
 from namesieve.plans.inputs_sql import (
     CUSTOMERS,
+    FEED_ROWS,
     FEEDS,
     HITS,
     MATCH,
@@ -10,6 +12,8 @@ from namesieve.plans.inputs_sql import (
     SCREENED,
     STAMP,
     STATUS,
+    cleansed,
+    screened,
 )
 
 UNIFY_SOURCES = f"SELECT {RECORD}, address FROM {CUSTOMERS}"
@@ -20,15 +24,31 @@ RECONCILE_SCREENING = f"SELECT *, {STATUS} AS screening_status, {STAMP} FROM ({S
 
 SCREENING_REPORT = f"SELECT {REPORT} FROM {SCREENED}"
 
-REPORT_CSV_EXPORT = rf"""
-SELECT 'recon_report_20240201_000000' AS report_name,
+_CSV_RECORD = rf"""
     array_to_string(list_transform(
         [{RECORD}, screening_status, matched_entity_name, match_score::VARCHAR, category,
             if(dob_match, 'True', 'False'), if(nationality_match, 'True', 'False'),
             recon_timestamp],
         lambda field: if(regexp_matches(field, '[,"\r\n]'),
-            '"' || replace(field, '"', '""') || '"', coalesce(field, ''))), ',') AS csv_record
-FROM ({SCREENING_REPORT})"""
+            '"' || replace(field, '"', '""') || '"', coalesce(field, ''))), ',') AS csv_record"""
+
+REPORT_CSV_EXPORT = f"""
+SELECT 'recon_report_20240201_000000' AS report_name, {_CSV_RECORD} FROM ({SCREENING_REPORT})"""
+
+_FOUR_FEEDS = f"""(SELECT {RECORD} FROM {FEED_ROWS} WHERE source_system <> 'housing_loan'
+    UNION ALL SELECT nullif(customer_id, ''), 'housing_loan', nullif(full_name, ''),
+        nullif(dob, ''), nullif(nationality, '') FROM housing_loan
+    UNION ALL SELECT customer_id, feed, full_name, dob, nationality FROM ({CSV_SCAN})
+    WHERE feed = 'auto_loan' AND status = 'ok'
+        AND file_id IN (SELECT file_id FROM ({DELIVERY_RECONCILIATION}) WHERE NOT superseded))"""
+
+CONFIGURED_RUN = f"""
+WITH records AS {cleansed(_FOUR_FEEDS)}
+SELECT row_number() OVER (ORDER BY list_position({[*FEEDS, "auto_loan"]}, source_system),
+        coalesce(customer_id, ''), coalesce(full_name, ''), coalesce(dob, ''),
+        coalesce(nationality, ''), csv_record) AS position,
+    'compliance/daily/recon_report_20240201_000000' AS object_key, csv_record
+FROM (SELECT *, {_CSV_RECORD} FROM (SELECT {REPORT} FROM {screened("records")}))"""
 
 STAGE_FEEDS = """
 WITH cells AS (

@@ -5,19 +5,21 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesieve.functions.dates import start_of
-from namesieve.operators.ingest import FEED_LAYOUTS, FeedLayout, normalize_feed, unify
+from namesieve.operators.ingest import FEED_LAYOUTS, Layouts, normalize_feed, unify
 from namesieve.operators.keyed import stack
-from namesieve.operators.reconcile import hits_by, reconcile, report_rows, status_totals
+from namesieve.operators.reconcile import hits_by, reconcile, report_rows, status_totals, tally
 from namesieve.operators.rescreening import listed_by, rescreen_against_subset
 from namesieve.operators.screening import Screener, matched_rows
 from namesieve.rules import STANDARD_RULES, MatchRules
 from namesieve.session import concurrently
 from namesieve.sources.reports import (
+    PUBLISH_PREFIX,
     Publication,
     publish_report,
     read_report,
@@ -39,9 +41,10 @@ class ScreeningRun:
 
     feeds: Mapping[str, DataFrame]
     skipped_feeds: tuple[str, ...]
-    layouts: Mapping[str, FeedLayout]
+    layouts: Layouts
     watchlist: DataFrame
     reconciled: DataFrame
+    summary: DataFrame
     report_path: str
     publication: Publication | None
 
@@ -51,25 +54,27 @@ class ScreeningRun:
 
     def totals(self) -> DataFrame:
         """Records, hits, non-hits and their percentages."""
-        return status_totals(self.reconciled)
+        return status_totals(self.summary)
 
     def hits_by_source(self) -> DataFrame:
         """Hits per source system."""
-        return hits_by(self.reconciled, "source_system")
+        return hits_by(self.summary, "source_system")
 
     def hits_by_category(self) -> DataFrame:
         """Hits per watchlist category."""
-        return hits_by(self.reconciled, "category")
+        return hits_by(self.summary, "category")
 
     def log_summary(self) -> None:
-        """Log the totals, and the sources and categories with the most hits."""
-        summaries = [self.totals()] + [
-            hits.orderBy(F.desc("hit_count")).limit(_LOGGED_GROUPS)
-            for hits in (self.hits_by_source(), self.hits_by_category())
-        ]
-        for rows in concurrently(self.reconciled.sparkSession, [s.collect for s in summaries]):
-            for row in rows:
-                log.info(", ".join(f"{name}={value}" for name, value in row.asDict().items()))
+        """Log the totals and the largest groups. The table `summary` has all of them."""
+        groups = [self.hits_by_source(), self.hits_by_category()]
+        largest = [hits.orderBy(F.desc("hit_count")).limit(_LOGGED_GROUPS) for hits in groups]
+        steps = [summary.collect for summary in (self.totals(), *largest)]
+        totals, *shown = concurrently(self.summary.sparkSession, steps)
+        for row in chain(totals, *shown):
+            log.info(", ".join(f"{name}={value}" for name, value in row.asDict().items()))
+        for hits, rows in zip(groups, shown, strict=True):
+            if len(rows) == _LOGGED_GROUPS and (more := hits.count() - len(rows)):
+                log.info("%d more values of %s are in the table summary", more, hits.columns[0])
 
     def control_totals(self) -> DataFrame:
         """The row count of each stage's own output, to show that none lost or doubled a record."""
@@ -103,31 +108,41 @@ def run_screening(
     output_dir: str,
     *,
     publish_to: str | None = None,
+    publish_prefix: str = PUBLISH_PREFIX,
+    ordered: bool = False,
     rules: MatchRules = STANDARD_RULES,
     run_time: datetime | None = None,
-    layouts: Mapping[str, FeedLayout] = FEED_LAYOUTS,
+    layouts: Layouts = FEED_LAYOUTS,
 ) -> ScreeningRun:
     """Stage the sources, screen and label every record, then write and publish the report.
 
-    `output_dir` gets the staged and reconciled tables under `tables`, and one report per run time.
+    `output_dir` gets the staged tables, `reconciled` and `summary` under `tables`, and one report
+    per run time. An `ordered` report lists the feeds in their given order; see `write_report`.
     A run that stopped is repaired by running it again with the same `run_time`, by default now.
     """
     run_time = run_time or datetime.now(timezone.utc)
     store = TableStore(spark, f"{output_dir}/tables")
-    staged = stage_sources(store, feeds, watchlist)
+    staged = stage_sources(store, feeds, watchlist, layouts)
     entries = staged.pop(WATCHLIST)
 
     customers = unify({name: spread(feed) for name, feed in staged.items()}, layouts)
     screened = Screener(entries, rules).screen(customers)
     reconciled = store_by_status(store, reconcile(screened, rules.threshold, run_time))
-    path = write_report(reconciled, output_dir, run_time)
-    publication = publish_report(spark, output_dir, run_time, publish_to) if publish_to else None
+
+    def report() -> tuple[str, Publication | None]:
+        path = write_report(reconciled, output_dir, run_time, list(feeds) if ordered else ())
+        where = (output_dir, run_time, publish_to, publish_prefix)
+        return path, publish_report(spark, *where, keep_order=ordered) if publish_to else None
+
+    steps = [report, lambda: store.replace("summary", tally(reconciled))]
+    (path, publication), summary = concurrently(spark, steps)
     return ScreeningRun(
         feeds=staged,
         skipped_feeds=tuple(name for name in feeds if name not in staged or name not in layouts),
         layouts=layouts,
         watchlist=entries,
         reconciled=reconciled,
+        summary=summary,
         report_path=path,
         publication=publication,
     )

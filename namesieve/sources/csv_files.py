@@ -1,23 +1,33 @@
-"""CSV files with a header, in the RFC 4180 form that the source systems and report readers use."""
+"""CSV files with a header, in the RFC 4180 form that the source systems and report readers use.
 
-from collections.abc import Mapping
+Spark's own reader needs a whole file in one task once fields may hold line breaks, and changes the
+line breaks inside quotes. Here a file is read as lines, by as many tasks as it has splits. A line
+continues its record if an odd number of quotes came before it, so one count of quotes per split is
+all that the tasks need to know of each other.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+from collections.abc import Iterator, Mapping
+from itertools import groupby
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from namesieve.functions.scoring import computed_once
 from namesieve.sources.storage import MARK_WHEN_COMPLETE
 
-# A file whose fields may hold line breaks cannot be split, so files are kept to this many records.
 RECORDS_PER_FILE = 500_000
+# A column that sorts records as they lie in the files, these taken in name order.
+PLACE = "_place"
 
-_READ_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "enforceSchema": "false",
-    "mode": "FAILFAST",
-}
+_BYTE_ORDER_MARK = "\ufeff"
+_LINE_BITS = 33
+_READ_OPTIONS = {"quote": '"', "escape": '"', "sep": ",", "mode": "FAILFAST"}
 _WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -32,6 +42,12 @@ _WRITE_OPTIONS = {
 }
 
 
+class _Split(NamedTuple):
+    number: int
+    first_of_file: int
+    starts_quoted: bool
+
+
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the rows as a folder of CSV files.
 
@@ -40,29 +56,152 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     rows.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
 
 
+def write_crlf_csv(rows: DataFrame, path: str, sep: str = ",") -> None:
+    """Like `write_csv`, but with CRLF record ends, which Spark's writer would put in values too."""
+    record = record_text(rows.columns, sep)
+    header = F.when(_line_in_task() == 0, sep.join(rows.columns))
+    rows.select(F.concat_ws("\r\n", header, record)).write.text(path, lineSep="\r\n")
+
+
+def record_text(columns: list[str], sep: str = ",") -> Column:
+    """The text that these columns are written as."""
+
+    def field(name: str) -> Column:
+        text = F.coalesce(F.col(name).cast("string"), F.lit(""))
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(r'["\r\n]') | text.contains(sep), quoted).otherwise(text)
+
+    return F.concat_ws(sep, *map(field, columns))
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     types: Mapping[str, DataType] | None = None,
     options: Mapping[str, str] | None = None,
+    *,
+    with_place: bool = False,
 ) -> DataFrame:
     """Read CSV files that share one header. Columns without a declared type are text.
 
-    No type is guessed, so 'NA' and leading zeros survive, and only an empty field is null. A broken
-    record or a file with another header fails the read.
+    No type is guessed, so 'NA' and leading zeros survive, and only an empty field is null. Records
+    may end in LF or CRLF, and quoted text is kept exactly. `options` are those of Spark's reader,
+    such as `sep` or an `encoding` that extends ASCII. A broken record, a quote that is never closed
+    or a file with another header fails the read. Files without a header have the typed columns.
     """
     settings = {**_READ_OPTIONS, **(options or {})}
-    names = spark.read.options(**settings).csv(path).columns
-    fields = [StructField(name, (types or {}).get(name, StringType())) for name in names]
-    return spark.read.options(**settings).csv(path, schema=StructType(fields))
+    settings["sep"] = settings.pop("delimiter", settings["sep"])
+    header, records = _read_records(spark, path, settings["quote"], settings.pop("encoding", None))
+    names = next(csv.reader([header], delimiter=settings["sep"], quotechar=settings["quote"]))
+    types = types or {}
+    names = names or list(types)
+    schema = StructType([StructField(name, types.get(name, StringType())) for name in names])
+    if not schema:
+        return records.select([PLACE] * with_place)
+    fields = computed_once(F.from_csv("csv_record", schema.toDDL(), settings))
+    return records.withColumn("fields", fields).select("fields.*", *[PLACE] * with_place)
 
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The exact text, as `csv_record`, of each record that `write_csv` wrote."""
-    records = F.regexp_extract_all("value", F.lit(r'(?:[^"\n]++|"[^"]*+")++'), 0)
+    """The exact text, as `csv_record`, and the `_place` of each record below the headers."""
+    return _read_records(spark, path, '"', None)[1]
+
+
+def _read_records(
+    spark: SparkSession, path: str, quote: str, encoding: str | None
+) -> tuple[str, DataFrame]:
+    line = F.decode(F.col("value").cast("binary"), encoding) if encoding else F.col("value")
+    file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    lines = spark.read.text(path, lineSep="\n").select(
+        file.alias("file"),
+        start.alias("start"),
+        F.xxhash64(file, start).alias("split"),
+        line.alias("line"),
+    )
+    header, splits = _survey(lines, quote)
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, runs in groupby(_runs_of_one_split(batches), lambda run: run["split"][0].as_py()):
+            yield from _assemble((run["line"] for run in runs), splits[key], header, quote)
+
+    schema = f"{PLACE} bigint, csv_record string, begins boolean, ends boolean, file bigint"
+    parts = lines.select("split", "line").mapInArrow(assemble, schema)
+    records = parts.where("begins AND ends").select(PLACE, "csv_record")
+    if any(split.starts_quoted for split in splits.values()):
+        records = records.union(_rejoined(parts.where("NOT (begins AND ends)")))
+    text = F.col("csv_record")
+    bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return header, records.where(~text.isin("", "\r")).withColumn("csv_record", bare)
+
+
+def _line_in_task() -> Column:
+    return F.monotonically_increasing_id() % 2**_LINE_BITS
+
+
+def _survey(lines: DataFrame, quote: str) -> tuple[str, dict[int, _Split]]:
+    """The header, and how each split starts. Like Spark's own plan, this has one item per split."""
+    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(quote)))
+    counted = lines.groupBy("file", "start", "split").agg(F.sum(quotes)).collect()
+    splits = {}
+    for file, rows in groupby(sorted(counted), lambda row: row.file):
+        first, is_quoted = len(splits), False
+        for *_, split, count in rows:
+            splits[split] = _Split(len(splits), first, is_quoted)
+            is_quoted ^= bool(count % 2)
+        if is_quoted:
+            raise ValueError(f"A quote is never closed in {file}.")
+    top = lines.where("start = 0").first()
+    return _as_header(top.line) if top else "", splits
+
+
+def _as_header(line: str) -> str:
+    return line.removeprefix(_BYTE_ORDER_MARK).removesuffix("\r")
+
+
+def _runs_of_one_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cuts = np.flatnonzero(np.diff(batch["split"].to_numpy())) + 1
+        yield from (batch[a:b] for a, b in zip([0, *cuts], [*cuts, len(batch)], strict=True))
+
+
+def _assemble(
+    runs: Iterator[pa.Array], split: _Split, header: str, quote: str
+) -> Iterator[pa.RecordBatch]:
+    """Join the lines of one split. Its first and last text may be only parts of a record."""
+    first_place = place = split.number << _LINE_BITS
+
+    def texts_of(lines: pa.Array, ends: np.ndarray, complete: bool) -> pa.RecordBatch:
+        texts = pc.binary_join(pa.ListArray.from_arrays(np.r_[0, ends], lines), "\n")
+        places = place + np.arange(len(ends))
+        begins = places >= first_place + split.starts_quoted
+        alike = {"ends": complete, "file": split.first_of_file}
+        filled = {name: np.full(len(ends), value) for name, value in alike.items()}
+        return pa.record_batch({PLACE: places, "csv_record": texts, "begins": begins, **filled})
+
+    waiting, is_quoted = pa.array([], pa.string()), split.starts_quoted
+    at_header = split.number == split.first_of_file
+    for lines in runs:
+        if at_header:
+            if (found := _as_header(lines[0].as_py())) != header:
+                raise ValueError(f"The header {found!r} is not {header!r}.")
+            lines, at_header = lines[1:], False
+        quotes = pc.count_substring(lines, quote).to_numpy()
+        ends = len(waiting) + 1 + np.flatnonzero(np.cumsum(quotes) % 2 == is_quoted)
+        waiting = pa.concat_arrays([waiting, lines.cast(pa.string())])
+        yield texts_of(waiting, ends, complete=True)
+        waiting, place = waiting[ends.max(initial=0) :], place + len(ends)
+        is_quoted ^= bool(quotes.sum() % 2)
+    if len(waiting):
+        yield texts_of(waiting, np.array([len(waiting)]), complete=False)
+
+
+def _rejoined(parts: DataFrame) -> DataFrame:
+    """The records that cross from one split into the next. A split has at most two such parts."""
+    so_far = Window.partitionBy("file").orderBy(PLACE)
+    record = F.max(F.when(F.col("begins"), F.col(PLACE))).over(so_far)
+    in_order = F.sort_array(F.collect_list(F.struct(PLACE, "csv_record")))
     return (
-        spark.read.text(path, wholetext=True)
-        .select(F.posexplode(records).alias("place", "csv_record"))
-        .where(F.col("place") > 0)
-        .select("csv_record")
+        parts.withColumn("record", record)
+        .groupBy("record")
+        .agg(F.array_join(in_order["csv_record"], "\n"))
     )

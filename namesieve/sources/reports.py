@@ -2,18 +2,20 @@
 
 import logging
 import posixpath
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType
 
 from namesieve.functions.dates import in_utc
+from namesieve.functions.keys import IDENTITY
 from namesieve.operators.reconcile import report_rows
-from namesieve.sources.csv_files import read_csv, write_csv
+from namesieve.sources.csv_files import PLACE, read_csv, record_text, write_csv
 from namesieve.sources.storage import full_path
 
 log = logging.getLogger(__name__)
@@ -51,19 +53,31 @@ def report_path(folder: str, run_time: datetime) -> str:
     return posixpath.join(folder, report_name(run_time))
 
 
-def write_report(reconciled: DataFrame, folder: str, run_time: datetime) -> str:
+def write_report(
+    reconciled: DataFrame, folder: str, run_time: datetime, source_order: Sequence[str] = ()
+) -> str:
     """Write the run's report, flags as True and False, and return its path.
 
-    Writing it again replaces it. The reports of other runs in the folder are left alone.
+    With a `source_order`, the records run through the files in a stable order: by source, then by
+    id, name, birth date and nationality, then by their whole text. Each task sorts and writes one
+    range. Writing a report again replaces it. Those of other runs in the folder are left alone.
     """
     rows = report_rows(reconciled)
     flags = [name for name, kind in rows.dtypes if kind == "boolean"]
-    spelled = {name: F.initcap(F.col(name).cast("string")) for name in flags}
+    rows = rows.withColumns({name: F.initcap(F.col(name).cast("string")) for name in flags})
+    if source_order:
+        rows = rows.orderBy(_stable_order(rows.columns, source_order))
     path = report_path(folder, run_time)
-    write_csv(rows.withColumns(spelled), path, "overwrite")
+    write_csv(rows, path, "overwrite")
     return path
 
 
+def _stable_order(columns: list[str], sources: Sequence[str]) -> list[Column]:
+    source = F.array_position(F.lit(list(sources)), F.col("source_system"))
+    person = (F.coalesce(name, F.lit("")) for name in ("customer_id", *IDENTITY) if name in columns)
+    return [source, *person, record_text(columns)]
+
+
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """A written report, with its score and flags typed. Empty text reads as null."""
     return read_csv(spark, path, _REPORT_TYPES)
@@ -75,15 +89,19 @@ def publish_report(
     run_time: datetime,
     destination: str,
     prefix: str = PUBLISH_PREFIX,
+    keep_order: bool = False,
 ) -> Publication:
     """Copy a run's report from `folder`, in parallel, to `<destination>/<prefix>/<report name>`.
 
     The destination may be on any file system that Spark can write. If it cannot be written, the
-    run goes on with a warning, and the result points to the local copy.
+    run goes on with a warning, and the result points to the local copy. Keeping the records' order
+    costs a shuffle.
     """
-    path, object_key = report_path(folder, run_time), report_path(prefix, run_time)
+    path, object_key = report_path(folder, run_time), report_path(prefix.strip("/"), run_time)
     target = posixpath.join(destination, object_key)
-    records = read_csv(spark, path)
+    records = read_csv(spark, path, with_place=keep_order)
+    if keep_order:
+        records = records.orderBy(PLACE).drop(PLACE)
     try:
         if full_path(spark, target) != full_path(spark, path):
             write_csv(records, target, "overwrite")

@@ -6,13 +6,14 @@ from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from namesieve.operators.deliveries import delivered_feed
+from namesieve.operators.ingest import FEED_LAYOUTS, FeedLayout, Layouts
 from namesieve.operators.ordering import with_row_number
 from namesieve.session import concurrently
-from namesieve.sources.csv_files import read_csv
-from namesieve.sources.storage import checkpoint, exists
+from namesieve.sources.csv_files import PLACE, read_csv
+from namesieve.sources.storage import exists
 from namesieve.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
@@ -29,6 +30,9 @@ class Source:
 
     `location` is a path for `csv` and Spark's other file formats, a table name for `table`, and a
     URL for `jdbc`. `options` go to Spark's reader, such as `dbtable` and `partitionColumn`.
+
+    The format `deliveries` takes a feed from the files that branches delivered. Its location is
+    the table of those files, and its options name the table of their `lines` and the `feed`.
     """
 
     location: str
@@ -41,11 +45,21 @@ class Source:
             return spark.catalog.tableExists(self.location)
         return self.format == "jdbc" or exists(spark, self.location)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows of the source."""
+    def read(self, spark: SparkSession, layout: FeedLayout | None = None) -> DataFrame:
+        """All rows of the source. A feed's layout declares the types that its text files lack."""
+        types = CSV_TYPES
+        if layout:
+            types = dict.fromkeys(layout.columns, StringType()) | {layout.amount: LongType()}
         if self.format == "csv":
-            return read_csv(spark, self.location, CSV_TYPES, self.options)
-        reader = spark.read.options(**self.options)
+            return read_csv(spark, self.location, types, self.options)
+        if self.format == "deliveries":
+            files, lines = map(spark.read.parquet, (self.location, self.options["lines"]))
+            return delivered_feed(files, lines, self.options["feed"], layout or FeedLayout())
+        reader = spark.read
+        if self.format == "json" and layout:
+            schema = StructType([StructField(*column) for column in types.items()])
+            reader = reader.schema(schema).option("mode", "FAILFAST")
+        reader = reader.options(**self.options)
         if self.format == "table":
             return reader.table(self.location)
         if self.format == "jdbc":
@@ -54,7 +68,10 @@ class Source:
 
 
 def stage_sources(
-    store: TableStore, feeds: Mapping[str, Source], watchlist: Source
+    store: TableStore,
+    feeds: Mapping[str, Source],
+    watchlist: Source,
+    layouts: Layouts = FEED_LAYOUTS,
 ) -> dict[str, DataFrame]:
     """Replace one table per feed and the table `watchlist`, and return them by name.
 
@@ -67,7 +84,7 @@ def stage_sources(
     readers = {}
     for name, source in feeds.items():
         if source.exists(spark):
-            readers[name] = source.read
+            readers[name] = partial(source.read, layout=layouts.get(name))
         else:
             log.warning("Skipping feed %s: nothing found at %s", name, source.location)
     readers[WATCHLIST] = partial(read_watchlist, source=watchlist)
@@ -83,14 +100,13 @@ def read_watchlist(spark: SparkSession, source: Source) -> DataFrame:
 
     A list without that column is numbered in file order if it is CSV, and else by `entity_id`.
     """
-    entries = source.read(spark)
-    columns = entries.columns
-    if "entry_no" in columns:
-        return entries
     if source.format == "csv":
-        # One task reads a whole file from top to bottom; the checkpoint fixes the ids it gives.
-        place = F.struct(F.col("_metadata.file_path"), F.monotonically_increasing_id())
-        entries, order = checkpoint(entries.withColumn("_place", place)), ["_place"]
+        entries = read_csv(spark, source.location, CSV_TYPES, source.options, with_place=True)
+        order = [PLACE]
     else:
-        order = ["entity_id", *(column for column in columns if column != "entity_id")]
+        entries = source.read(spark)
+        order = ["entity_id", *entries.drop("entity_id").columns]
+    columns = entries.drop(PLACE).columns
+    if "entry_no" in columns:
+        return entries.drop(PLACE)
     return with_row_number(entries, order, "entry_no").select("entry_no", *columns)
