@@ -2,7 +2,8 @@
 
 Open sequences are counted by their gap, the room that they have left. Each piece goes where the
 sum of the squared counts becomes smallest (Csirik et al., "On the Sum-of-Squares Algorithm for Bin
-Packing", 2006). That keeps gaps of all sizes on offer, so most sequences end up exactly full.
+Packing", 2006). That keeps gaps of all sizes on offer, so most sequences end up exactly full. A new
+sequence is opened only if no open one has room, since a corpus ends and spare gaps are then waste.
 """
 
 from collections.abc import Iterator
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 from namesieve.sources.storage import materialize
 
 _GROUP_BITS = 32
+_NEW_SEQUENCE = 2**29
 _NO_SUCH_GAP = 2**30
 
 
@@ -77,9 +79,9 @@ class SumOfSquaresPacker:
         self._capacity = capacity
         self._next_id = first_id
         self._open: list[list[int]] = [[] for _ in range(capacity)]
-        # By how much the sum of squares changes if a sequence leaves or enters a gap. Empty and
-        # full sequences are not counted.
-        self._leaving = np.r_[np.full(capacity, _NO_SUCH_GAP), 0].astype(np.int32)
+        # By how much the sum of squares changes if a sequence leaves or enters a gap. Full ones
+        # are not counted, and an empty one is the last resort.
+        self._leaving = np.r_[np.full(capacity, _NO_SUCH_GAP), _NEW_SEQUENCE].astype(np.int32)
         self._entering = np.r_[0, np.ones(capacity)].astype(np.int32)
 
     def place(self, length: int) -> tuple[int, int]:

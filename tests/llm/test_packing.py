@@ -56,11 +56,10 @@ def test_each_piece_goes_where_the_sum_of_squares_is_smallest():
 
     packer, gaps = SumOfSquaresPacker(20), {}
     for length in random.Random(0).choices(range(1, 21), k=300):
-        options = {**gaps, len(gaps): 20}
+        options = {s: gap for s, gap in gaps.items() if gap >= length} or {len(gaps): 20}
         outcomes = {
             sequence: (squares({**gaps, sequence: gap - length}.values()), gap)
             for sequence, gap in options.items()
-            if gap >= length
         }
         sequence, offset = packer.place(length)
         assert outcomes[sequence] == min(outcomes.values())
@@ -98,4 +97,4 @@ def test_the_job_has_the_right_checksums_and_wastes_almost_nothing(spark, medium
     for piece in pieces:
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
     filled = assert_gapless(pieces, 2048)
-    assert sum(filled.values()) == sum(map(len, ids.values())) > 0.98 * 2048 * len(filled)
+    assert sum(filled.values()) == sum(map(len, ids.values())) > 0.995 * 2048 * len(filled)
