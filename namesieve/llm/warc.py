@@ -5,6 +5,7 @@ the records. Every record is a frame of its own, so it can be read from its offs
 dictionary supplies the headers and markup that records share.
 """
 
+import posixpath
 import struct
 import uuid
 from collections.abc import Iterator
@@ -67,7 +68,7 @@ def write_warc(
     never cut, however long.
 
     Archives pass through Spark's own file writer, so any file system works and a failed task
-    leaves nothing behind. That writer names them `part-*.txt`.
+    leaves nothing behind. They are named `part-*.warc.zst`.
 
     A null html is an empty payload and a null url is `about:blank`. A row without an id is always a
     response. A repeated row is written again, as the same type of record. No rows give no records.
@@ -107,6 +108,7 @@ def write_warc(
     ending = struct.pack("<II", _SKIPPABLE_MAGIC, 0).decode("ascii")
     writer = written.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1)
     writer.text(folder, compression="none", lineSep=ending)
+    _name_archives(pages.sparkSession, folder)
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,6 +132,16 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     return files.mapInArrow(records, from_arrow_schema(_RECORD))
 
 
+def _name_archives(spark: SparkSession, folder: str) -> None:
+    """Replace the text writer's suffix: one more rename per file than committing them took."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    file_system = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    for status in file_system.listStatus(path(folder)):
+        stem, suffix = posixpath.splitext(status.getPath().getName())
+        if suffix == ".txt":
+            file_system.rename(status.getPath(), path(folder, f"{stem}.warc.zst"))
+
+
 def _revisits(captures: DataFrame, revisit_bytes: int) -> DataFrame:
     """The pages that repeat an earlier page's payload. Only ids and digests are shuffled."""
     large = captures.where(F.col("size") >= revisit_bytes).select("page_id", "digest")

@@ -60,7 +60,7 @@ def test_a_record_can_be_read_from_its_offset_with_the_leading_dictionary(spark,
 
 
 def test_a_damaged_archive_fails_the_read(spark, folder, tmp_path):
-    (tmp_path / "cut").write_bytes(next(Path(folder).glob("part-*")).read_bytes()[:-20])
+    (tmp_path / "cut").write_bytes(next(Path(folder).glob("*.warc.zst")).read_bytes()[:-20])
     with pytest.raises(PythonException, match="ends inside the record"):
         read_warc(spark, str(tmp_path)).collect()
 
