@@ -157,6 +157,8 @@ def _verified_links(
     slices = F.least(F.ceil(F.greatest(by_count, by_size)), F.count("*")).cast("int")
     sizes = members.groupBy("component").agg(slices.alias("slices"))
     wanted = join_side(lookup(members.drop("size"), sizes, ["component"]), "wanted", F.lit(8))
+    # The digest of an id is its smallest. Asking for equality would make it a join key, and so
+    # compute it for every text and not only the wanted ones.
     fetched = (
         docs.join(wanted, F.col("doc_id") == F.col("node"))
         .where(_digest() <= F.col("digest"))
