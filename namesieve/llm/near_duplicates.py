@@ -31,6 +31,9 @@ from namesieve.operators.graph import connected_components
 from namesieve.operators.keyed import lookup
 from namesieve.sources.storage import materialize
 
+# A total order, so that a task which is run again picks the same edges as its lost attempt.
+_IN_TILE = ("side", "node")
+
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -145,7 +148,7 @@ def _plausible_ties(texts: DataFrame, settings: JoinSettings) -> DataFrame:
         texts.select("node", "signature"), "node"
     )
     tie = partial(_tie_survivors, settings.needed_agreements())
-    return map_groups(tiles(members, "band", "node"), "tile", ["side"], tie, "a bigint, b bigint")
+    return map_groups(tiles(members, "band", "node"), "tile", _IN_TILE, tie, "a bigint, b bigint")
 
 
 def _verified_links(
@@ -168,7 +171,7 @@ def _verified_links(
     )
     verify = partial(_verify_survivors, settings)
     tiled = tiles(fetched, "component", "node")
-    return map_groups(tiled, "tile", ["side"], verify, "a bigint, b bigint, links bigint")
+    return map_groups(tiled, "tile", _IN_TILE, verify, "a bigint, b bigint, links bigint")
 
 
 def _tie_survivors(
