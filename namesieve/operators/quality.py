@@ -14,7 +14,7 @@ from namesieve.functions.dates import is_past_date, timestamp_literal
 from namesieve.functions.keys import CUSTOMER, IDENTITY, name_key, nationality_key
 from namesieve.functions.scoring import computed_once
 from namesieve.functions.text import empty_to_null, has_letter, is_filled, strip
-from namesieve.operators.ingest import FEED_LAYOUTS, FeedLayout
+from namesieve.operators.ingest import FEED_LAYOUTS, Layouts, normalize_feed
 from namesieve.operators.keyed import each_of, one_row, stack, total
 from namesieve.operators.updates import distinct_updates, is_late
 
@@ -73,14 +73,14 @@ def feed_accuracy(
     feeds: Mapping[str, DataFrame],
     countries: DataFrame,
     as_of: date,
-    layouts: Mapping[str, FeedLayout] = FEED_LAYOUTS,
+    layouts: Layouts = FEED_LAYOUTS,
 ) -> DataFrame:
     """The share of each feed's filled values that parse, lie in range or name a known country."""
-    identity_rules = _identity_rules("full_name", as_of)
+    rules = {**_identity_rules("full_name", as_of), "amount_positive": F.col("amount") > 0}
 
     def accuracy(source: str) -> DataFrame:
-        rules = {**identity_rules, "amount_positive": F.col(layouts[source].amount) > 0}
-        return measure(_with_country(feeds[source], countries), source, rules)
+        records = normalize_feed(feeds[source], source, layouts[source])
+        return measure(_with_country(records, countries), source, rules)
 
     return stack([accuracy(source) for source in feeds])
 
