@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from namesieve.llm.guess_cost import LONGEST_WORD, GuessModel, rank_words
 from namesieve.llm.spans import not_inside
 from namesieve.llm.texts import ALPHANUMERIC, Words, chunk_rows, per_text, text_of
+from namesieve.llm.workers import frugal, several_at_once
 
 # Each kind's pattern, and how long its value must be. A span covers the whole match.
 PATTERNS = {
@@ -40,7 +41,6 @@ CONTEXTS = (
 # Variables, templates, calls and lookups, which only point to a secret.
 _REFERENCE = r"\$\{?[A-Z_]+\}?$|\$\{|\{\{|<[^>]*>$|%\w+%$|[a-z_.]+[(\[]\w*[)\]]*$"
 
-_COUNTED_BYTES = 4 * 2**20
 _SPAN = {
     "kind": pa.string(),
     "start": pa.int32(),
@@ -79,9 +79,11 @@ def find_secrets(docs: DataFrame, words: Sequence[str] = (), min_cost: float = 8
 def common_words(docs: DataFrame, size: int = 50_000) -> list[str]:
     """The `size` most frequent words of letters in all texts, equally frequent ones by alphabet."""
 
+    @frugal
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (batch["text"] for batch in batches):
-            chunks = (pc.ascii_lower(texts[rows]) for rows in chunk_rows(texts, _COUNTED_BYTES))
+        for group in several_at_once(batches):
+            columns = (pc.ascii_lower(batch["text"]) for batch in group)
+            chunks = (texts[rows] for texts in columns for rows in chunk_rows(texts))
             counts = [Words(chunk, ALPHANUMERIC).strings().value_counts() for chunk in chunks]
             table = pa.Table.from_struct_array(pa.chunked_array(counts))
             sums = table.group_by("values", use_threads=False).aggregate([("counts", "sum")])

@@ -20,7 +20,7 @@ from namesieve.llm.suffix_array import build_suffix_array, maximal_matches
 from namesieve.llm.texts import ALPHANUMERIC, Words, per_text, text_of
 from namesieve.sources.storage import materialize
 
-_SHARD_BYTES = 4 * 2**20
+_SHARD_BYTES = 5 * 2**19
 _BYTES_PER_ITEM = 64
 _MATCH_FIELDS = ("start", "length", "item_id", "item_start")
 _MATCHES = "array<struct<start: bigint, length: bigint, item_id: string, item_start: bigint>>"

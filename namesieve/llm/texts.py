@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from namesieve.llm.arrays import GOLDEN, bounded_runs, mix, offsets_of, ranges
+from namesieve.llm.workers import frugal
 
 CHUNK_BYTES = 2**20
 _CHUNK_BYTES_PER_ROW = 2**10
@@ -38,6 +39,7 @@ def per_text(
     filter, where it would be computed a second time.
     """
 
+    @frugal
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for rows in chunk_rows(texts, chunk_bytes):

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.llm.arrays import bounded_runs, ranges, run_sums
+from namesieve.llm.workers import frugal
 
 _PAIRS_PER_BLOCK = 2**15
 
@@ -61,6 +62,7 @@ def map_groups(
         changes = [np.diff(field.to_numpy()) != 0 for field in batch[key].flatten()]
         return np.flatnonzero(np.r_[True, np.any(changes, axis=0), True])
 
+    @frugal
     def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
         for batch in batches:

@@ -14,6 +14,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from namesieve.llm.arrays import offsets_of, ranges
 from namesieve.llm.texts import chunk_rows, text_of, utf8
+from namesieve.llm.workers import frugal, several_at_once
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -36,15 +37,16 @@ def token_pieces(
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
 
+    @frugal
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in batches:
+        for group in several_at_once(batches):
             encoder = encoder or WordEncoder(definition.value)
-            chunks = list(chunk_rows(batch["text"]))
-            encoded = encoder.encode([batch["text"][rows] for rows in chunks])
-            for rows, (ids, offsets) in zip(chunks, encoded, strict=True):
+            chunks = [batch[rows] for batch in group for rows in chunk_rows(batch["text"])]
+            encoded = encoder.encode([chunk["text"] for chunk in chunks])
+            for chunk, (ids, offsets) in zip(chunks, encoded, strict=True):
                 ended = np.insert(ids, offsets[1:], end_id)
-                yield _pieces(batch["doc_id"][rows], ended, np.diff(offsets) + 1, capacity)
+                yield _pieces(chunk["doc_id"], ended, np.diff(offsets) + 1, capacity)
 
     texts = docs.select(docs["doc_id"].cast("bigint"), text_of().alias("text"))
     return texts.mapInArrow(cut, PIECE_SCHEMA)
@@ -80,11 +82,12 @@ class WordEncoder:
         if self._token_bytes is None:
             yield from map(self._encode_whole, chunks)
             return
-        words, first_words = zip(*map(_cut_into_words, chunks), strict=True)
-        encoded = pa.concat_arrays(words).dictionary_encode()
-        ids, offsets = self._encode_words(encoded.dictionary)
-        numbers = np.split(encoded.indices.to_numpy(), np.cumsum([len(some) for some in words]))
-        for number, first_word in zip(numbers[:-1], first_words, strict=True):
+        own_words, first_words = zip(*map(_cut_into_words, chunks), strict=True)
+        distinct = pa.concat_arrays([words.dictionary for words in own_words]).dictionary_encode()
+        ids, offsets = self._encode_words(distinct.dictionary)
+        numbers = distinct.indices.to_numpy()
+        for words, first_word in zip(own_words, first_words, strict=True):
+            number, numbers = numbers[words.indices.to_numpy()], numbers[len(words.dictionary) :]
             starts = offsets[number]
             sizes = offsets[number + 1] - starts
             yield ids[ranges(starts, sizes)], offsets_of(sizes)[first_word]
@@ -113,13 +116,13 @@ def _safe_cuts(text: bytes) -> np.ndarray:
     return safe
 
 
-def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut_into_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words with the white space before them, and the number of each text's first."""
     data, offsets = utf8(texts)
     is_cut = _safe_cuts(data)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    return _strings(data, cuts), np.searchsorted(cuts, offsets)
+    return _strings(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
 
 
 def _strings(data: bytes, offsets: np.ndarray) -> pa.Array:
