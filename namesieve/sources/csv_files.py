@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from namesieve.functions.scoring import computed_once
+from namesieve.session import concurrently
 from namesieve.sources.storage import MARK_WHEN_COMPLETE
 
 RECORDS_PER_FILE = 500_000
@@ -141,7 +142,9 @@ def _line_in_task() -> Column:
 def _survey(lines: DataFrame, quote: str) -> tuple[str, dict[int, _Split]]:
     """The header, and how each split starts. Like Spark's own plan, this has one item per split."""
     quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(quote)))
-    counted = lines.groupBy("file", "start", "split").agg(F.sum(quotes)).collect()
+    counts = lines.groupBy("file", "start", "split").agg(F.sum(quotes))
+    steps = [counts.collect, lines.where("start = 0").first]
+    counted, top = concurrently(lines.sparkSession, steps)
     splits = {}
     for file, rows in groupby(sorted(counted), lambda row: row.file):
         first, is_quoted = len(splits), False
@@ -150,7 +153,6 @@ def _survey(lines: DataFrame, quote: str) -> tuple[str, dict[int, _Split]]:
             is_quoted ^= bool(count % 2)
         if is_quoted:
             raise ValueError(f"A quote is never closed in {file}.")
-    top = lines.where("start = 0").first()
     return _as_header(top.line) if top else "", splits
 
 
