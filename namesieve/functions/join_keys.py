@@ -23,7 +23,7 @@ LONGEST_CUT_NAME = 48
 
 # Bands, and hashes per band, for names in a block of everybody, of one birth date and of one
 # nationality. The smaller blocks must find less similar names, and can afford narrower bands.
-BANDINGS = ((40, 3), (12, 2), (16, 2))
+BANDINGS = ((36, 3), (12, 2), (16, 2))
 
 _LONGEST_STRING = 2**31
 

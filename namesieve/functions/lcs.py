@@ -95,32 +95,26 @@ class NameIndex:
         """Like `search`, but for each text from the floor `rivals[its best score]` up.
 
         The score on character classes bounds the true score, and nearly always equals it. It is
-        worked out once for every listed name, and only the highest are verified. Where they fall
-        short of their bound, the text is searched from what they did reach.
+        worked out once for every listed name. The highest is verified first, and then only those
+        whose bound still makes them its rivals.
         """
-        probes, count = Names(texts), len(self._names.texts)
-        floors, pairs = np.zeros(len(texts), np.int64), [np.zeros((2, 0), np.int64)]
-        for rows, bounds in self._class_scores(probes) if count else ():
-            floors[rows] = rivals[bounds.max(axis=1).astype(np.int64)]
-            cut = (floors[rows, None] - 0.6).astype(np.float32)
-            found, listed = np.divmod(np.flatnonzero(bounds >= cut), count)
+        probes, names = Names(texts), self._names
+        short = max(1, names.lengths.searchsorted(_WORD_BITS, "right"))
+        pairs = [np.zeros((2, 0), np.int64)]
+        for rows, bounds in self._class_scores(probes) if names.texts else ():
+            top = bounds[:, :short].argmax(axis=1)
+            reached = bounds[np.arange(len(rows)), top].astype(np.int64)
+            is_plain = probes.is_plain[rows] | names.is_plain[top]
+            for place in np.flatnonzero(~is_plain | (names.lengths[top] > _WORD_BITS)):
+                own, listed = texts[rows[place]], names.texts[top[place]]
+                reached[place] = _score(_lcs(own, listed), len(own) + len(listed))
+            cut = (rivals[reached, None] - 0.6).astype(np.float32)
+            found, listed = np.divmod(np.flatnonzero(bounds >= cut), len(names.texts))
             pairs.append([rows[found], listed])
         found = np.stack(self._verified(probes, np.hstack(pairs), 0, 100))
-
-        def floors_by_best(found: np.ndarray) -> np.ndarray:
-            best = np.zeros(len(texts), np.int64)
-            np.maximum.at(best, found[0], found[2])
-            return rivals[best]
-
-        needed = floors_by_best(found)
-        short = needed < floors
-        results = [found[:, ~short[found[0]]]]
-        for floor in np.unique(needed[short]).tolist():
-            rows = np.flatnonzero(short & (needed == floor))
-            row, listed, scores = self.search([texts[row] for row in rows], floor)
-            results.append([rows[row], listed, scores])
-        found = np.hstack(results)
-        return found[:, found[2] >= floors_by_best(found)[found[0]]]
+        best = np.zeros(len(texts), np.int64)
+        np.maximum.at(best, found[0], found[2])
+        return found[:, found[2] >= rivals[best[found[0]]]]
 
     def _class_scores(self, probes: Names) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Blocks of probes with an upper bound of their scores, in the narrowest words that fit."""
