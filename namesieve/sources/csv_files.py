@@ -7,7 +7,7 @@ all that the tasks need to know of each other.
 """
 
 import csv
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import groupby
 from typing import NamedTuple
 
@@ -94,15 +94,29 @@ def read_csv(
     settings["sep"] = settings.pop("delimiter", settings["sep"])
     header, records = _read_records(spark, path, settings["quote"], settings.pop("encoding", None))
     names = next(csv.reader([header], delimiter=settings["sep"], quotechar=settings["quote"]))
-    types = types or {}
-    names = names or list(types)
-    schema = StructType([StructField(name, types.get(name, StringType())) for name in names])
+    schema = _typed(names or types or (), types or {})
     if not schema:
         return records.select([PLACE] * with_place)
     fields = computed_once(F.from_csv("csv_record", schema.toDDL(), settings))
     return records.withColumn("fields", fields).select("fields.*", *[PLACE] * with_place)
 
 
+def read_written_csv(
+    spark: SparkSession, path: str, types: Mapping[str, DataType] | None = None
+) -> DataFrame:
+    """Read back what `write_csv` wrote, without leaving the JVM.
+
+    Those files are of bounded size and end records in LF, so Spark's own reader is exact for them.
+    """
+    options = {**_READ_OPTIONS, "header": "true", "multiLine": "true", "enforceSchema": "false"}
+    names = spark.read.options(**options).csv(path).columns
+    return spark.read.options(**options).csv(path, schema=_typed(names, types or {}))
+
+
+def _typed(names: Iterable[str], types: Mapping[str, DataType]) -> StructType:
+    return StructType([StructField(name, types.get(name, StringType())) for name in names])
+
+
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     """The exact text, as `csv_record`, and the `_place` of each record below the headers."""
     return _read_records(spark, path, '"', None)[1]

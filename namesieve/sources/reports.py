@@ -15,7 +15,7 @@ from pyspark.sql.types import BooleanType, IntegerType
 from namesieve.functions.dates import in_utc
 from namesieve.functions.keys import IDENTITY
 from namesieve.operators.reconcile import report_rows
-from namesieve.sources.csv_files import PLACE, read_csv, record_text, write_csv
+from namesieve.sources.csv_files import PLACE, read_csv, read_written_csv, record_text, write_csv
 from namesieve.sources.storage import full_path
 
 log = logging.getLogger(__name__)
@@ -80,7 +80,7 @@ def _stable_order(columns: list[str], sources: Sequence[str]) -> list[Column]:
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """A written report, with its score and flags typed. Empty text reads as null."""
-    return read_csv(spark, path, _REPORT_TYPES)
+    return read_written_csv(spark, path, _REPORT_TYPES)
 
 
 def publish_report(
@@ -99,9 +99,10 @@ def publish_report(
     """
     path, object_key = report_path(folder, run_time), report_path(prefix.strip("/"), run_time)
     target = posixpath.join(destination, object_key)
-    records = read_csv(spark, path, with_place=keep_order)
     if keep_order:
-        records = records.orderBy(PLACE).drop(PLACE)
+        records = read_csv(spark, path, with_place=True).orderBy(PLACE).drop(PLACE)
+    else:
+        records = read_written_csv(spark, path)
     try:
         if full_path(spark, target) != full_path(spark, path):
             write_csv(records, target, "overwrite")
