@@ -16,6 +16,7 @@ from namesieve.llm.guess_cost import LONGEST_WORD, GuessModel, rank_words
 from namesieve.llm.spans import not_inside
 from namesieve.llm.texts import ALPHANUMERIC, Words, chunk_rows, per_text, text_of
 from namesieve.llm.workers import frugal, several_at_once
+from namesieve.operators.ordering import with_row_number
 
 # Each kind's pattern, and how long its value must be. A span covers the whole match.
 PATTERNS = {
@@ -94,7 +95,9 @@ def common_words(docs: DataFrame, size: int = 50_000) -> list[str]:
     totals = counted.groupBy("word").agg(F.sum("count").alias("count"))
     # A word that occurs once or twice may well be the very secret.
     usual = totals.where((F.col("count") > 2) & F.col("word").rlike(rf"^\pL{{2,{LONGEST_WORD}}}$"))
-    return [row.word for row in usual.orderBy(F.desc("count"), "word").take(size)]
+    # A parallel sort, because a top-k would send `size` words of every partition to one place.
+    ranked = with_row_number(usual, [F.desc("count"), "word"], "rank").where(F.col("rank") <= size)
+    return [word for _, word in sorted(ranked.select("rank", "word").collect())]
 
 
 def _secrets(text: str, model: GuessModel, min_cost: float) -> list[tuple]:
