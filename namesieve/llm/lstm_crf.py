@@ -57,7 +57,7 @@ def train(
 
 def viterbi_table(weights: Weights, symbols: np.ndarray) -> np.ndarray:
     """For each (step, tag, window), by how much the best path to there beats staying outside."""
-    table, transitions = _run(weights, symbols)[0], _transitions(weights)
+    table, transitions = _run(weights, symbols), _transitions(weights)
     table -= table[:, :1].copy()
     gains = (transitions - transitions[0, 0])[..., None]
     for step in range(1, len(table)):
@@ -80,16 +80,18 @@ def loss_and_gradients(
 ) -> tuple[float, Weights]:
     """The negative log-likelihood of the tags, and its gradient by back-propagation."""
     trace = []
-    emissions, states = _run(weights, symbols, trace)
+    emissions = _run(weights, symbols, trace)
+    states, cells, all_gates, all_squashed, outputs = map(np.stack, zip(*trace, strict=True))
     loss, d_emissions, d_transitions = _crf_loss(emissions, _transitions(weights), tags)
 
     hidden = weights["output"].shape[2]
     d_scores = np.stack([d_emissions, d_emissions[::-1]], axis=1)
     d_outputs = weights["output"].mT @ d_scores
     recurrent = np.ascontiguousarray(weights["gates"][:, :, :hidden].mT)
-    d_gates = np.empty((len(trace), *trace[0][0].shape), emissions.dtype)
+    d_gates = np.empty_like(all_gates)
     d_cell = d_later = 0
-    for step, (gates, cell_before, squashed) in reversed(list(enumerate(trace))):
+    for step in reversed(range(len(symbols))):
+        gates, cell_before, squashed = all_gates[step], cells[step], all_squashed[step]
         admit, keep, show, offer = _parts(gates, hidden)
         d_admit, d_keep, d_show, d_offer = _parts(d_gates[step], hidden)
         d_output = d_outputs[step] + d_later
@@ -105,37 +107,42 @@ def loss_and_gradients(
     by_symbol = [np.bincount(symbols.ravel(), row.ravel(), SYMBOLS) for row in d_embedded]
     return loss, {
         "embedding": np.stack(by_symbol),
-        "gates": (d_gates @ states[:-1].mT).sum(axis=0),
-        "output": (d_scores @ states[1:, :, :hidden].mT).sum(axis=0),
+        "gates": (d_gates @ states.mT).sum(axis=0),
+        "output": (d_scores @ outputs.mT).sum(axis=0),
         "bias": d_emissions.sum(axis=(0, 2))[:, None],
         "transitions": d_transitions,
     }
 
 
-def _run(
-    weights: Weights, symbols: np.ndarray, trace: list | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The emission scores, and each step's input: the last output, the symbol's vector and a 1."""
-    hidden, matrix = weights["output"].shape[2], weights["gates"]
-    states = np.empty((len(symbols) + 1, 2, matrix.shape[2], symbols.shape[1]), matrix.dtype)
-    embedded = weights["embedding"].take(symbols, axis=1).swapaxes(0, 1)
-    states[:-1, 0, hidden:-1], states[:-1, 1, hidden:-1] = embedded, embedded[::-1]
-    states[0, :, :hidden], states[:, :, -1] = 0, 1
-    cell = np.zeros_like(states[0, :, :hidden])
+def _run(weights: Weights, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
+    """The emission score of each (step, tag, window). Only one step's values are held at a time."""
+    hidden, matrix, batch = weights["output"].shape[2], weights["gates"], symbols.shape[1]
+    # Indexed by direction first, but laid out by feature first, so that each gate is contiguous.
+    state, gates, cell, squashed = (
+        np.zeros((features, 2, batch), matrix.dtype).swapaxes(0, 1)
+        for features in (matrix.shape[2], 4 * hidden, hidden, hidden)
+    )
+    # A step's input is the last output, the symbol's vector and a 1.
+    output, vectors, state[:, -1] = state[:, :hidden], state[:, hidden:-1], 1
+    (admit, keep, show, offer), logistic = _parts(gates, hidden), gates[:, : 3 * hidden]
+    embedded = weights["embedding"].take(symbols, axis=1)
+    emissions = np.tile(weights["bias"], (len(symbols), 1, batch))
     for step in range(len(symbols)):
+        vectors[0], vectors[1] = embedded[:, step], embedded[:, ~step]
+        before = (state.copy(), cell.copy()) if trace is not None else ()
         # One tanh serves all four gates, since (1 + tanh x) / 2 is a logistic curve.
-        gates = matrix @ states[step]
-        np.tanh(gates, out=gates)
-        gates[:, : 3 * hidden] += 1
-        gates[:, : 3 * hidden] *= 0.5
-        admit, keep, show, offer = _parts(gates, hidden)
-        cell_before, cell = cell, keep * cell + admit * offer
-        squashed = np.tanh(cell)
-        np.multiply(show, squashed, out=states[step + 1, :, :hidden])
-        if trace is not None:
-            trace.append((gates, cell_before, squashed))
-    scores = weights["output"] @ states[1:, :, :hidden]
-    return scores[:, 0] + scores[::-1, 1] + weights["bias"], states
+        np.tanh(np.matmul(matrix, state, out=gates), out=gates)
+        logistic += 1
+        logistic *= 0.5
+        cell *= keep
+        cell += admit * offer
+        np.multiply(show, np.tanh(cell, out=squashed), out=output)
+        forwards, backwards = weights["output"] @ output
+        emissions[step] += forwards
+        emissions[~step] += backwards
+        if before:
+            trace.append((*before, gates.copy(), squashed.copy(), output.copy()))
+    return emissions
 
 
 def _parts(gates: np.ndarray, hidden: int) -> list[np.ndarray]:
