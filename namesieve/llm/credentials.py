@@ -40,7 +40,7 @@ CONTEXTS = (
     r"://[^\s:/@]+:([^\s/@]+)@",
 )
 # Variables, templates, calls and lookups, which only point to a secret.
-_REFERENCE = r"\$\{?[A-Z_]+\}?$|\$\{|\{\{|<[^>]*>$|%\w+%$|[a-z_.]+[(\[]\w*[)\]]*$"
+_INDIRECTION = r"\$\{?[A-Z_]+\}?$|\$\{|\{\{|<[^>]*>$|%\w+%$|[a-z_.]+[(\[]\w*[)\]]*$"
 
 _SPAN = {
     "kind": pa.string(),
@@ -115,7 +115,7 @@ def _secrets(text: str, model: GuessModel, min_cost: float) -> list[tuple]:
         (CREDENTIAL, *match.span(match.lastindex), match[match.lastindex])
         for context in CONTEXTS
         for match in re.finditer(context, text, re.ASCII)
-        if not re.match(_REFERENCE, match[match.lastindex])
+        if not re.match(_INDIRECTION, match[match.lastindex])
     }
     candidates = [rated(*value) for value in not_inside(values, found)]
     found += [span for span in candidates if span[3] >= min_cost]
