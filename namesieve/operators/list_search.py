@@ -112,7 +112,7 @@ class BroadcastSearch:
         return self._contested(records, partial(_letter_finder, search))
 
     def release(self) -> None:
-        """Free the list on the driver and the executors."""
+        """Free every copy of the list."""
         self._shared.destroy()
 
     def _contested(

@@ -133,7 +133,7 @@ def _read_records(
         F.xxhash64(file, start).alias("split"),
         line.alias("line"),
     )
-    header, splits = _survey(lines, quote)
+    header, splits = _header_and_splits(lines, quote)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, runs in groupby(_runs_of_one_split(batches), lambda run: run["split"][0].as_py()):
@@ -153,7 +153,7 @@ def _line_in_task() -> Column:
     return F.monotonically_increasing_id() % 2**_LINE_BITS
 
 
-def _survey(lines: DataFrame, quote: str) -> tuple[str, dict[int, _Split]]:
+def _header_and_splits(lines: DataFrame, quote: str) -> tuple[str, dict[int, _Split]]:
     """The header, and how each split starts. Like Spark's own plan, this has one item per split."""
     quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(quote)))
     counts = lines.groupBy("file", "start", "split").agg(F.sum(quotes))
