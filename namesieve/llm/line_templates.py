@@ -6,7 +6,8 @@ variable fields (He et al., "Drain: An Online Log Parsing Approach with Fixed De
 A token with a digit is a variable field from the start. Tokens are parted by ASCII white space.
 
 The path to a leaf is the shuffle key. Equal lines are folded before the shuffle and travel as two
-bytes per token. A crowded leaf is parsed in slices, whose templates are then all compared in tiles.
+bytes per token. A crowded leaf is parsed in slices, whose templates then meet on keys that any two
+similar ones share, so the copies of a template do not grow in number with its leaf.
 """
 
 from collections.abc import Iterator
@@ -19,11 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from namesieve.llm.agreement_keys import agreement_keys
 from namesieve.llm.arrays import GOLDEN, mix, ranges, run_sums
 from namesieve.llm.tables import join_side
 from namesieve.llm.texts import Words, classify, per_text, text_of, utf8
 from namesieve.llm.tiles import map_groups, tiles
-from namesieve.operators.keyed import lookup
+from namesieve.llm.workers import frugal
+from namesieve.operators.keyed import lookup, stack
 from namesieve.sources.storage import materialize
 
 WILDCARD = "<*>"
@@ -171,7 +174,7 @@ def _clusters_of_slices(places: DataFrame, settings: TemplateSettings) -> DataFr
     lines = places.groupBy("leaf", "line", "tokens").count()
     part = F.pmod("line", F.coalesce("slices", F.lit(1))).alias("slice")
     cells = lookup(lines, crowded, ["leaf"]).select(
-        F.struct("leaf", part).alias("cell"),
+        F.struct("leaf", part, F.length("tokens").alias("size")).alias("cell"),
         F.col("slices").isNotNull().alias("crowded"),
         *("line", "tokens", "count"),
     )
@@ -182,14 +185,51 @@ def _clusters_of_slices(places: DataFrame, settings: TemplateSettings) -> DataFr
 def _leaders_across_slices(clusters: DataFrame, settings: TemplateSettings) -> DataFrame:
     """For clusters of crowded leaves: the first similar one, and what the two have in `common`."""
     founders = clusters.where("crowded").dropna(subset="template").select(*_TEMPLATE, "template")
-    sizes = founders.withColumn("width", F.length("template") / 2).groupBy("leaf")
-    tiled = tiles(lookup(founders, sizes.agg(_slices(settings)), ["leaf"]), "leaf", "cluster")
+    tiled = template_tiles(founders, settings)
     schema = "leaf bigint, cluster bigint, leader bigint, common binary"
     offers = map_groups(tiled, "tile", ["cluster"], partial(_offer_leaders, settings), schema)
     best = F.min(F.struct("leader", "common")).alias("best")
     return offers.groupBy(_TEMPLATE).agg(best).select(*_TEMPLATE, "best.*")
 
 
+def template_tiles(founders: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Deal rows of `leaf`, `cluster` and `template` out to tiles in which all similar ones meet.
+
+    Tiling a whole leaf copies a template once per slice, and agreement keys about once per token.
+    Neither loses a pair, so each leaf goes the cheaper way.
+    """
+    founders = founders.withColumn("width", F.length("template") / 2)
+    leaves = join_side(founders.groupBy("leaf").agg(_slices(settings)), "leaf-slices")
+    sized, few_slices = lookup(founders, leaves, ["leaf"]), F.col("slices") <= F.col("width")
+    members = [sized.where(few_slices).withColumn("key", F.lit(0).cast("bigint"))]
+    by_keys = sized.where(~few_slices).drop("slices")
+    if not by_keys.isEmpty():
+        members.append(_with_shared_keys(by_keys, settings))
+    tile = F.struct("tile.*", "leaf", F.length("template").alias("size"))
+    return tiles(stack(members).drop("width"), "key", "cluster").withColumn("tile", tile)
+
+
+def _with_shared_keys(founders: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Each template once for every `key` that another in its leaf has too."""
+    leading = settings.leading_tokens
+
+    @frugal
+    def keys_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for templates in batches:
+            rows = (np.frombuffer(template, "<u2") for template in templates.to_pylist())
+            keys = [
+                agreement_keys(row[leading:], settings.needed_tokens(len(row)) - leading)
+                for row in rows
+            ]
+            yield pa.array(keys, pa.list_(pa.int64()))
+
+    key = F.explode(F.arrow_udf(keys_of, "array<bigint>")("template")).alias("key")
+    keyed = materialize(founders.select(*_TEMPLATE, "width", key), "template-keys")
+    sizes = keyed.groupBy("leaf", "key").agg(_slices(settings), F.count("*").alias("count"))
+    shared = sizes.where(F.col("count") > 1).drop("count")
+    return lookup(keyed.drop("width"), shared, ["leaf", "key"], "inner").join(founders, _TEMPLATE)
+
+
 def _route(settings: TemplateSettings, lines: pa.Array) -> pa.Array:
     """Hashes of each line's path in the tree and of all its tokens, and a short code per token."""
     words = Words(lines)
@@ -266,7 +306,7 @@ def _offer_leaders(
     rows, leaders = pa.array(rows, pa.int64()), pa.array(leaders, pa.int64())
     yield pa.record_batch(
         {
-            "leaf": batch["tile"].field("group").take(rows),
+            "leaf": batch["leaf"].take(rows),
             "cluster": batch["cluster"].take(rows),
             "leader": batch["cluster"].take(leaders),
             "common": pa.array(common, pa.binary()),

@@ -1,12 +1,16 @@
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from namesieve.llm.agreement_keys import agreement_keys
 from namesieve.llm.line_templates import (
     TemplateSettings,
     drop_template_lines,
     parse_leaf,
     recurring_templates,
+    template_tiles,
 )
 from namesieve.llm.queries import line_dedup
 from namesieve.llm.tables import BROADCAST_SETTING
@@ -50,6 +54,35 @@ def test_a_line_joins_the_most_similar_template_and_on_a_tie_the_first():
     assert templates.tolist() == [[2, 3, 4, 0, 0], [2, 7, 8, 9, 0], [2, 11, 4, 5, 6]]
 
 
+@given(st.lists(st.sampled_from(["equal", "unequal", "generalised"]), max_size=40), st.data())
+def test_rows_that_agree_in_enough_places_share_a_key(places, data):
+    places = np.array(places, str)
+    one = np.where(places == "generalised", 0, 65_535).astype("<u2")
+    other = np.where(places == "unequal", 2, one).astype("<u2")
+    needed = data.draw(st.integers(-1, int((places == "equal").sum())))
+    assert set(agreement_keys(one, needed)) & set(agreement_keys(other, needed))
+
+
+@pytest.mark.parametrize("count", [500, 5_000])
+def test_only_similar_templates_of_a_crowded_leaf_are_copied(spark, count):
+    codes = np.random.default_rng(0).integers(2, 2**16, (count, 20)).astype("<u2")
+    codes[:, :2] = 7
+    codes[-1, 5::2] = codes[0, 5::2]
+    rows = [(1, number, row.tobytes()) for number, row in enumerate(codes)]
+    founders = spark.createDataFrame(rows, "leaf long, cluster long, template binary")
+    copies = bag(template_tiles(founders, TemplateSettings(slice_tokens=200)).select("cluster"))
+    assert set(copies) == {(0,), (count - 1,)} and max(copies.values()) < 20
+
+
+def test_a_rare_template_is_found_among_the_many_slices_of_its_leaf(spark):
+    own = [f"In the {' '.join(words(8, seed))}" for seed in range(400)]
+    fields = [words(3, -seed) for seed in range(1, 6)]
+    rare = ["In the {} shop {} has {} for sale today".format(*filled) for filled in fields]
+    settings = TemplateSettings(slice_tokens=50)
+    cleaned = drop_template_lines(numbered(spark, own + rare), settings, content_share=1)
+    assert in_order(cleaned, "text") == own + [""] * 5
+
+
 def test_recurrence_is_counted_in_different_texts(spark):
     in_four = [f"{prose(30, seed)}\nIn four texts" for seed in range(4)]
     in_one = ["\n".join(f"Step {number} is done" for number in range(20))]
