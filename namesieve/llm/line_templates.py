@@ -3,7 +3,8 @@
 Lines go down a tree of fixed depth: first by their number of tokens, then by their leading tokens.
 In its leaf a line joins the most similar template, and the tokens in which it differs become
 variable fields (He et al., "Drain: An Online Log Parsing Approach with Fixed Depth Tree", 2017).
-A token with a digit is a variable field from the start. Tokens are parted by ASCII white space.
+A token with a digit is a variable field from the start. Tokens are parted by ASCII white space. A
+wildcard branch, which skips the leading tokens, leads variants that differ there to their template.
 
 The path to a leaf is the shuffle key. Equal lines are folded before the shuffle and travel as two
 bytes per token. A crowded leaf is parsed in slices, whose templates then meet on keys that any two
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -56,10 +58,25 @@ class TemplateSettings:
         """In how many tokens lines of this width must agree."""
         return max(ceil(self.similarity * width), self.min_fixed)
 
+    def branch(self) -> Column:
+        """A line's path by the wildcard branch: its width, and the `tokens` after the leading."""
+        following = F.substring("tokens", 2 * self.leading_tokens + 1, 2 * self.min_fixed)
+        complete = F.length(following) == 2 * self.min_fixed
+        return F.when(complete, F.xxhash64(F.length("tokens"), following))
+
 
 STANDARD_TEMPLATES = TemplateSettings()
 
 
+class _Tree(NamedTuple):
+    """All lines, the template of each distinct one, where templates occur, and which recur."""
+
+    places: DataFrame
+    clusters: DataFrame
+    occurrences: DataFrame
+    recurring: DataFrame
+
+
 def drop_template_lines(
     docs: DataFrame, settings: TemplateSettings = STANDARD_TEMPLATES, content_share: float = 0.5
 ) -> DataFrame:
@@ -74,10 +91,13 @@ def drop_template_lines(
     Of equally similar templates a line joins the one founded by the more frequent line. A column
     `n_dropped` is replaced, and all others are kept.
     """
-    occurrences, recurring = _parse(docs, settings)
+    tree = _parse(docs, settings)
+    variants = materialize(_variants(tree, settings), "variant-lines")
+    claims = stack([tree.recurring.select(*_TEMPLATE, "first.*"), variants])
+    firsts = claims.groupBy(_TEMPLATE).agg(F.min(F.struct(_DOCUMENT)).alias("first"))
     same_id, same_text = (F.col(key).eqNullSafe(F.col("first")[key]) for key in _DOCUMENT)
     by_document = (
-        lookup(occurrences, recurring.select(*_TEMPLATE, "first"), _TEMPLATE, "inner")
+        lookup(stack([tree.occurrences, variants]), firsts, _TEMPLATE, "inner")
         .groupBy(_DOCUMENT)
         .agg(
             F.collect_set("number").alias("recurring"),
@@ -110,8 +130,11 @@ def drop_template_lines(
 def recurring_templates(
     docs: DataFrame, settings: TemplateSettings = STANDARD_TEMPLATES
 ) -> DataFrame:
-    """What `drop_template_lines` drops: each `template`, with `<*>` fields, and `n_documents`."""
-    firsts = _parse(docs, settings)[1].select("first.*", "template", "n_documents")
+    """What `drop_template_lines` drops: each `template`, with `<*>` fields, and `n_documents`.
+
+    Variants that reach a template by the wildcard branch are neither shown nor counted.
+    """
+    firsts = _parse(docs, settings).recurring.select("first.*", "template", "n_documents")
     line = F.get(F.split("text", "\n"), F.col("number"))
 
     def shown(token: Column, place: Column) -> Column:
@@ -128,8 +151,7 @@ def _text_key() -> Column:
     return F.xxhash64("text").alias("text_key")
 
 
-def _parse(docs: DataFrame, settings: TemplateSettings) -> tuple[DataFrame, DataFrame]:
-    """Where the lines of each template occur, and which templates recur."""
+def _parse(docs: DataFrame, settings: TemplateSettings) -> _Tree:
     split = F.posexplode(F.split(text_of(), "\n")).alias("number", "text")
     route = per_text(partial(_route, settings), "leaf bigint, line bigint, tokens binary")
     places = materialize(
@@ -143,23 +165,50 @@ def _parse(docs: DataFrame, settings: TemplateSettings) -> tuple[DataFrame, Data
     clusters = materialize(_clusters_of_slices(places, settings), "line-clusters")
     joined = _leaders_across_slices(clusters, settings)
     clusters = lookup(clusters, joined, _TEMPLATE).withColumns(
-        {"cluster": F.coalesce("leader", "cluster"), "template": F.coalesce("common", "template")}
-    )
-    clusters = materialize(clusters.select("line", *_TEMPLATE, "template"), "line-templates")
-    occurrences = materialize(
-        lookup(places, clusters.drop("template"), ["leaf", "line"], "inner").select(
-            *_TEMPLATE, *_DOCUMENT, "number"
-        ),
-        "template-lines",
+        {
+            "cluster": F.coalesce("leader", "cluster"),
+            "template": F.coalesce("common", "template"),
+            "founding": F.when(F.isnull("leader"), F.coalesce("founding", "template")),
+        }
     )
+    clusters = materialize(clusters.drop("crowded", "leader", "common"), "line-templates")
+    clustered = lookup(places, clusters.select("line", *_TEMPLATE), ["leaf", "line"], "inner")
+    occurrences = materialize(clustered.select(*_TEMPLATE, *_DOCUMENT, "number"), "template-lines")
     counted = occurrences.groupBy(_TEMPLATE).agg(
         F.count_distinct("text_key").alias("n_documents"),
         F.min(F.struct(*_DOCUMENT, "number")).alias("first"),
     )
     # A generalised field has the lowest code, so the smallest form is the most general.
-    forms = clusters.groupBy(_TEMPLATE).agg(F.min("template").alias("template"))
-    recurring = counted.where(F.col("n_documents") >= settings.min_documents)
-    return occurrences, recurring.join(forms, _TEMPLATE, "left")
+    forms = clusters.groupBy(_TEMPLATE).agg(*(F.min(c).alias(c) for c in ("template", "founding")))
+    recurring = counted.where(F.col("n_documents") >= settings.min_documents).join(forms, _TEMPLATE)
+    return _Tree(places, clusters, occurrences, materialize(recurring, "recurring"))
+
+
+def _variants(tree: _Tree, settings: TemplateSettings) -> DataFrame:
+    """The lines that reach a recurring template by the wildcard branch.
+
+    A path ends in the most frequent template that has a line with that path. Another line belongs
+    to it if it agrees with its founding line in enough words. Numbers prove nothing here.
+    """
+
+    def add_agreement(count: Column, start: Column) -> Column:
+        own, founding = (F.substring(tokens, start, 2) for tokens in ("tokens", "end.founding"))
+        return count + ((own == founding) & (own != _NUMERIC.to_bytes(2, "little"))).cast("int")
+
+    most_frequent = F.max(F.struct("n_documents", *_TEMPLATE, "founding")).alias("end")
+    paths = tree.clusters.select("branch", *_TEMPLATE).dropna()
+    ends = lookup(paths, tree.recurring, _TEMPLATE, "inner").groupBy("branch").agg(most_frequent)
+    ends = materialize(ends, "branch-ends")
+    lines = tree.places.withColumn("branch", settings.branch()).dropna(subset="branch")
+    arriving = lookup(lines, join_side(ends.select("branch"), "branches"), ["branch"], "left_semi")
+    starts = F.sequence(F.lit(1), F.length("tokens"), F.lit(2))
+    needed = F.greatest(settings.similarity * F.col("width"), F.lit(settings.min_fixed))
+    similar = F.aggregate(starts, F.lit(0), add_agreement) >= needed
+    return (
+        lookup(arriving, ends, ["branch"], "inner")
+        .where(F.when(F.col("line") != F.col("end.cluster"), similar))
+        .select("end.leaf", "end.cluster", *_DOCUMENT, "number")
+    )
 
 
 def _slices(settings: TemplateSettings) -> Column:
@@ -168,7 +217,10 @@ def _slices(settings: TemplateSettings) -> Column:
 
 
 def _clusters_of_slices(places: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The `cluster` of each distinct line that may recur, and on its founder's row the template."""
+    """The `cluster` of each distinct line that may recur.
+
+    A founder's row has the `template`, and its own tokens as `founding` if they differ from that.
+    """
     sizes = places.select("leaf", "line", "width").distinct().groupBy("leaf").agg(_slices(settings))
     crowded = join_side(sizes.where(F.col("slices") > 1), "crowded-leaves")
     lines = places.groupBy("leaf", "line", "tokens").count()
@@ -176,9 +228,13 @@ def _clusters_of_slices(places: DataFrame, settings: TemplateSettings) -> DataFr
     cells = lookup(lines, crowded, ["leaf"]).select(
         F.struct("leaf", part, F.length("tokens").alias("size")).alias("cell"),
         F.col("slices").isNotNull().alias("crowded"),
+        settings.branch().alias("branch"),
         *("line", "tokens", "count"),
     )
-    schema = "leaf bigint, line bigint, cluster bigint, crowded boolean, template binary"
+    schema = (
+        "leaf bigint, line bigint, branch bigint, cluster bigint, crowded boolean, "
+        "template binary, founding binary"
+    )
     return map_groups(cells, "cell", [F.desc("count"), "line"], partial(_cluster, settings), schema)
 
 
@@ -256,20 +312,23 @@ def _cluster(
 ) -> Iterator[pa.RecordBatch]:
     """Parse some slices. Lines are left out only if their template has too few lines to recur."""
     counts, crowded = batch["count"].to_numpy(), np.asarray(batch["crowded"])
-    founder, templates = np.arange(len(batch)), np.full(len(batch), None, object)
+    founder, (templates, founding) = np.arange(len(batch)), np.full((2, len(batch)), None, object)
     enough = (run_sums(counts, offsets) >= settings.min_documents) | crowded[offsets[:-1]]
     for start, stop in zip(offsets[:-1][enough], offsets[1:][enough], strict=True):
         lines = _token_rows(batch["tokens"][start:stop])
         founders, found = parse_leaf(lines, settings.needed_tokens(lines.shape[1]))
         founder[start:stop] = start + founders
         for row, template in zip(np.unique(founders), found, strict=True):
-            templates[start + row] = template.tobytes()
+            templates[start + row], own = template.tobytes(), lines[row].tobytes()
+            founding[start + row] = None if own == templates[start + row] else own
     columns = {
         "leaf": batch["cell"].field("leaf"),
         "line": batch["line"],
+        "branch": batch["branch"],
         "cluster": batch["line"].take(founder),
         "crowded": crowded,
         "template": pa.array(templates, pa.binary()),
+        "founding": pa.array(founding, pa.binary()),
     }
     may_recur = np.bincount(founder, counts)[founder] >= settings.min_documents
     yield pa.record_batch(columns).filter(may_recur | crowded)

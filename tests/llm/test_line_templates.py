@@ -97,6 +97,17 @@ def test_a_much_copied_document_survives_once(spark):
     assert in_order(drop_template_lines(docs, content_share=1), "text") == list("abcde")
 
 
+def test_variants_with_other_leading_tokens_go_and_leave_no_remnant(spark):
+    paragraph = words(60, 0)
+    edited = [" ".join([*paragraph[:at], "edit", *paragraph[at + 1 :]]) for at in range(8)]
+    notice = "wrote this for the evening edition"
+    framed = [f"{prose(60, n)}\nOur desk {notice}\nScores today 1 2 3 4" for n in range(1, 6)]
+    own = [prose(60, 6), "Final tally 5 6 7 8", " ".join(paragraph[:6] + words(54, 7))]
+    texts = [*edited, *framed, "\n".join([f"A guest {notice}", *own])]
+    cleaned = in_order(drop_template_lines(numbered(spark, texts)), "text")
+    assert cleaned == [edited[0], *[""] * 7, *(prose(60, n) for n in range(1, 6)), "\n".join(own)]
+
+
 def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):
     rows = [(None, "first text\nMenu"), (None, "first text\nMenu"), (1, "Menu\nsecond text")]
     clashing = {name: F.lit(7) for name in ("n_dropped", "lines", "row", "text_key", "number")}
