@@ -4,6 +4,7 @@ Nothing here lists known placeholders. Each signal learns what is usual from the
 a strength, scaled so that 1 is the limit of the usual.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -44,14 +45,13 @@ def suspect_records(customers: DataFrame, as_of: date) -> DataFrame:
     - `placeholder_dob`: one birth date on far more customers than other dates.
     """
     valid = customers.where(has_letter("full_name") & is_past_date("dob", as_of))
-    name = name_key(F.translate(fold_accents("full_name"), "_", " "))
-    records = materialize(valid.withColumn("name", name), "records")
+    records = materialize(valid.withColumn("name", plain_name()), "records")
     names = records.groupBy("name").agg(F.count_distinct("dob").alias("people"))
     names = materialize(names.withColumn("script", scripts_of("name")), "names")
     dates = records.groupBy("dob").agg(F.count_distinct(*CUSTOMER).alias("people"))
 
     name_signals = {
-        "garbled_name": _garbled(names),
+        "garbled_name": rate_spellings(names),
         "odd_name_shape": _oddly_shaped(names),
         "mixed_scripts": _oddly_mixed(names),
         "placeholder_name": _set_phrases(names),
@@ -71,6 +71,11 @@ def suspect_records(customers: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def plain_name() -> Column:
+    """The sorted words of `full_name`, without accents, as they are rated."""
+    return name_key(F.translate(fold_accents("full_name"), "_", " "))
+
+
 def _flagged(signal: DataFrame, key: str, reason: str) -> DataFrame:
     strength = F.round("strength", 3).alias("strength")
     return signal.select(key, F.lit(reason).alias("reason"), strength).where(F.col("strength") > 1)
@@ -134,12 +139,13 @@ def _oddly_mixed(names: DataFrame) -> DataFrame:
     return _by_rarity(names, F.struct("script", is_mixed & in_one_word)).where(is_mixed)
 
 
-def _garbled(names: DataFrame) -> DataFrame:
+def rate_spellings(names: DataFrame, readings: Mapping[str, str] | None = None) -> DataFrame:
     """Rate names by how likely, in all other words, each letter is after the two before it.
 
     All scripts are read in Latin, so the rarest is rated on as much evidence as the commonest.
+    `readings` override the conventional ones. Each distinct `name` and `script` gets a `strength`.
     """
-    latin = romanize(F.col("name"), standard_readings(names, "name"))
+    latin = romanize(F.col("name"), standard_readings(names, "name") | dict(readings or {}))
     triple = F.expr("substring('  ' || word || ' ', place, 3)").alias("triple")
     letters = (
         names.withColumn("word", F.explode(F.split(latin, " ")))

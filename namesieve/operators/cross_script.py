@@ -1,6 +1,6 @@
 """Match names across scripts, which share no letters until both are spelled in Latin."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,16 @@ from namesieve.sources.storage import materialize
 _TELLING_LETTERS = 5
 _MIN_VOTES = 3
 
+# The list of Latin readings of each of some letters or ideographs.
+Dictionary = Mapping[str, Sequence[str]]
+
+
+def read_dictionary(rows: DataFrame) -> Dictionary:
+    """The rows of `ideograph` and `reading` by character, so that Unicode bounds their number."""
+    single = rows.where(F.length("ideograph") == 1).dropna(subset="reading")
+    readings = F.sort_array(F.collect_set(F.lower("reading")))
+    return dict(single.groupBy("ideograph").agg(readings).collect())
+
 
 def learn_readings(names: DataFrame) -> dict[str, str]:
     """A Latin reading for every foreign letter in the column `name`.
@@ -44,6 +54,17 @@ def _readings(names: DataFrame) -> tuple[dict[str, str], dict[str, str]]:
     return standard, standard | dict(_attested_readings(words, standard).collect())
 
 
+def _ways_to_read(names: DataFrame, dictionary: Dictionary) -> list[dict[str, str]]:
+    """The conventional readings and then the learned ones, with the dictionary's in turn."""
+    standard, learned = _readings(names)
+    turns = max([2, *map(len, dictionary.values())])
+    return [
+        (learned if turn else standard)
+        | {sign: sounds[turn % len(sounds)] for sign, sounds in dictionary.items()}
+        for turn in range(turns)
+    ]
+
+
 def _attested_readings(words: DataFrame, standard: dict[str, str]) -> DataFrame:
     """Blank one letter of a foreign word. The commonest Latin word that fits casts a vote."""
     word, place, width = F.col("word"), F.col("place"), F.col("width")
@@ -84,16 +105,17 @@ def _spellings(people: DataFrame, name: str, *readings: Mapping[str, str]) -> Da
     A name is read by convention, with its letter groups, and letter for letter as learned.
     Ideographs that run together are also parted into family and given name at every place.
     """
-    written, (standard, learned) = F.col("written"), readings
+    written, (standard, *learned) = F.col("written"), readings
     parted = F.transform(
         F.sequence(F.lit(1), F.length(written)), lambda at: F.overlay(written, F.lit(" "), at, 0)
     )
     forms = F.when(written.rlike(r"\A\P{IsHan}*+\p{IsHan}++\P{IsHan}*+\z"), parted)
-    both = F.array(romanize(read_groups(F.col("form")), standard), romanize(F.col("form"), learned))
+    by_letter = (romanize(F.col("form"), way) for way in learned)
+    spelled = F.array(romanize(read_groups(F.col("form")), standard), *by_letter)
     return (
         people.withColumns({"written": F.col(name), "script": scripts_of(name)})
         .withColumn("form", F.explode(forms.otherwise(F.array(written))))
-        .withColumn("latin", F.explode(F.array_distinct(both)))
+        .withColumn("latin", F.explode(F.array_distinct(spelled)))
         .withColumn("latin", computed_once(F.trim(fold_accents("latin"))))
         .drop("form")
     )
@@ -110,17 +132,18 @@ def screen_across_scripts(
     records: DataFrame,
     watchlist: DataFrame,
     rules: MatchRules = STANDARD_RULES,
-    dictionary: Mapping[str, str] | None = None,
+    dictionary: Dictionary | None = None,
 ) -> DataFrame:
     """The records that hit an entry in other scripts once both names are spelled in Latin.
 
     Spellings are compared by their sound, so 'Yuriy' equals 'Juri'. A `dictionary` overrides the
-    readings of its letters or ideographs. Pairs whose names already reach the threshold as written
-    are left to the plain screening. Each record shows its best such entry, both Latin spellings,
-    and the `plain_name_score`.
+    readings of its letters or ideographs; a name is tried with all their first readings, all their
+    second ones, and so on. Pairs whose names already reach the threshold as written are left to the
+    plain screening. Each record shows its best such entry, both Latin spellings, and the
+    `plain_name_score`.
     """
     names = [records.selectExpr("full_name AS name"), watchlist.selectExpr("entity_name AS name")]
-    readings = [found | dict(dictionary or {}) for found in _readings(stack(names))]
+    readings = _ways_to_read(stack(names), dictionary or {})
     sound = computed_once(by_sound(F.col("latin")))
     entries = (
         _spellings(watchlist, "entity_name", *readings)

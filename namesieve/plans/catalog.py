@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from importlib.util import find_spec
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,7 @@ from namesieve.plans import (
     deliveries,
     learning,
     matching,
+    onboarding,
     quality,
     resolution,
     review,
@@ -28,6 +30,7 @@ _TOPICS = (
     changes,
     resolution,
     learning,
+    onboarding,
     streams,
     steps,
 )
@@ -42,4 +45,5 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 def result_sql(name: str) -> str | None:
     """The job's result in DuckDB SQL; None where SQL cannot state it."""
-    return getattr(import_module(f"{JOBS[name].__module__}_sql"), name.upper(), None)
+    module = f"{JOBS[name].__module__}_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None

@@ -32,6 +32,10 @@ COLUMNS = {
     "match_reviews": f"review_id:long source_system customer_id {PERSON} entity_id entity_name "
     "entity_dob entity_nationality reviewed_at:time verdict",
     "country_codes": "country_code country_name world_region risk_tier",
+    "applicants": f"applicant_id:long {PERSON}",
+    "script_reviews": "review_id:long applicant_id:long entity_id reviewed_at:time verdict",
+    "identity_checks": "check_id:long applicant_id:long checked_at:time outcome",
+    "ideograph_readings": "ideograph reading",
 }
 FEEDS = ("housing_loan", "student_loan", "credit_card")
 
@@ -68,6 +72,7 @@ SPARSE_ENTRIES = [
     ("Mae Tora", " 1990-12-31", "GA"),
     ("Oz Li the Younger", "1980-02-29", ""),
 ]
+READINGS = [("䉱", "oz"), ("䉱", "li"), ("䉱", ""), ("\U00020a33", "Bo"), ("ab", "c")]
 COUNTRIES = [
     ("NA", "Northland", "North", "HIGH"),
     ("BS", "Baseland", None, "LOW"),
@@ -151,6 +156,14 @@ def odd_tables(seed=1):
         customer = rng.choice(FEEDS), rng.choice([None, customer_id(), customer_id()])
         return number, *customer, *own, f"E{rng.randrange(18)}", *listed, moment(), verdict
 
+    def script_review(number):
+        verdict = rng.choice(["TRUE_MATCH", "FALSE_POSITIVE", "ESCALATED", None])
+        return number, rng.randrange(90), f"E{rng.randrange(18)}", moment(), verdict
+
+    def identity_check(number):
+        outcome = rng.choice(["GENUINE", "GENUINE", "GARBLED", "garbled", None])
+        return number, rng.randrange(90), moment(), outcome
+
     def with_copies(rows):
         return rng.sample(rows + rng.choices(rows, k=len(rows) // 8), len(rows) + len(rows) // 8)
 
@@ -169,6 +182,10 @@ def odd_tables(seed=1):
         "feed_updates": with_copies([update(number) for number in range(240)]),
         "match_reviews": [review(number) for number in range(300)],
         "country_codes": COUNTRIES,
+        "applicants": [(number, *odd_person(rng)) for number in range(80)],
+        "script_reviews": [script_review(number) for number in range(120)],
+        "identity_checks": [identity_check(number) for number in range(60)],
+        "ideograph_readings": READINGS,
     }
 
 

@@ -191,7 +191,7 @@ def test_hits_across_scripts_agree_with_the_analysts(spark, medium_dir):
         read_table(spark, medium_dir, name)
         for name in ("applicants", "watchlist", "ideograph_readings", "script_reviews")
     )
-    dictionary = dict(readings.collect())
+    dictionary = cross_script.read_dictionary(readings)
     hits = cross_script.screen_across_scripts(applicants, watchlist, dictionary=dictionary)
     judged = verdicts.toPandas().merge(hits.toPandas(), "left", "applicant_id")
     found = (judged["entity_id"] == judged["matched_entity_id"]).groupby(judged["verdict"]).mean()
