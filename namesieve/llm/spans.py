@@ -4,12 +4,15 @@ Positions count code points from 0, and the end is exclusive.
 """
 
 from bisect import bisect_right
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from namesieve.llm.workers import frugal
+
 
 def clear_of(candidates: Iterable[tuple], taken: Iterable[tuple]) -> list[tuple]:
     """The candidates that overlap no taken span. Both are tuples that begin (kind, start, end)."""
@@ -32,18 +35,25 @@ def _reach(spans: Iterable[tuple]) -> Callable[[int], int]:
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """The text with `<kind>` in place of each span. Overlapping spans give one mark."""
+    """The text with `<kind>` in place of each span, in one pass however many there are.
+
+    Overlapping spans give one mark, that of the first. A null text or null spans give null.
+    """
+
+    @frugal
+    def marked(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, found in batches:
+            yield pa.array(map(_redacted, texts.to_pylist(), found.to_pylist()), pa.string())
 
-    def replace(so_far: Column, span: Column) -> Column:
-        before = F.substring(text, so_far["end"] + 1, span["start"] - so_far["end"])
-        mark = F.concat(before, F.lit("<"), span["kind"], F.lit(">"))
-        added = F.when(span["start"] >= so_far["end"], mark).otherwise("")
-        end = F.greatest(so_far["end"], span["end"])
-        return F.struct(F.concat(so_far["text"], added).alias("text"), end.alias("end"))
+    return F.arrow_udf(marked, "string")(text, spans)
 
-    def add_rest(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["end"] + 1))
 
-    ordered = F.array_sort(spans, lambda a, b: (a["start"] - b["start"]).cast("int"))
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.aggregate(ordered, nothing, replace, add_rest)
+def _redacted(text: str | None, spans: list[dict] | None) -> str | None:
+    if text is None or spans is None:
+        return None
+    parts, end = [], 0
+    for span in sorted(spans, key=lambda span: span["start"]):
+        if span["start"] >= end:
+            parts += [text[end : span["start"]], f"<{span['kind']}>"]
+        end = max(end, span["end"])
+    return "".join([*parts, text[end:]])
