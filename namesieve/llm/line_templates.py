@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from namesieve.functions.scoring import computed_once
 from namesieve.llm.agreement_keys import agreement_keys
 from namesieve.llm.arrays import GOLDEN, mix, ranges, run_sums
 from namesieve.llm.tables import join_side
@@ -113,16 +114,19 @@ def drop_template_lines(
     is_content = size > content_share * F.length("row.text")
     dropped = F.when(is_content, F.col("borrowed")).otherwise(F.col("recurring"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    added = {
-        "text": F.coalesce(F.array_join(F.transform(staying, line), "\n"), "row.text"),
-        "n_dropped": F.coalesce(F.array_size("dropped"), F.lit(0)).cast("bigint"),
-    }
+    cut = F.struct(
+        F.coalesce(F.array_join(F.transform(staying, line), "\n"), "row.text").alias("text"),
+        F.coalesce(F.array_size("dropped"), F.lit(0)).cast("bigint").alias("n_dropped"),
+    )
+    added = {name: F.col("cut")[name] for name in ("text", "n_dropped")}
     columns = {name: F.col("row")[name] for name in docs.columns} | added
     wrapped = docs.select("doc_id", _text_key(), F.struct(docs["*"]).alias("row"))
     return (
         lookup(wrapped, cuts, _DOCUMENT)
         .withColumn("lines", F.when(F.col("recurring").isNotNull(), F.split("row.text", "\n")))
         .withColumn("dropped", dropped)
+        # A later filter, if pushed below this point, would split a text anew for each of its lines.
+        .select("row", computed_once(cut).alias("cut"))
         .select([column.alias(name) for name, column in columns.items()])
     )
 

@@ -97,6 +97,14 @@ def test_a_much_copied_document_survives_once(spark):
     assert in_order(drop_template_lines(docs, content_share=1), "text") == list("abcde")
 
 
+def test_a_filter_on_the_result_does_not_split_the_texts_again(spark, capsys):
+    docs = numbered(spark, [*(page(seed) for seed in range(1, 6)), "Share this"])
+    kept = drop_template_lines(docs).where((F.col("n_dropped") == 0) | (F.col("text") != ""))
+    kept.explain()
+    assert capsys.readouterr().out.count("split(") == 1
+    assert in_order(kept, "text") == ["\n".join(body(seed)) for seed in range(1, 6)]
+
+
 def test_variants_with_other_leading_tokens_go_and_leave_no_remnant(spark):
     paragraph = words(60, 0)
     edited = [" ".join([*paragraph[:at], "edit", *paragraph[at + 1 :]]) for at in range(8)]
