@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesieve.llm.decontamination import remove_contaminated
-from namesieve.llm.line_templates import drop_template_lines
-from namesieve.llm.near_duplicates import drop_near_duplicates
+from namesieve.llm.line_templates import cut_versions
+from namesieve.llm.near_duplicates import drop_near_duplicates, similarity_classes
 from namesieve.llm.quality_classifier import fit_quality_model, score_quality
 from namesieve.llm.queries import GOOD_SCORE, packing_plan, training_labels
+from namesieve.llm.tables import join_side
+from namesieve.operators.keyed import lookup
 from namesieve.sources.storage import materialize
 from namesieve.sources.tables import read_table, spread
 
@@ -27,8 +29,13 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Cut the lines of recurring templates from the texts, and correct `n_chars`.
 
     A document goes if that leaves it without a word. Null and empty texts pass unchanged.
+    A near copy that the next stage drops whole keeps its shared passages until then. Without them
+    it would no longer resemble its original, and the rest of it would stay.
     """
-    cleaned = drop_template_lines(_boxed(docs))
+    versions = cut_versions(docs).withColumn("doc_id", F.col("row.doc_id"))
+    chosen = F.when(F.col("near_copy"), F.col("with_passages"))
+    marked = versions.join(_near_copies(versions), "doc_id", "left")
+    cleaned = marked.withColumn("cut", F.coalesce(chosen, "cut")).select("row", "cut.*")
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -69,6 +76,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _near_copies(versions: DataFrame) -> DataFrame:
+    """The holders of shared passages that are near copies of a document that loses none."""
+    intact = (F.col("cut.n_dropped") == F.col("with_passages.n_dropped")).alias("intact")
+    holders = versions.select("doc_id", "with_passages.text", intact).dropna()
+    holders = materialize(holders, "passage-holders")
+    originals = holders.groupBy(F.col("doc_id").alias("class_id"))
+    originals = originals.agg(F.min("intact").alias("near_copy")).where("near_copy")
+    later = similarity_classes(holders).where(F.col("doc_id") != F.col("class_id"))
+    copies = lookup(later, originals, ["class_id"], "inner")
+    return join_side(copies.select("doc_id", "near_copy"), "near-copies")
+
+
 def _boxed(docs: DataFrame) -> DataFrame:
     """The rows in a struct beside what operators read, so no added column can replace one."""
     return docs.select("doc_id", "text", F.struct(docs["*"]).alias("row"))

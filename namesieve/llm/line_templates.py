@@ -44,6 +44,10 @@ _TEMPLATE = ["leaf", "cluster"]
 class TemplateSettings:
     """A template recurs if `min_documents` different texts have a line of it.
 
+    Lines of more than `short_tokens` do not coincide by chance, so their template recurs as soon as
+    two different texts share one word for word. Below `min_documents` such a template is a shared
+    *passage* rather than boilerplate.
+
     A line joins a template with the same `leading_tokens` if they agree in at least the share
     `similarity` of their tokens, and in at least `min_fixed`. One slice of a leaf holds about
     `slice_tokens`.
@@ -54,6 +58,11 @@ class TemplateSettings:
     similarity: float = 0.5
     min_fixed: int = 4
     slice_tokens: int = 50_000
+    short_tokens: int = 50
+
+    def may_recur(self, counts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+        """Whether so many lines can be enough for templates of these widths to recur."""
+        return (counts >= self.min_documents) | ((counts > 1) & (widths > self.short_tokens))
 
     def needed_tokens(self, width: int) -> int:
         """In how many tokens lines of this width must agree."""
@@ -86,48 +95,76 @@ def drop_template_lines(
     Where such lines are more than `content_share` of a text, they are its content and not its
     frame. That text keeps the templates in which it has the smallest id, so a much-copied document
     survives once; a share of 1 turns this off. Lines end at line feeds, and blank ones always stay.
+    A shared passage does not count towards that share, and stays in its holder of the smallest id.
 
     Exact copies of a text and repeated rows count as one document, and each gives a row. Null and
     empty texts stay as they are. A null id sorts first. Texts and lines of any length count whole.
     Of equally similar templates a line joins the one founded by the more frequent line. A column
     `n_dropped` is replaced, and all others are kept.
     """
+    added = {name: F.col("cut")[name] for name in ("text", "n_dropped")}
+    columns = {name: F.col("row")[name] for name in docs.columns} | added
+    versions = cut_versions(docs, settings, content_share)
+    return versions.select([column.alias(name) for name, column in columns.items()])
+
+
+def cut_versions(
+    docs: DataFrame, settings: TemplateSettings = STANDARD_TEMPLATES, content_share: float = 0.5
+) -> DataFrame:
+    """Each `row` as a struct, beside two structs of a `text` and its `n_dropped`.
+
+    `cut` is what `drop_template_lines` leaves. `with_passages` lacks only the boilerplate, and is
+    null for a text without a shared passage.
+    """
     tree = _parse(docs, settings)
     variants = materialize(_variants(tree, settings), "variant-lines")
-    claims = stack([tree.recurring.select(*_TEMPLATE, "first.*"), variants])
-    firsts = claims.groupBy(_TEMPLATE).agg(F.min(F.struct(_DOCUMENT)).alias("first"))
+    is_passage = (F.col("n_documents") < settings.min_documents).alias("is_passage")
+    own_claims = tree.recurring.select(*_TEMPLATE, "first.*", is_passage)
+    firsts = (
+        own_claims.unionByName(variants, allowMissingColumns=True)
+        .groupBy(_TEMPLATE)
+        .agg(F.min(F.struct(_DOCUMENT)).alias("first"), F.max("is_passage").alias("is_passage"))
+    )
     same_id, same_text = (F.col(key).eqNullSafe(F.col("first")[key]) for key in _DOCUMENT)
+    later, passage, number = ~(same_id & same_text), F.col("is_passage"), F.col("number")
     by_document = (
         lookup(stack([tree.occurrences, variants]), firsts, _TEMPLATE, "inner")
         .groupBy(_DOCUMENT)
         .agg(
-            F.collect_set("number").alias("recurring"),
-            F.collect_set(F.when(~(same_id & same_text), F.col("number"))).alias("borrowed"),
+            F.collect_set(F.when(~passage, number)).alias("recurring"),
+            F.collect_set(F.when(~passage & later, number)).alias("borrowed"),
+            F.collect_set(F.when(passage & later, number)).alias("quoted"),
+            F.max(passage).alias("has_passage"),
         )
     )
-    cuts = join_side(by_document, "dropped-lines", 2 * F.size("recurring") + len(_DOCUMENT))
+    values = 2 * F.size("recurring") + F.size("quoted") + len(_DOCUMENT) + 1
+    cuts = join_side(by_document, "dropped-lines", values)
 
     def line(number: Column) -> Column:
         return F.get("lines", number)
 
+    def without(dropped: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), dropped)
+        return F.struct(
+            F.coalesce(F.array_join(F.transform(staying, line), "\n"), "row.text").alias("text"),
+            F.coalesce(F.array_size(dropped), F.lit(0)).cast("bigint").alias("n_dropped"),
+        )
+
     size = F.aggregate("recurring", F.lit(0), lambda size, number: size + F.length(line(number)))
     is_content = size > content_share * F.length("row.text")
-    dropped = F.when(is_content, F.col("borrowed")).otherwise(F.col("recurring"))
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    cut = F.struct(
-        F.coalesce(F.array_join(F.transform(staying, line), "\n"), "row.text").alias("text"),
-        F.coalesce(F.array_size("dropped"), F.lit(0)).cast("bigint").alias("n_dropped"),
+    boilerplate = F.when(is_content, F.col("borrowed")).otherwise(F.col("recurring"))
+    versions = F.struct(
+        without(F.array_union("boilerplate", "quoted")).alias("cut"),
+        F.when(F.col("has_passage"), without(F.col("boilerplate"))).alias("with_passages"),
     )
-    added = {name: F.col("cut")[name] for name in ("text", "n_dropped")}
-    columns = {name: F.col("row")[name] for name in docs.columns} | added
     wrapped = docs.select("doc_id", _text_key(), F.struct(docs["*"]).alias("row"))
     return (
         lookup(wrapped, cuts, _DOCUMENT)
         .withColumn("lines", F.when(F.col("recurring").isNotNull(), F.split("row.text", "\n")))
-        .withColumn("dropped", dropped)
+        .withColumn("boilerplate", boilerplate)
         # A later filter, if pushed below this point, would split a text anew for each of its lines.
-        .select("row", computed_once(cut).alias("cut"))
-        .select([column.alias(name) for name, column in columns.items()])
+        .select("row", computed_once(versions).alias("versions"))
+        .select("row", "versions.*")
     )
 
 
@@ -157,7 +194,8 @@ def _text_key() -> Column:
 
 def _parse(docs: DataFrame, settings: TemplateSettings) -> _Tree:
     split = F.posexplode(F.split(text_of(), "\n")).alias("number", "text")
-    route = per_text(partial(_route, settings), "leaf bigint, line bigint, tokens binary")
+    fields = "leaf bigint, line bigint, tokens binary, wording bigint"
+    route = per_text(partial(_route, settings), fields)
     places = materialize(
         docs.select("doc_id", _text_key(), "text")
         .select(*_DOCUMENT, split)
@@ -177,15 +215,20 @@ def _parse(docs: DataFrame, settings: TemplateSettings) -> _Tree:
     )
     clusters = materialize(clusters.drop("crowded", "leader", "common"), "line-templates")
     clustered = lookup(places, clusters.select("line", *_TEMPLATE), ["leaf", "line"], "inner")
-    occurrences = materialize(clustered.select(*_TEMPLATE, *_DOCUMENT, "number"), "template-lines")
+    clustered = clustered.select(*_TEMPLATE, *_DOCUMENT, "number", "wording")
+    occurrences = materialize(clustered, "template-lines")
     counted = occurrences.groupBy(_TEMPLATE).agg(
         F.count_distinct("text_key").alias("n_documents"),
         F.min(F.struct(*_DOCUMENT, "number")).alias("first"),
     )
     # A generalised field has the lowest code, so the smallest form is the most general.
     forms = clusters.groupBy(_TEMPLATE).agg(*(F.min(c).alias(c) for c in ("template", "founding")))
-    recurring = counted.where(F.col("n_documents") >= settings.min_documents).join(forms, _TEMPLATE)
-    return _Tree(places, clusters, occurrences, materialize(recurring, "recurring"))
+    in_two_texts = (F.min("text_key") < F.max("text_key")).alias("shared")
+    wordings = occurrences.dropna(subset="wording").groupBy(*_TEMPLATE, "wording").agg(in_two_texts)
+    shared = wordings.where("shared").drop("wording").distinct()
+    recurs = (F.col("n_documents") >= settings.min_documents) | F.col("shared")
+    recurring = counted.join(shared, _TEMPLATE, "left").where(recurs).join(forms, _TEMPLATE)
+    return _Tree(places, clusters, occurrences.drop("wording"), materialize(recurring, "recurring"))
 
 
 def _variants(tree: _Tree, settings: TemplateSettings) -> DataFrame:
@@ -291,20 +334,25 @@ def _with_shared_keys(founders: DataFrame, settings: TemplateSettings) -> DataFr
 
 
 def _route(settings: TemplateSettings, lines: pa.Array) -> pa.Array:
-    """Hashes of each line's path in the tree and of all its tokens, and a short code per token."""
+    """Hashes of each line's path in the tree and of all its tokens, and a short code per token.
+
+    A long line also has a hash of its `wording`, in which numbers count like other words.
+    """
     words = Words(lines)
     hashes, digits = words.hashes(), np.flatnonzero(classify(words.data, _DIGITS).view(bool))
     codes = np.maximum(hashes.astype("<u2"), _NUMERIC + 1)
     numeric = np.searchsorted(words.ends, digits, "right")
-    hashes[numeric] = codes[numeric] = _NUMERIC
-
     place = ranges(0, words.counts)
-    placed = mix(hashes + place.astype(np.uint64) * GOLDEN).view(np.int64)
+    salts = place.astype(np.uint64) * GOLDEN
+    placed = mix(hashes + salts).view(np.int64)
+    wording = pa.array(run_sums(placed, words.offsets), mask=words.counts <= settings.short_tokens)
+
+    codes[numeric], placed[numeric] = _NUMERIC, mix(_NUMERIC + salts[numeric]).view(np.int64)
     leaf = run_sums(placed * (place < settings.leading_tokens), words.offsets) + words.counts
     buffers = [None, pa.py_buffer(2 * words.offsets), pa.py_buffer(codes)]
     tokens = pa.Array.from_buffers(pa.large_binary(), len(lines), buffers).cast(pa.binary())
-    fields = [leaf, run_sums(placed, words.offsets), tokens]
-    return pa.StructArray.from_arrays(fields, ["leaf", "line", "tokens"])
+    fields = [leaf, run_sums(placed, words.offsets), tokens, wording]
+    return pa.StructArray.from_arrays(fields, ["leaf", "line", "tokens", "wording"])
 
 
 def _token_rows(column: pa.Array) -> np.ndarray:
@@ -317,8 +365,9 @@ def _cluster(
     """Parse some slices. Lines are left out only if their template has too few lines to recur."""
     counts, crowded = batch["count"].to_numpy(), np.asarray(batch["crowded"])
     founder, (templates, founding) = np.arange(len(batch)), np.full((2, len(batch)), None, object)
-    enough = (run_sums(counts, offsets) >= settings.min_documents) | crowded[offsets[:-1]]
-    for start, stop in zip(offsets[:-1][enough], offsets[1:][enough], strict=True):
+    widths, starts = batch["cell"].field("size").to_numpy() // 2, offsets[:-1]
+    enough = settings.may_recur(run_sums(counts, offsets), widths[starts]) | crowded[starts]
+    for start, stop in zip(starts[enough], offsets[1:][enough], strict=True):
         lines = _token_rows(batch["tokens"][start:stop])
         founders, found = parse_leaf(lines, settings.needed_tokens(lines.shape[1]))
         founder[start:stop] = start + founders
@@ -334,7 +383,7 @@ def _cluster(
         "template": pa.array(templates, pa.binary()),
         "founding": pa.array(founding, pa.binary()),
     }
-    may_recur = np.bincount(founder, counts)[founder] >= settings.min_documents
+    may_recur = settings.may_recur(np.bincount(founder, counts)[founder], widths)
     yield pa.record_batch(columns).filter(may_recur | crowded)
 
 

@@ -90,6 +90,19 @@ def test_recurrence_is_counted_in_different_texts(spark):
     assert in_order(drop_template_lines(numbered(spark, texts)), "text") == texts
 
 
+@pytest.mark.parametrize("slice_tokens", [50_000, 40])
+def test_a_long_passage_of_few_texts_stays_only_in_the_first(spark, slice_tokens):
+    passage, just_long, short = prose(60, 100), prose(51, 101), prose(50, 102)
+    edited = f"{just_long.rpartition(' ')[0]} edit"
+    figures = [" ".join(map(str, range(first, first + 60))) for first in (0, 100)]
+    shared = [passage, passage, just_long, just_long, just_long, edited, short, short, *figures]
+    own = [prose(200, seed) for seed in range(len(shared))]
+    texts = [f"{text}\n{line}" for text, line in zip(own, shared, strict=True)]
+    settings = TemplateSettings(slice_tokens=slice_tokens)
+    cleaned = in_order(drop_template_lines(numbered(spark, [*texts, texts[1]]), settings), "text")
+    assert cleaned == [texts[0], own[1], texts[2], *own[3:6], *texts[6:], own[1]]
+
+
 def test_a_much_copied_document_survives_once(spark):
     content = "\n".join([prose(40_000, 0), *(prose(7, seed) for seed in range(1, 3_000))])
     docs = numbered(spark, [f"{content}\n{word}" for word in "abcde"])

@@ -45,6 +45,15 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, data_dir):
     assert bag(docs) == {(n, text, None, len(text), *own): 1 for n, text in (CLEAN | LONG).items()}
 
 
+def test_a_shared_passage_survives_once_and_a_near_copy_leaves_no_remnant(spark, data_dir):
+    passage = prose(60, 500)
+    original, quoting = f"{passage}\n{CLEAN[0]}", f"{CLEAN[1]}\n{passage}"
+    docs = numbered(spark, [original, quoting, f"{original} again", quoting])
+    for name, stage in corpus_pipeline.STAGES[1:3]:
+        docs = materialize(stage(spark, docs, data_dir), name)
+    assert bag(docs) == {(0, original): 1, (1, CLEAN[1]): 1}
+
+
 def test_a_run_packs_the_documents_that_remain(spark, data_dir):
     packed = corpus_pipeline.run(spark, data_dir)
     assert bag(packed.where("piece = 0").select("doc_id")) == {(n,): 1 for n in CLEAN | LONG}
