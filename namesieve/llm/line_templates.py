@@ -234,30 +234,60 @@ def _parse(docs: DataFrame, settings: TemplateSettings) -> _Tree:
 def _variants(tree: _Tree, settings: TemplateSettings) -> DataFrame:
     """The lines that reach a recurring template by the wildcard branch.
 
-    A path ends in the most frequent template that has a line with that path. Another line belongs
-    to it if it agrees with its founding line in enough words. Numbers prove nothing here.
+    A path ends in all recurring templates that have a line with that path. Another line belongs to
+    each with whose founding line it agrees in enough words. Numbers prove nothing here. Where a
+    path has more ends than tokens, lines meet them on agreement keys, which lose no pair.
     """
 
     def add_agreement(count: Column, start: Column) -> Column:
-        own, founding = (F.substring(tokens, start, 2) for tokens in ("tokens", "end.founding"))
+        own, founding = (F.substring(tokens, start, 2) for tokens in ("tokens", "founding"))
         return count + ((own == founding) & (own != _NUMERIC.to_bytes(2, "little"))).cast("int")
 
-    most_frequent = F.max(F.struct("n_documents", *_TEMPLATE, "founding")).alias("end")
-    paths = tree.clusters.select("branch", *_TEMPLATE).dropna()
-    ends = lookup(paths, tree.recurring, _TEMPLATE, "inner").groupBy("branch").agg(most_frequent)
+    paths = tree.clusters.select("branch", *_TEMPLATE).dropna().distinct()
+    ends = lookup(paths, tree.recurring.select(*_TEMPLATE, "founding"), _TEMPLATE, "inner")
     ends = materialize(ends, "branch-ends")
-    lines = tree.places.withColumn("branch", settings.branch()).dropna(subset="branch")
-    arriving = lookup(lines, join_side(ends.select("branch"), "branches"), ["branch"], "left_semi")
+    crowded = (F.count("*") > F.max(F.length("founding") / 2)).alias("crowded")
+    branches = join_side(ends.groupBy("branch").agg(crowded), "branches")
+    any_crowded = not branches.where("crowded").isEmpty()
+    path = slice(settings.leading_tokens, settings.leading_tokens + settings.min_fixed)
+
+    def keyed(rows: DataFrame, tokens: str) -> DataFrame:
+        rows = lookup(rows, branches, ["branch"], "inner")
+        parts = [rows.where(~F.col("crowded")).withColumn("key", F.lit(0).cast("bigint"))]
+        if any_crowded:
+            parts.append(rows.where("crowded").withColumn("key", _each_key(tokens, path, settings)))
+        return stack(parts).drop("crowded")
+
+    lines = tree.places.select(*_DOCUMENT, "number", "line", "tokens", "width")
+    lines = lines.withColumn("branch", settings.branch()).dropna(subset="branch")
     starts = F.sequence(F.lit(1), F.length("tokens"), F.lit(2))
     needed = F.greatest(settings.similarity * F.col("width"), F.lit(settings.min_fixed))
     similar = F.aggregate(starts, F.lit(0), add_agreement) >= needed
     return (
-        lookup(arriving, ends, ["branch"], "inner")
-        .where(F.when(F.col("line") != F.col("end.cluster"), similar))
-        .select("end.leaf", "end.cluster", *_DOCUMENT, "number")
+        lookup(keyed(lines, "tokens"), keyed(ends, "founding"), ["branch", "key"], "inner")
+        .where(F.when(F.col("line") != F.col("cluster"), similar))
+        .select(*_TEMPLATE, *_DOCUMENT, "number")
+        .distinct()
     )
 
 
+def _each_key(tokens: str, path: slice, settings: TemplateSettings) -> Column:
+    """Repeats a row for each agreement key of its tokens outside `path`, where all rows agree."""
+
+    @frugal
+    def keys_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lines in batches:
+            rows = (np.frombuffer(line, "<u2") for line in lines.to_pylist())
+            given = path.stop - path.start
+            keys = [
+                agreement_keys(np.delete(row, path), settings.needed_tokens(len(row)) - given)
+                for row in rows
+            ]
+            yield pa.array(keys, pa.list_(pa.int64()))
+
+    return F.explode(F.arrow_udf(keys_of, "array<bigint>")(tokens))
+
+
 def _slices(settings: TemplateSettings) -> Column:
     by_tokens = F.ceil(F.sum("width") / settings.slice_tokens)
     return F.least(by_tokens, F.count("*")).cast("int").alias("slices")
@@ -314,19 +344,7 @@ def template_tiles(founders: DataFrame, settings: TemplateSettings) -> DataFrame
 
 def _with_shared_keys(founders: DataFrame, settings: TemplateSettings) -> DataFrame:
     """Each template once for every `key` that another in its leaf has too."""
-    leading = settings.leading_tokens
-
-    @frugal
-    def keys_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for templates in batches:
-            rows = (np.frombuffer(template, "<u2") for template in templates.to_pylist())
-            keys = [
-                agreement_keys(row[leading:], settings.needed_tokens(len(row)) - leading)
-                for row in rows
-            ]
-            yield pa.array(keys, pa.list_(pa.int64()))
-
-    key = F.explode(F.arrow_udf(keys_of, "array<bigint>")("template")).alias("key")
+    key = _each_key("template", slice(0, settings.leading_tokens), settings).alias("key")
     keyed = materialize(founders.select(*_TEMPLATE, "width", key), "template-keys")
     sizes = keyed.groupBy("leaf", "key").agg(_slices(settings), F.count("*").alias("count"))
     shared = sizes.where(F.col("count") > 1).drop("count")

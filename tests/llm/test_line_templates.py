@@ -129,6 +129,17 @@ def test_variants_with_other_leading_tokens_go_and_leave_no_remnant(spark):
     assert cleaned == [edited[0], *[""] * 7, *(prose(60, n) for n in range(1, 6)), "\n".join(own)]
 
 
+@pytest.mark.parametrize("count", [2, 20])
+def test_variants_reach_every_template_on_their_path(spark, count):
+    notices = [f"wrote this for the {' '.join(words(10, -n))}" for n in range(100, 100 + count)]
+    frame = [f"{' '.join(words(2, n))} {notice}" for n, notice in enumerate(notices, 200)]
+    bodies = [prose(600, seed) for seed in range(6)]
+    bodies.append(f"{prose(600, 6)}\nA guest wrote this for the {' '.join(words(10, 7))}")
+    added = [*[frame] * 5, frame[:1], [f"A guest {notice}" for notice in notices]]
+    texts = ["\n".join([own, *lines]) for own, lines in zip(bodies, added, strict=True)]
+    assert in_order(drop_template_lines(numbered(spark, texts)), "text") == bodies
+
+
 def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):
     rows = [(None, "first text\nMenu"), (None, "first text\nMenu"), (1, "Menu\nsecond text")]
     clashing = {name: F.lit(7) for name in ("n_dropped", "lines", "row", "text_key", "number")}
