@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from namesieve.llm.guess_cost import LONGEST_WORD, GuessModel, rank_words
 from namesieve.llm.spans import not_inside
+from namesieve.llm.tables import join_side
 from namesieve.llm.texts import ALPHANUMERIC, Words, chunk_rows, per_text, text_of
 from namesieve.llm.workers import frugal, several_at_once
+from namesieve.operators.keyed import lookup, stack
 from namesieve.operators.ordering import with_row_number
 
 # Each kind's pattern, and how long its value must be. A span covers the whole match.
@@ -41,6 +43,7 @@ CONTEXTS = (
 )
 # Variables, templates, calls and lookups, which only point to a secret.
 _INDIRECTION = r"\$\{?[A-Z_]+\}?$|\$\{|\{\{|<[^>]*>$|%\w+%$|[a-z_.]+[(\[]\w*[)\]]*$"
+_WORD = re.compile(r"([0-9A-Za-z\x80-\U0010ffff]+)")
 
 _SPAN = {
     "kind": pa.string(),
@@ -78,12 +81,16 @@ def find_secrets(docs: DataFrame, words: Sequence[str] = (), min_cost: float = 8
 
 
 def common_words(docs: DataFrame, size: int = 50_000) -> list[str]:
-    """The `size` most frequent words of letters in all texts, equally frequent ones by alphabet."""
+    """The `size` most frequent words of letters in all texts, equally frequent ones by alphabet.
+
+    No number of copies may make a secret look ordinary. So exact copies of a text count once, and
+    no text counts for a word that it gives as a credential, which covers edited copies too.
+    """
 
     @frugal
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in several_at_once(batches):
-            columns = (pc.ascii_lower(batch["text"]) for batch in group)
+            columns = (pc.ascii_lower(_without_credentials(batch["text"])) for batch in group)
             chunks = (texts[rows] for texts in columns for rows in chunk_rows(texts))
             counts = [Words(chunk, ALPHANUMERIC).strings().value_counts() for chunk in chunks]
             table = pa.Table.from_struct_array(pa.chunked_array(counts))
@@ -91,7 +98,7 @@ def common_words(docs: DataFrame, size: int = 50_000) -> list[str]:
             words = sums["values"].cast(pa.string())
             yield from pa.table({"word": words, "count": sums["counts_sum"]}).to_batches()
 
-    counted = docs.select(text_of().alias("text")).mapInArrow(count, "word string, count bigint")
+    counted = _distinct_texts(docs).mapInArrow(count, "word string, count bigint")
     totals = counted.groupBy("word").agg(F.sum("count").alias("count"))
     # A word that occurs once or twice may well be the very secret.
     usual = totals.where((F.col("count") > 2) & F.col("word").rlike(rf"^\pL{{2,{LONGEST_WORD}}}$"))
@@ -100,6 +107,28 @@ def common_words(docs: DataFrame, size: int = 50_000) -> list[str]:
     return [word for _, word in sorted(ranked.select("rank", "word").collect())]
 
 
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each `text` once. Only those whose hash repeats are shuffled to be compared."""
+    texts = docs.select(text_of().alias("text"), F.xxhash64("text").alias("key"))
+    counts = texts.groupBy("key").count()
+    repeated = join_side(counts.where(F.col("count") > 1).select("key"), "repeated-texts")
+    single, copied = (lookup(texts, repeated, ["key"], how) for how in ("left_anti", "left_semi"))
+    return stack([single.select("text"), copied.select("text").distinct()])
+
+
+def _without_credentials(texts: pa.Array) -> pa.Array:
+    """The texts without the words of their own credentials, wherever in a text these stand."""
+
+    def blanked(text: str) -> str:
+        matches = (match for context in CONTEXTS for match in re.finditer(context, text, re.ASCII))
+        own = {word.lower() for match in matches for word in _WORD.findall(match[match.lastindex])}
+        return "".join(part for part in _WORD.split(text) if part.lower() not in own)
+
+    has_any = pc.match_substring_regex(texts, "|".join(CONTEXTS))
+    others = pa.array(map(blanked, texts.filter(has_any).to_pylist()), texts.type)
+    return pc.replace_with_mask(texts, has_any, others)
+
+
 def _secrets(text: str, model: GuessModel, min_cost: float) -> list[tuple]:
     def rated(kind: str, start: int, end: int, value: str) -> tuple:
         split = model.segments(value)

@@ -91,6 +91,17 @@ def test_the_dictionary_ranks_all_words_of_the_corpus(spark):
     assert common_words(docs, size=1) == ["zu"]
 
 
+@pytest.mark.parametrize("ending", ["", " Copy {}."])
+def test_a_secret_of_letters_is_found_in_every_copy(spark, ending):
+    # The credential is made up for the test.
+    secret = "xkqzvbnwtrpl"
+    copies = [f"pwd: {secret}\nType {secret} to log in.{ending.format(n)}" for n in range(200)]
+    ordinary = [f"The thoroughfare {n} is closed" for n in range(3)]
+    texts = [*copies, *[f"Who typed {secret}?"] * 50, *ordinary, "pwd: thoroughfare"]
+    found = spans_of(spark, texts, common_words(numbered(spark, texts)))
+    assert found == [[(CREDENTIAL, 5, 17)]] * 200 + [[]] * 54
+
+
 def test_long_texts_and_values_are_read_whole(spark):
     text = f"{prose(50_000, 0)} token={random.Random(0).randbytes(5_000).hex()}"
     assert spans_of(spark, [text]) == [plain_spans(text)]
