@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from namesieve.llm.decontamination import remove_contaminated
 from namesieve.llm.line_templates import cut_versions
 from namesieve.llm.near_duplicates import drop_near_duplicates, similarity_classes
+from namesieve.llm.packing import pack_pieces
 from namesieve.llm.quality_classifier import fit_quality_model, score_quality
-from namesieve.llm.queries import GOOD_SCORE, packing_plan, training_labels
+from namesieve.llm.queries import GOOD_SCORE, training_labels
 from namesieve.llm.tables import join_side
+from namesieve.llm.tokens import token_pieces
 from namesieve.operators.keyed import lookup
 from namesieve.sources.storage import materialize
 from namesieve.sources.tables import read_table, spread
@@ -55,8 +57,8 @@ def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence. A null text is one piece of one id."""
-    return packing_plan(docs)
+    """Place every piece, with its token `ids`, in a sequence. A null text is a piece of one id."""
+    return pack_pieces(token_pieces(docs))
 
 
 STAGES = [

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from namesieve.llm.packing import assemble_sequences
+from namesieve.llm.tokens import token_pieces
 from namesieve.sources.storage import materialize
 from tests.llm.corpus import numbered, prose, table, words
 from tests.support import bag, rows_of
@@ -59,6 +61,16 @@ def test_a_run_packs_the_documents_that_remain(spark, data_dir):
     assert bag(packed.where("piece = 0").select("doc_id")) == {(n,): 1 for n in CLEAN | LONG}
 
 
+def test_the_last_stage_gives_the_ids_of_its_sequences(spark, data_dir):
+    docs = table(spark, list((CLEAN | LONG).items()))
+    ids = {(row.doc_id, row.piece): row.ids for row in token_pieces(docs).collect()}
+    packed, sequences = corpus_pipeline.pack_sequences(spark, docs, data_dir), {}
+    for row in sorted(packed.collect(), key=lambda row: row.offset):
+        sequences.setdefault(row.sequence_id, bytearray()).extend(ids.pop((row.doc_id, row.piece)))
+    assert not ids
+    assert dict(rows_of(assemble_sequences(packed).select("sequence_id", "ids"))) == sequences
+
+
 @pytest.mark.parametrize(("place", "kept"), list(enumerate([1, 4, 4, 4, 4])))
 def test_each_stage_takes_null_and_empty_texts_null_ids_and_no_rows(spark, data_dir, place, kept):
     _, stage = corpus_pipeline.STAGES[place]
