@@ -7,23 +7,32 @@ the corpus is not shuffled.
 Words are runs of digits, ASCII letters in either case, and characters beyond ASCII.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from posixpath import basename
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.llm.arrays import offsets_of, ranges
 from namesieve.llm.suffix_array import build_suffix_array, maximal_matches
 from namesieve.llm.texts import ALPHANUMERIC, Words, per_text, text_of
+from namesieve.operators.keyed import total
 from namesieve.sources.storage import materialize
 
 _SHARD_BYTES = 5 * 2**19
 _BYTES_PER_ITEM = 64
 _MATCH_FIELDS = ("start", "length", "item_id", "item_start")
 _MATCHES = "array<struct<start: bigint, length: bigint, item_id: string, item_start: bigint>>"
+_BLOCK = (
+    "item_ids array<string>, item_offsets array<bigint>, vocabulary array<string>, "
+    "probe array<int>, shortest array<int>"
+)
 
 
 def find_contamination(
@@ -36,28 +45,22 @@ def find_contamination(
     its `length`, the `item_id` as text and its `item_start`, all in words from 0. Matches are
     sorted, and all are listed, also where they overlap or are equally long.
 
-    The benchmark is broadcast in blocks of about `block_bytes`. Each further block takes another
-    pass over the corpus, with the same result.
+    The executors tokenise the benchmark in blocks of about `block_bytes`. The corpus is read once:
+    each shard builds one suffix array, and searches it for one block after another.
 
     Null and empty texts have no words on either side. An item with a null id matches under that id,
     and a repeated item matches once. Rows are searched one by one, at any length, so repeated rows
     and null ids stay as they are. Columns with the names of the added ones are replaced.
     """
-    found = docs.withColumn("matches", F.array().cast(_MATCHES))
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        if number:
-            found = materialize(found, "contamination")
-        block = docs.sparkSession.sparkContext.broadcast(_as_probe(items, window))
-        result = per_text(
-            lambda texts, block=block: _search_shard(texts, **block.value),
-            f"n_words bigint, matches {_MATCHES}",
-            _SHARD_BYTES,
-        )
-        matches = F.sort_array(F.concat("matches", "n_words.matches"))
-        found = found.withColumn("n_words", result).withColumns(
-            {"matches": matches, "n_words": F.col("n_words.n_words")}
-        )
-    return found
+    blocks = _shared(_blocks(benchmark, window, block_bytes))
+    result = per_text(
+        lambda texts: _search_shard(texts, blocks()),
+        f"n_words bigint, matches {_MATCHES}",
+        _SHARD_BYTES,
+    )
+    return docs.withColumn("matches", result).withColumns(
+        {"matches": F.sort_array("matches.matches"), "n_words": F.col("matches.n_words")}
+    )
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -87,18 +90,37 @@ def longest_matches(found: DataFrame) -> DataFrame:
     return matches.groupBy("item_id").agg(longest.alias("match")).select("item_id", "match.*")
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, str]]]:
-    """The distinct items in blocks, of which there is at least one. Items are never cut."""
-    items = benchmark.select(F.col("item_id").cast("string"), text_of()).distinct()
-    block, size = [], 0
-    for item_id, text in items.toLocalIterator():
-        needed = len(text.encode()) + _BYTES_PER_ITEM
-        if block and size + needed > block_bytes:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += needed
-    yield block
+def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
+    """The distinct items, dealt by hash into stored blocks of one row each. Items are never cut."""
+    items = benchmark.select(F.col("item_id").cast("string"), text_of().alias("text")).distinct()
+    size = items.agg(total(F.octet_length("text") + _BYTES_PER_ITEM)).first()[0]
+    count = max(1, -(-size // block_bytes))
+    numbered = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(count)))
+    groups = numbered.repartition(count, "block").groupBy("block")
+    blocks = groups.applyInArrow(lambda block: _as_probe(block, window), _BLOCK)
+    return materialize(blocks, "benchmark-blocks")
+
+
+def _shared(blocks: DataFrame) -> Callable[[], Iterable[pa.RecordBatch]]:
+    """A function that gives any task the stored blocks, one at a time.
+
+    A single block is broadcast. More are fetched to each executor's disk by Spark, which reaches
+    file systems that Python does not, so their files must stay as long as the session lasts.
+    """
+    context = blocks.sparkSession.sparkContext
+    if blocks.count() <= 1:
+        only = context.broadcast([block for block in blocks.toArrow().to_batches() if len(block)])
+        return lambda: only.value
+    paths = [unquote(path) for path in blocks.inputFiles()]
+    for path in paths:
+        context.addFile(path)
+
+    def read() -> Iterator[pa.RecordBatch]:
+        for path in paths:
+            with pq.ParquetFile(SparkFiles.get(basename(path))) as file:
+                yield from file.iter_batches(batch_size=1, use_threads=False)
+
+    return read
 
 
 def _word_ids(texts: pa.Array) -> tuple[Words, pa.Array, np.ndarray]:
@@ -107,41 +129,43 @@ def _word_ids(texts: pa.Array) -> tuple[Words, pa.Array, np.ndarray]:
     return words, encoded.dictionary, encoded.indices.to_numpy()
 
 
-def _as_probe(items: list[tuple[str, str]], window: int) -> dict:
+def _as_probe(items: pa.Table, window: int) -> pa.Table:
     """The items' word ids end to end, each item followed by -1, and where a match may start."""
-    words, vocabulary, ids = _word_ids(pa.array([text for _, text in items], pa.string()))
+    words, vocabulary, ids = _word_ids(items["text"].combine_chunks())
     size, place = np.repeat(words.counts, words.counts + 1), ranges(0, words.counts + 1)
     needed = np.minimum(size, window)
-    return {
-        "item_ids": pa.array([item_id for item_id, _ in items], pa.string()),
+    columns = {
+        "item_ids": items["item_id"].combine_chunks(),
         "item_offsets": offsets_of(words.counts + 1),
-        "vocabulary": vocabulary,
+        "vocabulary": vocabulary.cast(items["text"].type),
         "probe": np.insert(ids, words.offsets[1:], -1),
         "shortest": (needed * (place + needed <= size)).astype(np.int32),
     }
+    lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in columns.values()]
+    return pa.table(lists, list(columns))
 
 
-def _search_shard(
-    texts: pa.Array,
-    item_ids: pa.Array,
-    item_offsets: np.ndarray,
-    vocabulary: pa.Array,
-    probe: np.ndarray,
-    shortest: np.ndarray,
-) -> pa.Array:
+def _search_shard(texts: pa.Array, blocks: Iterable[pa.RecordBatch]) -> pa.Array:
     words, own_vocabulary, ids = _word_ids(texts)
     # Each document ends in a symbol of its own, so no match runs on into the next.
     symbols = np.insert(ids, words.offsets[1:], len(own_vocabulary) + np.arange(len(texts)))
-    own_ids = np.append(pc.index_in(vocabulary, own_vocabulary).fill_null(-1).to_numpy(), -1)
-    found = maximal_matches(symbols, build_suffix_array(symbols), own_ids[probe], shortest)
-    parts = [np.stack([there, here, np.full(len(here), length)]) for here, there, length in found]
-    matches = np.concatenate([np.zeros((3, 0), np.int64), *parts], axis=1)
-    there, here, length = matches[:, np.argsort(matches[0])]
+    suffixes = build_suffix_array(symbols)
+    parts, quoted = [np.zeros((3, 0), np.int64)], [pa.array([], pa.string())]
+    for block in blocks:
+        item_ids, item_offsets, vocabulary, probe, shortest = (c.flatten() for c in block.columns)
+        own_ids = np.append(pc.index_in(vocabulary, own_vocabulary).fill_null(-1).to_numpy(), -1)
+        item_offsets, probe = item_offsets.to_numpy(), own_ids[probe.to_numpy()]
+        for here, there, length in maximal_matches(symbols, suffixes, probe, shortest.to_numpy()):
+            item = np.searchsorted(item_offsets, here, "right") - 1
+            parts.append(np.stack([there, np.full(len(here), length), here - item_offsets[item]]))
+            quoted.append(item_ids.take(item).cast(pa.string()))
+    matches = np.concatenate(parts, axis=1)
+    order = np.argsort(matches[0])
+    there, length, item_start = matches[:, order]
 
     text_offsets = offsets_of(words.counts + 1)
     text = np.searchsorted(text_offsets, there, "right") - 1
-    item = np.searchsorted(item_offsets, here, "right") - 1
-    fields = [there - text_offsets[text], length, item_ids.take(item), here - item_offsets[item]]
+    fields = [there - text_offsets[text], length, pa.concat_arrays(quoted).take(order), item_start]
     by_text = pa.ListArray.from_arrays(
         np.searchsorted(there, text_offsets), pa.StructArray.from_arrays(fields, _MATCH_FIELDS)
     )

@@ -56,6 +56,17 @@ def test_all_maximal_matches_are_found_whatever_the_blocks(spark, block_bytes):
     assert matches == [plain_matches(text, items, 4) for text in texts]
 
 
+def test_many_blocks_are_searched_in_one_pass_over_the_corpus(spark, tmp_path, capsys):
+    items = [prose(20, seed) for seed in range(6)]
+    numbered(spark, items).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    found = find_contamination(docs, numbered(spark, items, "item_id"), block_bytes=300)
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sorted(found.inputFiles()) == sorted(docs.inputFiles())
+    assert sorted(rows_of(longest_matches(found))) == [(str(n), 20, n, 0, 0) for n in range(6)]
+
+
 def test_the_longest_match_of_an_item_is_located_in_a_very_long_text(spark):
     item = prose(30, 1)
     texts = [" ".join(item.split()[:12]), f"{prose(700_000, 2)} {item.upper()}", item]
