@@ -210,7 +210,7 @@ def _parse(docs: DataFrame, settings: TemplateSettings) -> _Tree:
         {
             "cluster": F.coalesce("leader", "cluster"),
             "template": F.coalesce("common", "template"),
-            "founding": F.when(F.isnull("leader"), F.coalesce("founding", "template")),
+            "founding": F.coalesce("founding", "template"),
         }
     )
     clusters = materialize(clusters.drop("crowded", "leader", "common"), "line-templates")
@@ -221,8 +221,11 @@ def _parse(docs: DataFrame, settings: TemplateSettings) -> _Tree:
         F.count_distinct("text_key").alias("n_documents"),
         F.min(F.struct(*_DOCUMENT, "number")).alias("first"),
     )
+    # A template is named after its founding line, which may itself have joined another leader.
+    founders = clusters.select("leaf", F.col("line").alias("cluster"), "founding").dropna()
+    forms = clusters.select(*_TEMPLATE, "template").unionByName(founders, allowMissingColumns=True)
     # A generalised field has the lowest code, so the smallest form is the most general.
-    forms = clusters.groupBy(_TEMPLATE).agg(*(F.min(c).alias(c) for c in ("template", "founding")))
+    forms = forms.groupBy(_TEMPLATE).agg(*(F.min(c).alias(c) for c in ("template", "founding")))
     in_two_texts = (F.min("text_key") < F.max("text_key")).alias("shared")
     wordings = occurrences.dropna(subset="wording").groupBy(*_TEMPLATE, "wording").agg(in_two_texts)
     shared = wordings.where("shared").drop("wording").distinct()

@@ -25,6 +25,12 @@ def prose(count, seed):
     )
 
 
+def drifting_lines(count):
+    """Lines with one opening, of which each resembles only the one before and the one after it."""
+    halves = ((words(7, 1_000 + n // 2), words(7, 2_000 + (n + 1) // 2)) for n in range(count))
+    return [" ".join(["Our desk wrote this for the", *front, *back]) for front, back in halves]
+
+
 def table(spark, rows, id_column="doc_id"):
     """A DataFrame of (id, text) rows in three partitions."""
     columns = {"doc_id": [row[0] for row in rows], "text": [row[1] for row in rows]}

@@ -14,7 +14,7 @@ from namesieve.llm.line_templates import (
 )
 from namesieve.llm.queries import line_dedup
 from namesieve.llm.tables import BROADCAST_SETTING
-from tests.llm.corpus import ODD_TEXTS, in_order, numbered, prose, table, words
+from tests.llm.corpus import ODD_TEXTS, drifting_lines, in_order, numbered, prose, table, words
 from tests.support import bag, rows_of, spark_settings
 
 
@@ -166,3 +166,12 @@ def test_the_job_drops_the_lines_that_a_plain_count_finds(spark, medium_dir):
             assert len(holders[line]) < 5 or min(holders[line].values()) == row.doc_id
         if all(len(holders[line]) == 1 for line in before):
             assert after == before
+
+
+def test_a_template_whose_founder_joined_another_still_finds_its_variants(spark):
+    frame = drifting_lines(80)
+    variants = [line.replace("Our desk", f"Guest {'x' * n}") for n, line in enumerate(frame, 1)]
+    texts = ["\n".join([prose(30, seed), *frame]) for seed in range(5)]
+    docs, settings = numbered(spark, texts + variants), TemplateSettings(slice_tokens=20)
+    cleaned = in_order(drop_template_lines(docs, settings, content_share=1), "text")
+    assert cleaned == [*(prose(30, seed) for seed in range(5)), *[""] * len(variants)]
