@@ -38,6 +38,8 @@ _GENERALISED, _NUMERIC = 0, 1
 _DIGITS = bytes(byte in b"0123456789" for byte in range(256))
 _DOCUMENT = ["doc_id", "text_key"]
 _TEMPLATE = ["leaf", "cluster"]
+_PATH = ["branch", "is_passage"]
+_VARIANT = ["leaf", "line", "is_passage"]
 
 
 @dataclass(frozen=True)
@@ -117,18 +119,12 @@ def cut_versions(
     null for a text without a shared passage.
     """
     tree = _parse(docs, settings)
-    variants = materialize(_variants(tree, settings), "variant-lines")
-    is_passage = (F.col("n_documents") < settings.min_documents).alias("is_passage")
-    own_claims = tree.recurring.select(*_TEMPLATE, "first.*", is_passage)
-    firsts = (
-        own_claims.unionByName(variants, allowMissingColumns=True)
-        .groupBy(_TEMPLATE)
-        .agg(F.min(F.struct(_DOCUMENT)).alias("first"), F.max("is_passage").alias("is_passage"))
-    )
+    firsts, variants = _variants(tree, settings)
+    own = lookup(tree.occurrences, firsts, _TEMPLATE, "inner").drop(*_TEMPLATE)
     same_id, same_text = (F.col(key).eqNullSafe(F.col("first")[key]) for key in _DOCUMENT)
     later, passage, number = ~(same_id & same_text), F.col("is_passage"), F.col("number")
     by_document = (
-        lookup(stack([tree.occurrences, variants]), firsts, _TEMPLATE, "inner")
+        stack([own, variants])
         .groupBy(_DOCUMENT)
         .agg(
             F.collect_set(F.when(~passage, number)).alias("recurring"),
@@ -234,44 +230,81 @@ def _parse(docs: DataFrame, settings: TemplateSettings) -> _Tree:
     return _Tree(places, clusters, occurrences.drop("wording"), materialize(recurring, "recurring"))
 
 
-def _variants(tree: _Tree, settings: TemplateSettings) -> DataFrame:
-    """The lines that reach a recurring template by the wildcard branch.
+def _variants(tree: _Tree, settings: TemplateSettings) -> tuple[DataFrame, DataFrame]:
+    """The `first` holder of each recurring template, and the lines that reach one as variants.
 
-    A path ends in all recurring templates that have a line with that path. Another line belongs to
-    each with whose founding line it agrees in enough words. Numbers prove nothing here. Where a
-    path has more ends than tokens, lines meet them on agreement keys, which lose no pair.
+    A path of the wildcard branch ends in all recurring templates that have a line with that path.
+    Another line belongs to each with whose founding line it agrees in enough words. Numbers prove
+    nothing here. Only the earliest of their holders decides whether a variant stays, so it gets one
+    row for boilerplate and one for passages at most, however many templates it resembles.
     """
-
-    def add_agreement(count: Column, start: Column) -> Column:
-        own, founding = (F.substring(tokens, start, 2) for tokens in ("tokens", "founding"))
-        return count + ((own == founding) & (own != _NUMERIC.to_bytes(2, "little"))).cast("int")
-
+    is_passage = (F.col("n_documents") < settings.min_documents).alias("is_passage")
+    holder = F.col("first").dropFields("number").alias("first")
+    earliest = F.min("first").alias("first")
+    templates = tree.recurring.select(*_TEMPLATE, is_passage, holder, "founding")
     paths = tree.clusters.select("branch", *_TEMPLATE).dropna().distinct()
-    ends = lookup(paths, tree.recurring.select(*_TEMPLATE, "founding"), _TEMPLATE, "inner")
-    ends = materialize(ends, "branch-ends")
-    crowded = (F.count("*") > F.max(F.length("founding") / 2)).alias("crowded")
-    branches = join_side(ends.groupBy("branch").agg(crowded), "branches")
-    any_crowded = not branches.where("crowded").isEmpty()
-    path = slice(settings.leading_tokens, settings.leading_tokens + settings.min_fixed)
-
-    def keyed(rows: DataFrame, tokens: str) -> DataFrame:
-        rows = lookup(rows, branches, ["branch"], "inner")
-        parts = [rows.where(~F.col("crowded")).withColumn("key", F.lit(0).cast("bigint"))]
-        if any_crowded:
-            parts.append(rows.where("crowded").withColumn("key", _each_key(tokens, path, settings)))
-        return stack(parts).drop("crowded")
-
-    lines = tree.places.select(*_DOCUMENT, "number", "line", "tokens", "width")
-    lines = lines.withColumn("branch", settings.branch()).dropna(subset="branch")
-    starts = F.sequence(F.lit(1), F.length("tokens"), F.lit(2))
-    needed = F.greatest(settings.similarity * F.col("width"), F.lit(settings.min_fixed))
-    similar = F.aggregate(starts, F.lit(0), add_agreement) >= needed
-    return (
-        lookup(keyed(lines, "tokens"), keyed(ends, "founding"), ["branch", "key"], "inner")
-        .where(F.when(F.col("line") != F.col("cluster"), similar))
-        .select(*_TEMPLATE, *_DOCUMENT, "number")
-        .distinct()
-    )
+    ends = lookup(paths, templates, _TEMPLATE, "inner")
+    ends = ends.withColumnsRenamed({"cluster": "line", "founding": "tokens"})
+    ends = materialize(ends.withColumn("width", F.length("tokens") / 2), "branch-ends")
+    sizes = ends.groupBy(_PATH).agg(_slices(settings), F.max("width").alias("width"))
+    crowded = (F.col("slices") > F.col("width")).alias("crowded")
+    branches = join_side(sizes.select(*_PATH, crowded), "branches")
+    ends = lookup(ends, branches, _PATH, "inner")
+
+    places = tree.places.drop("wording").withColumn("branch", settings.branch())
+    arrivals = lookup(places.dropna(subset="branch"), branches, ["branch"], "inner")
+    arrivals = materialize(arrivals, "branch-lines")
+    lines = arrivals.groupBy(*_PATH, "crowded", "leaf", "line", "tokens", "width")
+    lines = lines.agg(F.min(F.struct(_DOCUMENT)).alias("first"))
+    cells = _branch_cells(lines, ends, not branches.where("crowded").isEmpty(), settings)
+
+    claims = _first_similar(cells, settings, of_templates=True).withColumnRenamed("line", "cluster")
+    firsts = stack([templates.drop("founding"), claims]).groupBy(*_TEMPLATE, "is_passage")
+    firsts = materialize(firsts.agg(earliest), "first-holders")
+    holders = firsts.select("leaf", F.col("cluster").alias("line"), "first")
+    settled = lookup(cells.where("is_template").drop("first"), holders, ["leaf", "line"], "inner")
+    cells = stack([cells.where(~F.col("is_template")), settled])
+    reached = _first_similar(cells, settings, of_templates=False).groupBy(_VARIANT).agg(earliest)
+    variants = lookup(arrivals, materialize(reached, "variant-lines"), _VARIANT, "inner")
+    return firsts, variants.select(*_DOCUMENT, "number", "is_passage", "first")
+
+
+def _branch_cells(
+    lines: DataFrame, ends: DataFrame, any_crowded: bool, settings: TemplateSettings
+) -> DataFrame:
+    """Deal out the lines and templates of each path, so that all similar ones share a `cell`.
+
+    A cell holds one slice of the lines and one of the templates. Where a path has more slices of
+    templates than tokens, it is first divided by agreement keys, which lose no pair.
+    """
+    sides = ((lines, False), (ends, True))
+    members = stack([rows.withColumn("is_template", F.lit(side)) for rows, side in sides])
+    members = materialize(members, "branch-members")
+    keyed = members.where(~F.col("crowded")).withColumn("key", F.lit(0).cast("bigint"))
+    if any_crowded:
+        path = slice(settings.leading_tokens, settings.leading_tokens + settings.min_fixed)
+        key = _each_key("tokens", path, settings)
+        keyed = stack([keyed, members.where("crowded").withColumn("key", key)])
+
+    group, is_template = [*_PATH, "key"], F.col("is_template")
+    axes = {"rows": ~is_template, "columns": is_template}
+    sizes = keyed.groupBy(*group, "is_template").agg(_slices(settings)).where(F.col("slices") > 1)
+    counts = [F.max(F.when(own, F.col("slices"))).alias(axis) for axis, own in axes.items()]
+    cells = lookup(keyed, join_side(sizes.groupBy(group).agg(*counts), "branch-grids"), group)
+    for axis, own in axes.items():
+        count = F.coalesce(axis, F.lit(1))
+        one, every = F.array(F.pmod("line", count)), F.sequence(F.lit(0), count - 1)
+        cells = cells.withColumn(axis, F.explode(F.when(own, one).otherwise(every)))
+    kind, size = F.col("is_passage").cast("int").alias("kind"), F.length("tokens").alias("size")
+    cell = F.struct("branch", kind, "key", size, *axes).alias("cell")
+    return cells.select(cell, *_VARIANT, "is_template", "tokens", "first")
+
+
+def _first_similar(cells: DataFrame, settings: TemplateSettings, of_templates: bool) -> DataFrame:
+    """Per cell, the earliest `first` among each template's lines, or each line's templates."""
+    schema = cells.select(*_VARIANT, "first").schema.simpleString()
+    search = partial(_search_cells, settings, of_templates)
+    return map_groups(cells, "cell", ["is_template", "first"], search, schema)
 
 
 def _each_key(tokens: str, path: slice, settings: TemplateSettings) -> Column:
@@ -445,3 +478,29 @@ def _offer_leaders(
             "common": pa.array(common, pa.binary()),
         }
     )
+
+
+def _search_cells(
+    settings: TemplateSettings, of_templates: bool, batch: pa.RecordBatch, offsets: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """A cell lists its lines and then its templates, each from the earliest holder on."""
+    (data, bounds), ids = utf8(batch["tokens"]), batch["line"].to_numpy()
+    codes, partner = np.frombuffer(data, "<u2"), np.full(len(batch), -1)
+    middles = offsets[1:] - run_sums(np.asarray(batch["is_template"]).astype(np.int64), offsets)
+    for start, middle, stop in zip(offsets[:-1], middles, offsets[1:], strict=True):
+        tokens = codes[bounds[start] // 2 : bounds[stop] // 2].reshape(stop - start, -1)
+        lines, needed = np.arange(start, middle), settings.needed_tokens(tokens.shape[1])
+        for template in range(middle, stop):
+            if not len(lines):
+                break
+            founding = tokens[template - start]
+            agree = (tokens[lines - start] == founding) & (founding != _NUMERIC)
+            similar = (agree.sum(axis=1) >= needed) & (ids[lines] != ids[template])
+            if not of_templates:
+                partner[lines[similar]] = template
+                lines = lines[~similar]
+            elif similar.any():
+                partner[template] = lines[similar.argmax()]
+    found = np.flatnonzero(partner >= 0)
+    first = batch["first"].take(partner[found])
+    yield batch.select(_VARIANT).take(found).append_column("first", first)

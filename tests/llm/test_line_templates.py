@@ -15,7 +15,7 @@ from namesieve.llm.line_templates import (
 from namesieve.llm.queries import line_dedup
 from namesieve.llm.tables import BROADCAST_SETTING
 from tests.llm.corpus import ODD_TEXTS, drifting_lines, in_order, numbered, prose, table, words
-from tests.support import bag, rows_of, spark_settings
+from tests.support import bag, rows_moved, rows_of, spark_settings
 
 
 def body(seed):
@@ -175,3 +175,12 @@ def test_a_template_whose_founder_joined_another_still_finds_its_variants(spark)
     docs, settings = numbered(spark, texts + variants), TemplateSettings(slice_tokens=20)
     cleaned = in_order(drop_template_lines(docs, settings, content_share=1), "text")
     assert cleaned == [*(prose(30, seed) for seed in range(5)), *[""] * len(variants)]
+
+
+def test_lines_that_resemble_many_templates_do_not_become_pairs(spark):
+    ending = " ".join(words(14, 0))
+    texts = [f"{'x' * n} said {ending} {copy}" for n in range(1, 101) for copy in "abcde"]
+    with rows_moved(spark) as moved:
+        cleaned = in_order(drop_template_lines(numbered(spark, texts)), "text")
+    assert cleaned == [texts[0], *[""] * (len(texts) - 1)]
+    assert 0 < moved.total() < 50 * len(texts)

@@ -2,6 +2,7 @@
 
 import math
 import random
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -76,6 +77,24 @@ def spark_settings(spark, settings):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def rows_moved(spark):
+    """Counts the rows that the jobs of a block have `shuffled` and `written`, once it has ended."""
+    context, group, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in {number for job in jobs for number in job.stageIds}:
+        if tracker.getStageInfo(number):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            moved.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+
+
 class GrowingFolder:
     """A data folder in which one table gets its rows in two parts, in a random order."""
 
