@@ -7,10 +7,12 @@ import pytest
 from namesieve.operators import name_join
 from tests import made_up
 from tests.brute_force import name_key, name_score
-from tests.support import bag
+from tests.support import bag, rows_moved
 
 # Limits under which no key is heavy, some keys are, and all are split into several cells.
 LIGHT, MIXED, HEAVY = (name_join.KeyLimits(*sizes) for sizes in [(999, 999), (6, 30), (0, 9)])
+# Limits under which a block is so crowded that it is divided by key.
+CROWDED = name_join.KeyLimits(0, 1)
 
 
 def spellings(seed, count):
@@ -69,3 +71,21 @@ def test_pairs_within_blocks_appear_once(spark, limits):
     )
     names = made_up.frame(spark, "block name", rows)
     assert bag(name_join.similar_within_blocks(names, 80, limits)) == expected
+
+
+def in_one_block(spark, names, floor, banding=0):
+    rows = [("", floor, banding, name) for name in names]
+    return made_up.frame(spark, "block floor:int banding:int name", rows)
+
+
+def test_a_name_is_not_shuffled_once_per_band(spark):
+    left, right = (in_one_block(spark, side, 85) for side in (LEFT, RIGHT))
+    with rows_moved(spark) as moved:
+        found = bag(name_join.join_on_bands(left, right))
+    assert 0 < moved["shuffled"] < len(found) + 5 * len(LEFT + RIGHT)
+
+
+def test_a_crowded_block_has_the_same_pairs_by_bands(spark):
+    left, right = (in_one_block(spark, side, 80, banding=1) for side in (LEFT, RIGHT))
+    whole, divided = (name_join.join_on_bands(left, right, limits) for limits in (LIGHT, CROWDED))
+    assert bag(divided) == bag(whole) != Counter()
