@@ -235,8 +235,9 @@ class ShuffledSearch:
 
     @staticmethod
     def _identities(records: DataFrame) -> DataFrame:
-        identities = materialize(records.select(*MATCH_KEYS).distinct(), "identities")
-        return identities.where(F.col("name_key").isNotNull())
+        # In the order of their names they compress better, here and in the shuffles that follow.
+        identities = records.select(*MATCH_KEYS).distinct().sortWithinPartitions(*MATCH_KEYS)
+        return materialize(identities, "identities").where(F.col("name_key").isNotNull())
 
     def _contenders(
         self, identities: DataFrame, floors: Floors, approximate: bool = False

@@ -89,3 +89,30 @@ def test_a_crowded_block_has_the_same_pairs_by_bands(spark):
     left, right = (in_one_block(spark, side, 80, banding=1) for side in (LEFT, RIGHT))
     whole, divided = (name_join.join_on_bands(left, right, limits) for limits in (LIGHT, CROWDED))
     assert bag(divided) == bag(whole) != Counter()
+
+
+def test_a_name_is_not_shuffled_once_per_piece(spark):
+    left, right = (in_one_block(spark, side, 90) for side in (LEFT, RIGHT))
+    with rows_moved(spark) as moved:
+        found = bag(name_join.join_on_pieces(left, right))
+    assert found == pairs_from(90)
+    assert 0 < moved["shuffled"] < len(found) + 5 * len(LEFT + RIGHT)
+
+
+def test_a_crowded_block_loses_no_pair_by_pieces(spark):
+    left, right = (in_one_block(spark, side, 90) for side in (LEFT, RIGHT))
+    limits = name_join.KeyLimits(0, 3)
+    assert bag(name_join.join_on_pieces(left, right, limits)) == pairs_from(90)
+
+
+def test_a_margin_keeps_the_earliest_entry_of_each_score_near_the_best(spark):
+    listed = RIGHT[::-1]
+    rows = [("", 90, name, number) for number, name in enumerate(listed)]
+    right = made_up.frame(spark, "block floor:int name entry_no:long", rows)
+    expected = Counter()
+    for name in LEFT:
+        scores = [name_score(name, other) for other in listed]
+        near = {score for score in scores if score >= max(90, max(scores) - 5)}
+        expected.update((name, listed[scores.index(score)], score) for score in near)
+    found = name_join.join_on_pieces(in_one_block(spark, LEFT, 90), right, margin=5)
+    assert bag(found.drop("block")) == expected
