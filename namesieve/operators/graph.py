@@ -5,10 +5,10 @@ tasks. A node's neighbours are only ever reduced by `min`, never gathered.
 """
 
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +16,9 @@ from namesieve.operators.keyed import lookup
 from namesieve.sources.storage import materialize, new_folder
 from namesieve.sources.tables import BatchTable
 
-# A task works on this many Arrow batches of edges at a time, which bounds its memory.
+# A task takes Arrow batches of edges until it has this many, or this many bytes of them.
 _BATCHES_PER_CHUNK = 50
+_CHUNK_BYTES = 8 * 2**20
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not passes or not edges.isEmpty():
         ranks = {f"{end}_rank": F.xxhash64(end, F.lit(len(passes))) for end in "ab"}
         schema = f"node {node_type}, leader {node_type}, rank bigint"
-        offers = edges.withColumns(ranks).mapInPandas(_local_leaders, schema)
+        offers = edges.withColumns(ranks).mapInArrow(_local_leaders, schema)
         chosen = F.min_by("leader", F.struct("rank", "leader")).alias("leader")
         leaders = materialize(offers.groupBy("node").agg(chosen), "leaders")
         passes.append(leaders)
@@ -57,21 +58,37 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return followed.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
-def _local_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Hook the leaders of each edge's ends together, lower rank on top, until all ends agree."""
-    while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
-        edges = pd.concat(chunk)
-        ends = pd.Series(np.r_[edges["a_rank"], edges["b_rank"]], np.r_[edges["a"], edges["b"]])
-        ranks = ends[~ends.index.duplicated()].sort_values()
-        a, b = ranks.index.get_indexer(edges["a"]), ranks.index.get_indexer(edges["b"])
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    chunk = []
+    for batch in batches:
+        chunk.append(batch)
+        if len(chunk) >= _BATCHES_PER_CHUNK or sum(held.nbytes for held in chunk) >= _CHUNK_BYTES:
+            yield chunk
+            chunk = []
+    if chunk:
+        yield chunk
+
+
+def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hook the leaders of each edge's ends together, lower rank on top, until all ends agree.
+
+    Nodes are numbered in Arrow. As Python strings they would take many times the memory.
+    """
+    for chunk in _chunks(batches):
+        ends = pa.concat_arrays([edges[end] for end in "ab" for edges in chunk]).dictionary_encode()
+        codes, ranks = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
+        ranks[codes] = np.concatenate([edges[f"{end}_rank"] for end in "ab" for edges in chunk])
+        order = np.argsort(ranks)
+        a, b = np.argsort(order)[codes].reshape(2, -1)
         leader = np.arange(len(ranks))
         while (leader[a] != leader[b]).any():
             lower, higher = np.minimum(leader[a], leader[b]), np.maximum(leader[a], leader[b])
             np.minimum.at(leader, higher, lower)
             while (leader != leader[leader]).any():
                 leader = leader[leader]
-        yield pd.DataFrame(
-            {"node": ranks.index, "leader": ranks.index[leader], "rank": ranks.to_numpy()[leader]}
+        nodes = ends.dictionary.take(order)
+        yield pa.record_batch(
+            {"node": nodes, "leader": nodes.take(leader), "rank": ranks[order[leader]]}
         )
 
 

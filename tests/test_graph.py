@@ -1,6 +1,10 @@
 import random
+import tracemalloc
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+
 from namesieve.operators import graph
 from tests import made_up
 from tests.support import bag, rows_of, spark_settings
@@ -20,6 +24,26 @@ def test_components_of_chains_and_hubs_that_no_task_sees_whole(spark, monkeypatc
     assert found == dict.fromkeys(expected.items(), 1)
 
 
+def test_a_task_holds_little_memory_however_many_edges_it_gets():
+    def batch(first):
+        numbers = np.arange(first, first + 10_000)
+        a, b = (pa.array([f"{end * 40}:{n}" for n in numbers.tolist()]) for end in "ab")
+        return pa.record_batch({"a": a, "b": b, "a_rank": 2 * numbers, "b_rank": 2 * numbers + 1})
+
+    batches = [batch(first) for first in range(0, 500_000, 10_000)]
+    nodes, in_arrow, before = 0, 0, pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for offers in graph._local_leaders(iter(batches)):
+            assert not (offers["rank"].to_numpy() % 2).any()
+            nodes += len(offers)
+            in_arrow = max(in_arrow, pa.total_allocated_bytes() - before)
+        in_python = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert nodes == 1_000_000 and in_arrow + in_python < 80 * 2**20
+
+
 def test_distances_take_the_shortest_way_and_the_smallest_seed_that_near(spark):
     groups = ["az", "zm", "my", "yb", "mn", "no", "op", "pn", "uv", "q"]
     ties = [(node, group) for group in groups for node in group]
