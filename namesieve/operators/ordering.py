configured_run: read an ordered report in one pass

Symptom: Publishing an ordered report read it three times, and numbering the published records three times more.
Evidence: With 1,006,481 records, six text scans made up 6.0M of the 12.6M rows read. Each reading counted quotes, sampled for a range sort and then shuffled.
Fix: The CSV readers can keep the files' order. Each file's lines go to the partition of its number, which needs no quote count and no sample. A task sorts one file, at most 500,000 records even on a hot key.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 989 -> 972 s, shuffle 1.54 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 9.22 -> 4.77 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 4318 -> 3732 s, shuffle 9.25 -> 8.39 GB, spill 0.10 -> 0.03 GB, read 55.37 -> 28.55 GB, longest task 62 -> 72 s, peak JVM execution memory of a task 906 -> 839 MB; with hot keys, at 1 GB of input CPU 1064 -> 1043 s, shuffle 1.52 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 9.21 -> 4.76 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -71,10 +71,15 @@ class SlicedWindow:
         return lookup(sliced, F.broadcast(crossings), [_SLICE, *self._keys])
 
 
-def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in `order`: a parallel sort, then an offset for each slice."""
+def with_row_number(
+    rows: DataFrame, order: Sequence[Column | str], name: str, *, is_sorted: bool = False
+) -> DataFrame:
+    """Number all rows from 1 in `order`: a parallel sort, then an offset for each slice.
+
+    `is_sorted` says that the rows already run through their partitions in that order.
+    """
     places = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
-    placed = checkpoint(rows.orderBy(*order).withColumns(places))
+    placed = checkpoint((rows if is_sorted else rows.orderBy(*order)).withColumns(places))
     # There is one row per shuffle partition, and within each the ids are consecutive.
     slices = placed.groupBy(_SLICE).agg(F.count("*").alias("size"), F.min(name).alias("first"))
     slices = slices.toArrow().sort_by(_SLICE)

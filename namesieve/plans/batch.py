@@ -75,7 +75,8 @@ def configured_run(spark: SparkSession, data_dir: str, work_dir: str | None = No
         "publish_prefix": "compliance/daily",
     }
     publication = run_from_settings(spark, settings).publication
-    records = with_row_number(read_csv_records(spark, publication.path), [PLACE], "position")
+    published = read_csv_records(spark, publication.path, in_order=True)
+    records = with_row_number(published, [PLACE], "position", is_sorted=True)
     object_key = F.lit(publication.object_key).cast("string").alias("object_key")
     return records.select("position", object_key, "csv_record")
 

@@ -4,6 +4,9 @@ Spark's own reader needs a whole file in one task once fields may hold line brea
 line breaks inside quotes. Here a file is read as lines, by as many tasks as it has splits. A line
 continues its record if an odd number of quotes came before it, so one count of quotes per split is
 all that the tasks need to know of each other.
+
+Records that are wanted in order have to be shuffled in any case. The lines of each file then go to
+the partition of its number, where they need neither that count nor a sample to be sorted by.
 """
 
 import csv
@@ -47,6 +50,7 @@ class _Split(NamedTuple):
     number: int
     first_of_file: int
     starts_quoted: bool
+    whole_file: str | None = None
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -82,6 +86,7 @@ def read_csv(
     options: Mapping[str, str] | None = None,
     *,
     with_place: bool = False,
+    in_order: bool = False,
 ) -> DataFrame:
     """Read CSV files that share one header. Columns without a declared type are text.
 
@@ -89,10 +94,14 @@ def read_csv(
     may end in LF or CRLF, and quoted text is kept exactly. `options` are those of Spark's reader,
     such as `sep` or an `encoding` that extends ASCII. A broken record, a quote that is never closed
     or a file with another header fails the read. Files without a header have the typed columns.
+
+    With `in_order`, the rows come as they lie in the files, these taken in name order. Each file is
+    then one partition, so it should be of bounded size, as those of `write_csv` are.
     """
     settings = {**_READ_OPTIONS, **(options or {})}
     settings["sep"] = settings.pop("delimiter", settings["sep"])
-    header, records = _read_records(spark, path, settings["quote"], settings.pop("encoding", None))
+    encoding = settings.pop("encoding", None)
+    header, records = _read_records(spark, path, settings["quote"], encoding, in_order)
     names = next(csv.reader([header], delimiter=settings["sep"], quotechar=settings["quote"]))
     schema = _typed(names or types or (), types or {})
     if not schema:
@@ -117,13 +126,16 @@ def _typed(names: Iterable[str], types: Mapping[str, DataType]) -> StructType:
     return StructType([StructField(name, types.get(name, StringType())) for name in names])
 
 
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The exact text, as `csv_record`, and the `_place` of each record below the headers."""
-    return _read_records(spark, path, '"', None)[1]
+def read_csv_records(spark: SparkSession, path: str, *, in_order: bool = False) -> DataFrame:
+    """The exact text, as `csv_record`, and the `_place` of each record below the headers.
+
+    For `in_order`, see `read_csv`.
+    """
+    return _read_records(spark, path, '"', None, in_order)[1]
 
 
 def _read_records(
-    spark: SparkSession, path: str, quote: str, encoding: str | None
+    spark: SparkSession, path: str, quote: str, encoding: str | None, in_order: bool
 ) -> tuple[str, DataFrame]:
     line = F.decode(F.col("value").cast("binary"), encoding) if encoding else F.col("value")
     file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
@@ -133,7 +145,12 @@ def _read_records(
         F.xxhash64(file, start).alias("split"),
         line.alias("line"),
     )
-    header, splits = _header_and_splits(lines, quote)
+    if in_order:
+        files = sorted(lines.inputFiles())
+        header, lines = _header(lines), _file_by_file(lines, files)
+        splits = {n: _Split(n, n, False, whole_file=file) for n, file in enumerate(files)}
+    else:
+        header, splits = _header_and_splits(lines, quote)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, runs in groupby(_runs_of_one_split(batches), lambda run: run["split"][0].as_py()):
@@ -157,8 +174,7 @@ def _header_and_splits(lines: DataFrame, quote: str) -> tuple[str, dict[int, _Sp
     """The header, and how each split starts. Like Spark's own plan, this has one item per split."""
     quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(quote)))
     counts = lines.groupBy("file", "start", "split").agg(F.sum(quotes))
-    steps = [counts.collect, lines.where("start = 0").first]
-    counted, top = concurrently(lines.sparkSession, steps)
+    counted, header = concurrently(lines.sparkSession, [counts.collect, lambda: _header(lines)])
     splits = {}
     for file, rows in groupby(sorted(counted), lambda row: row.file):
         first, is_quoted = len(splits), False
@@ -167,7 +183,25 @@ def _header_and_splits(lines: DataFrame, quote: str) -> tuple[str, dict[int, _Sp
             is_quoted ^= bool(count % 2)
         if is_quoted:
             raise ValueError(f"A quote is never closed in {file}.")
-    return _as_header(top.line) if top else "", splits
+    return header, splits
+
+
+def _file_by_file(lines: DataFrame, files: list[str]) -> DataFrame:
+    """The lines of the n-th file, in their order, as the `split` and the partition of number n."""
+    paths, numbers = pa.array(files, pa.string()), np.arange(len(files), dtype=np.int32)
+    numbered = lines.sparkSession.createDataFrame(pa.table({"path": paths, "split": numbers}))
+    return (
+        lines.select(F.input_file_name().alias("path"), "start", _line_in_task().alias("n"), "line")
+        .join(F.broadcast(numbered), "path", "left")
+        .drop("path")
+        .repartitionById(max(1, len(files)), "split")
+        .sortWithinPartitions("start", "n")
+    )
+
+
+def _header(lines: DataFrame) -> str:
+    top = lines.where("start = 0").first()
+    return _as_header(top.line) if top else ""
 
 
 def _as_header(line: str) -> str:
@@ -207,6 +241,8 @@ def _assemble(
         yield texts_of(waiting, ends, complete=True)
         waiting, place = waiting[ends.max(initial=0) :], place + len(ends)
         is_quoted ^= bool(quotes.sum() % 2)
+    if is_quoted and split.whole_file:
+        raise ValueError(f"A quote is never closed in {split.whole_file}.")
     if len(waiting):
         yield texts_of(waiting, np.array([len(waiting)]), complete=False)
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import BooleanType, IntegerType
 from namesieve.functions.dates import in_utc
 from namesieve.functions.keys import IDENTITY
 from namesieve.operators.reconcile import report_rows
-from namesieve.sources.csv_files import PLACE, read_csv, read_written_csv, record_text, write_csv
+from namesieve.sources.csv_files import read_csv, read_written_csv, record_text, write_csv
 from namesieve.sources.storage import full_path
 
 log = logging.getLogger(__name__)
@@ -100,7 +100,7 @@ def publish_report(
     path, object_key = report_path(folder, run_time), report_path(prefix.strip("/"), run_time)
     target = posixpath.join(destination, object_key)
     if keep_order:
-        records = read_csv(spark, path, with_place=True).orderBy(PLACE).drop(PLACE)
+        records = read_csv(spark, path, in_order=True)
     else:
         records = read_written_csv(spark, path)
     try:

@@ -78,12 +78,12 @@ def spark_settings(spark, settings):
 
 
 @contextmanager
-def rows_moved(spark):
-    """Counts the rows that the jobs of a block have `shuffled` and `written`, once it has ended."""
-    context, group, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
+def stages_run(spark):
+    """Lists the stages of the jobs of a block, once it has ended."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        yield moved
+        yield stages
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
@@ -91,8 +91,22 @@ def rows_moved(spark):
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     for number in {number for job in jobs for number in job.stageIds}:
         if tracker.getStageInfo(number):
-            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
-            moved.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+            stages.append(context._jsc.sc().statusStore().lastStageAttempt(number))
+
+
+@contextmanager
+def rows_moved(spark):
+    """Counts the rows that the jobs of a block have `shuffled` and `written`, once it has ended."""
+    moved = Counter()
+    with stages_run(spark) as stages:
+        yield moved
+    for stage in stages:
+        moved.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+
+
+def rows_read(stages):
+    """The rows that the stages have read from files."""
+    return sum(stage.inputRecords() for stage in stages)
 
 
 class GrowingFolder:

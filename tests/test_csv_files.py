@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from namesieve.sources.csv_files import PLACE, read_csv, read_csv_records, write_crlf_csv
 from tests import made_up
-from tests.support import bag, rows_of, spark_settings
+from tests.support import bag, rows_of, rows_read, spark_settings, stages_run
 
 VALUES = [None, "NA", "007", " a ", "#x", 'q"q', '"', "a,b;c", "b\\", "A\r\nB", "\n\n", "\r", "é𠀀"]
 _rng = random.Random(5)
@@ -45,6 +45,34 @@ def test_records_keep_their_text_and_run_through_the_files_by_name(spark, tmp_pa
     assert rows_of(records) == [("first",), ('"x\r\n""y"""',), ("last",)]
 
 
+def test_files_of_any_size_are_read_in_name_order_in_one_pass(spark, tmp_path):
+    folder = tmp_path / "100% é+ feed"
+    folder.mkdir()
+    parts = {"a 1.csv": ROWS[:3], "b.csv": [], "c.csv": ROWS[3:300], "d.csv": ROWS[300:] * 2}
+    for name, rows in parts.items():
+        write(folder / name, rows)
+    (folder / "bb.csv").write_bytes(b"")
+    lines = sum(file.read_bytes().count(b"\n") for file in folder.iterdir())
+    with spark_settings(spark, SMALL_SPLITS), stages_run(spark) as stages:
+        assert rows_of(read_csv(spark, str(folder), in_order=True)) == ROWS + ROWS[300:]
+    assert lines <= rows_read(stages) < 1.1 * lines
+
+
+def test_a_folder_without_records_has_none_in_order(spark, tmp_path):
+    assert read_csv_records(spark, str(tmp_path), in_order=True).count() == 0
+    write(tmp_path / "a.csv", [])
+    rows = read_csv(spark, str(tmp_path), in_order=True)
+    assert (rows.columns, rows.count()) == (["id", "a", "b c"], 0)
+
+
+def test_an_open_quote_or_another_header_fails_the_read_in_order(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,name\n1,x\n")
+    for text, error in (("name,id\nx,1\n", "header"), ('id,name\n1,"x\n2,y\n', "never closed")):
+        (tmp_path / "b.csv").write_text(text)
+        with pytest.raises(PythonException, match=error):
+            read_csv(spark, str(tmp_path), in_order=True).collect()
+
+
 def test_another_encoding_can_be_named(spark, tmp_path):
     path = write(tmp_path / "feed.csv", [("1", "Müller", "é")], "latin-1")
     rows = read_csv(spark, path, options={"encoding": "ISO-8859-1"})

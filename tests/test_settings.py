@@ -8,11 +8,11 @@ import pytest
 
 from namesieve import cli
 from namesieve.operators.ingest import FEED_LAYOUTS, FeedLayout
-from namesieve.plans import deliveries
+from namesieve.plans import batch, batch_sql, deliveries
 from namesieve.settings import run_from_settings
 from namesieve.sources.tables import TableStore
 from tests import made_up
-from tests.support import rows_of, spark_settings
+from tests.support import assert_same_rows, rows_of, rows_read, run_sql, spark_settings, stages_run
 
 CARS = "holder|no|born|land\nÉa|2||\nZo|2||\nLind, Tora|10|1980|na\n"
 SETTINGS = """
@@ -58,6 +58,20 @@ def test_each_source_has_its_own_format_and_columns(spark, tmp_path, capsys, mon
     ]
 
 
+def test_an_ordered_report_is_read_once_to_publish_and_once_to_number_it(spark, tmp_path):
+    names = [None, "", "Tora Lind", 'Lind, "Tora"', "Oz Li"]
+    cards = [(str(n % 700) if n % 9 else None, names[n % 5], *[None] * 4) for n in range(3000)]
+    cards.append(("1", "two\r\nlines", *[None] * 4))
+    watchlist = made_up.watchlist_of([("Tora Lind", None, "NA")])
+    folder = made_up.write_tables(tmp_path, watchlist=watchlist, credit_card=cards)
+    many_files = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with spark_settings(spark, many_files), stages_run(spark) as stages:
+        records = batch.configured_run(spark, folder).toArrow()
+    assert_same_rows(records, run_sql(folder, batch_sql.CONFIGURED_RUN))
+    # Export, staging, screening, summary, twice for the sort, publishing and numbering.
+    assert rows_read(stages) // len(cards) == 8
+
+
 def test_a_misspelled_setting_is_an_error(spark):
     settings = {"feeds": {}, "watchlist": {"location": "x"}, "output": "x", "publish_too": "x"}
     with pytest.raises(TypeError, match="publish_too"):
