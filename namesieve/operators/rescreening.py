@@ -28,6 +28,8 @@ from namesieve.sources.storage import checkpoint, materialize
 
 ABSENT = "ABSENT"
 
+_WAS_HIT = "_was_hit"
+
 
 def rescreen_updated(screened: DataFrame, updates: DataFrame, screener: Screener) -> DataFrame:
     """Merge customer updates into screened records, screening only each customer's last update."""
@@ -114,10 +116,21 @@ def listed_by(watchlist: DataFrame, day: date) -> DataFrame:
     return watchlist.where(F.coalesce(listed <= date_literal(day), F.lit(True)))
 
 
+def store_for_rescreening(screened: DataFrame) -> DataFrame:
+    """Keep hits and non-hits apart, so that `rescreen_against_subset` reads each record once."""
+    return materialize(_with_was_hit(screened), "screened", apart_by=_WAS_HIT)
+
+
 def rescreen_against_subset(screened: DataFrame, screener: Screener) -> DataFrame:
     """The results against a part of the list they came from. A non-hit cannot become a hit."""
-    was_hit = F.col("matched_entity_id").isNotNull()
-    return stack([screened.where(~was_hit), screener.screen(screened.where(was_hit))])
+    flagged, was_hit = _with_was_hit(screened), F.col(_WAS_HIT)
+    return stack([flagged.where(~was_hit), screener.screen(flagged.where(was_hit))]).drop(_WAS_HIT)
+
+
+def _with_was_hit(screened: DataFrame) -> DataFrame:
+    if _WAS_HIT in screened.columns:
+        return screened
+    return screened.withColumn(_WAS_HIT, F.col("matched_entity_id").isNotNull())
 
 
 def screen_as_of_change(

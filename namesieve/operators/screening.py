@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from namesieve.functions.keys import MATCH_KEYS, match_keys, name_key, nationality_key
 from namesieve.functions.scoring import computed_once, name_score
 from namesieve.functions.text import strip
-from namesieve.operators.list_search import BROADCAST_ENTRIES, Floors, prepare_search
+from namesieve.operators.list_search import (
+    BROADCAST_ENTRIES,
+    BroadcastSearch,
+    Floors,
+    prepare_search,
+)
 from namesieve.rules import STANDARD_RULES, MatchRules
 
 MATCH_COLUMNS = (
@@ -29,6 +34,8 @@ class Screener:
     Results equal those of comparing every record with every entry. With `approximate`, best matches
     below name score 90 are looked for by MinHash bands, whatever the size of the list. That is
     faster, and misses a few pairs of unequal names.
+
+    A watchlist that is `part_of` another screener's is broadcast unmeasured if that one's was.
     """
 
     def __init__(
@@ -38,6 +45,7 @@ class Screener:
         *,
         broadcast_entries: int = BROADCAST_ENTRIES,
         approximate: bool = False,
+        part_of: "Screener | None" = None,
     ):
         self.rules = rules
         entries = (
@@ -45,7 +53,10 @@ class Screener:
             .withColumns(match_keys("entity_name"))
             .drop("dob", "nationality", "listed_date")
         )
-        self._search = prepare_search(entries, broadcast_entries, approximate)
+        if part_of and isinstance(part_of._search, BroadcastSearch):
+            self._search = BroadcastSearch(entries, approximate)
+        else:
+            self._search = prepare_search(entries, broadcast_entries, approximate)
 
     def screen(self, records: DataFrame) -> DataFrame:
         """Every record with the six match columns: its hit, or else nulls, 0 and false flags."""

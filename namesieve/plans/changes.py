@@ -6,15 +6,13 @@ only the changes that are later than what it holds.
 
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from namesieve.functions.dates import date_literal
 from namesieve.functions.keys import CUSTOMER
 from namesieve.operators import rescreening, updates
 from namesieve.operators.ingest import RECORD_COLUMNS
-from namesieve.operators.keyed import stack
 from namesieve.operators.reconcile import reconcile, report_checksums
 from namesieve.operators.screening import Screener, match_score
 from namesieve.plans.inputs import RUN_TIME, open_store, read_customers, read_matches
@@ -135,12 +133,9 @@ def backfill_reports(
     """Write the missing reports of past dates from the entries listed by then, and total them."""
     customers, watchlist = read_customers(spark, data_dir), read_table(spark, data_dir, "watchlist")
     paths = backfill(customers, watchlist, work_dir or new_folder(spark, "reports"), run_dates)
-
-    def totals(day: date) -> DataFrame:
-        report, run_date = read_report(spark, paths[day]), date_literal(day).alias("run_date")
-        return report.groupBy(run_date, "source_system").agg(*report_checksums())
-
-    return stack(concurrently(spark, [partial(totals, day) for day in paths]))
+    reports = read_report(spark, list(paths.values()))
+    run_date = F.substring_index("recon_timestamp", " ", 1).cast("date").alias("run_date")
+    return reports.groupBy(run_date, "source_system").agg(*report_checksums())
 
 
 def screen_at_change_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,11 @@ from namesieve.functions.dates import start_of
 from namesieve.operators.ingest import FEED_LAYOUTS, Layouts, normalize_feed, unify
 from namesieve.operators.keyed import stack
 from namesieve.operators.reconcile import hits_by, reconcile, report_rows, status_totals, tally
-from namesieve.operators.rescreening import listed_by, rescreen_against_subset
+from namesieve.operators.rescreening import (
+    listed_by,
+    rescreen_against_subset,
+    store_for_rescreening,
+)
 from namesieve.operators.screening import Screener, matched_rows
 from namesieve.rules import STANDARD_RULES, MatchRules
 from namesieve.session import concurrently
@@ -27,7 +31,7 @@ from namesieve.sources.reports import (
     write_report,
 )
 from namesieve.sources.staging import WATCHLIST, Source, stage_sources
-from namesieve.sources.storage import is_complete, materialize
+from namesieve.sources.storage import is_complete
 from namesieve.sources.tables import TableStore, spread
 
 log = logging.getLogger(__name__)
@@ -165,10 +169,12 @@ def backfill(
     missing = [day for day, path in paths.items() if not is_complete(spark, path)]
     if not missing:
         return paths
-    screened = materialize(Screener(watchlist, rules).screen(customers), "screened")
+    screener = Screener(watchlist, rules)
+    screened = store_for_rescreening(screener.screen(report_rows(customers)))
 
     def write(day: date) -> None:
-        as_then = rescreen_against_subset(screened, Screener(listed_by(watchlist, day), rules))
+        listed = Screener(listed_by(watchlist, day), rules, part_of=screener)
+        as_then = rescreen_against_subset(screened, listed)
         write_report(reconcile(as_then, rules.threshold, start_of(day)), output_dir, start_of(day))
 
     concurrently(spark, [partial(write, day) for day in missing])

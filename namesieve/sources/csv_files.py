@@ -111,7 +111,7 @@ def read_csv(
 
 
 def read_written_csv(
-    spark: SparkSession, path: str, types: Mapping[str, DataType] | None = None
+    spark: SparkSession, path: str | list[str], types: Mapping[str, DataType] | None = None
 ) -> DataFrame:
     """Read back what `write_csv` wrote, without leaving the JVM.
 

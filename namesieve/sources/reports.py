@@ -78,8 +78,8 @@ def _stable_order(columns: list[str], sources: Sequence[str]) -> list[Column]:
     return [source, *person, record_text(columns)]
 
 
-def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """A written report, with its score and flags typed. Empty text reads as null."""
+def read_report(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """One or more written reports, with score and flags typed. Empty text reads as null."""
     return read_written_csv(spark, path, _REPORT_TYPES)
 
 

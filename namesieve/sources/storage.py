@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Write options for folders that `is_complete` is asked about. Some clusters turn the marker off.
 MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# Half the usual size, so that two open files buffer no more than one usually does.
+_HALF_ROW_GROUPS = {"parquet.block.size": str(64 * 2**20)}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -34,16 +40,32 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, apart_by: str | None = None) -> DataFrame:
     """Compute the rows once and keep them as Parquet in the shared folder.
 
     Unlike a checkpoint, this lets later steps prune columns and plan joins by the true size.
+    `apart_by` names a boolean column to partition by, so that a filter on it reads only its side.
     """
     path = new_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    if apart_by:
+        with _unsorted_writes(rows.sparkSession):
+            rows.write.options(**_HALF_ROW_GROUPS).partitionBy(apart_by).parquet(path)
+    else:
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task write two partitions side by side. Spark sorts only once it opens a third."""
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, max(3, int(before)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
+
+
 class Scratch:
     """Intermediate results of a job that repeats its steps, such as a stream's batches.
 

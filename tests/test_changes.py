@@ -7,7 +7,8 @@ from namesieve.operators import rescreening, updates
 from namesieve.plans import changes, changes_sql
 from namesieve.plans.catalog import JOBS, result_sql
 from namesieve.sources.tables import read_table
-from tests.support import GrowingFolder, assert_same_rows, bag, run_sql
+from tests import made_up
+from tests.support import GrowingFolder, assert_same_rows, bag, rows_read, run_sql, stages_run
 
 
 def test_applying_updates_again_changes_nothing(spark, odd_dir):
@@ -48,6 +49,41 @@ def test_a_backfill_redoes_unfinished_dates_and_leaves_finished_ones(spark, odd_
     assert sorted((tmp_path / "recon_report_20220101_000000").iterdir()) == finished
 
 
+# These persons are made up for the tests.
+DATED_LIST = [
+    (1, "E1", "Tora Lind", None, None, "PEP", "2022-06-01"),
+    (2, "E2", "Tora Linde", "1", "NO", None, None),
+    (3, "E3", "Ulla Brevik", None, None, "PEP", "2025-01-01"),
+    (4, "E4", None, None, None, "PEP", "soon"),
+]
+
+
+def test_a_backfill_reads_each_record_once_per_date(spark, tmp_path):
+    names = [None, "", "Tora Lind", "Ulla Brevik", "Oz Li"]
+    cards = [(str(n % 70) if n % 9 else None, names[n % 5], *[None] * 4) for n in range(1000)]
+    folder = made_up.write_tables(tmp_path, watchlist=DATED_LIST, credit_card=cards)
+    with stages_run(spark) as stages:
+        totals = changes.backfill_reports(spark, folder).toArrow()
+    assert_same_rows(totals, run_sql(folder, changes_sql.BACKFILL_REPORTS))
+
+    dates = len(changes.BACKFILL_DATES)
+    # Once to screen them, and for each date once to write its report and once to total it.
+    assert rows_read(stages) // len(cards) == 1 + 2 * dates
+    assert sum(stage.inputRecords() == len(DATED_LIST) for stage in stages) == 2 + dates
+    # No task sorts its records to write them.
+    writing = [stage for stage in stages if stage.outputRecords() == len(cards)]
+    assert [stage.peakExecutionMemory() for stage in writing] == [0] * (1 + dates)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.mark.parametrize("names", [[], [None, "Oz Li"], ["Tora Lind", "Tora Lind"]], ids=str)
+def test_a_backfill_needs_neither_hits_nor_non_hits(spark, tmp_path, names):
+    cards = [(None, name, *[None] * 4) for name in names]
+    folder = made_up.write_tables(tmp_path, watchlist=DATED_LIST, credit_card=cards)
+    totals = changes.backfill_reports(spark, folder).toArrow()
+    assert_same_rows(totals, run_sql(folder, changes_sql.BACKFILL_REPORTS))
+
+
 @pytest.mark.parametrize(
     ("name", "table"),
     [
