best_match: batch the work of the closest-name search

Symptom: Finding the closest entry took 1,684 Python CPU seconds per GB, three quarters of the job's CPU.
Evidence: 860,928 identities took 59.6 s in Python. The search made many small numpy calls, a set for each name length, and rebuilt the masks of a long or non-Latin listed name for every pair.
Fix: Names of unequal lengths share cache-sized blocks, and the pairs of one listed name share its masks. Every name is still compared with the whole list, in blocks that do not grow with the input.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 657 -> 563 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 46 -> 37 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 3351 -> 2650 s, shuffle 2.14 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 84 -> 67 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 671 -> 656 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 47 -> 45 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -6,7 +6,7 @@ recurrence of Crochemore et al. (2001).
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 
@@ -18,7 +18,8 @@ _REPEATS = 6
 _WORD_BITS = 64
 _MAX_VECTOR_STEPS = 512
 _CELLS_PER_BLOCK = 250_000
-_CACHED_CELLS = 64_000
+_PROBES_PER_BLOCK = 128
+_CACHED_BYTES = 150_000
 _PAIRS_PER_BLOCK = 20_000
 
 
@@ -98,43 +99,57 @@ class NameIndex:
         worked out once for every listed name. The highest is verified first, and then only those
         whose bound still makes them its rivals.
         """
-        probes, names = Names(texts), self._names
+        probes = Names(texts)
+        pairs = np.hstack([np.zeros((2, 0), np.int64), *self._rival_pairs(probes, rivals)])
+        found = np.stack(self._verified(probes, pairs, 0, 100))
+        best = np.zeros(len(texts), np.int64)
+        np.maximum.at(best, found[0], found[2])
+        return found[:, found[2] >= rivals[best[found[0]]]]
+
+    def _rival_pairs(self, probes: Names, rivals: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """Blocks of the pairs whose bound rivals the true score of their probe's likeliest name."""
+        names = self._names
         short = max(1, names.lengths.searchsorted(_WORD_BITS, "right"))
-        pairs = [np.zeros((2, 0), np.int64)]
         for rows, bounds in self._class_scores(probes) if names.texts else ():
             top = bounds[:, :short].argmax(axis=1)
             reached = bounds[np.arange(len(rows)), top].astype(np.int64)
             is_plain = probes.is_plain[rows] | names.is_plain[top]
-            for place in np.flatnonzero(~is_plain | (names.lengths[top] > _WORD_BITS)):
-                own, listed = texts[rows[place]], names.texts[top[place]]
-                reached[place] = _score(_lcs(own, listed), len(own) + len(listed))
+            doubtful = ~is_plain | (names.lengths[top] > _WORD_BITS)
+            i, j = rows[doubtful], top[doubtful]
+            total = probes.lengths[i] + names.lengths[j]
+            reached[doubtful] = _score(_lcs(probes, i, names, j), total)
             cut = (rivals[reached, None] - 0.6).astype(np.float32)
             found, listed = np.divmod(np.flatnonzero(bounds >= cut), len(names.texts))
-            pairs.append([rows[found], listed])
-        found = np.stack(self._verified(probes, np.hstack(pairs), 0, 100))
-        best = np.zeros(len(texts), np.int64)
-        np.maximum.at(best, found[0], found[2])
-        return found[:, found[2] >= rivals[best[found[0]]]]
+            yield [rows[found], listed]
 
     def _class_scores(self, probes: Names) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Blocks of probes with an upper bound of their scores, in the narrowest words that fit."""
+        """Blocks of probes with an upper bound of their scores, in the narrowest words that fit.
+
+        A numpy call on a few words costs nearly as much as one on thousands. So probes of unequal
+        lengths share a block, and each width of word takes as many at once as fit the CPU's cache.
+        """
         lengths, masks = self._names.lengths, self._masks.reshape(-1, CLASSES)
         ends = lengths.searchsorted([-1, 16, 32, 64], "right")
         lanes = [
             (slice(start, end), np.ascontiguousarray(masks[start:end].T, word))
             for (start, end), word in zip(pairwise(ends), ("u2", "u4", "u8"), strict=True)
+            if start < end
         ]
-        step = max(1, _CACHED_CELLS // len(lengths))
-        for length in np.unique(probes.lengths):
-            same = np.flatnonzero(probes.lengths == length)
-            scale = (200 / np.maximum(length + lengths, 1)).astype(np.float32)
-            at_most = _score(np.minimum(length, lengths), length + lengths).astype(np.float32)
-            for rows in np.split(same, range(step, len(same), step)):
-                letters = probes.classes[probes.starts[rows] + np.arange(length)[:, None]]
-                bounds = np.tile(at_most, (len(rows), 1))
-                for listed, table in lanes if length else ():
-                    bounds[:, listed] = _lcs_with_all(letters, table) * scale[listed]
-                yield rows, bounds
+        too_long, per_point = slice(ends[-1], None), np.float32(lengths / 200)
+        by_length = np.argsort(probes.lengths)
+        step = min(_PROBES_PER_BLOCK, _CELLS_PER_BLOCK // len(lengths))
+        for block in _blocks(len(by_length), step):
+            rows = by_length[block]
+            own = probes.lengths[rows, None]
+            bounds = np.empty((len(rows), len(lengths)), np.float32)
+            bounds[:, too_long] = np.minimum(own, lengths[too_long])
+            for listed, table in lanes:
+                for part in _blocks(len(rows), _CACHED_BYTES // table[0].nbytes):
+                    bounds[part, listed] = _lcs_with_all(probes, rows[part], table)
+            bounds /= np.float32(np.maximum(own, 1) / 200) + per_point
+            # Two empty names have no character in common, and yet are equal.
+            bounds[own[:, 0] == 0, : lengths.searchsorted(1)] = 100
+            yield rows, bounds
 
     def _verified(self, probes: Names, pairs: np.ndarray, floor: int, margin: int) -> tuple:
         rows, listed = pairs
@@ -181,8 +196,8 @@ def pair_scores(
     common[fits] = _lcs_of_many(left, i[fits], masks, j[fits])
     # So far this is only an upper bound for long names, and where neither name is plain.
     is_exact = fits & (left.is_plain[i] | right.is_plain[j])
-    for pair in np.flatnonzero(~is_exact & (_score(common, total) >= floor)):
-        common[pair] = _lcs(left.texts[i[pair]], right.texts[j[pair]])
+    doubtful = ~is_exact & (_score(common, total) >= floor)
+    common[doubtful] = _lcs(left, i[doubtful], right, j[doubtful])
     return _score(common, total)
 
 
@@ -205,25 +220,49 @@ def _lcs_of_many(left: Names, i: np.ndarray, masks: np.ndarray, j: np.ndarray) -
     return common
 
 
-def _lcs_with_all(letters: np.ndarray, masks: np.ndarray) -> np.ndarray:
-    """The recurrence for each column of `letters` with each column of `masks`."""
-    state = ~np.zeros((letters.shape[1], masks.shape[1]), masks.dtype)
-    for letter in letters:
-        matched = masks.take(letter, axis=0)
-        matched &= state
-        unmatched = state - matched
-        state += matched
-        state |= unmatched
-    return np.bitwise_count(~state)
+def _blocks(count: int, size: int) -> list[slice]:
+    """Slices that cover `count` items, `size` at a time and at least one."""
+    size = max(1, size)
+    return [slice(first, first + size) for first in range(0, count, size)]
+
+
+def _lcs_with_all(left: Names, i: np.ndarray, masks: np.ndarray) -> np.ndarray:
+    """The recurrence for the left names `i`, shortest first, with each column of `masks`."""
+    lengths, starts = left.lengths[i], left.starts[i]
+    states = ~np.zeros((len(i), masks.shape[1]), masks.dtype)
+    for done, length in pairwise(sorted({0, *lengths.tolist()})):
+        live = slice(lengths.searchsorted(length), None)
+        state = states[live]
+        for letters in left.classes[starts[live] + np.arange(done, length)[:, None]]:
+            matched = masks.take(letters, axis=0)
+            matched &= state
+            unmatched = state - matched
+            state += matched
+            state |= unmatched
+    return np.bitwise_count(~states)
+
+
+def _lcs(left: Names, i: np.ndarray, right: Names, j: np.ndarray) -> np.ndarray:
+    """The recurrence on Python integers, for pairs of any length and script.
+
+    The pairs of one right name are taken together, so that its masks are made once.
+    """
+    common, own, partners = np.empty(len(i), np.int64), i.tolist(), j.tolist()
+    for partner, pairs in groupby(np.argsort(j).tolist(), lambda pair: partners[pair]):
+        text = right.texts[partner]
+        masks, ones = _character_masks(text), (1 << len(text)) - 1
+        for pair in pairs:
+            state = ones
+            # A character that the right name lacks changes nothing.
+            for mask in filter(None, map(masks.get, left.texts[own[pair]])):
+                matched = state & mask
+                state = ((state + matched) | (state - matched)) & ones
+            common[pair] = len(text) - state.bit_count()
+    return common
 
 
-def _lcs(left: str, right: str) -> int:
-    """The recurrence on Python integers, for one pair of any length and script."""
+def _character_masks(text: str) -> dict[str, int]:
     masks: dict[str, int] = {}
-    for place, char in enumerate(right):
+    for place, char in enumerate(text):
         masks[char] = masks.get(char, 0) | 1 << place
-    state = ones = (1 << len(right)) - 1
-    for char in left:
-        matched = state & masks.get(char, 0)
-        state = ((state + matched) | (state - matched)) & ones
-    return len(right) - state.bit_count()
+    return masks

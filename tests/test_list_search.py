@@ -1,11 +1,13 @@
 """The indexes of a broadcast list lose no pair, and look at few."""
 
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from namesieve.functions import lcs
 from namesieve.functions.key_index import KeyIndex, band_scheme, piece_scheme
 from namesieve.functions.lcs import NameIndex, Names
 from namesieve.rules import STANDARD_RULES
@@ -44,3 +46,19 @@ def test_the_closest_names_and_their_rivals_are_found_in_one_search():
     expected = list(zip(rows, partners, scores[rows, partners], strict=True))
     assert sorted(map(tuple, NameIndex(listed).closest(names, rivals).T)) == expected
     assert NameIndex([]).closest(names, rivals).size == 0
+
+
+def test_names_of_many_lengths_meet_the_list_in_one_block():
+    names = ["ab" * length for length in range(40)]
+    with patch.object(lcs, "_lcs_with_all", wraps=lcs._lcs_with_all) as sweep:
+        rows, _, scores = NameIndex(["abba"]).closest(names, np.arange(101))
+    assert sweep.call_count == 1
+    assert scores[np.argsort(rows)].tolist() == [name_score(name, "abba") for name in names]
+
+
+def test_a_long_listed_name_is_prepared_once_for_all_its_rivals():
+    listed, names = ["z", "ab " * 30, "ba " * 40], [f"ab ba {number}" for number in range(50)]
+    with patch.object(lcs, "_character_masks", wraps=lcs._character_masks) as prepare:
+        rows, _, scores = NameIndex(listed).closest(names, np.arange(101))
+    assert prepare.call_count == 2
+    assert scores[np.argsort(rows)].tolist() == [name_score(name, listed[1]) for name in names]

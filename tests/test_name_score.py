@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -51,3 +52,15 @@ def test_the_index_finds_exactly_the_pairs_from_the_floor_up(names, listed, floo
         if brute_force.name_score(name, other) >= floor
     ]
     assert sorted(zip(*NameIndex(listed).search(names, floor), strict=True)) == expected
+
+
+@settings(deadline=None, max_examples=150, database=None)
+@given(st.lists(NAME, max_size=12), st.lists(NAME, max_size=20), st.integers(0, 5))
+def test_the_closest_names_are_those_within_reach_of_the_best(names, listed, reach):
+    rivals = np.maximum(np.arange(101) - reach, 1)
+    expected = []
+    for row, name in enumerate(names):
+        scores = [brute_force.name_score(name, other) for other in listed]
+        floor = rivals[max(scores, default=0)]
+        expected += [(row, place, score) for place, score in enumerate(scores) if score >= floor]
+    assert sorted(map(tuple, NameIndex(listed).closest(names, rivals).T)) == expected
