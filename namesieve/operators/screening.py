best_match: rank contenders only where there are several

Symptom: Spark picked every winner with interpreted lambdas, although most identities have a single contender.
Evidence: The search stage took 12 of the job's 16 JVM CPU seconds. Its ranking sat in a generator, where Spark compiles none of it.
Fix: The winner is chosen in a projection. A single contender is scored directly, and only several are ranked. All screening jobs share this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 657 -> 563 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 46 -> 37 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 3351 -> 2650 s, shuffle 2.14 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 84 -> 67 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 671 -> 656 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 47 -> 45 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -103,8 +103,9 @@ class Screener:
         self._search.release()
 
     def _best(self, contested: DataFrame, min_score: int) -> DataFrame:
-        best = computed_once(best_contender(self.rules, min_score))
-        return contested.withColumn("match", best).drop("contenders")
+        # Spark compiles a projection, but would interpret the same expression in `computed_once`.
+        decided = contested.withColumn("match", best_contender(self.rules, min_score))
+        return decided.withColumn("match", computed_once(F.col("match"))).drop("contenders")
 
 
 def with_match_keys(records: DataFrame) -> DataFrame:
@@ -139,7 +140,10 @@ def best_contender(rules: MatchRules, min_score: int) -> Column:
     scored = F.transform("contenders", lambda candidate: assessed(candidate, rules))
     eligible = F.filter(scored, lambda pair: pair["pair_score"] >= min_score)
     ranked = F.transform(eligible, lambda pair: F.struct(pair_rank(pair), pair.alias("pair")))
-    return F.array_min(ranked)["pair"]
+    # Lambdas are interpreted, so only records with several contenders are ranked.
+    only = assessed(F.get("contenders", 0), rules)
+    best = F.when(F.array_size("contenders") > 1, F.array_min(ranked)["pair"])
+    return best.when(only["pair_score"] >= min_score, only)
 
 
 def match_score(match: str = "match") -> Column:

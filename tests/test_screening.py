@@ -125,6 +125,21 @@ def test_closest_entry_has_no_threshold(screener_of, people, rules):
     assert bag(matches.select(*PERSON.split(), *pair_fields("match"))) == expected
 
 
+def test_only_several_contenders_are_ranked(screener_of, people):
+    listed = [("abcdefghxy", "1", "AA"), ("abcdefghxz", "2", "BB"), ("klm", None, None)]
+    expected = [
+        ("abcdefghij", "2", "x", 2, 85),
+        ("abcdefghij", "x", "x", 1, 80),
+        *[("klmn", None, "x", 3, 91)] * 2,
+        *[(name, None, None, None, None) for name in ("q", "", None)],
+    ]
+    matches = screener_of(watchlist_of(listed)).closest(people([row[:3] for row in expected]))
+    found = matches.select(*PERSON.split(), "match.entry_no", "match.pair_score")
+    assert bag(found) == Counter(expected)
+    (ranking,) = (step for step in final_plan(found).splitlines() if "array_min" in step)
+    assert "Project" in ranking and "CASE WHEN (size(" in ranking
+
+
 def test_no_pair_is_missing_or_repeated(screener_of, people):
     pairs = screener_of(ODD_LIST).pairs(people(ODD_PEOPLE), 70)
     assert bag(pairs.select(*PERSON.split(), *pair_fields("pair"))) == Counter(
