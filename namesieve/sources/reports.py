configured_run: build a record's text only to break ties

Symptom: Sorting an ordered report built the CSV text of every record twice before the record was written.
Evidence: The text was the last key of the range shuffle. Sampling and shuffling 1,006,481 records took 4.9 and 6.0 JVM CPU seconds.
Fix: Ranges are cut by source, id and identity alone. The text still breaks ties inside each range, so the order is the same.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 989 -> 972 s, shuffle 1.54 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 9.22 -> 4.77 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 4318 -> 3732 s, shuffle 9.25 -> 8.39 GB, spill 0.10 -> 0.03 GB, read 55.37 -> 28.55 GB, longest task 62 -> 72 s, peak JVM execution memory of a task 906 -> 839 MB; with hot keys, at 1 GB of input CPU 1064 -> 1043 s, shuffle 1.52 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 9.21 -> 4.76 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -66,7 +66,9 @@ def write_report(
     flags = [name for name, kind in rows.dtypes if kind == "boolean"]
     rows = rows.withColumns({name: F.initcap(F.col(name).cast("string")) for name in flags})
     if source_order:
-        rows = rows.orderBy(_stable_order(rows.columns, source_order))
+        # The text only breaks ties. As a key of the ranges it would be built twice for every row.
+        *keys, text = _stable_order(rows.columns, source_order)
+        rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys, text)
     path = report_path(folder, run_time)
     write_csv(rows, path, "overwrite")
     return path

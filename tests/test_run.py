@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -11,10 +12,11 @@ from namesieve.operators.reconcile import REPORT_COLUMNS, reconcile, split_by_st
 from namesieve.plans import batch
 from namesieve.plans.catalog import JOBS
 from namesieve.run import run_screening
+from namesieve.sources import reports
 from namesieve.sources.reports import publish_report, write_report
 from namesieve.sources.staging import Source, read_watchlist
 from tests import made_up
-from tests.support import bag, final_plan, rows_of
+from tests.support import bag, final_plan, plan_of, rows_of, spark_settings
 
 RUN_TIME = datetime(2024, 3, 1, 2, 30, 5, tzinfo=timezone(timedelta(hours=5)))
 REPORT_NAME = "recon_report_20240229_213005"
@@ -146,6 +148,24 @@ def test_the_report_leaves_out_columns_that_the_input_lacks(spark, tmp_path):
     ]
 
 
+def test_the_text_of_a_record_breaks_ties_but_is_no_shuffle_key(spark, tmp_path):
+    scores = [(None, 90), ("", 100), ("7", 0), ("7", 95), (None, 0), ("7", 100), ("7", 0)]
+    rows = [(number, source, score) for source in "ab" for number, score in scores]
+    screened = made_up.frame(spark, "customer_id source_system match_score:int", rows)
+    with (
+        spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}),
+        patch.object(reports, "write_csv", wraps=reports.write_csv) as write_csv,
+    ):
+        parts = sorted(Path(write_report(screened, str(tmp_path), RUN_TIME, "ba")).glob("*.csv"))
+    in_order = [("", 0), ("", 100), ("", 90), ("7", 0), ("7", 0), ("7", 100), ("7", 95)]
+    assert len(parts) > 1
+    assert [line for part in parts for line in part.read_text().splitlines()[1:]] == [
+        f"{number},{source},{score}" for source in "ba" for number, score in in_order
+    ]
+    steps = plan_of(write_csv.call_args.args[0]).splitlines()
+    assert ["concat_ws" in step for step in steps if "rangepartitioning" in step] == [False]
+
+
 def test_a_list_table_without_numbers_is_ordered_by_entity_id(spark):
     entries = made_up.frame(spark, "entity_id entity_name", [("B", "x"), ("A", "z"), ("A", "y")])
     entries.createOrReplaceTempView("unnumbered_list")
